@@ -62,3 +62,8 @@ def stock_change() -> Column:
 def delivery_key(name: str) -> Column:
     """A delivery's product or warehouse id, in the form in which the dimensions are searched."""
     return F.substring(name, 1, DELIVERY_KEY_LENGTH)
+
+
+def loose_form(text: Column) -> Column:
+    """The text without its case and trailing spaces."""
+    return F.lower(F.rtrim(text))

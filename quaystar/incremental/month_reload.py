@@ -14,7 +14,7 @@ from quaystar.sinks.store import Store
 def reload_months(store: Store, movements: DataFrame, load_date: date | None = None) -> None:
     """Replace each month in which the clean `movements` have a row. Other months stay untouched."""
     rows = stamp(movements, load_date).withColumn("month", month_start("date_mouvement"))
-    store.replace_partitions(MOVEMENTS.table, rows, "month")
+    store.replace_partitions(MOVEMENTS.table, rows.hint("rebalance", "month"), "month")
 
 
 def loaded_months(store: Store) -> DataFrame:

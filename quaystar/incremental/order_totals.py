@@ -9,7 +9,7 @@ from quaystar.functions.measures import MONEY_SUM
 from quaystar.model import ORDERS
 from quaystar.operators.joins import union_all
 from quaystar.plans.facts import product_sales, with_sales_totals
-from quaystar.runtime import materialize, materialize_measured
+from quaystar.runtime import materialize
 from quaystar.sinks.store import Store
 
 SUMS_TABLE = "order_sums"
@@ -35,8 +35,8 @@ class OrderTotals:
         """Only stored orders within the batch's own span of days are searched for repeats."""
         unseen, last_load = orders.select(*ORDERS.columns), self._last_staged()
         if last_load:
-            span = F.struct(F.min("date_commande"), F.max("date_commande"))
-            unseen, (first, last) = materialize_measured(unseen, span)
+            unseen = materialize(unseen)
+            first, last = unseen.agg(F.min("date_commande"), F.max("date_commande")).first()
             if first is None:
                 return
             stored = self.store.read(ORDERS.table).where(F.col("date_commande").between(first, last))

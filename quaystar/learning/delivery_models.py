@@ -28,11 +28,11 @@ def arrived(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("statut_livraison").isin(ON_TIME, LATE))
 
 
-def fit_late_risk(history: DataFrame) -> PipelineModel:
-    """Learn the chance of arriving late from what is known on the day of shipping."""
+def fit_late_risk(history: DataFrame, path: str) -> PipelineModel:
+    """Learn the chance of arriving late from what is known on the day of shipping; save at `path`."""
     is_late = F.col("statut_livraison") == LATE
     classifier = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
-    return _fit(history, _known_at_shipping(), is_late, classifier)
+    return _fit(history, _known_at_shipping(), is_late, classifier, path)
 
 
 def score_late_risk(model: PipelineModel, shipments: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def score_late_risk(model: PipelineModel, shipments: DataFrame) -> DataFrame:
     return scored.select(*shipments.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def fit_delay(history: DataFrame) -> PipelineModel:
-    """Learn the days from order to arrival from what is known on the day of the order."""
+def fit_delay(history: DataFrame, path: str) -> PipelineModel:
+    """Learn the days from order to arrival from what is known at order time; save at `path`."""
     regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="l-bfgs", tol=1e-4)
-    return _fit(history, _known_at_order(), _clamped(delay_days()), regression)
+    return _fit(history, _known_at_order(), _clamped(delay_days()), regression, path)
 
 
 def estimate_delay(model: PipelineModel, orders: DataFrame) -> DataFrame:
@@ -76,8 +76,13 @@ def _fit(
     features: dict[str, Column],
     label: Column,
     estimator: LogisticRegression | LinearRegression,
+    path: str,
 ) -> PipelineModel:
-    """Two featureless rows, labelled 0 and 1, act as a prior: even no history gives a model."""
+    """Fit a model, save it at `path`, which must be new, and return it as read back from there.
+
+    Two featureless rows, labelled 0 and 1, act as a prior, so even no history gives a model. A
+    model fresh from fitting holds on to its session, and cannot always be sent to the executors.
+    """
     cases = (
         arrived(history)
         .withColumns(features | {"label": label.cast("double")})
@@ -86,4 +91,5 @@ def _fit(
     )
     prior = history.sparkSession.sql("VALUES (0D, 1L), (1D, 1L) AS prior(label, weight)")
     hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(materialize(union_all([cases, prior])))
+    Pipeline(stages=[hasher, estimator]).fit(materialize(union_all([cases, prior]))).save(path)
+    return PipelineModel.load(path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.measures import sum_if
-from quaystar.runtime import materialize, materialize_measured
+from quaystar.runtime import materialize
 
 RECENT_WEEKS = 8
 YEAR_WEEKS = 52
@@ -71,8 +71,8 @@ def seasonal_segments(
     )
     products = orders.groupBy("id_produit").agg(F.count("*").alias("orders"), *shares)
     products = materialize(products.where(F.col("orders") >= min_orders))
-    profiles, variety = materialize_measured(products.groupBy(*QUARTER_SHARES).count(), F.count("*"))
-    if variety < 2:
+    profiles = materialize(products.groupBy(*QUARTER_SHARES).count())
+    if profiles.isEmpty():
         return products.withColumn("segment", F.lit(1))
     features = array_to_vector(F.array(*QUARTER_SHARES))
     clustering = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=2e-3)

@@ -70,11 +70,10 @@ def _train(
     folder: str,
     cutoff: date,
     model_path: str | None,
-    fit: Callable[[DataFrame], PipelineModel],
+    fit: Callable[[DataFrame, str], PipelineModel],
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit and save a model on the deliveries ordered before `cutoff`; return it and the others."""
     deliveries = delivery_models.arrived(read_clean(spark, folder, DELIVERIES))
     is_past = F.col("date_commande") < cutoff
-    model = fit(deliveries.where(is_past))
-    model.save(model_path or scratch_folder(spark, "model"))
+    model = fit(deliveries.where(is_past), model_path or scratch_folder(spark, "model"))
     return model, deliveries.where(~is_past)

@@ -25,7 +25,7 @@ def frequent_pairs(
     """
     sizes = memberships.groupBy("basket").agg(key_rows()).withColumn("size", F.col(KEY_ROWS))
     large = Lookup(sizes.where(F.col("size") > block_items), ["basket"])
-    if large.is_empty():
+    if large.table.isEmpty():
         counted = _count_pairs(memberships.withColumn("blocks", F.lit(1)))
         return counted.where(F.col("together") >= at_least)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows
-from quaystar.runtime import materialize, materialize_measured
+from quaystar.runtime import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     share of the nodes, so even a chain takes a logarithmic number of steps, each over less data.
     """
     steps: list[DataFrame] = []
-    edges, remaining = materialize_measured(links.select("a", "b"), F.count("*"))
-    while remaining or not steps:
+    edges = materialize(links.select("a", "b"))
+    while not steps or not edges.isEmpty():
         steps.append(materialize(_leaders(edges, seed=len(steps))))
-        edges, remaining = materialize_measured(_contract(edges, steps[-1]), F.count("*"))
+        edges = materialize(_contract(edges, steps[-1]))
 
     members = steps.pop()
     for earlier in reversed(steps):

@@ -10,15 +10,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from quaystar.runtime import materialize_measured
+from quaystar.runtime import fits_broadcast, materialize
 
 # The column of a lookup table that says how many rows ask for each key.
 KEY_ROWS = "key_rows"
 
-BROADCAST_SETTING = "spark.quaystar.lookup.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS_SETTING = "spark.quaystar.lookup.hotKeys"
 HOT_KEYS = 50_000
 HOT_ROWS_SETTING = "spark.quaystar.lookup.hotKeyRows"
@@ -35,15 +32,11 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.values = [name for name in table.columns if name not in (*keys, KEY_ROWS)]
-        self.table, size = materialize_measured(table, F.sum(_row_bytes(table)))
-        self.size_in_bytes = size or 0
-
-    def is_empty(self) -> bool:
-        return self.size_in_bytes == 0
+        self.table = materialize(table)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's values, which are null for keys that it lacks."""
-        if self.size_in_bytes <= self._setting(BROADCAST_SETTING, BROADCAST_BYTES):
+        if fits_broadcast(self.table):
             joined = rows.join(F.broadcast(self.table), self.keys, "left")
         else:
             joined = self._attach_by_shuffle(rows)
@@ -101,13 +94,3 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    """About what a row takes in a broadcast hash table: its slots, and the texts behind them."""
-    texts = [
-        F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-        for field in table.schema
-        if not isinstance(field.dataType, (NumericType, DateType, BooleanType))
-    ]
-    return sum(texts, F.lit(48 + 8 * len(table.columns)))

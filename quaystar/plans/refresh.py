@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaystar.model import DELIVERIES, EXTRACTS, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
 from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp
 from quaystar.plans.facts import deliveries_fact, movements_fact, orders_fact
+from quaystar.plans.spelling import harmonize
 from quaystar.runtime import side_by_side
 from quaystar.sinks.database import Database
 from quaystar.sinks.export import ExportTarget
@@ -41,9 +42,10 @@ type Listener = Callable[[str], None]
 class RefreshSettings:
     """Where a refresh reads and writes.
 
-    With `strict`, a malformed cell fails the job instead of being quarantined. With a `database`,
-    the stored tables are also copied there. `extracts` may carry other missing tokens or
-    separators than the usual ones.
+    With `strict`, a malformed cell fails the job instead of being quarantined. With `ignore_case`,
+    the facts match ids, statuses and types whatever their case and trailing spaces. With a
+    `database`, the stored tables are also copied there. `extracts` may carry other missing tokens
+    or separators than the usual ones.
     """
 
     base_folder: str
@@ -55,6 +57,7 @@ class RefreshSettings:
     multiline: bool = False
     export_format: str = "parquet"
     strict: bool = False
+    ignore_case: bool = False
     database: Database | None = None
     extracts: Sequence[Extract] = EXTRACTS
 
@@ -90,7 +93,7 @@ def refresh(
         store.create()
         target.create()
         load_extracts(store, raw, settings.load_date, settings.strict, on_stored)
-        build_facts(store, on_stored=on_stored)
+        build_facts(store, ignore_case=settings.ignore_case, on_stored=on_stored)
         if settings.database:
             copy_to_database(store, settings.database)
         export(store, target)
@@ -145,14 +148,17 @@ def refuse_malformed(extract: Extract, cells: DataFrame) -> None:
 
 
 def build_facts(
-    store: Store, tables: Iterable[str] = tuple(FACTS), on_stored: Listener | None = None
+    store: Store,
+    tables: Iterable[str] = tuple(FACTS),
+    ignore_case: bool = False,
+    on_stored: Listener | None = None,
 ) -> None:
     """Fully refresh fact tables from the stored dimensions and staging tables."""
 
     def stage_fact(table: str) -> Snapshot:
         build, staging = FACTS[table]
         inputs = map(store.read, (staging, PRODUCTS.table, WAREHOUSES.table))
-        return store.stage(table, build(*inputs))
+        return store.stage(table, build(*(harmonize(*inputs) if ignore_case else inputs)))
 
     _publish_together(store, (partial(stage_fact, table) for table in tables), on_stored)
 

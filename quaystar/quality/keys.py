@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.cells import cells_of
-from quaystar.functions.measures import WIDE_MONEY, all_of, delivery_key, sum_if
+from quaystar.functions.measures import WIDE_MONEY, all_of, delivery_key, loose_form
 from quaystar.model import DELIVERIES, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
 from quaystar.operators.joins import union_all
 
@@ -29,7 +29,7 @@ def orphan_keys(
         .groupBy("dimension", "id_value")
         .agg(F.max("is_known").alias("is_known"))
     )
-    loose_id = F.lower(F.rtrim("id_value"))
+    loose_id = loose_form(F.col("id_value"))
     lookalikes = (
         listed.where("is_known")
         .select("dimension", loose_id.alias("loose_id"), F.lit(True).alias("has_lookalike"))

@@ -2,29 +2,34 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from typing import Any
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+# All scratch files of this process lie in one folder of this name, which no other run knows.
+RUN_FOLDER = f"quaystar-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach and that outlives any of them."""
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if not on_one_machine(spark):
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quaystar-"))
-    return spark.sparkContext.getCheckpointDir()
+    """The folder that every executor can reach and that outlives any of them.
+
+    A cluster has to name it. Only a session on a single machine falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not named:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="quaystar-"))
+        named = context.getCheckpointDir()
+    files, path = _locate(spark, named)
+    return files.makeQualified(path).toString().rstrip("/")
 
 
 def unique_name(label: str) -> str:
@@ -32,18 +37,20 @@ def unique_name(label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/quaystar-{application}/{unique_name(label)}"
+    """A path in this run's part of the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{RUN_FOLDER}/{unique_name(label)}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch files that this run made. Frames that read them become unusable."""
+    _remove_own(spark, f"{shared_folder(spark)}/{RUN_FOLDER}")
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside `folder`, on any Hadoop file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(
-        entry.getPath().getName() for entry in files.listStatus(path) if entry.isDirectory()
-    )
+    files, path = _locate(spark, folder)
+    entries = files.listStatus(path)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,21 +59,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, lets several branches of
     a plan share one computation, and gives the planner the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that never ends leaves no trail."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        _remove_own(rows.sparkSession, folder)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """`materialize`, and the value of the aggregate `measure`, taken while the rows are written."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")))
-    return written, observation.get["measure"]
+def fits_broadcast(written: DataFrame) -> bool:
+    """Whether the files behind `materialize`d rows are within the session's broadcast threshold."""
+    file_bytes = written._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return int(str(file_bytes)) <= written.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, so that small ones fill the gaps that large ones leave.
+    """Run independent Spark actions at once, so that small ones fill the gaps of large ones.
 
     Results come in the order of `actions`. The earliest failure is raised once all have ended.
     """
@@ -76,3 +89,19 @@ def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         for ended in as_completed(running):
             ended.result()
     return [action.result() for action in running]
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    files, path = _locate(spark, folder)
+    files.delete(path, True)
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of `folder`."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

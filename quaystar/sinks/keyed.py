@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.quoting import identifier
-from quaystar.runtime import materialize_measured
+from quaystar.runtime import materialize
 from quaystar.sinks.store import Store
 
 SHARD = "shard"
-RULE_PREFIX = "sharded by "
 IDS_PER_RANGE = 4_000_000
 
 
@@ -48,7 +47,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the initial rows. A table that has rows already is left as it is."""
         if not self.exists() or not self.store.partitions(self.name):
-            self._write(rows.withColumn(SHARD, F.expr(self._rule())))
+            self._write(rows, self._rule())
 
     def merge(
         self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
@@ -59,28 +58,29 @@ class KeyedTable:
         instead: the function gets both, and returns the rows to keep. If it does not matter to
         `resolve` how often it sees a row, a batch may be replayed, in part or in full.
         """
-        keys, shard = list(self.keys), F.expr(self._rule())
+        keys, rule = list(self.keys), self._rule()
         if not self.exists():
-            self._write((resolve(updates) if resolve else updates).withColumn(SHARD, shard))
+            self._write(updates, rule)
             return
-        updates, touched = materialize_measured(updates, F.collect_set(shard))
+        updates = materialize(updates)
+        touched = updates.agg(F.collect_set(F.expr(rule))).first()[0]
         if not touched:
             return
         stored = self.store.read(self.name).where(f"{SHARD} IN ({', '.join(map(str, touched))})")
         stored, changed = stored.drop(SHARD), updates.select(keys)
         if resolve:
             updates = resolve(stored.join(changed, keys, "left_semi").unionByName(updates))
-        merged = stored.join(changed, keys, "left_anti").unionByName(updates)
-        self._write(merged.withColumn(SHARD, shard))
+        self._write(stored.join(changed, keys, "left_anti").unionByName(updates), rule)
 
     def _rule(self) -> str:
-        if self.exists():
-            comment = self.store.comment(self.name) or ""
-            if not comment.startswith(RULE_PREFIX):
-                raise ValueError(f"{self.name} was not created for merges; use another store")
-            return comment.removeprefix(RULE_PREFIX)
-        shards = self.shards or self.store.spark.sparkContext.defaultParallelism
-        return f"pmod({self.placement}, {shards})"
-
-    def _write(self, rows: DataFrame) -> None:
-        self.store.replace_partitions(self.name, rows, SHARD, RULE_PREFIX + self._rule())
+        if not self.exists():
+            shards = self.shards or self.store.spark.sparkContext.defaultParallelism
+            return f"pmod({self.placement}, {shards})"
+        if rule := self.store.partition_rule(self.name):
+            return rule
+        raise ValueError(f"{self.name} was not created for merges; use another store")
+
+    def _write(self, rows: DataFrame, rule: str) -> None:
+        """Rebalancing gives each shard few files, and still splits a large shard over many tasks."""
+        sharded = rows.withColumn(SHARD, F.expr(rule)).hint("rebalance", SHARD)
+        self.store.replace_partitions(self.name, sharded, SHARD, rule)

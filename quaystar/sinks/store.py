@@ -5,6 +5,7 @@ is then pointed at it. A reader therefore sees the old rows or the new ones, a j
 leaves nothing half written, and a job may read the very table that it replaces.
 """
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from quaystar.runtime import scratch_folder, subfolders, unique_name
 log = logging.getLogger(__name__)
 
 SNAPSHOT = "snapshot"
+RULE_PROPERTY = "partition_rule"
 
 
 class UnknownColumnError(ValueError):
@@ -98,7 +100,7 @@ class Store:
     def stage(self, table: str, rows: DataFrame) -> Snapshot:
         """The slow half of `replace`: write the rows, and leave the table as it is."""
         if self.exists(table):
-            if self._partition_columns(table):
+            if self._details(table).get("partition_columns"):
                 raise ValueError(f"{table} is kept by incremental loads; refresh another store")
             rows = fit_to_table(rows, table, self.read(table).schema)
         snapshot = Snapshot(table, self._new_folder(table), rows.schema)
@@ -115,23 +117,24 @@ class Store:
         log.info("stored %s", name)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, comment: str = ""
+        self, table: str, rows: DataFrame, column: str, rule: str | None = None
     ) -> None:
         """Replace each partition that `rows` has a value of `column` for, and touch no other.
 
         Each partition is switched on its own, so a stopped call is finished by repeating it. An
-        absent table is created, with `comment` as its description.
+        absent table is created, and remembers the `rule` by which `column` is computed.
         """
         name, folder, exists = self.qualified(table), self._new_folder(table), self.exists(table)
         if exists:
-            if self._partition_columns(table) != [column]:
+            if self._details(table).get("partition_columns") != [column]:
                 raise ValueError(f"{table} is not partitioned by {column}")
             rows = fit_to_table(rows, table, self.read(table).schema)
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        rows.write.partitionBy(column).parquet(folder)
         if not exists:
             self.spark.sql(
                 f"{_create_table(name, rows.schema)} PARTITIONED BY ({identifier(column)}) "
-                f"LOCATION {literal(self._table_folder(table))} COMMENT {literal(comment)}"
+                f"LOCATION {literal(self._table_folder(table))} "
+                + (f"TBLPROPERTIES ({RULE_PROPERTY} = {literal(rule)})" if rule else "")
             )
         known, added = set(self.partitions(table)), []
         for subfolder in subfolders(self.spark, folder):
@@ -151,8 +154,8 @@ class Store:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return [_partition_value(row.partition) for row in listed]
 
-    def comment(self, table: str) -> str | None:
-        return self.spark.catalog.getTable(self.qualified(table)).description
+    def partition_rule(self, table: str) -> str | None:
+        return self._details(table).get("table_properties", {}).get(RULE_PROPERTY)
 
     def superseded_folders(self, table: str) -> list[str]:
         """Folders of earlier or abandoned writes, which the table no longer reads.
@@ -167,9 +170,9 @@ class Store:
             if folder.startswith(SNAPSHOT) and folder not in in_use
         ]
 
-    def _partition_columns(self, table: str) -> list[str]:
-        columns = self.spark.catalog.listColumns(self.qualified(table))
-        return [column.name for column in columns if column.isPartition]
+    def _details(self, table: str) -> dict[str, Any]:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
+        return json.loads(described.collect()[0][0])
 
     def _table_folder(self, table: str) -> str:
         root = self.spark.catalog.getDatabase(identifier(self.namespace)).locationUri

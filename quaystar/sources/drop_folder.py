@@ -5,7 +5,7 @@ lines instead: `fichier` (a path ending in `<extract>/<name>.csv`), `num_ligne`
 `ligne`. No step gathers a file in one task, however large it is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.functions.cells import cells_of
@@ -13,12 +13,39 @@ from quaystar.functions.csv_lines import content, fields
 from quaystar.functions.measures import any_of, names_where, sum_if
 from quaystar.model import EXTRACTS, TEXT, Extract
 from quaystar.operators.cleaning import valid_rows
-from quaystar.operators.joins import Lookup, join_dimension, key_rows
+from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows
 from quaystar.runtime import materialize
 
 LINE_SCHEMA = "fichier string, num_ligne bigint, ligne string"
 
 
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered lines of the files `root/<extract>/<name>.csv`.
+
+    A large file is read in blocks by several tasks. Each line's number is its place in its block
+    plus the number of lines in the blocks before.
+    """
+    below_root = F.regexp_extract("_metadata.file_path", "/[^/]+/[^/]+$", 0)
+    decoded = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    lines = materialize(
+        spark.read.text(f"{root}/*/*.csv", lineSep="\n").select(
+            F.concat(F.lit(root), decoded).alias("fichier"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("ligne"),
+        )
+    )
+    through_block = F.sum(KEY_ROWS).over(Window.partitionBy("fichier").orderBy("block"))
+    blocks = (
+        lines.groupBy("fichier", "block")
+        .agg(key_rows(), F.min("serial").alias("first_serial"))
+        .withColumn("first_number", through_block - F.col(KEY_ROWS) + 1)
+    )
+    number = F.col("first_number") + F.col("serial") - F.col("first_serial")
+    numbered = Lookup(blocks, ["fichier", "block"]).attach(lines)
+    return numbered.select("fichier", number.alias("num_ligne"), "ligne")
+
+
 def split_into_cells(lines: DataFrame, extract: Extract, root: str) -> DataFrame:
     """The data lines of the files under `root/<extract>/`, with the extract's raw cells.
 

@@ -12,7 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaystar.functions.dates import week_start
 from quaystar.functions.measures import stock_change, stock_flows
-from quaystar.model import DELIVERIES, DELIVERY_UPDATES, LATE, MOVEMENTS, ORDERS, RECEIVED_AT
+from quaystar.model import (
+    DELIVERIES,
+    DELIVERY_UPDATES,
+    LATE,
+    MOVEMENTS,
+    ORDERS,
+    RECEIVED_AT,
+    WAREHOUSES,
+)
 from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp, valid_rows
 from quaystar.operators.joins import join_dimension
 from quaystar.plans.refresh import quarantine_table
@@ -62,8 +70,15 @@ def track_stock(runner: StreamRunner) -> list[StreamingQuery]:
     return [runner.keep_current(levels, table)]
 
 
-def track_weekly_revenue(runner: StreamRunner, warehouses: DataFrame) -> list[StreamingQuery]:
-    """Keep orders, units and revenue per week and warehouse; a late order corrects its own week."""
+def track_weekly_revenue(
+    runner: StreamRunner, warehouses: DataFrame | None = None
+) -> list[StreamingQuery]:
+    """Keep orders, units and revenue per week and warehouse; a late order corrects its own week.
+
+    Countries are taken once, at the start, from `warehouses` or else from the landing folder.
+    """
+    if warehouses is None:
+        warehouses = clean_rows(runner.landing.read(runner.store.spark, WAREHOUSES), WAREHOUSES)
     table, countries = weekly_revenue_table(runner), materialize(warehouse_countries(warehouses))
     weeks = (
         clean_rows(runner.read(ORDERS), ORDERS)

@@ -13,12 +13,13 @@ from quaystar.sinks.store import Store
 from quaystar.sources.extracts import ExtractFolder
 
 # Late rows must count in full, so state is never evicted. It is therefore kept on disk instead of
-# on the heap, and each batch uploads only its changes.
+# on the heap, each batch uploads only its changes, and no write pays for a count of the rows.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
