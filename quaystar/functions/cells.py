@@ -5,13 +5,15 @@ of its column's kind, and *malformed* otherwise. Spark's casts alone are too len
 line: they read 'yes' as a flag, '2024-1-5' as a date and '1e3' as money.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quaystar.functions.quoting import identifier, literal
-from quaystar.model import MISSING_TOKENS, Extract, Kind
+from quaystar.model import MISSING_TOKENS, TEXT, Extract, Kind
 
 
 @dataclass(frozen=True)
@@ -24,43 +26,43 @@ class Cell:
 
     @property
     def missing(self) -> Column:
-        return F.expr(f"NOT ({self._present})")
+        return F.expr(f"NOT ({self._is_none_of(self.missing_tokens)})")
 
     @property
     def valid(self) -> Column:
-        return F.expr(f"{self._present} AND {self._well_formed} AND {self._cast} IS NOT NULL")
+        if self.kind == TEXT:
+            return F.expr(self._is_none_of(self.missing_tokens))
+        return F.expr(f"{self._value} IS NOT NULL")
 
     @property
     def malformed(self) -> Column:
-        return F.expr(f"{self._present} AND (NOT {self._well_formed} OR {self._cast} IS NULL)")
+        return F.expr(f"{self._value} IS NULL AND {self._is_none_of(self.missing_tokens)}")
 
     @property
     def value(self) -> Column:
-        """The typed value of a cell that is known to be valid."""
-        return F.expr(self._cast)
+        """The typed value; null unless the cell is valid."""
+        return F.expr(self._value)
 
     @property
-    def value_or_null(self) -> Column:
-        return F.expr(f"CASE WHEN {self._present} AND {self._well_formed} THEN {self._cast} END")
+    def _value(self) -> str:
+        cell, form = identifier(self.name), self.kind.form
+        if self.kind == TEXT:
+            return f"CASE WHEN {self._is_none_of(self.missing_tokens)} THEN {cell} END"
+        # The form already rules out all missing tokens but those that look like values, as '-999'.
+        present = self._is_none_of([t for t in self.missing_tokens if re.fullmatch(form, t)])
+        whole_cell = literal(rf"\A(?:{form})\z")
+        cast = f"try_cast({self.kind.spelling.format(cell=cell)} AS {self.kind.sql_type})"
+        return f"CASE WHEN {present} AND rlike({cell}, {whole_cell}) THEN {cast} END"
 
-    @property
-    def _present(self) -> str:
-        cell = identifier(self.name)
-        tokens = ", ".join(map(literal, self.missing_tokens))
-        return f"{cell} IS NOT NULL" + (f" AND {cell} NOT IN ({tokens})" if tokens else "")
-
-    @property
-    def _well_formed(self) -> str:
-        if self.kind.form is None:
-            return "true"
-        whole_cell = literal(rf"\A{self.kind.form}\z")
-        return f"rlike({identifier(self.name)}, {whole_cell})"
-
-    @property
-    def _cast(self) -> str:
-        spelling = self.kind.spelling.format(cell=identifier(self.name))
-        return f"try_cast({spelling} AS {self.kind.sql_type})"
+    def _is_none_of(self, tokens: Sequence[str]) -> str:
+        cell, listed = identifier(self.name), ", ".join(map(literal, tokens))
+        return f"{cell} IS NOT NULL" + (f" AND {cell} NOT IN ({listed})" if tokens else "")
 
 
 def cells_of(extract: Extract) -> list[Cell]:
     return [Cell(name, kind, extract.missing_tokens) for name, kind in extract.columns.items()]
+
+
+def typed_cells_of(extract: Extract) -> list[Cell]:
+    """The cells that hold numbers, dates or flags. Only these can be malformed."""
+    return [cell for cell in cells_of(extract) if cell.kind != TEXT]

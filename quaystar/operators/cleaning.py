@@ -9,9 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.functions.cells import cells_of
+from quaystar.functions.cells import cells_of, typed_cells_of
 from quaystar.functions.measures import all_of, any_of, names_where
+from quaystar.functions.quoting import identifier
 from quaystar.model import LOAD_DATE, TEXT, Extract
+from quaystar.operators.columns import with_columns_once
 
 # Where a CSV reader leaves the text of a line that has more or fewer fields than the header.
 UNREADABLE_LINE = "unreadable_line"
@@ -19,18 +21,17 @@ UNREADABLE_LINE = "unreadable_line"
 
 def typed_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     """Every row, with null in place of its missing and malformed cells."""
-    typed = raw.withColumns({cell.name: cell.value_or_null for cell in cells_of(extract)})
+    typed = raw.withColumns({cell.name: cell.value for cell in cells_of(extract)})
     return typed.drop(UNREADABLE_LINE)
 
 
 def valid_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     """The rows without a missing or malformed cell, typed. Repeats stay."""
-    cells = cells_of(extract)
-    return (
-        raw.where(all_of(cell.valid for cell in cells) & ~_is_unreadable(raw))
-        .withColumns({cell.name: cell.value for cell in cells})
-        .drop(UNREADABLE_LINE)
-    )
+    has_texts = all_of(cell.valid for cell in cells_of(extract) if cell.kind == TEXT)
+    candidates = raw.where(has_texts & ~is_unreadable(raw)).drop(UNREADABLE_LINE)
+    values = {cell.name: cell.value for cell in typed_cells_of(extract)}
+    has_values = all_of(F.isnotnull(identifier(name)) for name in values)
+    return with_columns_once(candidates, values).where(has_values)
 
 
 def clean_rows(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -43,8 +44,8 @@ def clean_rows(raw: DataFrame, extract: Extract) -> DataFrame:
 
 def rejected_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     """The rows that cannot be typed, unchanged, with their `malformed_columns`."""
-    malformed = {cell.name: cell.malformed for cell in cells_of(extract) if cell.kind != TEXT}
-    rejected = raw.where(any_of(malformed.values()) | _is_unreadable(raw))
+    malformed = {cell.name: cell.malformed for cell in typed_cells_of(extract)}
+    rejected = raw.where(any_of(malformed.values()) | is_unreadable(raw))
     return rejected.withColumn("malformed_columns", names_where(malformed))
 
 
@@ -58,5 +59,6 @@ def clean_table(rows: DataFrame, load_date: date | None = None) -> DataFrame:
     return stamp(rows.dropna().dropDuplicates(), load_date)
 
 
-def _is_unreadable(raw: DataFrame) -> Column:
+def is_unreadable(raw: DataFrame) -> Column:
+    """Whether a row came from a CSV line with the wrong number of fields."""
     return F.col(UNREADABLE_LINE).isNotNull() if UNREADABLE_LINE in raw.columns else F.lit(False)

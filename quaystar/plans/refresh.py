@@ -20,7 +20,8 @@ from quaystar.plans.spelling import harmonize
 from quaystar.runtime import side_by_side
 from quaystar.sinks.database import Database
 from quaystar.sinks.export import ExportTarget
-from quaystar.sinks.store import Snapshot, Store, scratch_namespace
+from quaystar.sinks.namespace import scratch_namespace
+from quaystar.sinks.store import Snapshot, Store
 from quaystar.sources.extracts import ExtractError, ExtractFolder
 
 log = logging.getLogger(__name__)

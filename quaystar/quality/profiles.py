@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.functions.cells import Cell, cells_of
+from quaystar.functions.cells import Cell, cells_of, typed_cells_of
 from quaystar.functions.measures import all_of, any_of, sum_if
+from quaystar.functions.quoting import identifier
 from quaystar.model import BIGINT, FLAG, MISSING_TOKENS, MONEY, TEXT, TEXT_LIMIT, Extract
+from quaystar.operators.cleaning import is_unreadable
+from quaystar.operators.columns import with_columns_once
 
 # Column types of the relational database.
 SQL_INTEGER = "INT"
@@ -20,14 +23,17 @@ CELL_CLASSES = ("n_missing", "n_integer", "n_decimal", "n_flag", "n_other")
 def cleaning_audit(raw: DataFrame, extract: Extract) -> DataFrame:
     """One row that accounts for every raw row: dropped as missing, malformed or repeated, or kept.
 
-    A row with both a missing and a malformed cell counts as missing.
+    A row with both a missing and a malformed cell counts as missing, and a CSV line with surplus
+    fields as malformed.
     """
     cells = cells_of(extract)
     distinct_rows = raw.groupBy(
         any_of(cell.missing for cell in cells).alias("has_missing"),
-        *(cell.value_or_null.alias(cell.name) for cell in cells),
+        is_unreadable(raw).alias("is_unreadable"),
+        *(cell.value.alias(cell.name) for cell in cells),
     ).agg(F.count("*").alias("copies"))
-    missing, valid = F.col("has_missing"), all_of(map(F.isnotnull, extract.columns))
+    missing = F.col("has_missing")
+    valid = all_of(map(F.isnotnull, extract.columns)) & ~F.col("is_unreadable")
     counts = distinct_rows.agg(
         F.sum("copies").alias("raw_rows"),
         sum_if(missing, "copies").alias("missing_rows"),
@@ -40,7 +46,7 @@ def cleaning_audit(raw: DataFrame, extract: Extract) -> DataFrame:
 
 def malformed_cells(raw: DataFrame, extract: Extract) -> DataFrame:
     """Each text that cannot be typed, by column, with the number of rows that hold it there."""
-    typed = [cell for cell in cells_of(extract) if cell.kind != TEXT]
+    typed = typed_cells_of(extract)
     offending = raw.select([F.when(c.malformed, F.col(c.name)).alias(c.name) for c in typed])
     return (
         offending.unpivot([], offending.columns, "column_name", "cell")
@@ -66,7 +72,7 @@ def column_profile(raw: DataFrame, extract: Extract) -> DataFrame:
         .unionByName(unseen, allowMissingColumns=True)
     )
     typed = (
-        F.when(F.col("column_name") == name, Cell("cell", kind, extract.missing_tokens).value_or_null)
+        F.when(F.col("column_name") == name, Cell("cell", kind, extract.missing_tokens).value)
         for name, kind in extract.columns.items()
     )
     missing = Cell("cell", TEXT, extract.missing_tokens).missing
@@ -100,11 +106,13 @@ def infer_column_types(
     turns an integer column into a float one, and a single stray word turns it into text.
     """
     scopes = scopes or {"all": F.lit(True)}
-    shapes = raw.groupBy(
-        F.array(*scopes.values()).alias("in_scope"),
-        *(_cell_class(name, missing_tokens).alias(f"class_{n}") for n, name in enumerate(raw.columns)),
-    ).agg(F.count("*").alias("copies"))
-    classes = F.array(*(f"class_{n}" for n in range(len(raw.columns))))
+    judged = {f"class_{n}": _cell_class(name, missing_tokens) for n, name in enumerate(raw.columns)}
+    shapes = (
+        with_columns_once(raw, {"in_scope": F.array(*scopes.values())})
+        .groupBy("in_scope", *(cell_class.alias(name) for name, cell_class in judged.items()))
+        .agg(F.count("*").alias("copies"))
+    )
+    classes = F.array(*judged)
     unseen = raw.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
     counts = (
         shapes.unionByName(unseen, allowMissingColumns=True)
@@ -135,8 +143,10 @@ def column_types(raw: DataFrame, extract: Extract) -> DataFrame:
 
 
 def _cell_class(name: str, missing_tokens: tuple[str, ...]) -> Column:
-    """The index of a cell's class in CELL_CLASSES."""
-    choice = F.when(Cell(name, TEXT, missing_tokens).missing, 0)
+    """The index of a cell's class in CELL_CLASSES. One cheap test settles most words and dates."""
+    other = CELL_CLASSES.index("n_other")
+    may_be_typed = F.col(identifier(name)).rlike(rf"\A(?: *[+-]?[0-9.]+ *|{FLAG.form})\z")
+    choice = F.when(Cell(name, TEXT, missing_tokens).missing, 0).when(~may_be_typed, other)
     for number, kind in enumerate((BIGINT, MONEY, FLAG), 1):
         choice = choice.when(Cell(name, kind, ()).valid, number)
-    return choice.otherwise(len(CELL_CLASSES) - 1)
+    return choice.otherwise(other)

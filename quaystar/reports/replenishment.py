@@ -10,6 +10,7 @@ from quaystar.model import PUTAWAY, RECEIPT, SHIPMENT
 from quaystar.operators.joins import join_dimension, overall
 from quaystar.operators.matching import pair_off
 from quaystar.reports.stock import DAY, PAIR, current_stock
+from quaystar.runtime import materialize
 
 
 def fifo_allocation(movements: DataFrame) -> DataFrame:
@@ -53,18 +54,21 @@ def dormant_stock(movements: DataFrame, orders: DataFrame, days: int = 90) -> Da
 
     `idle_days` counts from the last shipment or, if there was none, from the first movement.
     """
-    today = overall(movements, F.max(DAY))
     last_shipped = F.max(F.when(F.col("type_mouvement") == SHIPMENT, F.col(DAY)))
-    unshipped = (
-        movements.groupBy(*PAIR)
-        .agg(
+    holdings = materialize(
+        movements.groupBy(*PAIR).agg(
             F.sum(stock_change()).alias("stock"),
             last_shipped.alias("last_shipped"),
             F.min(DAY).alias("first_moved"),
+            F.max(DAY).alias("last_moved"),
         )
-        .withColumn("idle_days", F.datediff(today, F.coalesce("last_shipped", "first_moved")))
+    )
+    today = overall(holdings, F.max("last_moved"))
+    idle_days = F.datediff(today, F.coalesce("last_shipped", "first_moved"))
+    unshipped = (
+        holdings.withColumn("idle_days", idle_days)
         .where((F.col("stock") > 0) & (F.isnull("last_shipped") | (F.col("idle_days") >= days)))
-        .drop("first_moved")
+        .drop("first_moved", "last_moved")
     )
     wanted = orders.where(F.datediff(today, "date_commande").between(0, days - 1))
     return unshipped.join(wanted.select(*PAIR).distinct(), PAIR, "left_anti")

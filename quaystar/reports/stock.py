@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaystar.functions.dates import days_through, month_number, month_start
 from quaystar.functions.measures import WIDE_MONEY, ratio, stock_change, stock_flows, sum_if
 from quaystar.model import RECEIPT, SHIPMENT
 from quaystar.operators.joins import join_dimension, overall
+from quaystar.runtime import materialize
 
 PAIR = ["id_produit", "id_entrepot"]
 DAY = "date_mouvement"
@@ -22,15 +23,20 @@ def current_stock(movements: DataFrame) -> DataFrame:
 def daily_balance(movements: DataFrame) -> DataFrame:
     """The `stock` per product and warehouse after each day with movements.
 
-    `product_stock` is the same over all warehouses.
+    `product_stock` is the same over all warehouses. Both share one shuffle of daily sums, of which
+    even the busiest product has no more than warehouses times days.
     """
     change = F.col("received") - F.col("shipped")
-    daily = movements.groupBy(*PAIR, DAY).agg(*stock_flows())
-    per_pair = daily.withColumn("stock", F.sum(change).over(Window.partitionBy(*PAIR).orderBy(DAY)))
-    so_far = F.sum(F.sum(change)).over(Window.partitionBy("id_produit").orderBy(DAY))
-    per_product = daily.groupBy("id_produit", DAY).agg(so_far.alias("product_stock"))
-    joined = per_pair.join(per_product, ["id_produit", DAY])
-    return joined.select(*per_pair.columns, "product_stock")
+
+    def so_far(*keys: str) -> Column:
+        return F.sum(change).over(Window.partitionBy(*keys).orderBy(DAY))
+
+    return (
+        movements.groupBy(*PAIR, DAY)
+        .agg(*stock_flows())
+        .repartition("id_produit")
+        .withColumns({"stock": so_far(*PAIR), "product_stock": so_far("id_produit")})
+    )
 
 
 def month_end_snapshot(movements: DataFrame) -> DataFrame:
@@ -91,10 +97,9 @@ def capacity_use(movements: DataFrame, warehouses: DataFrame) -> DataFrame:
 
     A warehouse that is listed several times is given its greatest capacity.
     """
-    changes = movements.groupBy("id_entrepot", F.col(DAY).alias("day")).agg(
-        F.sum(stock_change()).alias("change")
-    )
-    span = overall(movements, F.struct(F.min(DAY).alias("first"), F.max(DAY).alias("last")))
+    by_site_and_day = movements.groupBy("id_entrepot", F.col(DAY).alias("day"))
+    changes = materialize(by_site_and_day.agg(F.sum(stock_change()).alias("change")))
+    span = overall(changes, F.struct(F.min("day").alias("first"), F.max("day").alias("last")))
     calendar = (
         warehouses.groupBy("id_entrepot")
         .agg(F.max("capacite_max").alias("capacite_max"))

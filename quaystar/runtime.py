@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -46,6 +46,11 @@ def discard_scratch(spark: SparkSession) -> None:
     _remove_own(spark, f"{shared_folder(spark)}/{RUN_FOLDER}")
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside `folder`, on any Hadoop file system."""
     files, path = _locate(spark, folder)
@@ -81,13 +86,23 @@ def fits_broadcast(written: DataFrame) -> bool:
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones fill the gaps of large ones.
 
-    Results come in the order of `actions`. The earliest failure is raised once all have ended.
+    Results come in the order of `actions`. The first failure cancels the others, and is raised.
     """
-    actions = [inheritable_thread_target(spark)(action) for action in actions]
+    actions, context, tag = list(actions), spark.sparkContext, unique_name("side_by_side")
+
+    def run_tagged(action: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
-        running = [pool.submit(action) for action in actions]
-        for ended in as_completed(running):
-            ended.result()
+        running = [pool.submit(inheritable_thread_target(spark)(run_tagged), a) for a in actions]
+        ended, unfinished = wait(running, return_when=FIRST_EXCEPTION)
+        while unfinished:
+            context.cancelJobsWithTag(tag)
+            unfinished = wait(unfinished, timeout=1).not_done
+    for action in ended:
+        if failure := action.exception():
+            raise failure
     return [action.result() for action in running]
 
 

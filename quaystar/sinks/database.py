@@ -97,7 +97,8 @@ class Database:
             "numPartitions": self.connections,
         }
         text_types = [f"{identifier(name)} VARCHAR({TEXT_LIMIT})" for name in _text_columns(rows)]
-        if text_types:
+        # SQL Server's VARCHAR is not Unicode; left to itself, Spark creates NVARCHAR columns there.
+        if text_types and not self.url.startswith("jdbc:sqlserver:"):
             options["createTableColumnTypes"] = ", ".join(text_types)
         counting = f"SELECT SUM(CAST(1 AS DECIMAL(19))) AS held FROM {table}"
         for _ in range(LOAD_ATTEMPTS):

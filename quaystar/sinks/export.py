@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaystar.functions.quoting import identifier
+from quaystar.sinks.namespace import Namespace
+from quaystar.sinks.store import SESSION_CATALOG, Store
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class ExportTarget:
+class ExportTarget(Namespace):
     """Tables named `project.dataset.table`, where the project is a Spark catalog.
 
     Any warehouse with a catalog plug-in can be the target; `format` and `options` go to its
@@ -32,26 +33,19 @@ class ExportTarget:
                 raise ValueError(f"the {setting} of the export target is not set")
 
     @property
-    def namespace(self) -> str:
+    def sql_name(self) -> str:
         return f"{identifier(self.project)}.{identifier(self.dataset)}"
 
-    def create(self) -> Self:
-        """Create the dataset unless it exists."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        return self
-
-    def qualified(self, table: str) -> str:
-        return f"{self.namespace}.{identifier(table.lower())}"
-
-    def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table))
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
-
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the tables, rows and columns alike, one after the other, up to a first failure."""
+        """Replace the tables, rows and columns alike, one by one, and stop at a first failure."""
         for table, rows in tables.items():
+            self._replace(table, rows)
+            log.info("exported %s", self.qualified(table))
+
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        """Spark's own catalog drops a table before overwriting it, so there the rows go first."""
+        if (self.project, self.format) == (SESSION_CATALOG, "parquet") and not self.options:
+            Store(self.spark, self.dataset).redefine(table, rows)
+        else:
             name = self.qualified(table)
             rows.write.saveAsTable(name, format=self.format, mode="overwrite", **self.options)
-            log.info("exported %s", name)

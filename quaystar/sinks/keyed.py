@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.quoting import identifier
-from quaystar.runtime import materialize
+from quaystar.runtime import materialized
 from quaystar.sinks.store import Store
 
 SHARD = "shard"
 IDS_PER_RANGE = 4_000_000
+# Each rewritten shard costs one call to the catalog.
+MAX_DEFAULT_SHARDS = 256
 
 
 def by_hash(keys: Sequence[str]) -> str:
@@ -28,8 +30,8 @@ def by_range(key: str, width: int = IDS_PER_RANGE) -> str:
 class KeyedTable:
     """A table of the store, cut into `shards` by `placement`, an SQL expression of its `keys`.
 
-    By default there is a shard per core of the cluster. The rule is recorded with the table when it
-    is created, and holds from then on.
+    By default there is a shard per core of the cluster, up to `MAX_DEFAULT_SHARDS`. The rule is
+    recorded with the table when it is created, and holds from then on.
     """
 
     store: Store
@@ -62,20 +64,20 @@ class KeyedTable:
         if not self.exists():
             self._write(updates, rule)
             return
-        updates = materialize(updates)
-        touched = updates.agg(F.collect_set(F.expr(rule))).first()[0]
-        if not touched:
-            return
-        stored = self.store.read(self.name).where(f"{SHARD} IN ({', '.join(map(str, touched))})")
-        stored, changed = stored.drop(SHARD), updates.select(keys)
-        if resolve:
-            updates = resolve(stored.join(changed, keys, "left_semi").unionByName(updates))
-        self._write(stored.join(changed, keys, "left_anti").unionByName(updates), rule)
+        with materialized(updates) as batch:
+            touched = batch.agg(F.collect_set(F.expr(rule))).first()[0]
+            if not touched:
+                return
+            stored = self.store.read(self.name).where(F.col(SHARD).isin(touched)).drop(SHARD)
+            changed = batch.select(keys)
+            if resolve:
+                batch = resolve(stored.join(changed, keys, "left_semi").unionByName(batch))
+            self._write(stored.join(changed, keys, "left_anti").unionByName(batch), rule)
 
     def _rule(self) -> str:
         if not self.exists():
-            shards = self.shards or self.store.spark.sparkContext.defaultParallelism
-            return f"pmod({self.placement}, {shards})"
+            cores = self.store.spark.sparkContext.defaultParallelism
+            return f"pmod({self.placement}, {self.shards or min(cores, MAX_DEFAULT_SHARDS)})"
         if rule := self.store.partition_rule(self.name):
             return rule
         raise ValueError(f"{self.name} was not created for merges; use another store")

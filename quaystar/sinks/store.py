@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaystar.functions.quoting import identifier, literal
-from quaystar.runtime import scratch_folder, subfolders, unique_name
+from quaystar.runtime import subfolders, unique_name
+from quaystar.sinks.namespace import Namespace, scratch_namespace
 
 log = logging.getLogger(__name__)
 
+SESSION_CATALOG = "spark_catalog"
 SNAPSHOT = "snapshot"
 RULE_PROPERTY = "partition_rule"
 
@@ -39,13 +41,6 @@ def fit_to_table(rows: DataFrame, table: str, schema: StructType) -> DataFrame:
     return rows.withColumns(absent).to(schema)
 
 
-def scratch_namespace(spark: SparkSession, label: str) -> str:
-    """Create an empty namespace whose files lie in the shared scratch folder."""
-    name = unique_name(label)
-    spark.sql(f"CREATE NAMESPACE {name} LOCATION {literal(scratch_folder(spark, label))}")
-    return name
-
-
 @dataclass(frozen=True)
 class Snapshot:
     """Rows that are written in full, but that their table does not show yet."""
@@ -56,8 +51,8 @@ class Snapshot:
 
 
 @dataclass(frozen=True)
-class Store:
-    """The tables of one namespace. Their names are not case-sensitive."""
+class Store(Namespace):
+    """The tables of one namespace of the session's own catalog."""
 
     spark: SparkSession
     namespace: str
@@ -70,19 +65,9 @@ class Store:
     def scratch(cls, spark: SparkSession) -> Self:
         return cls(spark, scratch_namespace(spark, "store"))
 
-    def create(self) -> Self:
-        """Create the namespace, at the catalog's default location, unless it exists."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {identifier(self.namespace)}")
-        return self
-
-    def qualified(self, table: str) -> str:
-        return f"{identifier(self.namespace)}.{identifier(table.lower())}"
-
-    def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table))
-
-    def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+    @property
+    def sql_name(self) -> str:
+        return f"{SESSION_CATALOG}.{identifier(self.namespace)}"
 
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a caller's SQL, in which bare table names mean this store's tables."""
@@ -97,15 +82,19 @@ class Store:
         """Create the table from the rows' types if it is absent, then replace all its rows."""
         self.publish(self.stage(table, rows))
 
+    def redefine(self, table: str, rows: DataFrame) -> None:
+        """Replace the table's definition as well as its rows, once those are written in full."""
+        snapshot = self._write(table, rows)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.publish(snapshot)
+
     def stage(self, table: str, rows: DataFrame) -> Snapshot:
         """The slow half of `replace`: write the rows, and leave the table as it is."""
         if self.exists(table):
             if self._details(table).get("partition_columns"):
                 raise ValueError(f"{table} is kept by incremental loads; refresh another store")
             rows = fit_to_table(rows, table, self.read(table).schema)
-        snapshot = Snapshot(table, self._new_folder(table), rows.schema)
-        rows.write.parquet(snapshot.folder)
-        return snapshot
+        return self._write(table, rows)
 
     def publish(self, snapshot: Snapshot) -> None:
         """The quick half of `replace`: one catalog change makes the staged rows the table's."""
@@ -170,12 +159,17 @@ class Store:
             if folder.startswith(SNAPSHOT) and folder not in in_use
         ]
 
+    def _write(self, table: str, rows: DataFrame) -> Snapshot:
+        snapshot = Snapshot(table, self._new_folder(table), rows.schema)
+        rows.write.parquet(snapshot.folder)
+        return snapshot
+
     def _details(self, table: str) -> dict[str, Any]:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON")
         return json.loads(described.collect()[0][0])
 
     def _table_folder(self, table: str) -> str:
-        root = self.spark.catalog.getDatabase(identifier(self.namespace)).locationUri
+        root = self.spark.catalog.getDatabase(self.sql_name).locationUri
         return f"{root.rstrip('/')}/{table.lower()}"
 
     def _new_folder(self, table: str) -> str:
@@ -183,8 +177,7 @@ class Store:
 
 
 def _create_table(name: str, schema: StructType) -> str:
-    columns = (f"{identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
-    return f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"
+    return f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
 
 
 def _partition_value(folder_name: str) -> str:

@@ -5,14 +5,17 @@ lines instead: `fichier` (a path ending in `<extract>/<name>.csv`), `num_ligne`
 `ligne`. No step gathers a file in one task, however large it is.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaystar.functions.cells import cells_of
-from quaystar.functions.csv_lines import content, fields
+from quaystar.functions.cells import typed_cells_of
+from quaystar.functions.csv_lines import content, fields, unquote
 from quaystar.functions.measures import any_of, names_where, sum_if
-from quaystar.model import EXTRACTS, TEXT, Extract
+from quaystar.model import EXTRACTS, Extract
 from quaystar.operators.cleaning import valid_rows
+from quaystar.operators.columns import with_columns_once
 from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows
 from quaystar.runtime import materialize
 
@@ -53,34 +56,19 @@ def split_into_cells(lines: DataFrame, extract: Extract, root: str) -> DataFrame
     name the first counts. Absent columns and the end of a short line are null. Empty lines are
     skipped. `problem` says why a line cannot be read, and is null if it can.
     """
-    lines = lines.where(_lies_under(root, extract)).withColumn("content", _content())
-    header = fields(F.max(F.when(_is_header(), F.col("content"))), extract.separator)
+    lines = lines.where(_lies_under(root, extract))
     places = {name: f"place_of_{name}" for name in extract.columns}
-    layouts = (
-        lines.groupBy("fichier")
-        .agg(key_rows(), header.alias("header"))
-        .withColumn("header_fields", F.array_size("header"))
-        .withColumns({place: F.array_position("header", name) for name, place in places.items()})
-        .drop("header")
-    )
-    body = lines.where(~_is_header() & (F.col("content") != ""))
+    body = _layouts(lines, places, extract.separator).attach(lines.where(~_is_header()))
+    body = with_columns_once(body, {"content": _content()}).where(F.col("content") != "")
     problem = (
         F.when(F.isnull("header_fields"), "unreadable_header")
         .when(F.isnull("fields"), "broken_quotes")
         .when(F.array_size("fields") > F.col("header_fields"), "too_many_fields")
     )
-    return (
-        Lookup(layouts, ["fichier"])
-        .attach(body)
-        .withColumn("fields", _once(fields(F.col("content"), extract.separator)))
-        .select(
-            "fichier",
-            "num_ligne",
-            "ligne",
-            problem.alias("problem"),
-            *(F.get("fields", F.col(place) - 1).alias(name) for name, place in places.items()),
-        )
-    )
+    cells = {name: unquote(F.get("fields", F.col(place) - 1)) for name, place in places.items()}
+    split = with_columns_once(body, {"fields": fields(F.col("content"), extract.separator)})
+    judged = with_columns_once(split, {"problem": problem, **cells})
+    return judged.select("fichier", "num_ligne", "ligne", "problem", *cells)
 
 
 def accepted_lines(cells: DataFrame, extract: Extract) -> DataFrame:
@@ -92,7 +80,7 @@ def accepted_lines(cells: DataFrame, extract: Extract) -> DataFrame:
 def rejected_lines(cells: DataFrame, extract: Extract) -> DataFrame:
     """The unreadable and malformed lines of `split_into_cells`, with file and line number."""
     readable = F.isnull("problem")
-    malformed = {cell.name: cell.malformed for cell in cells_of(extract) if cell.kind != TEXT}
+    malformed = {cell.name: cell.malformed for cell in typed_cells_of(extract)}
     return cells.where(~readable | any_of(malformed.values())).select(
         "fichier",
         "num_ligne",
@@ -132,6 +120,19 @@ def audit_files(lines: DataFrame, root: str) -> DataFrame:
     return join_dimension(files, copies, ["digest"]).drop("digest")
 
 
+def _layouts(lines: DataFrame, places: Mapping[str, str], separator: str) -> Lookup:
+    """Per file with a header: its width, and the place of each column from 1, or 0 if absent."""
+    names = F.transform(fields(_content(), separator), unquote)
+    headers = lines.where(_is_header()).select("fichier", names.alias("names"))
+    layouts = headers.join(lines.groupBy("fichier").agg(key_rows()), "fichier").select(
+        "fichier",
+        KEY_ROWS,
+        F.array_size("names").alias("header_fields"),
+        *(F.array_position("names", name).alias(place) for name, place in places.items()),
+    )
+    return Lookup(layouts, ["fichier"])
+
+
 def _count_shapes(shapes: DataFrame, digest: Column) -> DataFrame:
     """Judge the few distinct line widths of each file against its header's."""
     width, expected = F.col("width"), F.col("header_fields")
@@ -168,8 +169,3 @@ def _is_header() -> Column:
 
 def _content() -> Column:
     return content(F.col("ligne"), _is_header())
-
-
-def _once(costly: Column) -> Column:
-    """The same value, as a generator: filters on it are then not rewritten to compute it anew."""
-    return F.explode(F.array(costly))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from quaystar.model import RECEIVED_AT, Extract
 from quaystar.operators.cleaning import UNREADABLE_LINE, clean_rows
+from quaystar.runtime import path_exists
 
 FORMATS = ("csv", "parquet")
 
@@ -91,10 +92,12 @@ class ExtractFolder:
 
 
 def read_raw(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
-    """The raw cells of an extract that lies in `folder` as Parquet."""
-    return ExtractFolder(folder, "parquet").read(spark, extract)
+    """The raw cells of an extract in `folder`: from Parquet if it is there, and else from CSV."""
+    as_parquet = ExtractFolder(folder, "parquet")
+    is_parquet = path_exists(spark, as_parquet.location(extract))
+    return (as_parquet if is_parquet else ExtractFolder(folder)).read(spark, extract)
 
 
 def read_clean(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
-    """The clean rows of an extract that lies in `folder` as Parquet."""
+    """The clean rows of an extract in `folder`."""
     return clean_rows(read_raw(spark, folder, extract), extract)
