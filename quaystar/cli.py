@@ -1,4 +1,4 @@
-"""The command line. Any failure is logged and ends the process with an error."""
+"""The command line. Any failure ends the process with an error."""
 
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
@@ -6,223 +6,140 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from quaystar.incremental.month_reload import reload_months
-from quaystar.incremental.order_totals import OrderTotals
-from quaystar.incremental.restatements import CurrentDeliveries, CurrentProducts
-from quaystar.model import (
-    DELIVERIES,
-    DELIVERY_UPDATES,
-    EXTRACTS,
-    MOVEMENTS,
-    ORDERS,
-    PRODUCT_UPDATES,
-    PRODUCTS,
-    WAREHOUSES,
-)
-from quaystar.operators.cleaning import clean_rows
-from quaystar.plans.ingest import ingest_files
-from quaystar.plans.refresh import STORED_TABLES, RefreshSettings, quarantine, refresh
-from quaystar.quality import profiles
-from quaystar.quality.checks import preview, require_published
-from quaystar.reports.stored import REPORTS, report
+from pyspark.sql import SparkSession
+
+from quaystar import commands
+from quaystar.model import EXTRACTS
+from quaystar.reports.stored import REPORTS
 from quaystar.runtime import discard_scratch
-from quaystar.sinks.database import URL_SETTING, Database
-from quaystar.sinks.export import ExportTarget
-from quaystar.sinks.store import Store
-from quaystar.sources.drop_folder import audit_files, read_lines
-from quaystar.sources.extracts import FORMATS, ExtractFolder
-from quaystar.streaming import jobs
-from quaystar.streaming.runner import StreamRunner, wait_for
-
-EXTRACTS_BY_NAME = {e.name: e for e in (*EXTRACTS, PRODUCT_UPDATES, DELIVERY_UPDATES)}
-
-PROFILES = {
-    "cleaning_audit": profiles.cleaning_audit,
-    "column_profile": profiles.column_profile,
-    "column_types": profiles.column_types,
-    "malformed_cells": profiles.malformed_cells,
-}
-
-# What an incremental load does with the clean rows of each extract.
-INCREMENTS: dict[str, Callable[[Store, DataFrame, date], None]] = {
-    PRODUCTS.name: lambda store, rows, _: CurrentProducts(store).create(rows),
-    PRODUCT_UPDATES.name: lambda store, rows, _: CurrentProducts(store).merge(rows),
-    DELIVERIES.name: lambda store, rows, _: CurrentDeliveries(store).create(rows),
-    DELIVERY_UPDATES.name: lambda store, rows, _: CurrentDeliveries(store).merge(rows),
-    ORDERS.name: lambda store, rows, _: OrderTotals(store).add(rows),
-    MOVEMENTS.name: reload_months,
-}
-
-STREAMS = {
-    "orders": jobs.stage_orders,
-    "stock": jobs.track_stock,
-    "weekly_revenue": jobs.track_weekly_revenue,
-    "delivery_status": jobs.track_delivery_status,
-    "slippage": jobs.alert_on_slippage,
-}
+from quaystar.sinks.database import URL_SETTING
+from quaystar.sources.extracts import FORMATS
+
+type Command = Callable[[SparkSession, Namespace], None]
+type OptionGroup = Callable[[ArgumentParser], None]
+
+REPEATABLE = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command in a session of its own, and remove its scratch files afterwards."""
-    options = parser().parse_args(arguments)
+    """Run one command, and remove its scratch files afterwards."""
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quaystar").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"quaystar {options.command}").getOrCreate()
+    # Without a metastore, Spark would forget the tables as soon as the command ends.
+    builder = SparkSession.builder.appName(f"quaystar {options.command}").enableHiveSupport()
+    spark = builder.getOrCreate()
     try:
         options.run(spark, options)
     finally:
         discard_scratch(spark)
 
 
-def run_refresh(spark: SparkSession, options: Namespace) -> None:
-    """Load the five extracts, build the three facts, and export facts and dimensions."""
-    settings = RefreshSettings(
-        base_folder=options.base_folder,
-        store=options.store,
-        export_project=options.export_project,
-        export_dataset=options.export_dataset,
-        load_date=options.load_date,
-        extract_format=options.format,
-        multiline=options.multiline,
-        export_format=options.export_format,
-        strict=options.strict,
-        ignore_case=options.ignore_case,
-        database=Database.from_session(spark) if options.database else None,
+def build_parser() -> ArgumentParser:
+    root = ArgumentParser(prog="quaystar")
+    choices = root.add_subparsers(dest="command", required=True)
+
+    def command(run: Command, *groups: OptionGroup) -> ArgumentParser:
+        name = run.__name__.removeprefix("run_")
+        parser = choices.add_parser(name, help=run.__doc__, description=run.__doc__)
+        parser.set_defaults(run=run)
+        for add_group in groups:
+            add_group(parser)
+        return parser
+
+    refresh = command(commands.run_refresh, _store, _extracts, _export, _load_date)
+    refresh.add_argument("--export-format", default="parquet")
+    refresh.add_argument("--export-option", type=_assignment, **REPEATABLE)
+    refresh.add_argument("--strict", action="store_true", help="fail on any malformed cell")
+    refresh.add_argument("--ignore-case", action="store_true", help="and trailing spaces, in facts")
+    refresh.add_argument("--database", action="store_true", help=f"also load into {URL_SETTING}")
+
+    check = command(commands.run_check, _store, _export)
+    check.add_argument(
+        "--loaded-on", type=date.fromisoformat, help="also require this load date, and no nulls"
     )
-    refresh(spark, settings)
 
+    command(commands.run_preview, _store, _result).add_argument("tables", nargs="*")
+    command(commands.run_superseded, _store).add_argument("tables", nargs="*")
+    command(commands.run_sql, _store, _parameters, _result).add_argument("text")
+    command(commands.run_report, _store, _parameters, _result).add_argument("name", choices=REPORTS)
 
-def run_check(spark: SparkSession, options: Namespace) -> None:
-    """Fail unless the stored tables exist and the exported ones hold rows."""
-    export = ExportTarget(spark, options.export_project, options.export_dataset)
-    require_published(Store(spark, options.store), export)
+    query = command(commands.run_query, _base_folder, _parameters, _result, _store_for_result)
+    query.add_argument("name", choices=commands.QUERIES)
 
+    infer = command(commands.run_infer, _result, _store_for_result)
+    infer.add_argument("path")
+    infer.add_argument("--separator", default=",")
 
-def run_preview(spark: SparkSession, options: Namespace) -> None:
-    """Show one row of each of the given tables, or of all tables of the star schema."""
-    cells = preview(Store(spark, options.store), options.tables or STORED_TABLES)
-    cells.show(options.show, truncate=False)
+    ingest = command(commands.run_ingest, _store)
+    ingest.add_argument("extract", choices=[extract.name for extract in EXTRACTS])
+    ingest.add_argument("--drop-folder", required=True, help="holds <extract>/<name>.csv")
 
+    increment = command(commands.run_increment, _store, _extracts, _load_date)
+    increment.add_argument("extract", choices=commands.INCREMENTS)
 
-def run_sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL over the stored tables."""
-    _deliver(Store(spark, options.store).sql(options.text), options)
+    stream = command(commands.run_stream, _store, _extracts)
+    stream.add_argument("name", choices=commands.STREAMS)
+    stream.add_argument("--checkpoints", required=True, help="durable folder for the job's state")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--interval", help="such as '1 minute'; by default, catch up and end")
 
+    command(commands.run_train, _store, _model)
+    command(commands.run_score, _store, _model, _result)
+    return root
 
-def run_report(spark: SparkSession, options: Namespace) -> None:
-    """Compute a report from the stored tables."""
-    _deliver(report(Store(spark, options.store), options.name, **dict(options.set)), options)
 
+def _store(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="catalog namespace of the stored tables")
 
-def run_profile(spark: SparkSession, options: Namespace) -> None:
-    """Describe the raw cells of an extract."""
-    extract = EXTRACTS_BY_NAME[options.extract]
-    _deliver(PROFILES[options.name](_extracts(options).read(spark, extract), extract), options)
 
+def _store_for_result(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", help="catalog namespace for --into")
 
-def run_ingest(spark: SparkSession, options: Namespace) -> None:
-    """Audit a drop folder of CSV files into `file_audit`, and load the files of one extract."""
-    store, root = Store(spark, options.store).create(), options.drop_folder.rstrip("/")
-    lines = read_lines(spark, root)
-    store.replace("file_audit", audit_files(lines, root))
-    ingest_files(store, lines, EXTRACTS_BY_NAME[options.extract], root)
 
+def _base_folder(parser: ArgumentParser) -> None:
+    parser.add_argument("--base-folder", required=True, help="folder of the extracts")
 
-def run_increment(spark: SparkSession, options: Namespace) -> None:
-    """Apply one extract to an incrementally kept store, instead of refreshing everything."""
-    store, extract = Store(spark, options.store).create(), EXTRACTS_BY_NAME[options.extract]
-    raw = _extracts(options).read(spark, extract)
-    quarantine(store, [(extract, raw)])
-    INCREMENTS[extract.name](store, clean_rows(raw, extract), options.load_date)
 
+def _extracts(parser: ArgumentParser) -> None:
+    _base_folder(parser)
+    parser.add_argument("--format", choices=FORMATS, default="csv")
+    parser.add_argument("--multiline", action="store_true", help="cells may hold line breaks")
 
-def run_stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table current as files arrive."""
-    store = Store(spark, options.store).create()
-    runner = StreamRunner(
-        _extracts(options), store, options.checkpoints, options.files_per_batch, options.interval
-    )
-    wait_for(STREAMS[options.name](runner))
-
-
-def run_superseded(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that the given tables, or those of the star schema, no longer read."""
-    for table in options.tables or STORED_TABLES:
-        for folder in Store(spark, options.store).superseded_folders(table):
-            print(folder)
-
-
-def parser() -> ArgumentParser:
-    store, source, export, dated, shown, tables = (ArgumentParser(add_help=False) for _ in range(6))
-    store.add_argument("--store", required=True, help="catalog namespace of the stored tables")
-    source.add_argument("--base-folder", required=True, help="folder of the extracts")
-    source.add_argument("--format", choices=FORMATS, default="csv")
-    source.add_argument("--multiline", action="store_true", help="cells may hold line breaks")
-    export.add_argument("--export-project", required=True, help="Spark catalog of the export")
-    export.add_argument("--export-dataset", required=True)
-    dated.add_argument("--load-date", type=date.fromisoformat, default=date.today())
-    shown.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
-    tables.add_argument("tables", nargs="*")
-    result = ArgumentParser(add_help=False, parents=[shown])
-    result.add_argument("--into", metavar="TABLE", help="store the result instead of printing it")
 
-    root = ArgumentParser(prog="quaystar")
-    commands = root.add_subparsers(dest="command", required=True)
+def _export(parser: ArgumentParser) -> None:
+    parser.add_argument("--export-project", required=True, help="Spark catalog of the export")
+    parser.add_argument("--export-dataset", required=True, help="namespace in that catalog")
 
-    def command(run: Callable[[SparkSession, Namespace], None], *groups) -> ArgumentParser:
-        name = run.__name__.removeprefix("run_")
-        added = commands.add_parser(name, help=run.__doc__, parents=[store, *groups])
-        added.set_defaults(run=run)
-        return added
-
-    full = command(run_refresh, source, export, dated)
-    full.add_argument("--export-format", default="parquet")
-    full.add_argument("--strict", action="store_true", help="fail on any malformed cell")
-    full.add_argument("--ignore-case", action="store_true", help="and trailing spaces, in facts")
-    full.add_argument("--database", action="store_true", help=f"also load into {URL_SETTING}")
-
-    command(run_check, export)
-    command(run_preview, tables, shown)
-    command(run_superseded, tables)
-    command(run_sql, result).add_argument("text")
-    command(run_increment, source, dated).add_argument("extract", choices=INCREMENTS)
-
-    reporting = command(run_report, result)
-    reporting.add_argument("name", choices=REPORTS)
-    reporting.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
-
-    profiling = command(run_profile, source, result)
-    profiling.add_argument("name", choices=PROFILES)
-    profiling.add_argument("extract", choices=EXTRACTS_BY_NAME)
-
-    ingesting = command(run_ingest)
-    ingesting.add_argument("extract", choices=[extract.name for extract in EXTRACTS])
-    ingesting.add_argument("--drop-folder", required=True, help="holds <extract>/<name>.csv")
-
-    streaming = command(run_stream, source)
-    streaming.add_argument("name", choices=STREAMS)
-    streaming.add_argument("--checkpoints", required=True, help="durable folder for the job's state")
-    streaming.add_argument("--files-per-batch", type=int)
-    streaming.add_argument("--interval", help="such as '1 minute'; by default, catch up and end")
-    return root
+
+def _load_date(parser: ArgumentParser) -> None:
+    parser.add_argument("--load-date", type=date.fromisoformat, default=date.today())
+
+
+def _model(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=commands.MODELS)
+    parser.add_argument("--model", required=True, help="folder of the saved model")
+
+
+def _parameters(parser: ArgumentParser) -> None:
+    parser.add_argument("--set", type=_typed_assignment, help="a parameter", **REPEATABLE)
 
 
-def _extracts(options: Namespace) -> ExtractFolder:
-    return ExtractFolder(options.base_folder, options.format, options.multiline)
+def _result(parser: ArgumentParser) -> None:
+    parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
+    parser.add_argument("--into", metavar="TABLE", help="store the result instead of printing it")
 
 
-def _deliver(rows: DataFrame, options: Namespace) -> None:
-    if options.into:
-        Store(rows.sparkSession, options.store).create().replace(options.into, rows)
-    else:
-        rows.show(options.show, truncate=False)
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
 
 
-def _parameter(assignment: str) -> tuple[str, int | float | date]:
-    name, _, text = assignment.partition("=")
+def _typed_assignment(text: str) -> tuple[str, int | float | date | bool | str]:
+    name, value = _assignment(text)
     for parse in (int, float, date.fromisoformat):
         with suppress(ValueError):
-            return name, parse(text)
-    raise ArgumentTypeError(f"{assignment!r} assigns neither a number nor a date")
+            return name, parse(value)
+    return name, {"true": True, "false": False}.get(value, value)

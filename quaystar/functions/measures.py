@@ -26,6 +26,12 @@ def names_where(conditions: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
 
 
+def differing_columns(names: Iterable[str]) -> Column:
+    """Aggregate: those of the columns that take several values in a group, joined by commas."""
+    varying = names_where({name: F.min(name) != F.max(name) for name in names})
+    return F.array_join(varying, ",").alias("differing_columns")
+
+
 def sum_if(condition: Column, value: str) -> Column:
     """The sum of `value` over the rows that meet `condition`; 0 in a group where none does."""
     return F.sum(F.when(condition, F.col(value)).otherwise(0))

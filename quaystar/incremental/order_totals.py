@@ -1,12 +1,14 @@
 """The totals of the orders fact, kept current as overlapping and late batches arrive."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.measures import MONEY_SUM
 from quaystar.model import ORDERS
+from quaystar.operators.cleaning import stamp
 from quaystar.operators.joins import union_all
 from quaystar.plans.facts import product_sales, with_sales_totals
 from quaystar.runtime import materialize
@@ -26,25 +28,26 @@ class OrderTotals:
 
     store: Store
 
-    def add(self, orders: DataFrame) -> None:
+    def add(self, orders: DataFrame, load_date: date | None = None) -> None:
         """Stage those of the clean `orders` that are new, and bring the sums up to date."""
-        self.stage_unseen(orders)
+        self.stage_unseen(orders, load_date)
         self.update_sums()
 
-    def stage_unseen(self, orders: DataFrame) -> None:
+    def stage_unseen(self, orders: DataFrame, load_date: date | None = None) -> None:
         """Only stored orders within the batch's own span of days are searched for repeats."""
         unseen, last_load = orders.select(*ORDERS.columns), self._last_staged()
         if last_load:
-            unseen = materialize(unseen)
-            first, last = unseen.agg(F.min("date_commande"), F.max("date_commande")).first()
+            unseen, day = materialize(unseen), F.col("date_commande")
+            first, last = unseen.agg(F.min(day), F.max(day)).first()
             if first is None:
                 return
-            stored = self.store.read(ORDERS.table).where(F.col("date_commande").between(first, last))
+            stored = self.store.read(ORDERS.table).where(day.between(first, last))
             unseen = unseen.join(stored, list(ORDERS.columns), "left_anti")
-        numbered = unseen.withColumn(LOAD_NUMBER, F.lit(last_load + 1))
+        numbered = stamp(unseen, load_date).withColumn(LOAD_NUMBER, F.lit(last_load + 1))
         self.store.replace_partitions(ORDERS.table, numbered, LOAD_NUMBER)
 
     def update_sums(self) -> None:
+        """Add the staged loads that the sums do not include yet; no other load is read."""
         parts, included = [], 0
         if self.store.exists(SUMS_TABLE):
             parts.append(self.store.read(SUMS_TABLE))

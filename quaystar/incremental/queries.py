@@ -1,4 +1,4 @@
-"""Incremental tables that can be built in one call on a folder of Parquet extracts."""
+"""Incremental tables that can be built in one call on a folder of extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,6 +1,7 @@
 """Ranking deliveries by how unlike their peers they are."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from quaystar.functions.dates import preparation_days, transit_days
 from quaystar.functions.measures import any_of
 from quaystar.model import DELIVERIES
-from quaystar.operators.joins import KEY_ROWS, Lookup, key_rows, overall
+from quaystar.operators.joins import Lookup, key_rows, overall
 from quaystar.operators.ordering import rank_all
 from quaystar.quality.rules import delivery_rules
 from quaystar.runtime import side_by_side
 
+# The columns that make deliveries peers, and the measures on which such peers are compared.
+PEERS = {
+    ("entrepot_source", "season"): ("preparation", "transit"),
+    ("id_produit",): ("quantity",),
+}
 # Each group's norm starts from this many rows' worth of the overall norm.
 PRIOR_ROWS = 10
 # Measures are held as whole hundredths, so that their sums do not depend on the order of the rows.
@@ -22,59 +28,53 @@ MIN_SPREAD = UNIT / 2
 
 
 def anomaly_scores(deliveries: DataFrame) -> DataFrame:
-    """Score and rank every delivery that breaks none of the fixed rules; `position` 1 is the oddest.
+    """Score and rank each delivery that breaks none of the fixed rules; `position` 1 is the oddest.
 
     Days of preparation and of transit are compared with those of the same warehouse in the same
     quarter of the year, and the logarithm of the quantity with that of the same product. Each
     `<measure>_z` is a distance in standard deviations, `score` is their Euclidean length, and
     `reason` names the largest.
     """
-    quantity = F.log2(F.col("quantite") + 1.0)
-    peers = {
-        ("entrepot_source", "season"): {"preparation": preparation_days(), "transit": transit_days()},
-        ("id_produit",): {"quantity": quantity},
+    measures = {
+        "preparation": preparation_days(),
+        "transit": transit_days(),
+        "quantity": F.log2(F.col("quantite") + 1.0),
     }
-    measures = {name: value for group in peers.values() for name, value in group.items()}
+    in_units = {name: F.rint(UNIT * value).cast("bigint") for name, value in measures.items()}
     rows = (
         deliveries.select(*DELIVERIES.columns)
         .where(~any_of(delivery_rules().values()))
-        .withColumn("season", F.quarter("date_commande"))
-        .withColumns({name: F.rint(UNIT * value).cast("bigint") for name, value in measures.items()})
+        .withColumns({"season": F.quarter("date_commande"), **in_units})
     )
-    norms = side_by_side(
-        rows.sparkSession,
-        [lambda keys=keys, group=group: _moments(rows, keys, group) for keys, group in peers.items()],
-    )
-    for norm, group in zip(norms, peers.values()):
-        rows = _with_deviations(rows, norm, group)
+    norms = side_by_side(rows.sparkSession, (partial(_norm, rows, *kin) for kin in PEERS.items()))
+    for norm, compared in zip(norms, PEERS.values()):
+        rows = _with_deviations(rows, norm, compared)
 
     deviations = {name: F.col(f"{name}_z") for name in measures}
-    largest = F.greatest(
-        *(F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in deviations.items())
-    )
+    sizes = (F.struct(F.abs(z), F.lit(name).alias("name")) for name, z in deviations.items())
     scored = rows.select(
         *DELIVERIES.columns,
         *deviations.values(),
         F.sqrt(sum(z * z for z in deviations.values())).alias("score"),
-        largest["name"].alias("reason"),
+        F.greatest(*sizes)["name"].alias("reason"),
     )
     return rank_all(scored, [F.desc("score"), *DELIVERIES.columns])
 
 
-def _moments(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> Lookup:
+def _norm(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Lookup:
     """Per group of peers: their number, and the sum and the sum of squares of each measure."""
     sums = [F.count("*").alias("peers")]
     for name in measures:
-        sums.append(F.sum(name).alias(f"{name}_sum"))
-        sums.append(F.sum((F.col(name) * F.col(name)).cast("decimal(18,0)")).alias(f"{name}_squares"))
-    return Lookup(rows.groupBy(*keys).agg(key_rows(), *sums), keys)
+        square = (F.col(name) * F.col(name)).cast("decimal(18,0)")
+        sums += [F.sum(name).alias(f"{name}_sum"), F.sum(square).alias(f"{name}_squares")]
+    totals = rows.groupBy(*keys).agg(key_rows(), *sums)
+    as_doubles = {name: F.col(name).cast("double") for name in totals.columns[len(keys) + 1 :]}
+    return Lookup(totals.withColumns(as_doubles), keys)
 
 
-def _with_deviations(rows: DataFrame, norm: Lookup, measures: Mapping[str, Column]) -> DataFrame:
-    """Compare each row with the other rows of its group, so that an outlier cannot excuse itself."""
-    everyone = overall(
-        norm.table, F.struct(*(F.sum(name).cast("double").alias(name) for name in norm.values))
-    )
+def _with_deviations(rows: DataFrame, norm: Lookup, measures: Sequence[str]) -> DataFrame:
+    """Compare each row with the others of its group, so that an outlier cannot excuse itself."""
+    everyone = overall(norm.table, F.struct(*(F.sum(name).alias(name) for name in norm.values)))
 
     def expected(total: str, own: Column) -> Column:
         prior = PRIOR_ROWS * F.col("everyone")[total] / F.col("everyone.peers")
@@ -84,7 +84,8 @@ def _with_deviations(rows: DataFrame, norm: Lookup, measures: Mapping[str, Colum
         value = F.col(name)
         mean = expected(f"{name}_sum", value)
         variance = expected(f"{name}_squares", value * value) - mean * mean
-        return (value - mean) / F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))
+        spread = F.sqrt(F.greatest(variance, F.lit(MIN_SPREAD**2)))
+        return ((value - mean) / spread).alias(f"{name}_z")
 
     compared = norm.attach(rows).withColumn("everyone", everyone)
-    return compared.select(*rows.columns, *(deviation(name).alias(f"{name}_z") for name in measures))
+    return compared.select(*rows.columns, *map(deviation, measures))

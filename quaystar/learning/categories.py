@@ -17,14 +17,14 @@ MIN_SHARE = 0.1
 
 
 def listings(raw_products: DataFrame) -> DataFrame:
-    """The distinct products with a usable id, name and date, whether or not they have a category."""
+    """The distinct products with a usable id, name and date, with or without a category."""
     needed = ["id_produit", "nom_produit", "created_date"]
     usable = typed_rows(raw_products, PRODUCTS).dropna(subset=needed)
     return usable.select("id_produit", "nom_produit", "categorie", "created_date").distinct()
 
 
 def word_votes(labelled: DataFrame) -> DataFrame:
-    """How strongly each `word` points to a `categorie`.
+    """Each `word` with its `votes`: how strongly it points to each `categorie`.
 
     The `vote` grows with the square of the category's share of the word's names, so a word that is
     specific to one category outweighs many that are common to all. Rare words are discounted.
@@ -35,9 +35,11 @@ def word_votes(labelled: DataFrame) -> DataFrame:
     share = F.col("names") / F.col("total")
     vote = share * F.col("names") / (F.col("total") + 1)
     return (
-        join_dimension(counts, totals, ["word"], "inner")
+        join_dimension(counts, totals, ["word"])
         .where(share >= MIN_SHARE)
-        .select("word", "categorie", vote.cast("decimal(8,7)").alias("vote"))
+        .withColumn("vote", vote.cast("decimal(8,7)"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("categorie", "vote")).alias("votes"))
     )
 
 
@@ -47,17 +49,20 @@ def predict_categories(labelled: DataFrame, products: DataFrame) -> DataFrame:
     A name without any known word gets the commonest category of `labelled`.
     """
     votes = materialize(word_votes(labelled))
-    words = products.groupBy("nom_produit").agg(key_rows()).withColumn("word", F.explode(_words()))
+    names = products.groupBy("nom_produit").agg(key_rows())
+    words = names.withColumn("word", F.explode_outer(_words()))
     winners = (
-        words.join(votes, "word")
+        join_dimension(words, votes, ["word"])
+        .select("nom_produit", KEY_ROWS, F.inline_outer("votes"))
         .groupBy("nom_produit", KEY_ROWS, "categorie")
-        .agg(F.sum("vote").alias("support"))
+        .agg(F.zeroifnull(F.sum("vote")).alias("support"))
         .groupBy("nom_produit", KEY_ROWS)
         .agg(_best_supported().alias("predicted"))
     )
     sizes = labelled.groupBy("categorie").agg(F.count("*").alias("support"))
     predicted = Lookup(winners, ["nom_produit"]).attach(products)
-    return predicted.withColumn("predicted", F.coalesce("predicted", overall(sizes, _best_supported())))
+    commonest = overall(sizes, _best_supported())
+    return predicted.withColumn("predicted", F.coalesce("predicted", commonest))
 
 
 def _words() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.dates import delay_days, preparation_days
-from quaystar.model import LATE, ON_TIME
+from quaystar.model import IN_TRANSIT, LATE, ON_TIME
 from quaystar.operators.joins import union_all
 from quaystar.runtime import materialize
 
@@ -28,8 +28,13 @@ def arrived(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("statut_livraison").isin(ON_TIME, LATE))
 
 
+def under_way(deliveries: DataFrame) -> DataFrame:
+    """The deliveries whose outcome is still open."""
+    return deliveries.where(F.col("statut_livraison") == IN_TRANSIT)
+
+
 def fit_late_risk(history: DataFrame, path: str) -> PipelineModel:
-    """Learn the chance of arriving late from what is known on the day of shipping; save at `path`."""
+    """Learn the chance of arriving late from what is known at shipping; save at `path`."""
     is_late = F.col("statut_livraison") == LATE
     classifier = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
     return _fit(history, _known_at_shipping(), is_late, classifier, path)
@@ -48,7 +53,7 @@ def fit_delay(history: DataFrame, path: str) -> PipelineModel:
 
 
 def estimate_delay(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    """Add `predicted_days`, a whole number of days to promise. No later date or status is needed."""
+    """Add `predicted_days`, the whole days to promise. No later date or status is needed."""
     scored = model.transform(orders.withColumns(_known_at_order()))
     return scored.select(*orders.columns, _clamped(F.rint("prediction")).alias("predicted_days"))
 

@@ -1,4 +1,4 @@
-"""The learning jobs, each as one call on a folder of Parquet extracts.
+"""The learning jobs, each as one call on a folder of extracts.
 
 Predictive jobs learn from the rows before a cutoff and are applied to the rest, with the true
 outcome alongside, so that their quality can be read from the result.
@@ -61,7 +61,7 @@ def product_category_fill(
 
 
 def delivery_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """All deliveries that pass the fixed rules, ranked by how unusual they are among their peers."""
+    """All deliveries that pass the fixed rules, ranked by how unlike their peers they are."""
     return anomalies.anomaly_scores(materialize(read_clean(spark, folder, DELIVERIES)))
 
 

@@ -52,7 +52,8 @@ def _count_pairs(memberships: DataFrame) -> DataFrame:
     tiles = (
         memberships.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("basket", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .groupBy("basket", "low", "high")
         .agg(F.collect_list(F.struct("item", "block")).alias("members"))
         .where(F.array_size("members") > 1)
     )
@@ -73,11 +74,12 @@ def _shared_while_sitting_out(
     pairs: DataFrame, sat_out: DataFrame, memberships: DataFrame
 ) -> DataFrame:
     """One row for each basket that holds a pair although one of its items sat it out."""
+    skipped = sat_out.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
 
     def probes(absent: str, partner: str) -> DataFrame:
-        baskets = sat_out.withColumnRenamed("item", absent)
-        found = join_dimension(pairs.select("a", "b"), baskets, [absent], "inner")
-        return found.select("a", "b", "basket", F.col(partner).alias("item"))
+        found = join_dimension(pairs, skipped.withColumnRenamed("item", absent), [absent])
+        basket = F.explode("baskets").alias("basket")
+        return found.select("a", "b", basket, F.col(partner).alias("item"))
 
     return (
         union_all([probes("a", "b"), probes("b", "a")])

@@ -56,7 +56,8 @@ def stamp(rows: DataFrame, load_date: date | None = None) -> DataFrame:
 
 def clean_table(rows: DataFrame, load_date: date | None = None) -> DataFrame:
     """Clean an already typed table of any schema: no null or NaN, no repeats, and a load date."""
-    return stamp(rows.dropna().dropDuplicates(), load_date)
+    complete = rows.dropna(subset=[identifier(name) for name in rows.columns])
+    return stamp(complete.dropDuplicates(), load_date)
 
 
 def is_unreadable(raw: DataFrame) -> Column:

@@ -1,6 +1,6 @@
-"""Adding columns that are costly to compute."""
+"""Operators on the columns of a frame: adding costly ones, and turning them into rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +21,20 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     kept = [identifier(name) for name in rows.columns if name not in columns]
     in_order = [identifier(name) for name in dict.fromkeys([*rows.columns, *columns])]
     return rows.select(*kept, F.inline(F.array(values))).select(in_order)
+
+
+def as_cells(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per cell of all columns but the `kept` ones: its column's `index`, and its text."""
+    texts = (F.col(identifier(name)).cast("string") for name in rows.columns if name not in kept)
+    return rows.select(*map(identifier, kept), F.posexplode(F.array(*texts)).alias("index", "cell"))
+
+
+def name_columns(figures: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the `column_name` to figures about `as_cells`, and one row of nulls for each column.
+
+    With those rows, an aggregate by column still lists every column of an empty table.
+    """
+    indexes = figures.sparkSession.range(len(names), numPartitions=1)
+    indexes = indexes.select(F.col("id").cast("int").alias("index"))
+    listed = figures.unionByName(indexes, allowMissingColumns=True)
+    return listed.withColumn("column_name", F.lit(list(names))[F.col("index")])

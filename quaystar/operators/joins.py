@@ -1,8 +1,9 @@
 """Left joins from many rows to a table with one row per key, safe when one key dominates.
 
-A window partitioned by key sends all rows of a key to one task, and so does a shuffle join to an
-aggregate: Spark splits a skewed partition only if both sides come straight from a shuffle. These
-operators are used instead.
+A window partitioned by key sends all rows of a key to one task, and so does a shuffle join.
+Adaptive execution is no sure remedy: it cannot split a join to an aggregate, and it judges skew by
+compressed bytes, of which a hot key has few. A plain join is therefore used only where the rows
+per key are bounded, for instance by the calendar; everywhere else, these operators are.
 """
 
 from collections.abc import Iterable, Sequence
@@ -37,7 +38,7 @@ class Lookup:
     def attach(self, rows: DataFrame) -> DataFrame:
         """`rows` with the table's values, which are null for keys that it lacks."""
         if fits_broadcast(self.table):
-            joined = rows.join(F.broadcast(self.table), self.keys, "left")
+            joined = rows.join(F.broadcast(self.table.drop(KEY_ROWS)), self.keys, "left")
         else:
             joined = self._attach_by_shuffle(rows)
         return joined.select(*rows.columns, *self.values)
@@ -69,17 +70,18 @@ def key_rows() -> Column:
     return F.count("*").alias(KEY_ROWS)
 
 
-def join_dimension(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join a dimension whose demand per key is not known.
+def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a `dimension` with one row per key, when it is not known which keys are hot.
 
-    Spark broadcasts the dimension if it finds it small. If not, the extra join key gives each side
-    a shuffle of its own, which is what adaptive execution needs to split a hot key's partition.
+    It is broadcast if the files behind it are small enough. If not, a first pass over `rows` counts
+    the demand for each key, known or not, and the demanded keys become a `Lookup`.
     """
-    route = F.xxhash64(*keys)
-    routed = rows.withColumn("_route", route)
-    return routed.join(dimension.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
+    keys, dimension = list(keys), dimension.drop(KEY_ROWS)
+    if fits_broadcast(dimension):
+        values = [name for name in dimension.columns if name not in keys]
+        return rows.join(F.broadcast(dimension), keys, "left").select(*rows.columns, *values)
+    demanded = rows.groupBy(keys).agg(key_rows()).join(dimension, keys, "left")
+    return Lookup(demanded, keys).attach(rows)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.operators.joins import Lookup, key_rows
+from quaystar.runtime import materialize
 
 
 def links_within_one_edit(texts: DataFrame) -> DataFrame:
@@ -21,6 +22,8 @@ def links_within_one_edit(texts: DataFrame) -> DataFrame:
     `texts` has the columns `id` and `text`. Not every such pair is listed, but enough of them to
     give the same connected components.
     """
+    # A text costs far more to digest than to read, so even a small input is dealt to all cores.
+    texts = materialize(texts.repartition(texts.sparkSession.sparkContext.defaultParallelism))
     stretches = _keep_shared(_stretches(texts), ["surroundings"]).drop("first_id")
     patterns = _keep_shared(_patterns(stretches), ["surroundings", "pattern"])
     links = patterns.where(F.col("id") != F.col("first_id"))
@@ -54,7 +57,8 @@ def _patterns(stretches: DataFrame) -> DataFrame:
     place, filled = F.col("place"), F.col("filled")
     places = F.explode(F.sequence(F.lit(0), F.length("stretch") - filled))
     pattern = F.concat_ws(":", place, _without(F.col("stretch"), place, filled))
-    return stretches.withColumn("place", places).select("id", "surroundings", pattern.alias("pattern"))
+    placed = stretches.withColumn("place", places)
+    return placed.select("id", "surroundings", pattern.alias("pattern"))
 
 
 def _keep_shared(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 """Ranks, running sums and order statistics that never put a whole group into one task."""
 
-import json
 from collections.abc import Mapping, Sequence
 from decimal import localcontext
 from itertools import accumulate
@@ -54,8 +53,7 @@ def rank_all(
     def offset(name: str) -> Column:
         with localcontext(prec=38):
             before = list(accumulate((total.get(name) or 0 for total in in_order), initial=0))
-        listed = F.from_json(F.lit(json.dumps([str(sum_) for sum_ in before])), "array<string>")
-        return listed.cast(f"array<{totals.schema[name].dataType.simpleString()}>")[F.col(SLICE)]
+        return F.lit(before)[F.col(SLICE)]
 
     sums = {name: offset(name) + F.sum(term).over(so_far) for name, term in terms.items()}
     return sliced.withColumns(sums).drop(SLICE)
@@ -64,7 +62,7 @@ def rank_all(
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, its size `key_rows` and the int `value` at each position ceil(size * percent / 100).
+    """Per group, its size `key_rows` and the int `value` at each rank ceil(size * percent / 100).
 
     Groups are reduced to histograms, which are summed up in bands of 2^16 values and then across
     the 2^16 possible bands, so no window holds more than 2^16 rows.

@@ -46,7 +46,8 @@ def validity_periods(
     one summary row per slice then mends the seams.
     """
     inside = Window.partitionBy(key, SLICE).orderBy("valid_from")
-    states = states.select(key, F.col(time).alias("valid_from"), F.struct(*attributes).alias("state"))
+    state = F.struct(*attributes).alias("state")
+    states = states.select(key, F.col(time).alias("valid_from"), state)
     runs = (
         in_slices(states, [key, "valid_from"])
         .withColumn("repeats", F.lag("state").over(inside).eqNullSafe(F.col("state")))
@@ -81,7 +82,8 @@ def _seams(runs: DataFrame, key: str) -> DataFrame:
         F.max_by("state", "step").alias("last_state"),
     )
     forwards = Window.partitionBy(key).orderBy(SLICE)
-    later = Window.partitionBy(key).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(key).orderBy(F.desc(SLICE))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     continues = F.lag("last_state").over(forwards).eqNullSafe(F.col("first.state"))
     versions = F.col("runs") - F.col("continued")
     first_change = F.when(F.col("continued") == 1, F.col("first.valid_to")).otherwise(

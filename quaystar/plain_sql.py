@@ -21,7 +21,8 @@ from quaystar.model import DELIVERY_UPDATES, EXTRACTS, PRODUCT_UPDATES, RECEIVED
 
 IS_MISSING = "({0} IS NULL OR {0} IN (" + ", ".join(f"'{t}'" for t in model.MISSING_TOKENS) + "))"
 
-WHOLE_NUMBER = r"CASE WHEN regexp_full_match(trim({0}, ' '), '[+-]?\d+') THEN try_cast({0} AS %s) END"
+WHOLE_NUMBER = r"""CASE WHEN regexp_full_match(trim({0}, ' '), '[+-]?\d+')
+    THEN try_cast({0} AS %s) END"""
 DAY = """CASE WHEN strftime(try_strptime({0}, '%(form)s'), '%(form)s') = {0}
     AND year(try_strptime({0}, '%(form)s')) BETWEEN 1900 AND 2099
     THEN try_strptime({0}, '%(form)s')::DATE END"""

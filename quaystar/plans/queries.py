@@ -1,4 +1,4 @@
-"""Parts of the star schema, each as one call on a folder of Parquet extracts.
+"""Parts of the star schema, each as one call on a folder of extracts.
 
 Every call loads what it needs into a scratch store and returns the result as read back from there.
 """
@@ -23,11 +23,9 @@ from quaystar.plans.refresh import RefreshSettings, build_facts, load_extracts,
 from quaystar.quality.checks import preview
 from quaystar.quality.summaries import export_profile
 from quaystar.sinks.store import Store
-from quaystar.sources.drop_folder import LINE_SCHEMA, audit_files
+from quaystar.sources.drop_folder import LINES_ROOT, audit_files, read_lines_table
 from quaystar.sources.extracts import ExtractFolder, read_raw
 
-DROP_FOLDER = "depot"
-
 SALES_BY_TOWN = """
 SELECT site.pays, site.ville,
        count(*) AS orders, sum(sale.quantite) AS quantite, sum(sale.prix_total) AS ca
@@ -53,6 +51,11 @@ def fact_mouvement(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_fact(spark, folder, "fact_mouvement", MOVEMENTS)
 
 
+def fact_livraison_ignoring_case(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries fact as a database would build it that ignores case and trailing spaces."""
+    return _stored_fact(spark, folder, "fact_livraison", DELIVERIES, ignore_case=True)
+
+
 def analytics_export(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh and export the star schema, and profile each column that reached the dataset."""
     settings = RefreshSettings.scratch(spark, ExtractFolder(folder, "parquet"), PINNED_LOAD_DATE)
@@ -100,7 +103,7 @@ def ingest_movement_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The structure of each file in the drop folder, and which files were sent twice."""
-    return audit_files(_dropped_lines(spark, folder), DROP_FOLDER)
+    return audit_files(read_lines_table(spark, folder), LINES_ROOT)
 
 
 def _loaded(spark: SparkSession, folder: str, extracts: Iterable[Extract]) -> Store:
@@ -110,17 +113,15 @@ def _loaded(spark: SparkSession, folder: str, extracts: Iterable[Extract]) -> St
     return store
 
 
-def _stored_fact(spark: SparkSession, folder: str, table: str, source: Extract) -> DataFrame:
+def _stored_fact(
+    spark: SparkSession, folder: str, table: str, source: Extract, ignore_case: bool = False
+) -> DataFrame:
     store = _loaded(spark, folder, (PRODUCTS, WAREHOUSES, source))
-    build_facts(store, [table])
+    build_facts(store, [table], ignore_case)
     return store.read(table)
 
 
-def _dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/lignes_csv.parquet")
-
-
 def _ingested(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
     store = Store.scratch(spark)
-    ingest_files(store, _dropped_lines(spark, folder), extract, DROP_FOLDER)
+    ingest_files(store, read_lines_table(spark, folder), extract, LINES_ROOT)
     return store.read(ingested_table(extract))

@@ -5,7 +5,7 @@ again with the same settings gives the tables of an undisturbed run.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -57,6 +57,7 @@ class RefreshSettings:
     extract_format: str = "csv"
     multiline: bool = False
     export_format: str = "parquet"
+    export_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     strict: bool = False
     ignore_case: bool = False
     database: Database | None = None
@@ -88,7 +89,11 @@ def refresh(
         folder = ExtractFolder(settings.base_folder, settings.extract_format, settings.multiline)
         store = Store(spark, settings.store)
         target = ExportTarget(
-            spark, settings.export_project, settings.export_dataset, settings.export_format
+            spark,
+            settings.export_project,
+            settings.export_dataset,
+            settings.export_format,
+            settings.export_options,
         )
         raw = open_extracts(spark, folder, settings.extracts)
         store.create()
@@ -108,6 +113,7 @@ def refresh(
 def open_extracts(
     spark: SparkSession, folder: ExtractFolder, extracts: Sequence[Extract] = EXTRACTS
 ) -> RawExtracts:
+    """Each extract with its raw cells. Fails if any is absent or has other columns."""
     frames = side_by_side(spark, (partial(folder.read, spark, extract) for extract in extracts))
     return list(zip(extracts, frames))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.quoting import identifier
-from quaystar.model import LOAD_DATE
+from quaystar.model import EXTRACTS, LOAD_DATE
 from quaystar.operators.joins import union_all
 from quaystar.plans.refresh import EXPORTED_TABLES, STORED_TABLES
 from quaystar.sinks.export import ExportTarget
@@ -53,11 +53,13 @@ def require_published(store: Store, export: ExportTarget) -> None:
         raise CheckFailed("; ".join(failures))
 
 
-def cleaning_checks(rows: DataFrame, run_date: date, expected_rows: Column | int) -> DataFrame:
-    """Four assertions on a table of any schema, in one pass. Each passes if `observed` is 0.
+def cleaning_checks(
+    rows: DataFrame, run_date: date, expected_rows: Column | int | None = None
+) -> DataFrame:
+    """Assertions on a table of any schema, in one pass. Each passes if `observed` is 0.
 
     'load_date_column' is 1 if there is no such column, 'load_date' counts the rows not stamped with
-    `run_date`, 'no_nulls' counts null cells, and 'row_count' is the excess over `expected_rows`.
+    `run_date`, and 'no_nulls' counts null cells. Given `expected_rows`, 'row_count' is the excess.
     """
     is_stamped = LOAD_DATE in rows.columns
     current = F.col(LOAD_DATE).eqNullSafe(F.lit(run_date)) if is_stamped else F.lit(False)
@@ -67,11 +69,25 @@ def cleaning_checks(rows: DataFrame, run_date: date, expected_rows: Column | int
         F.count_if(~current).alias("load_date"),
         F.zeroifnull(F.sum(null_cells)).alias("no_nulls"),
         F.count("*").alias("row_count"),
-    ).withColumn("row_count", F.col("row_count") - expected_rows)
+    )
+    if expected_rows is None:
+        counts = counts.drop("row_count")
+    else:
+        counts = counts.withColumn("row_count", F.col("row_count") - expected_rows)
     observed = counts.unpivot([], counts.columns, "check_name", "observed")
     return observed.withColumn("passed", F.col("observed") == 0)
 
 
+def require_clean(store: Store, run_date: date) -> None:
+    """Raise unless the dimensions and staging tables were loaded on `run_date` and hold no null."""
+    results = union_all(
+        cleaning_checks(store.read(table), run_date).withColumn("name", F.lit(table))
+        for table in (extract.table for extract in EXTRACTS)
+    )
+    if failures := results.where(~F.col("passed")).collect():
+        raise CheckFailed("; ".join(f"{row.name} fails {row.check_name}" for row in failures))
+
+
 def preview(store: Store, tables: Iterable[str]) -> DataFrame:
     """One row of each table, laid out as text with one line per column."""
 

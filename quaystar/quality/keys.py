@@ -1,12 +1,10 @@
 """How the staging tables' ids meet the dimensions: not at all, or more than once."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.cells import cells_of
-from quaystar.functions.measures import WIDE_MONEY, all_of, delivery_key, loose_form
+from quaystar.functions.measures import WIDE_MONEY, all_of, delivery_key, loose_form, sum_if
 from quaystar.model import DELIVERIES, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
 from quaystar.operators.joins import union_all
 
@@ -20,7 +18,7 @@ def orphan_keys(
 ) -> DataFrame:
     """The ids that the facts will show as null, with the rows that carry them and a likely cause.
 
-    The cause is 'dropped_by_cleaning' if the dimension's extract lists the id on unusable rows only,
+    The cause is 'dropped_by_cleaning' if its extract lists the id on unusable rows only,
     'case_or_space' if a known id differs only by case or trailing spaces, and else 'unknown'.
     """
     listed = (
@@ -42,8 +40,6 @@ def orphan_keys(
     )
     return (
         _mentions(orders, deliveries, movements)
-        .groupBy("table_name", "column_name", "dimension", "id_value")
-        .agg(F.count("*").alias("n_rows"))
         .join(listed, ["dimension", "id_value"], "left")
         .where(~F.col("is_known").eqNullSafe(True))
         .withColumn("loose_id", loose_id)
@@ -76,12 +72,13 @@ def dimension_fanout(
         .where(F.col("versions") > 1)
     )
     sources = {"extra_orders": ORDERS, "extra_deliveries": DELIVERIES, "extra_movements": MOVEMENTS}
+    table = F.col("table_name")
     use = (
         _mentions(orders, deliveries, movements)
         .groupBy("dimension", "id_value")
         .agg(
-            *(F.count_if(F.col("table_name") == e.name).alias(name) for name, e in sources.items()),
-            F.sum("prix_total").alias("extra_revenue"),
+            *(sum_if(table == e.name, "n_rows").alias(name) for name, e in sources.items()),
+            F.sum("revenue").alias("extra_revenue"),
         )
     )
 
@@ -104,25 +101,26 @@ def _listed_ids(raw: DataFrame, dimension: Extract, key: str) -> DataFrame:
 
 
 def _mentions(orders: DataFrame, deliveries: DataFrame, movements: DataFrame) -> DataFrame:
-    """Two rows for each staging row: the product and the warehouse that the facts look up."""
-
-    def of(extract: Extract, rows: DataFrame, ids: Mapping[str, Column], *kept: str) -> DataFrame:
-        mentions = (
-            F.struct(
-                F.lit(dimension.name).alias("dimension"),
-                F.lit(name).alias("column_name"),
-                value.alias("id_value"),
-            )
-            for dimension, (name, value) in zip((PRODUCTS, WAREHOUSES), ids.items())
+    """Per staging table, each id that the facts look up in a `dimension`, and its `n_rows`."""
+
+    def of(extract: Extract, rows: DataFrame, ids: dict[str, Column], *sums: Column) -> DataFrame:
+        labels = {
+            "table_name": F.lit(extract.name),
+            "dimension": F.lit([PRODUCTS.name, WAREHOUSES.name])[F.col("index")],
+            "column_name": F.lit(list(ids))[F.col("index")],
+        }
+        return (
+            rows.select("*", F.posexplode(F.array(*ids.values())).alias("index", "id_value"))
+            .groupBy("index", "id_value")
+            .agg(F.count("*").alias("n_rows"), *sums)
+            .withColumns(labels)
         )
-        table = F.lit(extract.name).alias("table_name")
-        return rows.select(table, F.inline(F.array(*mentions)), *kept)
 
     whole = {name: F.col(name) for name in ("id_produit", "id_entrepot")}
     cut = {name: delivery_key(name) for name in ("id_produit", "entrepot_source")}
     return union_all(
         [
-            of(ORDERS, orders, whole, "prix_total"),
+            of(ORDERS, orders, whole, F.sum("prix_total").alias("revenue")),
             of(DELIVERIES, deliveries, cut),
             of(MOVEMENTS, movements, whole),
         ]

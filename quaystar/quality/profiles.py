@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from quaystar.functions.cells import Cell, cells_of, typed_cells_of
 from quaystar.functions.measures import all_of, any_of, sum_if
-from quaystar.functions.quoting import identifier
 from quaystar.model import BIGINT, FLAG, MISSING_TOKENS, MONEY, TEXT, TEXT_LIMIT, Extract
 from quaystar.operators.cleaning import is_unreadable
-from quaystar.operators.columns import with_columns_once
+from quaystar.operators.columns import as_cells, name_columns
 
 # Column types of the relational database.
 SQL_INTEGER = "INT"
@@ -61,37 +60,32 @@ def column_profile(raw: DataFrame, extract: Extract) -> DataFrame:
 
     Cells are counted first and judged afterwards, so each distinct text is examined only once.
     """
-    names = list(extract.columns)
-    unseen = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("copies")
-    )
-    texts = (
-        raw.unpivot([], names, "column_name", "cell")
-        .groupBy("column_name", "cell")
-        .agg(F.count("*").alias("copies"))
-        .unionByName(unseen, allowMissingColumns=True)
-    )
+    names, tokens = list(extract.columns), extract.missing_tokens
+    texts = as_cells(raw.select(names)).groupBy("index", "cell").agg(F.count("*").alias("copies"))
     typed = (
-        F.when(F.col("column_name") == name, Cell("cell", kind, extract.missing_tokens).value)
-        for name, kind in extract.columns.items()
+        F.when(F.col("index") == index, Cell("cell", kind, tokens).value.cast("string"))
+        for index, kind in enumerate(extract.columns.values())
     )
-    missing = Cell("cell", TEXT, extract.missing_tokens).missing
     values = texts.groupBy(
-        "column_name",
-        missing.alias("is_missing"),
-        F.coalesce(*(value.cast("string") for value in typed)).alias("value"),
+        "index",
+        Cell("cell", TEXT, tokens).missing.alias("is_missing"),
+        F.coalesce(*typed).alias("value"),
     ).agg(
         F.sum("copies").alias("copies"),
         F.max(F.length("cell")).alias("length"),
         sum_if(F.length("cell") > TEXT_LIMIT, "copies").alias("too_long"),
     )
     present = ~F.col("is_missing")
-    return values.groupBy("column_name").agg(
-        sum_if(~present, "copies").alias("n_missing"),
-        sum_if(present & F.isnull("value"), "copies").alias("n_malformed"),
-        F.count("value").alias("n_distinct"),
-        F.max(F.when(present, F.col("length"))).alias("max_length"),
-        F.sum("too_long").alias("n_over_255"),
+    return (
+        name_columns(values, names)
+        .groupBy("column_name")
+        .agg(
+            sum_if(~present, "copies").alias("n_missing"),
+            sum_if(present & F.isnull("value"), "copies").alias("n_malformed"),
+            F.count("value").alias("n_distinct"),
+            F.max(F.when(present, F.col("length"))).alias("max_length"),
+            F.zeroifnull(F.sum("too_long")).alias("n_over_255"),
+        )
     )
 
 
@@ -106,24 +100,17 @@ def infer_column_types(
     turns an integer column into a float one, and a single stray word turns it into text.
     """
     scopes = scopes or {"all": F.lit(True)}
-    judged = {f"class_{n}": _cell_class(name, missing_tokens) for n, name in enumerate(raw.columns)}
-    shapes = (
-        with_columns_once(raw, {"in_scope": F.array(*scopes.values())})
-        .groupBy("in_scope", *(cell_class.alias(name) for name, cell_class in judged.items()))
-        .agg(F.count("*").alias("copies"))
+    flags = {f"in scope {name}": condition for name, condition in scopes.items()}
+    classes = (
+        as_cells(raw.withColumns(flags), *flags)
+        .groupBy("index", _cell_class(missing_tokens).alias("class"))
+        .agg(*(F.count_if(flag).alias(name) for flag, name in zip(flags, scopes)))
     )
-    classes = F.array(*judged)
-    unseen = raw.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("copies"))
     counts = (
-        shapes.unionByName(unseen, allowMissingColumns=True)
-        .select("*", F.posexplode(F.lit(list(scopes))).alias("scope_number", "scope"))
-        .select("*", F.posexplode(F.lit(raw.columns)).alias("column_number", "column_name"))
-        .withColumn(
-            "class",
-            F.when(F.col("in_scope")[F.col("scope_number")], classes[F.col("column_number")]),
-        )
+        name_columns(classes, raw.columns)
+        .unpivot(["column_name", "class"], list(scopes), "scope", "cells")
         .groupBy("scope", "column_name")
-        .agg(*(sum_if(F.col("class") == n, "copies").alias(c) for n, c in enumerate(CELL_CLASSES)))
+        .agg(*(sum_if(F.col("class") == n, "cells").alias(c) for n, c in enumerate(CELL_CLASSES)))
     )
     cells = sum(map(F.col, CELL_CLASSES))
     sql_type = (
@@ -142,11 +129,11 @@ def column_types(raw: DataFrame, extract: Extract) -> DataFrame:
     return infer_column_types(raw.select(*extract.columns), scopes, extract.missing_tokens)
 
 
-def _cell_class(name: str, missing_tokens: tuple[str, ...]) -> Column:
-    """The index of a cell's class in CELL_CLASSES. One cheap test settles most words and dates."""
+def _cell_class(missing_tokens: tuple[str, ...]) -> Column:
+    """The index of the `cell`'s class in CELL_CLASSES. One test settles most words and dates."""
     other = CELL_CLASSES.index("n_other")
-    may_be_typed = F.col(identifier(name)).rlike(rf"\A(?: *[+-]?[0-9.]+ *|{FLAG.form})\z")
-    choice = F.when(Cell(name, TEXT, missing_tokens).missing, 0).when(~may_be_typed, other)
+    may_be_typed = F.col("cell").rlike(rf"\A(?: *[+-]?[0-9.]+ *|{FLAG.form})\z")
+    choice = F.when(Cell("cell", TEXT, missing_tokens).missing, 0).when(~may_be_typed, other)
     for number, kind in enumerate((BIGINT, MONEY, FLAG), 1):
-        choice = choice.when(Cell(name, kind, ()).valid, number)
+        choice = choice.when(Cell("cell", kind, ()).valid, number)
     return choice.otherwise(other)

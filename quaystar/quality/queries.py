@@ -1,4 +1,4 @@
-"""The data-quality reports, each as one call on a folder of Parquet extracts."""
+"""The data-quality reports, each as one call on a folder of extracts."""
 
 from collections.abc import Callable
 from datetime import date
@@ -20,9 +20,10 @@ from quaystar.model import (
 from quaystar.operators.cleaning import clean_rows, stamp, typed_rows
 from quaystar.operators.joins import overall, union_all
 from quaystar.plans.refresh import quarantine, quarantine_table, refuse_malformed
-from quaystar.quality import checks, keys, profiles, rules
+from quaystar.quality import changes, checks, keys, profiles, rules
 from quaystar.runtime import materialize
 from quaystar.sinks.store import Store
+from quaystar.sources import drop_folder
 from quaystar.sources.extracts import read_clean, read_raw
 
 
@@ -118,6 +119,14 @@ def stratified_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     return rules.audit_sample(read_clean(spark, folder, DELIVERIES))
 
 
+def catalogue_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The products that a refresh from the drop folder's files would add, remove or change."""
+    lines = drop_folder.read_lines_table(spark, folder)
+    cells = drop_folder.split_into_cells(lines, PRODUCTS, drop_folder.LINES_ROOT)
+    relisted = drop_folder.accepted_lines(cells, PRODUCTS)
+    return changes.table_changes(read_clean(spark, folder, PRODUCTS), relisted, ["id_produit"])
+
+
 def _per_extract(report: Callable[[Extract], DataFrame]) -> DataFrame:
     return union_all(
         report(extract).select(F.lit(extract.name).alias("table_name"), "*") for extract in EXTRACTS

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.dates import delay_days, month_start, preparation_days, transit_days
-from quaystar.functions.measures import WIDE_MONEY, any_of, names_where
+from quaystar.functions.measures import WIDE_MONEY, any_of, differing_columns, names_where
 from quaystar.model import DELIVERIES, IN_TRANSIT, LATE, MOVEMENTS, ON_TIME, ORDERS, RECEIVED_AT
-from quaystar.operators.joins import KEY_ROWS, Lookup, union_all
+from quaystar.operators.joins import KEY_ROWS, Lookup, key_rows, union_all
 from quaystar.operators.ordering import exact_percentiles, top_per_group
 from quaystar.operators.versions import attach_in_force, greatest_per_key
 
@@ -54,19 +54,22 @@ def date_order_ambiguity(deliveries: DataFrame) -> DataFrame:
 
 
 def conflicting_order_ids(orders: DataFrame) -> DataFrame:
-    """The order ids that exist in several versions, and so count more than once in revenue."""
-    compared = [name for name in ORDERS.columns if name != "id_commande"]
-    differing = names_where({name: F.min(name) != F.max(name) for name in compared})
+    """The order ids that exist in several versions, and so count more than once in revenue.
+
+    The ids alone are counted first, so only the rows of the few that repeat are compared.
+    """
+    counts = orders.groupBy("id_commande").agg(key_rows(), F.count("*").alias("versions"))
+    repeated = Lookup(counts.where(F.col("versions") > 1), ["id_commande"])
     return (
-        orders.groupBy("id_commande")
+        repeated.attach(orders)
+        .where(F.isnotnull("versions"))
+        .groupBy("id_commande", "versions")
         .agg(
-            F.count("*").alias("versions"),
-            F.array_join(differing, ",").alias("differing_columns"),
+            differing_columns(name for name in ORDERS.columns if name != "id_commande"),
             F.sum("prix_total").alias("counted_revenue"),
             F.min("prix_total").alias("lowest_total"),
             F.max("prix_total").alias("highest_total"),
         )
-        .where(F.col("versions") > 1)
     )
 
 
@@ -88,7 +91,7 @@ def order_price_gaps(orders: DataFrame, products: DataFrame, updates: DataFrame)
     """The orders whose total is not their units times the `list_price` of their day.
 
     An update takes effect on the day after it is received; until the first, the product's listing
-    holds. Of rival prices the highest counts. Orders without any price are listed with a null `gap`.
+    holds. Of rival prices the highest counts. Orders without a price are listed with a null `gap`.
     """
     announced = union_all([products, updates]).withColumns(
         {

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.measures import WIDE_MONEY, sum_if
-from quaystar.functions.quoting import identifier
 from quaystar.model import LOAD_DATE
+from quaystar.operators.columns import as_cells, name_columns
 from quaystar.operators.joins import union_all
 from quaystar.plans.refresh import EXPORTED_TABLES, STORED_TABLES
 from quaystar.sinks.export import ExportTarget
@@ -25,7 +25,7 @@ CONTROL_COLUMNS = {
 
 
 def control_totals(store: Store, export: ExportTarget) -> DataFrame:
-    """Per target and table: `row_count`, `control_total`, and `oldest_load` if it has load dates."""
+    """Per target and table: `row_count`, `control_total`, and `oldest_load` if it is stamped."""
 
     def figures(label: str, table: str, rows: DataFrame) -> DataFrame:
         total = F.sum(F.col(CONTROL_COLUMNS[table]).cast(WIDE_MONEY))
@@ -45,33 +45,22 @@ def control_totals(store: Store, export: ExportTarget) -> DataFrame:
 
 def export_profile(export: ExportTarget) -> DataFrame:
     """Per exported table and column: its position, and exact counts of rows, nulls and values."""
-    cells = union_all(_cells_and_headings(table, export.read(table)) for table in EXPORTED_TABLES)
+    return union_all(
+        table_profile(export.read(table)).select(F.lit(table).alias("table_name"), "*")
+        for table in EXPORTED_TABLES
+    )
+
+
+def table_profile(rows: DataFrame) -> DataFrame:
+    """Per column of any table, from one scan: its position, rows, nulls and distinct values."""
+    values = as_cells(rows).groupBy("index", "cell").agg(F.count("*").alias("copies"))
     return (
-        cells.groupBy("table_name", "column_name", "column_position")
+        name_columns(values, rows.columns)
+        .fillna({"copies": 0})
+        .groupBy("column_name", (F.col("index") + 1).alias("column_position"))
         .agg(
             F.sum("copies").alias("row_count"),
-            sum_if(F.col("is_null"), "copies").alias("null_count"),
-            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            sum_if(F.isnull("cell"), "copies").alias("null_count"),
+            F.count("cell").alias("distinct_count"),
         )
     )
-
-
-def _cells_and_headings(table: str, rows: DataFrame) -> DataFrame:
-    """One row per distinct cell of each column, and one without copies that keeps the column listed."""
-    names = F.lit(rows.columns)
-    texts = F.array(*(F.col(identifier(name)).cast("string") for name in rows.columns))
-    cells = (
-        rows.select(F.posexplode(texts).alias("index", "cell"))
-        .groupBy("index", "cell")
-        .agg(F.count("*").alias("copies"))
-    )
-    headings = rows.sparkSession.range(len(rows.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("index"), F.lit(0).alias("copies")
-    )
-    return union_all([cells, headings]).select(
-        F.lit(table).alias("table_name"),
-        names[F.col("index")].alias("column_name"),
-        (F.col("index") + 1).alias("column_position"),
-        F.isnull("cell").alias("is_null"),
-        "copies",
-    )

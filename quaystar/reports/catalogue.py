@@ -18,7 +18,7 @@ def picked_together(deliveries: DataFrame, at_least: int = 3) -> DataFrame:
     A basket is what one client ordered from one warehouse on one day.
     """
     memberships = _basket_memberships(deliveries)
-    pairs = _with_basket_counts(frequent_pairs(memberships, at_least), _basket_counts(memberships))
+    pairs = _pairs_with_counts(memberships, _basket_counts(memberships), at_least)
     all_baskets = overall(memberships, F.count_distinct("basket"))
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return pairs.select(
@@ -39,9 +39,10 @@ def storage_zones(deliveries: DataFrame, at_least: int = 2, min_percent: int = 2
     """
     memberships = _basket_memberships(deliveries)
     counts = _basket_counts(memberships)
-    pairs = _with_basket_counts(frequent_pairs(memberships, at_least), counts)
+    pairs = _pairs_with_counts(memberships, counts, at_least)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-    links = materialize(pairs.where(F.col("together") * 100 >= either * min_percent).select("a", "b"))
+    is_linked = F.col("together") * 100 >= either * min_percent
+    links = materialize(pairs.where(is_linked).select("a", "b"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     return (
         counts.select(F.col("item").alias("node"))
@@ -62,7 +63,7 @@ def duplicate_groups(products: DataFrame) -> DataFrame:
     """
     name = F.trim(F.regexp_replace(F.lower("nom_produit"), " +", " "))
     names = products.select(F.col("id_produit").alias("id"), name.alias("text")).distinct()
-    return connected_components(links_within_one_edit(materialize(names))).select(
+    return connected_components(links_within_one_edit(names)).select(
         F.col("node").alias("id_produit"),
         F.col("component").alias("group_id"),
         F.col("component_size").alias("group_size"),
@@ -75,10 +76,11 @@ def _basket_memberships(deliveries: DataFrame) -> DataFrame:
 
 
 def _basket_counts(memberships: DataFrame) -> DataFrame:
-    return memberships.groupBy("item").agg(F.count("*").alias("baskets"))
+    return materialize(memberships.groupBy("item").agg(F.count("*").alias("baskets")))
 
 
-def _with_basket_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+def _pairs_with_counts(memberships: DataFrame, counts: DataFrame, at_least: int) -> DataFrame:
+    pairs = materialize(frequent_pairs(memberships, at_least))
     for end in ("a", "b"):
         pairs = join_dimension(pairs, counts.toDF(end, f"baskets_{end}"), [end])
     return pairs

@@ -1,4 +1,4 @@
-"""The business reports, each as one call on a folder of Parquet extracts."""
+"""The business reports, each as one call on a folder of extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +107,11 @@ def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
     return replenishment.reorder_points(*_clean(spark, folder, ORDERS, MOVEMENTS))
 
 
+def order_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each warehouse's monthly demand its stock at hand could cover."""
+    return replenishment.fill_rates(*_clean(spark, folder, ORDERS, MOVEMENTS))
+
+
 def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers that cover negative stock in one warehouse from spare stock in others."""
     return replenishment.transfer_plan(*_clean(spark, folder, MOVEMENTS, WAREHOUSES))
@@ -129,8 +134,8 @@ def duplicate_product_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Store a client summary per warehouse and month, and estimate distinct clients from them."""
-    store = Store.scratch(spark)
-    store.replace("client_sketches", sketches.client_sketches(read_clean(spark, folder, DELIVERIES)))
+    store, rows = Store.scratch(spark), read_clean(spark, folder, DELIVERIES)
+    store.replace("client_sketches", sketches.client_sketches(rows))
     return sketches.distinct_clients(store.read("client_sketches"))
 
 

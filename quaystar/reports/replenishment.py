@@ -5,9 +5,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaystar.functions.measures import stock_change
+from quaystar.functions.dates import month_start
+from quaystar.functions.measures import ratio, stock_change
 from quaystar.model import PUTAWAY, RECEIPT, SHIPMENT
-from quaystar.operators.joins import join_dimension, overall
+from quaystar.operators.joins import join_dimension, overall, union_all
 from quaystar.operators.matching import pair_off
 from quaystar.reports.stock import DAY, PAIR, current_stock
 from quaystar.runtime import materialize
@@ -33,7 +34,7 @@ def fifo_allocation(movements: DataFrame) -> DataFrame:
 
 
 def putaway_lag(movements: DataFrame) -> DataFrame:
-    """Each receipt with the first put-away of the same product, warehouse and quantity from then on.
+    """Each receipt with the first put-away of its product, warehouse and quantity from then on.
 
     One put-away may serve several receipts. Clean movements are distinct, so a window holds at most
     one receipt and one put-away per day.
@@ -84,8 +85,8 @@ def reorder_points(
     """The stock below which each warehouse should reorder a product, and whether it must now.
 
     The reorder point is the demand expected during the lead time, plus `safety_factor` standard
-    deviations of it. Demand is measured over the `history_days` up to the latest order, days without
-    orders counting 0. Its variance comes from exact sums, so steady demand gives exactly 0.
+    deviations of it. Demand is measured over the `history_days` up to the latest order, days
+    without orders counting 0. Its variance comes from exact sums, so steady demand gives exactly 0.
     """
     age = F.datediff(overall(orders, F.max("date_commande")), "date_commande")
     units = F.col("units").cast("decimal(18,0)")
@@ -110,15 +111,43 @@ def reorder_points(
     )
 
 
+def fill_rates(orders: DataFrame, movements: DataFrame) -> DataFrame:
+    """Per warehouse and month, the share of the units ordered that the stock at hand could cover.
+
+    Each day's orders of a product are set against the stock with which the warehouse opened that
+    day. `shortages` counts the product-days on which it fell short. Only positive orders count.
+    """
+    demand = orders.where(F.col("quantite") > 0).select(
+        *PAIR, F.col("date_commande").alias("day"), "quantite"
+    )
+    supply = movements.select(*PAIR, F.col(DAY).alias("day"), stock_change().alias("change"))
+    earlier = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    at_hand = F.greatest(F.sum("change").over(earlier), F.lit(0))
+    return (
+        union_all([demand, supply])
+        .groupBy(*PAIR, "day")
+        .agg(F.sum("quantite").alias("ordered"), F.sum("change").alias("change"))
+        .withColumn("covered", F.least("ordered", at_hand))
+        .where(F.isnotnull("ordered"))
+        .groupBy("id_entrepot", month_start("day").alias("month"))
+        .agg(
+            F.sum("ordered").alias("ordered"),
+            F.sum("covered").alias("covered"),
+            F.count_if(F.col("covered") < F.col("ordered")).alias("shortages"),
+        )
+        .withColumn("fill_rate", ratio(F.col("covered"), F.col("ordered")))
+    )
+
+
 def transfer_plan(movements: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Transfers between known warehouses that cover negative stock from spare stock.
 
     Per product, the fullest warehouse serves the emptiest until one of them is done.
     """
-    known = warehouses.select("id_entrepot").distinct()
+    known = warehouses.select("id_entrepot", F.lit(True).alias("is_known")).distinct()
     lots = (
-        join_dimension(current_stock(movements), known, ["id_entrepot"], "inner")
-        .where(F.col("stock") != 0)
+        join_dimension(current_stock(movements), known, ["id_entrepot"])
+        .where(F.col("is_known") & (F.col("stock") != 0))
         .select(*PAIR, (F.col("stock") > 0).alias("is_supply"), F.abs("stock").alias("units"))
     )
     return (

@@ -32,7 +32,7 @@ def revenue_rollup(orders: DataFrame, products: DataFrame, warehouses: DataFrame
     cuts = (["month", "pays"], ["month"], ["pays"], [])
     product, kept = ["id_produit", "categorie"], ["level", "month", "pays"]
     per_category = (
-        join_dimension(sales, categories, ["id_produit"])
+        sales.join(categories, "id_produit", "left")
         .groupingSets([[*product, *cut] for cut in cuts], *product, "month", "pays")
         .agg((F.grouping("month") * 4 + F.grouping("pays") * 2).alias("level"), *sums)
         .groupBy(*kept, "categorie")
@@ -47,7 +47,7 @@ def revenue_rollup(orders: DataFrame, products: DataFrame, warehouses: DataFrame
 
 
 def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
-    """Each warehouse's monthly revenue beside the month before, the year before and the year so far.
+    """Each warehouse's monthly revenue beside the month and year before, and the year so far.
 
     A month without orders compares as null; it is never replaced by an older one.
     """

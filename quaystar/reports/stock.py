@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaystar.functions.dates import days_through, month_number, month_start
 from quaystar.functions.measures import WIDE_MONEY, ratio, stock_change, stock_flows, sum_if
 from quaystar.model import RECEIPT, SHIPMENT
-from quaystar.operators.joins import join_dimension, overall
+from quaystar.operators.joins import overall
 from quaystar.runtime import materialize
 
 PAIR = ["id_produit", "id_entrepot"]
@@ -127,7 +127,8 @@ def valuation(movements: DataFrame, products: DataFrame) -> DataFrame:
     )
     held, lacking = (F.greatest(units, F.lit(0)) for units in (F.col("stock"), -F.col("stock")))
     return (
-        join_dimension(current_stock(movements), prices, ["id_produit"])
+        current_stock(movements)
+        .join(prices, "id_produit", "left")
         .groupBy("id_entrepot", "categorie")
         .agg(
             F.count_if(held > 0).alias("products_in_stock"),

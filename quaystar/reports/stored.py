@@ -30,6 +30,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[Extract]]] = {
     "putaway_lag": (replenishment.putaway_lag, [MOVEMENTS]),
     "dormant_stock": (replenishment.dormant_stock, [MOVEMENTS, ORDERS]),
     "reorder_points": (replenishment.reorder_points, [ORDERS, MOVEMENTS]),
+    "order_fill_rate": (replenishment.fill_rates, [ORDERS, MOVEMENTS]),
     "stock_transfer_plan": (replenishment.transfer_plan, [MOVEMENTS, WAREHOUSES]),
     "products_picked_together": (catalogue.picked_together, [DELIVERIES]),
     "co_pick_zones": (catalogue.storage_zones, [DELIVERIES]),

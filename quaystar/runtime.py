@@ -54,7 +54,7 @@ def path_exists(spark: SparkSession, location: str) -> bool:
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside `folder`, on any Hadoop file system."""
     files, path = _locate(spark, folder)
-    entries = files.listStatus(path)
+    entries = files.listStatus(path) if files.exists(path) else []
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
@@ -77,10 +77,13 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         _remove_own(rows.sparkSession, folder)
 
 
-def fits_broadcast(written: DataFrame) -> bool:
-    """Whether the files behind `materialize`d rows are within the session's broadcast threshold."""
-    file_bytes = written._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(file_bytes)) <= written.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows`, judged by the size of the files behind them, are small enough to broadcast.
+
+    The limit is `spark.sql.autoBroadcastJoinThreshold`. Rows of unknown size exceed it.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -12,6 +13,7 @@ from pyspark.sql.types import StringType
 from quaystar.functions.measures import any_of, names_where
 from quaystar.functions.quoting import identifier
 from quaystar.model import TEXT_LIMIT
+from quaystar.sinks.store import UnknownColumnError
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +64,7 @@ class Database:
         too_long = {name: _utf16_length(name) > TEXT_LIMIT for name in _text_columns(rows)}
         unfit = F.coalesce(any_of(too_long.values()), F.lit(False))
         try:
+            self._prepare(table, rows)
             fitting, left_out = rows.agg(F.count_if(~unfit), F.count_if(unfit)).first()
             self._load(table, rows.where(~unfit), fitting)
         except Exception:
@@ -76,7 +79,7 @@ class Database:
     def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
         """The table, fetched in parallel by ranges of the numeric or date column `split_on`."""
         bounds = f'SELECT MIN("{split_on}") AS lowest, MAX("{split_on}") AS highest FROM {table}'
-        lowest, highest = self._reader(spark).load(query=bounds).first()
+        lowest, highest = self.query(spark, bounds).first()
         reader = self._reader(spark)
         if lowest is not None:
             reader = reader.options(
@@ -87,28 +90,42 @@ class Database:
             )
         return reader.load(dbtable=table)
 
+    def query(self, spark: SparkSession, text: str) -> DataFrame:
+        """Have the database run a query in its own dialect. One connection fetches the result."""
+        return self._reader(spark).load(query=text)
+
+    def _prepare(self, table: str, rows: DataFrame) -> None:
+        """Append no rows: this creates an absent table, and tries the columns of a present one."""
+        bounded = [f"{identifier(name)} VARCHAR({TEXT_LIMIT})" for name in _text_columns(rows)]
+        # SQL Server's VARCHAR is not Unicode; left to itself, Spark creates NVARCHAR columns there.
+        use_varchar = bounded and not self.url.startswith("jdbc:sqlserver:")
+        types = {"createTableColumnTypes": ", ".join(bounded)} if use_varchar else {}
+        try:
+            self._write(table, rows.limit(0), "append", **types)
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_NOT_DEFINED_IN_TABLE":
+                raise
+            raise UnknownColumnError(f"{table} lacks some of the columns {rows.columns}") from error
+
     def _load(self, table: str, rows: DataFrame, expected: int) -> None:
         """Load until the count is right: a task that is lost after its commit inserts twice."""
-        options = {
-            "url": self.url,
-            "dbtable": table,
-            "truncate": True,
-            "batchsize": BATCH_ROWS,
-            "numPartitions": self.connections,
-        }
-        text_types = [f"{identifier(name)} VARCHAR({TEXT_LIMIT})" for name in _text_columns(rows)]
-        # SQL Server's VARCHAR is not Unicode; left to itself, Spark creates NVARCHAR columns there.
-        if text_types and not self.url.startswith("jdbc:sqlserver:"):
-            options["createTableColumnTypes"] = ", ".join(text_types)
+        first, *others = _without_null_texts(rows) if self.url.startswith("jdbc:derby:") else [rows]
         counting = f"SELECT SUM(CAST(1 AS DECIMAL(19))) AS held FROM {table}"
         for _ in range(LOAD_ATTEMPTS):
-            rows.write.save(format="jdbc", mode="overwrite", **{**options, **self.properties})
-            held = self._reader(rows.sparkSession).load(query=counting).first()[0] or 0
+            self._write(table, first, "overwrite", truncate="true")
+            for part in others:
+                self._write(table, part, "append")
+            held = self.query(rows.sparkSession, counting).first()[0] or 0
             if held == expected:
                 return
             log.warning("%s holds %d rows instead of %d", table, held, expected)
         raise DatabaseLoadError(f"{table} is still wrong after {LOAD_ATTEMPTS} loads")
 
+    def _write(self, table: str, rows: DataFrame, mode: str, **options: str) -> None:
+        usual = {"url": self.url, "batchsize": BATCH_ROWS, "numPartitions": self.connections}
+        writer = rows.write.format("jdbc").options(**{**usual, **options, **self.properties})
+        writer.save(mode=mode, dbtable=table)
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": BATCH_ROWS, **self.properties}
         return spark.read.format("jdbc").options(**options)
@@ -118,6 +135,19 @@ def _text_columns(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
 
 
+def _without_null_texts(rows: DataFrame) -> list[DataFrame]:
+    """The rows in parts that leave out their null text columns, whose type Derby would refuse."""
+    parts = [rows]
+    for name in _text_columns(rows):
+        is_null = F.isnull(identifier(name))
+        if not rows.where(is_null).isEmpty():
+            parts = [
+                *(part.where(~is_null) for part in parts),
+                *(part.where(is_null).drop(name) for part in parts),
+            ]
+    return parts
+
+
 def _utf16_length(name: str) -> Column:
     """Length as the database counts it: an emoji takes two units."""
     return F.octet_length(F.encode(identifier(name), "UTF-16BE")) / 2

@@ -83,6 +83,6 @@ class KeyedTable:
         raise ValueError(f"{self.name} was not created for merges; use another store")
 
     def _write(self, rows: DataFrame, rule: str) -> None:
-        """Rebalancing gives each shard few files, and still splits a large shard over many tasks."""
+        """Rebalancing gives a shard few files, yet splits a large one over many tasks."""
         sharded = rows.withColumn(SHARD, F.expr(rule)).hint("rebalance", SHARD)
         self.store.replace_partitions(self.name, sharded, SHARD, rule)

@@ -24,6 +24,10 @@ class Namespace(ABC):
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.sql_name}")
         return self
 
+    def tables(self) -> list[str]:
+        listed = self.spark.catalog.listTables(self.sql_name)
+        return [table.name for table in listed if not table.isTemporary]
+
     def qualified(self, table: str) -> str:
         return f"{self.sql_name}.{identifier(table.lower())}"
 

@@ -169,8 +169,9 @@ class Store(Namespace):
         return json.loads(described.collect()[0][0])
 
     def _table_folder(self, table: str) -> str:
+        """Not the folder of a managed table of that name, which the catalog may delete."""
         root = self.spark.catalog.getDatabase(self.sql_name).locationUri
-        return f"{root.rstrip('/')}/{table.lower()}"
+        return f"{root.rstrip('/')}/{table.lower()}.snapshots"
 
     def _new_folder(self, table: str) -> str:
         return f"{self._table_folder(table)}/{unique_name(SNAPSHOT)}"

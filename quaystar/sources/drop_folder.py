@@ -20,6 +20,13 @@ from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows
 from quaystar.runtime import materialize
 
 LINE_SCHEMA = "fichier string, num_ligne bigint, ligne string"
+# A drop folder that comes with the extracts, already as lines: its table and its root.
+LINES_TABLE = "lignes_csv"
+LINES_ROOT = "depot"
+
+
+def read_lines_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{LINES_TABLE}.parquet")
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -121,10 +128,11 @@ def audit_files(lines: DataFrame, root: str) -> DataFrame:
 
 
 def _layouts(lines: DataFrame, places: Mapping[str, str], separator: str) -> Lookup:
-    """Per file with a header: its width, and the place of each column from 1, or 0 if absent."""
+    """Per file: its header's width, and the place of each column from 1, or 0 if absent."""
     names = F.transform(fields(_content(), separator), unquote)
     headers = lines.where(_is_header()).select("fichier", names.alias("names"))
-    layouts = headers.join(lines.groupBy("fichier").agg(key_rows()), "fichier").select(
+    sizes = lines.groupBy("fichier").agg(key_rows())
+    layouts = sizes.join(headers, "fichier", "left").select(
         "fichier",
         KEY_ROWS,
         F.array_size("names").alias("header_fields"),

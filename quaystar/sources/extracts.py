@@ -1,4 +1,4 @@
-"""Reading extracts as raw cells. Every cell is read as text; no schema is ever inferred."""
+"""Reading extracts as raw cells. Every cell is read as text; no type is ever guessed."""
 
 from dataclasses import dataclass
 
@@ -22,16 +22,20 @@ def raw_schema(extract: Extract) -> StructType:
     return schema.add(RECEIVED_AT, TimestampNTZType()) if extract.restated else schema
 
 
-def csv_options(extract: Extract) -> dict[str, str | bool]:
-    """The CSV dialect of an extract: UTF-8, a header, doubled quotes, and spaces that count."""
+def csv_options(separator: str) -> dict[str, str | bool]:
+    """The CSV dialect of the extracts: UTF-8, a header, doubled quotes, and spaces that count.
+
+    Whole lines are always parsed; otherwise a line's width would go unchecked by narrow queries.
+    """
     return {
         "header": True,
-        "sep": extract.separator,
+        "sep": separator,
         "encoding": "UTF-8",
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "enforceSchema": False,
+        "columnPruning": False,
         "columnNameOfCorruptRecord": UNREADABLE_LINE,
     }
 
@@ -59,10 +63,9 @@ class ExtractFolder:
 
     def read(self, spark: SparkSession, extract: Extract) -> DataFrame:
         """The raw cells of `extract`. Fails at once if it is absent or has other columns."""
+        read = self._read_csv if self.format == "csv" else self._read_parquet
         try:
-            if self.format == "csv":
-                return self._read_csv(spark, extract)
-            return spark.read.schema(raw_schema(extract)).parquet(self.location(extract))
+            return read(spark, extract)
         except AnalysisException as error:
             raise ExtractError(f"cannot read {self.location(extract)}: {error}") from error
 
@@ -75,7 +78,7 @@ class ExtractFolder:
         """
         reader, schema = spark.readStream.format(self.format), raw_schema(extract)
         if self.format == "csv":
-            reader = reader.options(**csv_options(extract), multiLine=self.multiline)
+            reader = reader.options(**csv_options(extract.separator), multiLine=self.multiline)
             schema = schema.add(UNREADABLE_LINE, StringType())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -83,13 +86,21 @@ class ExtractFolder:
 
     def _read_csv(self, spark: SparkSession, extract: Extract) -> DataFrame:
         location, schema = self.location(extract), raw_schema(extract)
-        reader = spark.read.options(**csv_options(extract), multiLine=self.multiline)
+        reader = spark.read.options(**csv_options(extract.separator), multiLine=self.multiline)
         header = reader.csv(location).columns
         if sorted(header) != sorted(schema.names):
             raise ExtractError(f"{location} has the columns {header}, not {schema.names}")
         as_filed = StructType([schema[name] for name in header]).add(UNREADABLE_LINE, StringType())
         return reader.schema(as_filed).csv(location).select(*schema.names, UNREADABLE_LINE)
 
+    def _read_parquet(self, spark: SparkSession, extract: Extract) -> DataFrame:
+        """Under a given schema, an absent column would read as null and cost every row."""
+        location, schema = self.location(extract), raw_schema(extract)
+        filed = spark.read.parquet(location)
+        if not set(schema.names) <= set(filed.columns):
+            raise ExtractError(f"{location} has the columns {filed.columns}, not {schema.names}")
+        return filed.to(schema)
+
 
 def read_raw(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
     """The raw cells of an extract in `folder`: from Parquet if it is there, and else from CSV."""

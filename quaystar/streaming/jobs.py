@@ -20,13 +20,14 @@ from quaystar.model import (
     ORDERS,
     RECEIVED_AT,
     WAREHOUSES,
+    Extract,
 )
 from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp, valid_rows
-from quaystar.operators.joins import join_dimension
 from quaystar.plans.refresh import quarantine_table
 from quaystar.reports.sales import warehouse_countries
 from quaystar.runtime import materialize
 from quaystar.sinks.keyed import KeyedTable, by_hash, by_range
+from quaystar.streaming.repeats import drop_repeats
 from quaystar.streaming.runner import StreamRunner
 
 SLIPPAGE_TABLE = "delivery_slippage"
@@ -48,10 +49,9 @@ def delivery_status_table(runner: StreamRunner) -> KeyedTable:
 
 def stage_orders(runner: StreamRunner, load_date: date | None = None) -> list[StreamingQuery]:
     """Append each distinct clean order to `stg_commandes`, and quarantine the malformed ones."""
-    raw = runner.read(ORDERS)
     return [
-        runner.append(stamp(clean_rows(raw, ORDERS), load_date), ORDERS.table),
-        runner.append(rejected_rows(raw, ORDERS), quarantine_table(ORDERS)),
+        runner.append(stamp(_new_rows(runner, ORDERS), load_date), ORDERS.table),
+        runner.append(rejected_rows(runner.read(ORDERS), ORDERS), quarantine_table(ORDERS)),
     ]
 
 
@@ -59,7 +59,7 @@ def track_stock(runner: StreamRunner) -> list[StreamingQuery]:
     """Keep the units in and out, the stock and the last movement of each product and warehouse."""
     table = stock_levels_table(runner)
     levels = (
-        clean_rows(runner.read(MOVEMENTS), MOVEMENTS)
+        _new_rows(runner, MOVEMENTS)
         .groupBy(*table.keys)
         .agg(
             *stock_flows(),
@@ -81,7 +81,7 @@ def track_weekly_revenue(
         warehouses = clean_rows(runner.landing.read(runner.store.spark, WAREHOUSES), WAREHOUSES)
     table, countries = weekly_revenue_table(runner), materialize(warehouse_countries(warehouses))
     weeks = (
-        clean_rows(runner.read(ORDERS), ORDERS)
+        _new_rows(runner, ORDERS)
         .groupBy(week_start("date_commande").alias("week_start"), "id_entrepot")
         .agg(
             F.count("*").alias("orders"),
@@ -91,7 +91,7 @@ def track_weekly_revenue(
     )
 
     def with_country(changed: DataFrame) -> DataFrame:
-        located = join_dimension(changed, countries, ["id_entrepot"])
+        located = changed.join(countries, "id_entrepot", "left")
         return located.select(*table.keys, "pays", "orders", "quantite", "ca")
 
     return [runner.keep_current(weeks, table, with_country)]
@@ -100,7 +100,7 @@ def track_weekly_revenue(
 def track_delivery_status(runner: StreamRunner) -> list[StreamingQuery]:
     """Keep each delivery's latest status and date, when it was heard of, and if it was ever late.
 
-    All of these are minima and maxima, which a repeat cannot change, so no row has to be remembered.
+    All of these are minima and maxima, which a repeat cannot change, so no row is remembered.
     """
     latest = F.max(F.struct(RECEIVED_AT, "statut_livraison", "date_livraison"))
     statuses = (
@@ -136,21 +136,20 @@ def slippages(deliveries: DataFrame, updates: DataFrame, within_days: int = 30)
 
     shipped_on, heard_on = F.col("date_expedition"), F.to_date(RECEIVED_AT)
     periods = F.sequence(period(shipped_on), period(F.date_add(shipped_on, within_days)))
-    promised = (
-        deliveries.select("id_commande", shipped_on, F.col("date_livraison").alias("first_date"))
-        .dropDuplicates()
-        .withColumn("period", F.explode(periods))
-    )
-    announced = (
-        updates.select("id_commande", RECEIVED_AT, F.col("date_livraison").alias("new_date"))
-        .dropDuplicates()
-        .withColumn("period", period(heard_on))
-    )
+    due = F.col("date_livraison")
+    promised = drop_repeats(deliveries.select("id_commande", shipped_on, due.alias("first_date")))
+    announced = drop_repeats(updates.select("id_commande", RECEIVED_AT, due.alias("new_date")))
     return (
-        promised.join(announced, ["id_commande", "period"])
+        promised.withColumn("period", F.explode(periods))
+        .join(announced.withColumn("period", period(heard_on)), ["id_commande", "period"])
         .where(F.datediff(heard_on, shipped_on).between(0, within_days))
         .where(F.col("new_date") > F.col("first_date"))
         .select("id_commande", RECEIVED_AT, "first_date", "new_date")
         .dropDuplicates()
         .withColumn("slip_days", F.datediff("new_date", "first_date"))
     )
+
+
+def _new_rows(runner: StreamRunner, extract: Extract) -> DataFrame:
+    """The clean rows of an extract, each in the batch in which it first arrives."""
+    return drop_repeats(valid_rows(runner.read(extract), extract))

@@ -43,7 +43,7 @@ class StreamRunner:
         return self.landing.read_stream(self.store.spark, extract, self.files_per_batch)
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
-        """Append each row to `table` exactly once: a file counts only when its batch is committed."""
+        """Append each row to `table` exactly once: a file counts once its batch is committed."""
         with _session_settings(self.store.spark, self._state_settings()):
             return self._writer(rows, table).toTable(self.store.qualified(table), format="parquet")
 
@@ -63,8 +63,9 @@ class StreamRunner:
                 raise ValueError(f"{table.name} is gone, but its checkpoint says it was filled")
             table.merge(finish(changed))
 
+        writer = self._writer(aggregate, table.name).foreachBatch(merge)
         with _session_settings(self.store.spark, self._state_settings()):
-            return self._writer(aggregate, table.name).foreachBatch(merge).start(outputMode="update")
+            return writer.start(outputMode="update")
 
     def _writer(self, rows: DataFrame, table: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
