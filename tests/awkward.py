@@ -15,7 +15,9 @@ from quaystar.model import Extract, Kind
 from tests.support import raw_table
 
 THIRTY = "P" + "é" * 29
-PRODUCT_IDS = ["P1", "P2", "P3", "P4", "P5", "007", "7", "p2", "P2 ", THIRTY, THIRTY + "X", "😀", "ｚ"]
+PRODUCT_IDS = [
+    "P1", "P2", "P3", "P4", "P5", "007", "7", "p2", "P2 ", THIRTY, THIRTY + "X", "😀", "ｚ",
+]
 WAREHOUSE_IDS = ["E1", "E2", "E3", "E4", "e2", "E3 ", "Q" * 35, "#5"]
 CLIENT_IDS = ["K1", "K2", "K3", "k3", "na"]
 NAMES = [
@@ -110,7 +112,7 @@ def _dropped_lines(chance: random.Random) -> pa.Table:
             "swapped": usual | {2: usual[3], 3: usual[2]},
             "headless": {number: line for number, line in usual.items() if number > 1},
             "broken_header": usual | {1: '"' + extract.separator.join(extract.columns)},
-            "empty_header": usual | {1: "﻿\r"},
+            "empty_header": usual | {1: "\ufeff\r"},
             "header_only": {1: usual[1]},
         }
         files |= {f"depot/{extract.name}/{name}.csv": lines for name, lines in variants.items()}
@@ -139,12 +141,12 @@ def _file(chance: random.Random, extract: Extract) -> list[str]:
             for text in texts
         )
 
-    lines = [chance.choice(["", "﻿"]) + line(header)]
+    lines = [chance.choice(["", "\ufeff"]) + line(header)]
     for row in _rows(chance, extract, 25):
         unused = dict(zip(names, row))
         text = line([unused.pop(name, f"a{mark} b") for name in header])
         damaged = ["", text + mark, text + '"', '"' + text, text.rpartition(mark)[0], line(header)]
-        damaged += ["﻿" + text, text + "\r", mark, '""']
+        damaged += ["\ufeff" + text, text + "\r", mark, '""']
         lines.append(chance.choice(damaged) if chance.random() < 0.25 else text)
     return [text + chance.choice(["", "\r"]) for text in lines]
 

@@ -5,9 +5,14 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from quaystar.operators.joins import HOT_KEYS_SETTING, HOT_ROWS_SETTING
-from quaystar.sinks.store import Store
+from quaystar.runtime import unique_name
+from quaystar.sinks.database import Database
+from quaystar.sinks.export import ExportTarget
+from quaystar.sinks.namespace import scratch_namespace
+from quaystar.sinks.store import SESSION_CATALOG, Store
 from tests.awkward import awkward_tables
 from tests.plan_rules import assert_distributed
+from tests.shop import SHOP
 from tests.support import write_tables
 
 # With these, small inputs take the paths of large ones: nothing is broadcast unasked, shuffles keep
@@ -18,6 +23,11 @@ LARGE_SCALE = {
     HOT_ROWS_SETTING: "2",
     HOT_KEYS_SETTING: "3",
 }
+# Tiny inputs never repay the optimising compiler, and the embedded database needs no log file.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Dderby.stream.error.method=java.io.Writer.nullWriter"
+)
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +40,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -61,6 +74,25 @@ def store(spark):
     return Store.scratch(spark)
 
 
+@pytest.fixture
+def dataset(spark):
+    return ExportTarget(spark, SESSION_CATALOG, scratch_namespace(spark, "export"))
+
+
+@pytest.fixture
+def database():
+    """A database embedded in the test's own process."""
+    return Database(f"jdbc:derby:memory:{unique_name('test')};create=true", connections=2)
+
+
+@pytest.fixture
+def shop_folder(tmp_path):
+    """The five CSV extracts of a small shop."""
+    for name, text in SHOP.items():
+        (tmp_path / f"{name}.csv").write_text(text, encoding="utf-8")
+    return tmp_path
+
+
 @pytest.fixture(scope="session")
 def small_extracts():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,6 +45,11 @@ def clean(spark: SparkSession, extract: Extract, *rows) -> DataFrame:
     return clean_rows(raw(spark, extract, *rows), extract)
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but any job that reads the rows fails in its tasks."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "broken on purpose").isNull())
+
+
 def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -52,12 +58,12 @@ def write_tables(folder: Path, tables: dict[str, pa.Table]) -> str:
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """The rows, or some of their columns, as a multiset of tuples."""
-    return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
+    return Counter(map(tuple, rows.select(*columns or "*").collect()))
 
 
 def as_text(rows: DataFrame, *columns: str) -> list[str]:
     """The rows as sorted lines whose cells are separated by '|'."""
-    return sorted("|".join(map(str, row)) for row in bag(rows, *columns).elements())
+    return sorted("|".join(map(str, row)) for row in rows.select(*columns or "*").collect())
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -1,4 +1,4 @@
-"""Every query with a fixed result equals its plain SQL statement, by plans that stay distributed."""
+"""Every query with a fixed result equals its SQL statement, by plans that stay distributed."""
 
 import pytest
 
@@ -14,6 +14,7 @@ STATEMENTS = {
     plans.fact_commandes: "orders_fact",
     plans.fact_livraison: "deliveries_fact",
     plans.fact_mouvement: "movements_fact",
+    plans.fact_livraison_ignoring_case: "deliveries_fact_ignoring_case",
     plans.analytics_export: "export_profile",
     plans.ingest_movement_files: "ingested_movements",
     plans.ingest_product_files: "ingested_products",
@@ -34,6 +35,7 @@ STATEMENTS = {
     quality.conflicting_order_ids: "conflicting_order_ids",
     quality.movement_quantity_outliers: "quantity_outliers",
     quality.order_price_check: "order_price_gaps",
+    quality.catalogue_changes: "catalogue_changes",
     incremental.dim_produit_history: "product_history",
     reports.revenue_rollup: "revenue_rollup",
     reports.monthly_revenue_growth: "monthly_revenue_growth",
@@ -54,6 +56,7 @@ STATEMENTS = {
     reports.inventory_turnover: "inventory_turnover",
     reports.dormant_stock: "dormant_stock",
     reports.reorder_points: "reorder_points",
+    reports.order_fill_rate: "fill_rates",
     reports.putaway_lag: "putaway_lag",
     reports.stock_transfer_plan: "transfer_plan",
     reports.approx_hot_keys: "hot_keys",
