@@ -1,90 +1,87 @@
-"""Exact counts of the items that share baskets, whatever the size of a basket."""
+"""Exact counts of the items that share baskets, whatever the size of a basket.
 
-from pyspark.sql import Column, DataFrame
+Pairing up every basket costs the square of its size, in one task. Three things prevent that:
+
+* Items that are in too few baskets to be part of a frequent pair are left out.
+* The largest baskets are not counted by pairing. Each gets one bit, each item carries the bits of
+  its baskets, and two items share as many of these baskets as they have bits in common. Such a
+  basket is needed only to introduce items that meet nowhere else, so an item sits out its
+  `at_least` - 1 largest ones (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). An outsize
+  basket thus yields no pair by itself.
+* What remains of a large basket is split into tiles of bounded size, which go to different tasks.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows, union_all
-from quaystar.operators.ordering import top_per_group
-from quaystar.runtime import materialize
+from quaystar.operators.joins import KEY_ROWS, Lookup, key_rows
 
 BLOCK_ITEMS = 128
+# The bits of a positive bigint.
+MARKED_BASKETS = 63
 
 
 def frequent_pairs(
     memberships: DataFrame, at_least: int, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
-    """The items `a` < `b` that share `at_least` baskets, with the number of them in `together`.
-
-    `memberships` holds distinct rows of `basket` and `item`, and is read several times.
+    """The items `a` < `b` that share `at_least` baskets.
 
-    Baskets of more than `block_items` items get two safeguards. Each item sits out its
-    `at_least` - 1 largest such baskets: a frequent pair still meets in another one (the prefix
-    filter of Chaudhuri et al., 2006), and the baskets that it sat out are then looked up for it. So
-    an outsize basket yields no pairs by itself. What is left of it is split into tiles of bounded
-    size, which go to different tasks.
+    `memberships` holds distinct rows of `basket` and `item`, and is read several times. The result
+    counts the baskets that hold both in `together`, and each one's in `baskets_a` and `baskets_b`.
+    A basket is large if it has more than `block_items` items.
     """
-    sizes = memberships.groupBy("basket").agg(key_rows()).withColumn("size", F.col(KEY_ROWS))
-    large = Lookup(sizes.where(F.col("size") > block_items), ["basket"])
-    if large.table.isEmpty():
-        counted = _count_pairs(memberships.withColumn("blocks", F.lit(1)))
-        return counted.where(F.col("together") >= at_least)
-
-    sized = large.attach(memberships)
-    largest_first = [F.desc("size"), "basket"]
-    sat_out = top_per_group(
-        sized.where(F.isnotnull("size")), ["item"], largest_first, at_least - 1, "place"
+    placed = _with_blocks_and_bit(memberships, block_items)
+    items = placed.groupBy("item").agg(
+        key_rows(), F.count("*").alias("baskets"), F.bit_or("bit").alias("bits")
+    )
+    is_unmarked = F.col("bit") == 0
+    larger_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("bit") - 1))
+    taking_part = (
+        Lookup(items, ["item"])
+        .attach(placed)
+        .where((F.col("baskets") >= at_least) & (is_unmarked | (larger_baskets >= at_least - 1)))
     )
-    sat_out = materialize(sat_out.select("basket", "item"))
-    blocks = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
-    taking_part = sized.join(sat_out, ["basket", "item"], "left_anti")
-    met = materialize(_count_pairs(taking_part.withColumn("blocks", blocks)))
+    shared_marks = F.bit_count(F.col("first.bits").bitwiseAND(F.col("second.bits")))
     return (
-        union_all([met, _shared_while_sitting_out(met, sat_out, memberships)])
-        .groupBy("a", "b")
-        .agg(F.sum("together").alias("together"))
+        _meetings(taking_part)
+        .groupBy(F.col("first.item").alias("a"), F.col("second.item").alias("b"))
+        .agg(
+            (F.count_if(is_unmarked) + F.max(shared_marks)).alias("together"),
+            F.max("first.baskets").alias("baskets_a"),
+            F.max("second.baskets").alias("baskets_b"),
+        )
         .where(F.col("together") >= at_least)
     )
 
 
-def _count_pairs(memberships: DataFrame) -> DataFrame:
-    """Deal each basket's items into `blocks` blocks; every two blocks meet in one tile."""
+def _with_blocks_and_bit(memberships: DataFrame, block_items: int) -> DataFrame:
+    """Add the number of `blocks` of each row's basket, and its `bit`, which is 0 if it has none."""
+    sizes = memberships.groupBy("basket").agg(key_rows()).where(F.col(KEY_ROWS) > block_items)
+    large = Lookup(sizes.withColumn("blocks", F.ceil(F.col(KEY_ROWS) / block_items)), ["basket"])
+    largest_first = F.sort_array(F.collect_list(F.struct(KEY_ROWS, "basket")), asc=False)
+    marks = (
+        large.table.orderBy(F.desc(KEY_ROWS), "basket")
+        .limit(MARKED_BASKETS)
+        .select(F.posexplode(largest_first).alias("place", "marked"))
+        .select("marked.basket", F.expr("shiftleft(1L, place)").alias("bit"))
+    )
+    placed = large.attach(memberships).join(F.broadcast(marks), "basket", "left")
+    return placed.fillna({"blocks": 1, "bit": 0})
+
+
+def _meetings(memberships: DataFrame) -> DataFrame:
+    """Deal each basket's items into blocks, let every two blocks meet in a tile, and pair them."""
     block, other = F.col("block"), F.col("other")
-    tiles = (
+    first, second = F.col("first"), F.col("second")
+    meet_here = (F.col("low") == F.col("high")) | (first["block"] != second["block"])
+    return (
         memberships.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-        .groupBy("basket", "low", "high")
-        .agg(F.collect_list(F.struct("item", "block")).alias("members"))
+        .groupBy("basket", "bit", "low", "high")
+        .agg(F.collect_list(F.struct("item", "block", "baskets", "bits")).alias("members"))
         .where(F.array_size("members") > 1)
-    )
-
-    def follows_first(member: Column) -> Column:
-        meets_here = (F.col("low") == F.col("high")) | (member["block"] != F.col("first.block"))
-        return (member["item"] > F.col("first.item")) & meets_here
-
-    return (
-        tiles.withColumn("first", F.explode("members"))
-        .withColumn("second", F.explode(F.filter("members", follows_first)))
-        .groupBy(F.col("first.item").alias("a"), F.col("second.item").alias("b"))
-        .agg(F.count("*").alias("together"))
-    )
-
-
-def _shared_while_sitting_out(
-    pairs: DataFrame, sat_out: DataFrame, memberships: DataFrame
-) -> DataFrame:
-    """One row for each basket that holds a pair although one of its items sat it out."""
-    skipped = sat_out.groupBy("item").agg(F.collect_list("basket").alias("baskets"))
-
-    def probes(absent: str, partner: str) -> DataFrame:
-        found = join_dimension(pairs, skipped.withColumnRenamed("item", absent), [absent])
-        basket = F.explode("baskets").alias("basket")
-        return found.select("a", "b", basket, F.col(partner).alias("item"))
-
-    return (
-        union_all([probes("a", "b"), probes("b", "a")])
-        .join(memberships, ["basket", "item"], "left_semi")
-        .select("a", "b", "basket")
-        .distinct()
-        .select("a", "b", F.lit(1).alias("together"))
+        .withColumn("first", F.explode("members"))
+        .withColumn("second", F.explode("members"))
+        .where((first["item"] < second["item"]) & meet_here)
     )

@@ -9,7 +9,7 @@ per key are bounded, for instance by the calendar; everywhere else, these operat
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.runtime import fits_broadcast, materialize
@@ -44,11 +44,11 @@ class Lookup:
         return joined.select(*rows.columns, *self.values)
 
     def _attach_by_shuffle(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*self.values)
+        spark, values = self.table.sparkSession, F.struct(*self.values)
         hot = (
-            self.table.where(F.col(KEY_ROWS) >= self._setting(HOT_ROWS_SETTING, HOT_ROWS))
+            self.table.where(_is_hot(spark))
             .orderBy(F.desc(KEY_ROWS), *self.keys)
-            .limit(self._setting(HOT_KEYS_SETTING, HOT_KEYS))
+            .limit(int(spark.conf.get(HOT_KEYS_SETTING, str(HOT_KEYS))))
             .select(*self.keys, values.alias("_hot"))
         )
         by_key = F.xxhash64(*self.keys)
@@ -61,9 +61,6 @@ class Lookup:
             .withColumns({name: F.coalesce("_hot", "_cold")[name] for name in self.values})
         )
 
-    def _setting(self, name: str, default: int) -> int:
-        return int(self.table.sparkSession.conf.get(name, str(default)))
-
 
 def key_rows() -> Column:
     """The aggregate that gives a lookup table its demand per key."""
@@ -74,13 +71,19 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -
     """Left-join a `dimension` with one row per key, when it is not known which keys are hot.
 
     It is broadcast if the files behind it are small enough. If not, a first pass over `rows` counts
-    the demand for each key, known or not, and the demanded keys become a `Lookup`.
+    the demand for each key, and the keys that are either known or hot become a `Lookup`.
     """
     keys, dimension = list(keys), dimension.drop(KEY_ROWS)
     if fits_broadcast(dimension):
         values = [name for name in dimension.columns if name not in keys]
         return rows.join(F.broadcast(dimension), keys, "left").select(*rows.columns, *values)
-    demanded = rows.groupBy(keys).agg(key_rows()).join(dimension, keys, "left")
+    demanded = (
+        rows.groupBy(keys)
+        .agg(key_rows())
+        .join(dimension.withColumn("_known", F.lit(True)), keys, "left")
+        .where(F.col("_known") | _is_hot(rows.sparkSession))
+        .drop("_known")
+    )
     return Lookup(demanded, keys).attach(rows)
 
 
@@ -96,3 +99,7 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def _is_hot(spark: SparkSession) -> Column:
+    return F.col(KEY_ROWS) >= int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))

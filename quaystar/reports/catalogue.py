@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaystar.operators.baskets import frequent_pairs
 from quaystar.operators.components import connected_components
-from quaystar.operators.joins import join_dimension, overall
+from quaystar.operators.joins import overall
 from quaystar.operators.near_duplicates import links_within_one_edit
 from quaystar.runtime import materialize
 
@@ -18,16 +18,12 @@ def picked_together(deliveries: DataFrame, at_least: int = 3) -> DataFrame:
     A basket is what one client ordered from one warehouse on one day.
     """
     memberships = _basket_memberships(deliveries)
-    pairs = _pairs_with_counts(memberships, _basket_counts(memberships), at_least)
     all_baskets = overall(memberships, F.count_distinct("basket"))
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.select(
-        F.col("a").alias("product_a"),
-        F.col("b").alias("product_b"),
-        "together",
-        "baskets_a",
-        "baskets_b",
-        (F.col("together").cast("double") * all_baskets / by_chance).alias("lift"),
+    return (
+        frequent_pairs(memberships, at_least)
+        .withColumnsRenamed({"a": "product_a", "b": "product_b"})
+        .withColumn("lift", F.col("together").cast("double") * all_baskets / by_chance)
     )
 
 
@@ -38,14 +34,13 @@ def storage_zones(deliveries: DataFrame, at_least: int = 2, min_percent: int = 2
     the baskets that hold either. A zone is named after its smallest product id.
     """
     memberships = _basket_memberships(deliveries)
-    counts = _basket_counts(memberships)
-    pairs = _pairs_with_counts(memberships, counts, at_least)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
     is_linked = F.col("together") * 100 >= either * min_percent
-    links = materialize(pairs.where(is_linked).select("a", "b"))
+    links = materialize(frequent_pairs(memberships, at_least).where(is_linked).select("a", "b"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     return (
-        counts.select(F.col("item").alias("node"))
+        memberships.select(F.col("item").alias("node"))
+        .distinct()
         .join(connected_components(links).join(degrees, "node"), "node", "left")
         .select(
             F.col("node").alias("id_produit"),
@@ -73,14 +68,3 @@ def duplicate_groups(products: DataFrame) -> DataFrame:
 def _basket_memberships(deliveries: DataFrame) -> DataFrame:
     picks = deliveries.select(*BASKET, F.col("id_produit").alias("item")).distinct()
     return materialize(picks.select(F.struct(*BASKET).alias("basket"), "item"))
-
-
-def _basket_counts(memberships: DataFrame) -> DataFrame:
-    return materialize(memberships.groupBy("item").agg(F.count("*").alias("baskets")))
-
-
-def _pairs_with_counts(memberships: DataFrame, counts: DataFrame, at_least: int) -> DataFrame:
-    pairs = materialize(frequent_pairs(memberships, at_least))
-    for end in ("a", "b"):
-        pairs = join_dimension(pairs, counts.toDF(end, f"baskets_{end}"), [end])
-    return pairs

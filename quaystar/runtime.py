@@ -64,17 +64,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, lets several branches of
     a plan share one computation, and gives the planner the true size of the rows.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    spark = rows.sparkSession
+    return _write_and_read(spark, rows, scratch_folder(spark, "rows"))
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a block, so that a job that never ends leaves no trail."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that never ends leaves no trail.
+
+    The rows are read back in `spark`, since a stream's own session has no adaptive execution.
+    """
+    folder = scratch_folder(spark, "rows")
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(spark, rows, folder)
     finally:
-        _remove_own(rows.sparkSession, folder)
+        _remove_own(spark, folder)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -109,9 +113,9 @@ def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [action.result() for action in running]
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _remove_own(spark: SparkSession, folder: str) -> None:

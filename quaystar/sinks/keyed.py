@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.quoting import identifier
+from quaystar.operators.joins import join_dimension
 from quaystar.runtime import materialized
 from quaystar.sinks.store import Store
 
@@ -15,6 +16,8 @@ IDS_PER_RANGE = 4_000_000
 # Each rewritten shard costs one call to the catalog.
 MAX_DEFAULT_SHARDS = 256
 
+type Resolver = Callable[[DataFrame], DataFrame]
+
 
 def by_hash(keys: Sequence[str]) -> str:
     """A placement that spreads keys evenly."""
@@ -51,28 +54,28 @@ class KeyedTable:
         if not self.exists() or not self.store.partitions(self.name):
             self._write(rows, self._rule())
 
-    def merge(
-        self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
+    def merge(self, updates: DataFrame, resolve: Resolver | None = None) -> None:
         """Apply `updates`, which has one row per key.
 
         An update replaces the stored rows of its key. With `resolve`, it competes with them
         instead: the function gets both, and returns the rows to keep. If it does not matter to
         `resolve` how often it sees a row, a batch may be replayed, in part or in full.
         """
-        keys, rule = list(self.keys), self._rule()
-        if not self.exists():
-            self._write(updates, rule)
-            return
-        with materialized(updates) as batch:
-            touched = batch.agg(F.collect_set(F.expr(rule))).first()[0]
-            if not touched:
-                return
-            stored = self.store.read(self.name).where(F.col(SHARD).isin(touched)).drop(SHARD)
-            changed = batch.select(keys)
-            if resolve:
-                batch = resolve(stored.join(changed, keys, "left_semi").unionByName(batch))
-            self._write(stored.join(changed, keys, "left_anti").unionByName(batch), rule)
+        rule = self._rule()
+        with materialized(updates, self.store.spark) as batch:
+            if not self.exists():
+                self._write(batch, rule)
+            elif touched := batch.agg(F.collect_set(F.expr(rule))).first()[0]:
+                stored = self.store.read(self.name).where(F.col(SHARD).isin(touched)).drop(SHARD)
+                self._write(self._merged(stored, batch, resolve), rule)
+
+    def _merged(self, stored: DataFrame, batch: DataFrame, resolve: Resolver | None) -> DataFrame:
+        changed = batch.select(*self.keys, F.lit(True).alias("is_updated"))
+        marked = join_dimension(stored, changed, self.keys)
+        if resolve:
+            rivals = marked.where("is_updated").drop("is_updated")
+            batch = resolve(rivals.unionByName(batch))
+        return marked.where(F.isnull("is_updated")).drop("is_updated").unionByName(batch)
 
     def _rule(self) -> str:
         if not self.exists():

@@ -127,21 +127,21 @@ def slippages(deliveries: DataFrame, updates: DataFrame, within_days: int = 30)
     """Updates that postpone a delivery and come 0 to `within_days` days after its shipping.
 
     Both sides are reduced to the values that matter before they enter the join's state. The join is
-    keyed by id and period, so an id with very many updates is spread over time. A delivery's span
-    touches two periods at most.
+    keyed by id and period, so an id with very many updates is spread over time. An update looks
+    back into two periods at most.
     """
 
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (within_days + 1))
 
     shipped_on, heard_on = F.col("date_expedition"), F.to_date(RECEIVED_AT)
-    periods = F.sequence(period(shipped_on), period(F.date_add(shipped_on, within_days)))
+    periods = F.sequence(period(F.date_sub(heard_on, within_days)), period(heard_on))
     due = F.col("date_livraison")
     promised = drop_repeats(deliveries.select("id_commande", shipped_on, due.alias("first_date")))
     announced = drop_repeats(updates.select("id_commande", RECEIVED_AT, due.alias("new_date")))
     return (
-        promised.withColumn("period", F.explode(periods))
-        .join(announced.withColumn("period", period(heard_on)), ["id_commande", "period"])
+        promised.withColumn("period", period(shipped_on))
+        .join(announced.withColumn("period", F.explode(periods)), ["id_commande", "period"])
         .where(F.datediff(heard_on, shipped_on).between(0, within_days))
         .where(F.col("new_date") > F.col("first_date"))
         .select("id_commande", RECEIVED_AT, "first_date", "new_date")

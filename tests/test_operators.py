@@ -67,20 +67,27 @@ def test_copies_of_one_text_give_a_link_each_instead_of_all_pairs(spark):
     assert links_within_one_edit(copies).count() == 1999
 
 
-@pytest.mark.parametrize("at_least, block_items", [(1, 3), (2, 3), (3, 4), (3, 100)])
-def test_frequent_pairs_are_exact_for_any_basket_size(spark, chance, at_least, block_items):
-    baskets = [sorted(chance.sample(range(30), chance.choice([1, 2, 3, 9]))) for _ in range(40)]
+@pytest.mark.parametrize(
+    "count, at_least, block_items", [(40, 1, 3), (40, 2, 3), (40, 3, 4), (40, 3, 100), (150, 4, 1)]
+)
+def test_frequent_pairs_are_exact_for_any_basket_size(spark, chance, count, at_least, block_items):
+    baskets = [sorted(chance.sample(range(30), chance.choice([1, 2, 3, 9]))) for _ in range(count)]
     baskets.append(list(range(30)))
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = frequent_pairs(frame(spark, "basket int, item int", rows), at_least, block_items)
-    assert bag(found) == {(*pair, n): 1 for pair, n in together.items() if n >= at_least}
+    holding = Counter(item for _, item in rows)
+    assert bag(found) == {
+        (a, b, n, holding[a], holding[b]): 1 for (a, b), n in together.items() if n >= at_least
+    }
 
 
 def test_an_outsize_basket_counts_without_being_paired_up(spark):
     outsize = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
-    small = frame(spark, "basket int, item bigint", [(1, 5), (1, 6)])
-    assert bag(frequent_pairs(outsize.union(small), at_least=2)) == {(5, 6, 2): 1}
+    singles = outsize.withColumn("basket", -1 - F.col("item"))
+    couple = frame(spark, "basket int, item bigint", [(1, 5), (1, 6)])
+    found = frequent_pairs(outsize.union(singles).union(couple), at_least=2)
+    assert bag(found) == {(5, 6, 2, 3, 3): 1}
 
 
 def test_queues_are_matched_unit_by_unit(spark, chance):

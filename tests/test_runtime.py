@@ -32,7 +32,7 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_discarded(spark):
 
 
 def test_rows_materialized_for_a_block_leave_no_trail(spark):
-    with materialized(spark.range(3)) as rows:
+    with materialized(spark.range(3), spark) as rows:
         files = files_of(rows)
         assert rows.count() == 3
     assert not any(file.exists() for file in files)
