@@ -22,7 +22,7 @@ REPEATABLE = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and remove its scratch files afterwards."""
+    """Run one command, and remove its scratch files and tables afterwards."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quaystar").setLevel(logging.INFO)
@@ -59,6 +59,7 @@ def build_parser() -> ArgumentParser:
         "--loaded-on", type=date.fromisoformat, help="also require this load date, and no nulls"
     )
 
+    command(commands.run_totals, _store, _export, _result)
     command(commands.run_preview, _store, _result).add_argument("tables", nargs="*")
     command(commands.run_superseded, _store).add_argument("tables", nargs="*")
     command(commands.run_sql, _store, _parameters, _result).add_argument("text")

@@ -26,10 +26,12 @@ from quaystar.model import (
 from quaystar.operators.cleaning import clean_rows
 from quaystar.plans import queries as plan_queries
 from quaystar.plans.ingest import ingest_files
-from quaystar.plans.refresh import STORED_TABLES, RefreshSettings, quarantine, refresh
+from quaystar.plans.quarantine import extend_quarantine
+from quaystar.plans.refresh import STORED_TABLES, RefreshSettings, refresh
 from quaystar.quality import queries as quality_queries
 from quaystar.quality.checks import preview, require_clean, require_published
 from quaystar.quality.profiles import infer_column_types
+from quaystar.quality.summaries import control_totals
 from quaystar.reports import queries as report_queries
 from quaystar.reports.stored import report
 from quaystar.sinks.database import Database
@@ -103,11 +105,16 @@ def run_refresh(spark: SparkSession, options: Namespace) -> None:
 def run_check(spark: SparkSession, options: Namespace) -> None:
     """Fail unless the stored tables exist and the exported ones hold rows."""
     store = Store(spark, options.store)
-    require_published(store, ExportTarget(spark, options.export_project, options.export_dataset))
+    require_published(store, _export(spark, options))
     if options.loaded_on:
         require_clean(store, options.loaded_on)
 
 
+def run_totals(spark: SparkSession, options: Namespace) -> None:
+    """Show the row count and control total of each stored and exported table."""
+    _deliver(control_totals(Store(spark, options.store), _export(spark, options)), options)
+
+
 def run_preview(spark: SparkSession, options: Namespace) -> None:
     """Show one row of each of the given tables, or of all tables of the star schema."""
     _deliver(preview(Store(spark, options.store), options.tables or STORED_TABLES), options)
@@ -146,7 +153,7 @@ def run_increment(spark: SparkSession, options: Namespace) -> None:
     """Apply one extract to an incrementally kept store, instead of refreshing everything."""
     store, extract = Store(spark, options.store).create(), EXTRACTS_BY_NAME[options.extract]
     raw = _extracts(options).read(spark, extract)
-    quarantine(store, [(extract, raw)])
+    extend_quarantine(store, extract, raw)
     INCREMENTS[extract.name](store, clean_rows(raw, extract), options.load_date)
 
 
@@ -180,6 +187,10 @@ def run_superseded(spark: SparkSession, options: Namespace) -> None:
             print(folder)
 
 
+def _export(spark: SparkSession, options: Namespace) -> ExportTarget:
+    return ExportTarget(spark, options.export_project, options.export_dataset)
+
+
 def _extracts(options: Namespace) -> ExtractFolder:
     return ExtractFolder(options.base_folder, options.format, options.multiline)
 

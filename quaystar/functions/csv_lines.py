@@ -21,16 +21,15 @@ def content(line: Column, is_first: Column) -> Column:
 
 
 def fields(line: Column, separator: str) -> Column:
-    """The fields of a line, still in their quotes, or null if its quotes are broken."""
+    """The fields of a line without their enclosing quotes, or null if its quotes are broken."""
     mark = re.escape(separator)
-    field = f'"(?:[^"]++|"")*+"|[^"{mark}]*+'
+    enclosed, bare = '(?:[^"]++|"")*+', f'[^"{mark}]*+'
     closed = F.concat(line, F.lit(separator))
-    is_sound = closed.rlike(rf"\A(?:(?:{field}){mark})++\z")
-    quoted_fields = F.regexp_extract_all(closed, F.lit(f"({field}){mark}"), 1)
-    return F.when(~line.contains('"'), F.split(line, mark)).when(is_sound, quoted_fields)
+    is_sound = closed.rlike(rf'\A(?:(?:"{enclosed}"|{bare}){mark})++\z')
+    insides = F.regexp_extract_all(closed, F.lit(f'"?+((?<="){enclosed}|{bare})"?+{mark}'), 1)
+    return F.when(~line.contains('"'), F.split(line, mark)).when(is_sound, insides)
 
 
-def unquote(field: Column) -> Column:
+def unescape(field: Column) -> Column:
     """The text that one of the `fields` stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.replace(field, F.lit('""'), F.lit('"'))

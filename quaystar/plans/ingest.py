@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from quaystar.model import Extract
-from quaystar.runtime import side_by_side
 from quaystar.sinks.store import Store
 from quaystar.sources.drop_folder import accepted_lines, rejected_lines, split_into_cells
 
@@ -23,5 +22,4 @@ def ingest_files(store: Store, lines: DataFrame, extract: Extract, root: str) ->
         lambda: store.stage(rejected_lines_table(extract), rejected_lines(cells, extract)),
         lambda: store.stage(ingested_table(extract), accepted_lines(cells, extract)),
     ]
-    for snapshot in side_by_side(store.spark, writes):
-        store.publish(snapshot)
+    store.publish_together(writes)

@@ -5,7 +5,7 @@ again with the same settings gives the tables of an undisturbed run.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -14,15 +14,15 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from quaystar.model import DELIVERIES, EXTRACTS, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
-from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp
+from quaystar.operators.cleaning import clean_rows, stamp
 from quaystar.plans.facts import deliveries_fact, movements_fact, orders_fact
+from quaystar.plans.quarantine import refuse_malformed, stage_quarantine
 from quaystar.plans.spelling import harmonize
-from quaystar.runtime import side_by_side
+from quaystar.runtime import scratch_namespace, shared_folder, side_by_side
 from quaystar.sinks.database import Database
 from quaystar.sinks.export import ExportTarget
-from quaystar.sinks.namespace import scratch_namespace
-from quaystar.sinks.store import Snapshot, Store
-from quaystar.sources.extracts import ExtractError, ExtractFolder
+from quaystar.sinks.store import SESSION_CATALOG, Listener, Snapshot, Store
+from quaystar.sources.extracts import ExtractFolder
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,6 @@ STORED_TABLES = (*(extract.table for extract in EXTRACTS), *FACTS)
 EXPORTED_TABLES = (*FACTS, PRODUCTS.table, WAREHOUSES.table)
 
 type RawExtracts = Sequence[tuple[Extract, DataFrame]]
-type Listener = Callable[[str], None]
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,7 @@ class RefreshSettings:
         return cls(
             base_folder=source.path,
             store=scratch_namespace(spark, "store"),
-            export_project=spark.catalog.currentCatalog(),
+            export_project=SESSION_CATALOG,
             export_dataset=scratch_namespace(spark, "export"),
             load_date=load_date,
             extract_format=source.format,
@@ -86,6 +85,7 @@ def refresh(
     each table as it goes live. The first failure is logged and raised, and ends the job.
     """
     try:
+        log.info("refreshing %s, with scratch files in %s", settings.store, shared_folder(spark))
         folder = ExtractFolder(settings.base_folder, settings.extract_format, settings.multiline)
         store = Store(spark, settings.store)
         target = ExportTarget(
@@ -96,8 +96,8 @@ def refresh(
             settings.export_options,
         )
         raw = open_extracts(spark, folder, settings.extracts)
-        store.create()
         target.create()
+        store.create()
         load_extracts(store, raw, settings.load_date, settings.strict, on_stored)
         build_facts(store, ignore_case=settings.ignore_case, on_stored=on_stored)
         if settings.database:
@@ -118,10 +118,6 @@ def open_extracts(
     return list(zip(extracts, frames))
 
 
-def quarantine_table(extract: Extract) -> str:
-    return f"rejected_{extract.name}"
-
-
 def load_extracts(
     store: Store,
     raw: RawExtracts,
@@ -136,22 +132,9 @@ def load_extracts(
     def stage_clean(extract: Extract, cells: DataFrame) -> Snapshot:
         return store.stage(extract.table, stamp(clean_rows(cells, extract), load_date))
 
-    writes = [partial(_stage_rejected, store, *extract) for extract in raw]
+    writes = [partial(stage_quarantine, store, *extract) for extract in raw]
     writes += [partial(stage_clean, *extract) for extract in raw]
-    _publish_together(store, writes, on_stored)
-
-
-def quarantine(store: Store, raw: RawExtracts) -> None:
-    """Refresh only the quarantine tables."""
-    _publish_together(store, (partial(_stage_rejected, store, *extract) for extract in raw))
-
-
-def refuse_malformed(extract: Extract, cells: DataFrame) -> None:
-    """Raise if any row of the extract cannot be typed."""
-    example = rejected_rows(cells, extract).first()
-    if example:
-        culprits = ", ".join(example.malformed_columns) or "the number of fields"
-        raise ExtractError(f"{extract.name} has rows that cannot be typed; one fails on {culprits}")
+    store.publish_together(writes, on_stored)
 
 
 def build_facts(
@@ -167,7 +150,7 @@ def build_facts(
         inputs = map(store.read, (staging, PRODUCTS.table, WAREHOUSES.table))
         return store.stage(table, build(*(harmonize(*inputs) if ignore_case else inputs)))
 
-    _publish_together(store, (partial(stage_fact, table) for table in tables), on_stored)
+    store.publish_together((partial(stage_fact, table) for table in tables), on_stored)
 
 
 def copy_to_database(store: Store, database: Database) -> None:
@@ -179,17 +162,3 @@ def copy_to_database(store: Store, database: Database) -> None:
 def export(store: Store, target: ExportTarget) -> None:
     """Hand the facts and dimensions to analytics. Staging tables stay behind."""
     target.replace_all({table: store.read(table) for table in EXPORTED_TABLES})
-
-
-def _stage_rejected(store: Store, extract: Extract, cells: DataFrame) -> Snapshot:
-    return store.stage(quarantine_table(extract), rejected_rows(cells, extract))
-
-
-def _publish_together(
-    store: Store, writes: Iterable[Callable[[], Snapshot]], on_stored: Listener | None = None
-) -> None:
-    """Write all tables side by side, and let them go live only if every write succeeded."""
-    for snapshot in side_by_side(store.spark, writes):
-        store.publish(snapshot)
-        if on_stored:
-            on_stored(snapshot.table)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quaystar.model import (
 )
 from quaystar.operators.cleaning import clean_rows, stamp, typed_rows
 from quaystar.operators.joins import overall, union_all
-from quaystar.plans.refresh import quarantine, quarantine_table, refuse_malformed
+from quaystar.plans.quarantine import quarantine_table, refuse_malformed, stage_quarantine
 from quaystar.quality import changes, checks, keys, profiles, rules
 from quaystar.runtime import materialize
 from quaystar.sinks.store import Store
@@ -49,7 +50,7 @@ def malformed_cell_quarantine(spark: SparkSession, folder: str, strict: bool = F
         for extract, cells in raw:
             refuse_malformed(extract, cells)
     store = Store.scratch(spark)
-    quarantine(store, raw)
+    store.publish_together(partial(stage_quarantine, store, *extract) for extract in raw)
     return _per_extract(lambda e: profiles.malformed_cells(store.read(quarantine_table(e)), e))
 
 

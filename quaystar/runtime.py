@@ -10,10 +10,13 @@ from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from quaystar.functions.quoting import literal
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# All scratch files of this process lie in one folder of this name, which no other run knows.
-RUN_FOLDER = f"quaystar-{uuid.uuid4().hex}"
+# Names the one folder that holds this process's scratch files, and opens the names of its scratch
+# namespaces. No other run knows it.
+RUN_NAME = f"quaystar_{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,12 +41,21 @@ def unique_name(label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in this run's part of the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{RUN_FOLDER}/{unique_name(label)}"
+    return f"{shared_folder(spark)}/{RUN_NAME}/{unique_name(label)}"
+
+
+def scratch_namespace(spark: SparkSession, label: str) -> str:
+    """Create an empty namespace whose files lie in a scratch folder."""
+    name = unique_name(f"{RUN_NAME}_{label}")
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION {literal(scratch_folder(spark, label))}")
+    return name
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch files that this run made. Frames that read them become unusable."""
-    _remove_own(spark, f"{shared_folder(spark)}/{RUN_FOLDER}")
+    """Remove the scratch namespaces and files that this run made, and with them its results."""
+    for (name,) in spark.sql(f"SHOW NAMESPACES LIKE '{RUN_NAME}_*'").collect():
+        spark.sql(f"DROP NAMESPACE {name} CASCADE")
+    _remove_own(spark, f"{shared_folder(spark)}/{RUN_NAME}")
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:

@@ -7,7 +7,7 @@ leaves nothing half written, and a job may read the very table that it replaces.
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, Self
 from urllib.parse import unquote
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaystar.functions.quoting import identifier, literal
-from quaystar.runtime import subfolders, unique_name
-from quaystar.sinks.namespace import Namespace, scratch_namespace
+from quaystar.runtime import scratch_namespace, side_by_side, subfolders, unique_name
+from quaystar.sinks.namespace import Namespace
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,8 @@ SESSION_CATALOG = "spark_catalog"
 SNAPSHOT = "snapshot"
 RULE_PROPERTY = "partition_rule"
 
+type Listener = Callable[[str], None]
+
 
 class UnknownColumnError(ValueError):
     """Rows carry a column that the existing table lacks. Tables are never altered to fit."""
@@ -63,6 +65,7 @@ class Store(Namespace):
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
+        """A new, empty store whose files lie in the shared scratch folder."""
         return cls(spark, scratch_namespace(spark, "store"))
 
     @property
@@ -105,6 +108,18 @@ class Store(Namespace):
             self.spark.sql(f"{_create_table(name, snapshot.schema)} LOCATION {folder}")
         log.info("stored %s", name)
 
+    def publish_together(
+        self, writes: Iterable[Callable[[], Snapshot]], on_stored: Listener | None = None
+    ) -> None:
+        """Stage several tables side by side, and let them go live only if every write succeeded.
+
+        `on_stored` hears the name of each table as it goes live.
+        """
+        for snapshot in side_by_side(self.spark, writes):
+            self.publish(snapshot)
+            if on_stored:
+                on_stored(snapshot.table)
+
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, rule: str | None = None
     ) -> None:
@@ -144,6 +159,7 @@ class Store(Namespace):
         return [_partition_value(row.partition) for row in listed]
 
     def partition_rule(self, table: str) -> str | None:
+        """The `rule` with which `replace_partitions` created the table, if any."""
         return self._details(table).get("table_properties", {}).get(RULE_PROPERTY)
 
     def superseded_folders(self, table: str) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.functions.cells import typed_cells_of
-from quaystar.functions.csv_lines import content, fields, unquote
+from quaystar.functions.csv_lines import content, fields, unescape
 from quaystar.functions.measures import any_of, names_where, sum_if
 from quaystar.model import EXTRACTS, Extract
 from quaystar.operators.cleaning import valid_rows
@@ -72,7 +72,7 @@ def split_into_cells(lines: DataFrame, extract: Extract, root: str) -> DataFrame
         .when(F.isnull("fields"), "broken_quotes")
         .when(F.array_size("fields") > F.col("header_fields"), "too_many_fields")
     )
-    cells = {name: unquote(F.get("fields", F.col(place) - 1)) for name, place in places.items()}
+    cells = {name: unescape(F.get("fields", F.col(place) - 1)) for name, place in places.items()}
     split = with_columns_once(body, {"fields": fields(F.col("content"), extract.separator)})
     judged = with_columns_once(split, {"problem": problem, **cells})
     return judged.select("fichier", "num_ligne", "ligne", "problem", *cells)
@@ -129,7 +129,7 @@ def audit_files(lines: DataFrame, root: str) -> DataFrame:
 
 def _layouts(lines: DataFrame, places: Mapping[str, str], separator: str) -> Lookup:
     """Per file: its header's width, and the place of each column from 1, or 0 if absent."""
-    names = F.transform(fields(_content(), separator), unquote)
+    names = F.transform(fields(_content(), separator), unescape)
     headers = lines.where(_is_header()).select("fichier", names.alias("names"))
     sizes = lines.groupBy("fichier").agg(key_rows())
     layouts = sizes.join(headers, "fichier", "left").select(

@@ -23,7 +23,7 @@ from quaystar.model import (
     Extract,
 )
 from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp, valid_rows
-from quaystar.plans.refresh import quarantine_table
+from quaystar.plans.quarantine import quarantine_table
 from quaystar.reports.sales import warehouse_countries
 from quaystar.runtime import materialize
 from quaystar.sinks.keyed import KeyedTable, by_hash, by_range

@@ -5,10 +5,9 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from quaystar.operators.joins import HOT_KEYS_SETTING, HOT_ROWS_SETTING
-from quaystar.runtime import unique_name
+from quaystar.runtime import scratch_namespace, unique_name
 from quaystar.sinks.database import Database
 from quaystar.sinks.export import ExportTarget
-from quaystar.sinks.namespace import scratch_namespace
 from quaystar.sinks.store import SESSION_CATALOG, Store
 from tests.awkward import awkward_tables
 from tests.plan_rules import assert_distributed

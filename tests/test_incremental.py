@@ -14,8 +14,9 @@ from quaystar.model import (
     PRODUCTS,
     WAREHOUSES,
 )
+from quaystar.plans.quarantine import extend_quarantine, quarantine_table
 from quaystar.sources.extracts import read_clean
-from tests.support import as_text, clean
+from tests.support import as_text, clean, raw
 
 
 def product(id, name, received=""):
@@ -99,3 +100,11 @@ def test_a_reload_replaces_its_months_whole_and_rewrites_no_other(spark, store):
     ]
     (untouched,) = before & set(store.read(MOVEMENTS.table).inputFiles())
     assert "month=2024-01-01" in untouched
+
+
+def test_the_quarantine_keeps_earlier_batches_and_ignores_a_replay(spark, store):
+    # The quantities are corrupted on purpose.
+    first, second = ["A|W|x|one|01/01/2024"] * 2, ["A|W|x|two|01/01/2024"]
+    for batch in (first, second, first):
+        extend_quarantine(store, MOVEMENTS, raw(spark, MOVEMENTS, *batch))
+    assert as_text(store.read(quarantine_table(MOVEMENTS)), "quantite") == ["one", "one", "two"]

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from quaystar.model import EXTRACTS, ORDERS, PRODUCTS, WAREHOUSES
+from quaystar.plans.quarantine import quarantine_table
 from quaystar.plans.queries import table_preview
-from quaystar.plans.refresh import EXPORTED_TABLES, RefreshSettings, quarantine_table, refresh
+from quaystar.plans.refresh import EXPORTED_TABLES, RefreshSettings, refresh
 from quaystar.quality.checks import CheckFailed, require_clean, require_published, table_states
 from quaystar.quality.summaries import control_totals
 from quaystar.sinks.store import Store

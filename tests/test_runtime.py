@@ -21,13 +21,14 @@ def files_of(rows):
     return [Path(urlparse(file).path) for file in rows.inputFiles()]
 
 
-def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_discarded(spark):
+def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_discarded(spark, store):
     shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     (shared / "someone_else").touch()
     files = files_of(materialize(spark.range(3)))
     assert files and all(file.is_relative_to(shared) for file in files)
     discard_scratch(spark)
     assert not any(file.exists() for file in files)
+    assert not spark.catalog.databaseExists(store.namespace)
     assert (shared / "someone_else").exists()
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quaystar.model import DELIVERIES, DELIVERY_UPDATES, MOVEMENTS, ORDERS, WAREHOUSES
-from quaystar.plans.refresh import quarantine_table
+from quaystar.plans.quarantine import quarantine_table
 from quaystar.runtime import unique_name
 from quaystar.sources.extracts import ExtractFolder, raw_schema
 from quaystar.streaming import jobs
