@@ -28,7 +28,7 @@ TEXT_LIMIT = 255
 
 LOAD_DATE = "date_chargement"
 RECEIVED_AT = "recu_le"
-# The one-call queries stamp this day unless given another, so that their results can be compared.
+# The one-call queries stamp this day instead of today, so that their results can be compared.
 PINNED_LOAD_DATE = date(2025, 4, 1)
 
 

@@ -72,8 +72,8 @@ def exact_percentiles(
     in_band = Window.partitionBy(*keys, "band").orderBy(value)
     group = Window.partitionBy(*keys)
     bands = (
-        histogram.groupBy(*keys, "band")
-        .agg(F.sum("rows").alias("rows"))
+        rows.groupBy(*keys, band)
+        .agg(F.count("*").alias("rows"))
         .select(
             *keys,
             "band",

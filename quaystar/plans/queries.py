@@ -3,7 +3,7 @@
 Every call loads what it needs into a scratch store and returns the result as read back from there.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from quaystar.quality.checks import preview
 from quaystar.quality.summaries import export_profile
 from quaystar.sinks.store import Store
 from quaystar.sources.drop_folder import LINES_ROOT, audit_files, read_lines_table
-from quaystar.sources.extracts import ExtractFolder, read_raw
+from quaystar.sources.extracts import ExtractFolder, read_all_raw
 
 SALES_BY_TOWN = """
 SELECT site.pays, site.ville,
@@ -58,8 +58,8 @@ def fact_livraison_ignoring_case(spark: SparkSession, folder: str) -> DataFrame:
 
 def analytics_export(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh and export the star schema, and profile each column that reached the dataset."""
-    settings = RefreshSettings.scratch(spark, ExtractFolder(folder, "parquet"), PINNED_LOAD_DATE)
-    _, dataset = refresh(spark, settings)
+    source = ExtractFolder.holding(spark, folder, PRODUCTS)
+    _, dataset = refresh(spark, RefreshSettings.scratch(spark, source, PINNED_LOAD_DATE))
     return export_profile(dataset)
 
 
@@ -106,10 +106,9 @@ def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_files(read_lines_table(spark, folder), LINES_ROOT)
 
 
-def _loaded(spark: SparkSession, folder: str, extracts: Iterable[Extract]) -> Store:
+def _loaded(spark: SparkSession, folder: str, extracts: Sequence[Extract]) -> Store:
     store = Store.scratch(spark)
-    raw = [(extract, read_raw(spark, folder, extract)) for extract in extracts]
-    load_extracts(store, raw, PINNED_LOAD_DATE)
+    load_extracts(store, read_all_raw(spark, folder, extracts), PINNED_LOAD_DATE)
     return store
 
 

@@ -22,7 +22,7 @@ from quaystar.runtime import scratch_namespace, shared_folder, side_by_side
 from quaystar.sinks.database import Database
 from quaystar.sinks.export import ExportTarget
 from quaystar.sinks.store import SESSION_CATALOG, Listener, Snapshot, Store
-from quaystar.sources.extracts import ExtractFolder
+from quaystar.sources.extracts import ExtractFolder, RawExtracts
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,6 @@ FACTS = {
 STORED_TABLES = (*(extract.table for extract in EXTRACTS), *FACTS)
 EXPORTED_TABLES = (*FACTS, PRODUCTS.table, WAREHOUSES.table)
 
-type RawExtracts = Sequence[tuple[Extract, DataFrame]]
-
 
 @dataclass(frozen=True)
 class RefreshSettings:
@@ -95,7 +93,7 @@ def refresh(
             settings.export_format,
             settings.export_options,
         )
-        raw = open_extracts(spark, folder, settings.extracts)
+        raw = folder.read_all(spark, settings.extracts)
         target.create()
         store.create()
         load_extracts(store, raw, settings.load_date, settings.strict, on_stored)
@@ -110,14 +108,6 @@ def refresh(
     return store, target
 
 
-def open_extracts(
-    spark: SparkSession, folder: ExtractFolder, extracts: Sequence[Extract] = EXTRACTS
-) -> RawExtracts:
-    """Each extract with its raw cells. Fails if any is absent or has other columns."""
-    frames = side_by_side(spark, (partial(folder.read, spark, extract) for extract in extracts))
-    return list(zip(extracts, frames))
-
-
 def load_extracts(
     store: Store,
     raw: RawExtracts,

@@ -25,33 +25,34 @@ from quaystar.quality import changes, checks, keys, profiles, rules
 from quaystar.runtime import materialize
 from quaystar.sinks.store import Store
 from quaystar.sources import drop_folder
-from quaystar.sources.extracts import read_clean, read_raw
+from quaystar.sources.extracts import RawExtracts, read_all_raw, read_clean, read_raw
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per extract, how many rows cleaning drops for each reason, and how many it keeps."""
-    return _per_extract(lambda e: profiles.cleaning_audit(read_raw(spark, folder, e), e))
+    return _per_extract(profiles.cleaning_audit, read_all_raw(spark, folder, EXTRACTS))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, malformed, distinct and over-long cells of every column of the five extracts."""
-    return _per_extract(lambda e: profiles.column_profile(read_raw(spark, folder, e), e))
+    return _per_extract(profiles.column_profile, read_all_raw(spark, folder, EXTRACTS))
 
 
 def column_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The database type that each column's cells call for, before and after cleaning."""
-    return _per_extract(lambda e: profiles.column_types(read_raw(spark, folder, e), e))
+    return _per_extract(profiles.column_types, read_all_raw(spark, folder, EXTRACTS))
 
 
 def malformed_cell_quarantine(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Set aside the rows that cannot be typed and list their offending cells; fail if `strict`."""
-    raw = [(extract, read_raw(spark, folder, extract)) for extract in EXTRACTS]
+    raw = read_all_raw(spark, folder, EXTRACTS)
     if strict:
         for extract, cells in raw:
             refuse_malformed(extract, cells)
     store = Store.scratch(spark)
     store.publish_together(partial(stage_quarantine, store, *extract) for extract in raw)
-    return _per_extract(lambda e: profiles.malformed_cells(store.read(quarantine_table(e)), e))
+    rejected = [(extract, store.read(quarantine_table(extract))) for extract in EXTRACTS]
+    return _per_extract(profiles.malformed_cells, rejected)
 
 
 def cleaning_checks(
@@ -59,8 +60,7 @@ def cleaning_checks(
 ) -> DataFrame:
     """The post-cleaning assertions on each extract, when merely 'typed' and when 'clean'."""
 
-    def both_stages(extract: Extract) -> DataFrame:
-        raw = read_raw(spark, folder, extract)
+    def both_stages(raw: DataFrame, extract: Extract) -> DataFrame:
         clean = clean_rows(raw, extract)
         stages = {"typed": typed_rows(raw, extract), "clean": stamp(clean, run_date)}
         return union_all(
@@ -70,7 +70,7 @@ def cleaning_checks(
             for stage, rows in stages.items()
         )
 
-    return _per_extract(both_stages)
+    return _per_extract(both_stages, read_all_raw(spark, folder, EXTRACTS))
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,8 @@ def catalogue_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.table_changes(read_clean(spark, folder, PRODUCTS), relisted, ["id_produit"])
 
 
-def _per_extract(report: Callable[[Extract], DataFrame]) -> DataFrame:
+def _per_extract(report: Callable[[DataFrame, Extract], DataFrame], raw: RawExtracts) -> DataFrame:
     return union_all(
-        report(extract).select(F.lit(extract.name).alias("table_name"), "*") for extract in EXTRACTS
+        report(cells, extract).select(F.lit(extract.name).alias("table_name"), "*")
+        for extract, cells in raw
     )

@@ -82,40 +82,36 @@ def client_profiles(deliveries: DataFrame) -> DataFrame:
     An order day is late if any of its deliveries is. `main_warehouse` sent most of the client's
     deliveries; ties go to the smallest id.
     """
-    by_day = Window.partitionBy("id_client").orderBy("date_commande")
-    last_good_day = F.max(F.when(F.col("late") == 0, F.col("number"))).over(by_day)
-    history = (
-        deliveries.groupBy("id_client", "date_commande")
+    volumes = (
+        deliveries.groupBy("id_client", "id_produit")
+        .agg(F.count("*").alias("deliveries"), F.sum("quantite").alias("quantite"))
+        .groupBy("id_client")
         .agg(
-            F.count("*").alias("deliveries"),
+            F.sum("deliveries").alias("deliveries"),
             F.sum("quantite").alias("quantite"),
-            F.count_if(F.col("statut_livraison") == LATE).alias("late"),
+            F.count("*").alias("products"),
         )
+    )
+    busiest = F.min(F.struct(-F.col("count"), "entrepot_source"))["entrepot_source"]
+    senders = deliveries.groupBy("id_client", "entrepot_source").count()
+    main_senders = senders.groupBy("id_client").agg(busiest.alias("main_warehouse"))
+    return volumes.join(_lateness(deliveries), "id_client").join(main_senders, "id_client")
+
+
+def _lateness(deliveries: DataFrame) -> DataFrame:
+    """A late run is as long as the order days since the client's last one without a delay."""
+    by_day = Window.partitionBy("id_client").orderBy("date_commande")
+    last_good_day = F.max(F.when(F.col("late") == 0, F.col("number"))).over(by_day)
+    return (
+        deliveries.groupBy("id_client", "date_commande")
+        .agg(F.count_if(F.col("statut_livraison") == LATE).alias("late"))
         .withColumn("number", F.row_number().over(by_day))
         .withColumn("late_run", F.col("number") - F.zeroifnull(last_good_day))
         .groupBy("id_client")
         .agg(
-            *(F.sum(name).alias(name) for name in ("deliveries", "quantite", "late")),
             F.min("date_commande").alias("first_order"),
             F.max("date_commande").alias("last_order"),
+            F.sum("late").alias("late"),
             F.max("late_run").alias("longest_late_run"),
         )
     )
-    variety = deliveries.groupBy("id_client").agg(F.count_distinct("id_produit").alias("products"))
-    busiest = F.min(F.struct(-F.col("count"), "entrepot_source"))["entrepot_source"]
-    senders = deliveries.groupBy("id_client", "entrepot_source").count()
-    return (
-        history.join(variety, "id_client")
-        .join(senders.groupBy("id_client").agg(busiest.alias("main_warehouse")), "id_client")
-        .select(
-            "id_client",
-            "deliveries",
-            "quantite",
-            "products",
-            "first_order",
-            "last_order",
-            "late",
-            "longest_late_run",
-            "main_warehouse",
-        )
-    )

@@ -44,9 +44,11 @@ def month_end_snapshot(movements: DataFrame) -> DataFrame:
 
     Each pair's rows run from its first movement through the latest month of all movements.
     """
+    by_pair_and_month = movements.groupBy(*PAIR, month_start(DAY).alias("month"))
+    active = materialize(by_pair_and_month.agg(*stock_flows()))
     by_month = Window.partitionBy(*PAIR).orderBy("month")
     change = F.col("received") - F.col("shipped")
-    after_last = month_number(overall(movements, F.max(DAY))) + 1
+    after_last = month_number(overall(active, F.max("month"))) + 1
     next_active = F.coalesce(month_number("next_month"), after_last)
     months_later = F.sequence(F.lit(0), next_active - month_number("month") - 1)
     flows = {
@@ -54,9 +56,7 @@ def month_end_snapshot(movements: DataFrame) -> DataFrame:
         for name in ("received", "shipped")
     }
     return (
-        movements.groupBy(*PAIR, month_start(DAY).alias("month"))
-        .agg(*stock_flows())
-        .withColumn("closing", F.sum(change).over(by_month))
+        active.withColumn("closing", F.sum(change).over(by_month))
         .withColumn("next_month", F.lead("month").over(by_month))
         .withColumn("months_later", months_later)
         .withColumn("later", F.explode("months_later"))

@@ -137,14 +137,14 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 def _without_null_texts(rows: DataFrame) -> list[DataFrame]:
     """The rows in parts that leave out their null text columns, whose type Derby would refuse."""
+    is_null = {name: F.isnull(identifier(name)) for name in _text_columns(rows)}
+    with_nulls = names_where({name: F.bool_or(null) for name, null in is_null.items()})
     parts = [rows]
-    for name in _text_columns(rows):
-        is_null = F.isnull(identifier(name))
-        if not rows.where(is_null).isEmpty():
-            parts = [
-                *(part.where(~is_null) for part in parts),
-                *(part.where(is_null).drop(name) for part in parts),
-            ]
+    for name in rows.agg(with_nulls).first()[0]:
+        parts = [
+            *(part.where(~is_null[name]) for part in parts),
+            *(part.where(is_null[name]).drop(name) for part in parts),
+        ]
     return parts
 
 

@@ -101,7 +101,7 @@ def audit_files(lines: DataFrame, root: str) -> DataFrame:
     """One row per file: its header's width, its lines by shape, and its `first_copy`.
 
     `first_copy` is the smallest path among the files with the very same lines. Files are compared
-    by line count and by a 120-bit digest that is folded line by line, in any order.
+    by line count and by a 128-bit digest that is folded line by line, in any order.
     """
     width = F.when(F.col("content") == "", 0)
     for separator in sorted({extract.separator for extract in EXTRACTS} - {","}):
@@ -109,17 +109,13 @@ def audit_files(lines: DataFrame, root: str) -> DataFrame:
         width = width.when(uses_it, F.array_size(fields(F.col("content"), separator)))
     width = width.otherwise(F.array_size(fields(F.col("content"), ",")))
 
-    halves = {"left_digest": 1, "right_digest": 16}
+    halves = {f"hash_{seed}": F.xxhash64(F.lit(seed), "num_ligne", "ligne") for seed in (1, 2)}
     shapes = (
-        lines.withColumn("content", _content())
-        .withColumn("hash", F.sha2(F.concat_ws(":", "num_ligne", "ligne"), 256))
+        with_columns_once(lines, {"content": _content()})
         .groupBy("fichier", _is_header().alias("is_header"), width.alias("width"))
         .agg(
             F.count("*").alias("lines"),
-            *(
-                F.bit_xor(F.conv(F.substring("hash", start, 15), 16, 10).cast("bigint")).alias(half)
-                for half, start in halves.items()
-            ),
+            *(F.bit_xor(half).alias(name) for name, half in halves.items()),
         )
     )
     files = materialize(_count_shapes(shapes, F.struct(F.sum("lines"), *map(F.bit_xor, halves))))

@@ -1,6 +1,9 @@
 """Reading extracts as raw cells. Every cell is read as text; no type is ever guessed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +11,12 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from quaystar.model import RECEIVED_AT, Extract
 from quaystar.operators.cleaning import UNREADABLE_LINE, clean_rows
-from quaystar.runtime import path_exists
+from quaystar.runtime import path_exists, side_by_side
 
 FORMATS = ("csv", "parquet")
 
+type RawExtracts = Sequence[tuple[Extract, DataFrame]]
+
 
 class ExtractError(Exception):
     """An extract is absent, or is not what its definition says."""
@@ -58,6 +63,12 @@ class ExtractFolder:
         if self.format not in FORMATS:
             raise ValueError(f"extracts are {' or '.join(FORMATS)}, not {self.format!r}")
 
+    @classmethod
+    def holding(cls, spark: SparkSession, path: str, extract: Extract) -> Self:
+        """The folder at `path`, as Parquet if it holds `extract` in that format, else as CSV."""
+        as_parquet = cls(path, "parquet")
+        return as_parquet if path_exists(spark, as_parquet.location(extract)) else cls(path)
+
     def location(self, extract: Extract) -> str:
         return f"{self.path.rstrip('/')}/{extract.name}.{self.format}"
 
@@ -69,6 +80,11 @@ class ExtractFolder:
         except AnalysisException as error:
             raise ExtractError(f"cannot read {self.location(extract)}: {error}") from error
 
+    def read_all(self, spark: SparkSession, extracts: Sequence[Extract]) -> RawExtracts:
+        """Each extract with its raw cells. Fails if `read` fails for any of them."""
+        frames = side_by_side(spark, (partial(self.read, spark, extract) for extract in extracts))
+        return list(zip(extracts, frames))
+
     def read_stream(
         self, spark: SparkSession, extract: Extract, files_per_batch: int | None = None
     ) -> DataFrame:
@@ -104,9 +120,12 @@ class ExtractFolder:
 
 def read_raw(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
     """The raw cells of an extract in `folder`: from Parquet if it is there, and else from CSV."""
-    as_parquet = ExtractFolder(folder, "parquet")
-    is_parquet = path_exists(spark, as_parquet.location(extract))
-    return (as_parquet if is_parquet else ExtractFolder(folder)).read(spark, extract)
+    return ExtractFolder.holding(spark, folder, extract).read(spark, extract)
+
+
+def read_all_raw(spark: SparkSession, folder: str, extracts: Sequence[Extract]) -> RawExtracts:
+    """`read_raw` for several extracts of one format, each paired with its cells."""
+    return ExtractFolder.holding(spark, folder, extracts[0]).read_all(spark, extracts)
 
 
 def read_clean(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:

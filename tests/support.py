@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quaystar import plain_sql
 from quaystar.model import Extract
 from quaystar.operators.cleaning import clean_rows
-from quaystar.plain_sql import standalone
 from quaystar.sources.extracts import raw_schema
 
 
@@ -74,7 +74,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def fetch(folder: str, query: str) -> list[tuple]:
-    return duck(folder).sql(standalone(query)).fetchall()
+    return duck(folder).sql(plain_sql.standalone(query)).fetchall()
+
+
+def stated(folder: str, package: str, name: str) -> list[tuple]:
+    """The rows of one of a package's SQL statements."""
+    return duck(folder).sql(plain_sql.statement(package, name)).fetchall()
 
 
 def assert_matches_sql(rows: DataFrame, folder: str, statement: str) -> None:

@@ -13,20 +13,9 @@ from quaystar.quality.queries import stratified_audit_sample
 from quaystar.quality.rules import audit_sample
 from quaystar.reports import queries, sketches
 from quaystar.sources.extracts import read_clean
-from tests.support import bag, fetch
-
-EXACT_CLIENTS = """
-SELECT grouping(entrepot_source, month), entrepot_source, month, count(*), count(DISTINCT id_client)
-FROM (SELECT *, date_trunc('month', date_commande)::DATE AS month FROM clean_livrasion)
-GROUP BY CUBE (entrepot_source, month)
-HAVING count(*) > 0
-"""
-SORTED_ORDER_VALUES = """
-SELECT id_entrepot, list(prix_total ORDER BY prix_total)
-FROM clean_commandes
-GROUP BY ROLLUP (id_entrepot)
-HAVING count(*) > 0
-"""
+from tests.support import bag, fetch, stated
+
+PACKAGE = "quaystar.reports"
 
 
 @pytest.fixture(params=["medium", "awkward", "empty"])
@@ -35,7 +24,7 @@ def extracts(request):
 
 
 def test_distinct_clients_are_within_five_percent(spark, extracts):
-    exact = {row[:4]: row[4] for row in fetch(extracts, EXACT_CLIENTS)}
+    exact = {row[:4]: row[4] for row in stated(extracts, PACKAGE, "exact_distinct_clients")}
     found = {row[:4]: row[4] for row in queries.approx_distinct_clients(spark, extracts).collect()}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -49,7 +38,7 @@ def test_client_sketches_of_separate_loads_can_be_merged(spark, awkward_extracts
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, extracts):
-    groups = dict(fetch(extracts, SORTED_ORDER_VALUES))
+    groups = dict(stated(extracts, PACKAGE, "sorted_order_values"))
     found = queries.approx_order_value_quantiles(spark, extracts).collect()
     assert len(found) == len({row[:2] for row in found}) == 3 * len(groups)
     for site, percentile, orders, value in found:

@@ -11,47 +11,17 @@ from pyspark.sql import functions as F
 from quaystar.learning import anomalies, categories, delivery_models, demand, queries
 from quaystar.model import DELIVERIES, ORDERS
 from quaystar.sources.extracts import read_clean
-from tests.support import as_text, bag, clean, fetch, frame
-
-ARRIVED = "clean_livrasion WHERE statut_livraison IN ('livré', 'en retard')"
-USUAL_DELAY = f"""
-SELECT median(date_livraison - date_commande) FROM {ARRIVED} AND date_commande < '2024-07-01'
-"""
-RECENT_WEEKLY_DEMAND = """
-SELECT id_produit, sum(if(date_commande >= '2024-10-07', quantite, 0)) / 8
-FROM clean_commandes
-WHERE date_commande < '2024-12-02'
-GROUP BY id_produit
-"""
-HELD_OUT_DELIVERIES = f"""
-SELECT id_commande, entrepot_source, date_commande FROM {ARRIVED} AND date_commande >= '2024-07-01'
-"""
-WEEKLY_ACTUALS = f"""
-SELECT id_produit, week, sum(if(date_commande - week BETWEEN 0 AND 6, quantite, 0))
-FROM (SELECT *, DATE '2024-12-02' + unnest([0, 7, 14, 21]) AS week FROM clean_commandes)
-WHERE id_produit IN (SELECT id_produit FROM ({RECENT_WEEKLY_DEMAND}))
-GROUP BY ALL
-"""
-REGULAR_PRODUCTS = "SELECT id_produit, count(*) AS n FROM clean_commandes GROUP BY 1 HAVING n >= 12"
-LAWFUL_DELIVERIES = """
-SELECT id_commande, id_client
-FROM clean_livrasion
-WHERE quantite >= 0 AND date_expedition BETWEEN date_commande AND date_livraison
-  AND statut_livraison IN ('livré', 'en retard', 'en transit')
-"""
-UNTAUGHT_PRODUCTS = """
-SELECT DISTINCT id_produit, nom_produit, categorie, created_date
-FROM typed_produit
-WHERE COLUMNS(['id_produit', 'nom_produit', 'created_date']) IS NOT NULL
-  AND (categorie IS NULL OR created_date >= '2023-07-01')
-"""
-# Each job with its rows, their width, and the column that it predicts with its range.
+from tests.support import as_text, bag, clean, frame, stated
+
+PACKAGE = "quaystar.learning"
+
+# Each job with the statement of its rows, their width, and its predicted column and range.
 PREDICTIONS = [
-    (queries.late_delivery_risk, HELD_OUT_DELIVERIES, 3, "risk", 0, 1),
-    (queries.delivery_delay_estimate, HELD_OUT_DELIVERIES, 3, "predicted_days", 0, math.inf),
-    (queries.demand_forecast, WEEKLY_ACTUALS, 3, "forecast", 0, math.inf),
-    (queries.product_demand_segments, REGULAR_PRODUCTS, 2, "segment", 1, 5),
-    (queries.delivery_anomaly_scores, LAWFUL_DELIVERIES, 2, "score", 0, math.inf),
+    (queries.late_delivery_risk, "held_out_deliveries", 3, "risk", 0, 1),
+    (queries.delivery_delay_estimate, "held_out_deliveries", 3, "predicted_days", 0, math.inf),
+    (queries.demand_forecast, "weekly_actuals", 3, "forecast", 0, math.inf),
+    (queries.product_demand_segments, "regular_products", 2, "segment", 1, 5),
+    (queries.delivery_anomaly_scores, "lawful_deliveries", 2, "score", 0, math.inf),
 ]
 
 
@@ -66,7 +36,7 @@ def test_every_row_gets_a_finite_prediction(
 ):
     folder = request.getfixturevalue(extracts)
     rows = query(spark, folder).collect()
-    assert sorted(row[:width] for row in rows) == sorted(fetch(folder, statement))
+    assert sorted(row[:width] for row in rows) == sorted(stated(folder, PACKAGE, statement))
     assert all(math.isfinite(row[column]) and lowest <= row[column] <= highest for row in rows)
 
 
@@ -80,7 +50,7 @@ def test_late_deliveries_get_a_higher_and_calibrated_risk(spark, medium_extracts
 
 def test_delay_estimates_beat_the_usual_delay(spark, medium_extracts):
     scored = table(queries.delivery_delay_estimate(spark, medium_extracts))
-    [(usual,)] = fetch(medium_extracts, USUAL_DELAY)
+    [(usual,)] = stated(medium_extracts, PACKAGE, "usual_delay")
     error = (scored.actual_days - scored.predicted_days).abs().mean()
     assert error <= 0.88 * (scored.actual_days - usual).abs().mean()
 
@@ -104,7 +74,7 @@ def test_a_saved_model_scores_rows_whose_outcome_is_unknown(
 
 def test_forecasts_keep_up_with_the_recent_mean(spark, medium_extracts):
     weeks = table(queries.demand_forecast(spark, medium_extracts))
-    recent = weeks.id_produit.map(dict(fetch(medium_extracts, RECENT_WEEKLY_DEMAND)))
+    recent = weeks.id_produit.map(dict(stated(medium_extracts, PACKAGE, "recent_weekly_demand")))
     assert (weeks.actual - weeks.forecast).abs().sum() <= 1.1 * (weeks.actual - recent).abs().sum()
 
 
@@ -135,7 +105,8 @@ def test_most_held_out_categories_are_predicted(spark, medium_extracts):
 
 def test_every_product_that_did_not_teach_gets_a_category(spark, any_extracts):
     filled = queries.product_category_fill(spark, any_extracts).where("predicted IS NOT NULL")
-    assert bag(filled.drop("predicted")) == dict.fromkeys(fetch(any_extracts, UNTAUGHT_PRODUCTS), 1)
+    expected = stated(any_extracts, PACKAGE, "held_out_products")
+    assert bag(filled.drop("predicted")) == dict.fromkeys(expected, 1)
 
 
 def test_specific_words_decide_and_unknown_names_get_the_commonest_category(spark):
