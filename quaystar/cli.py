@@ -51,7 +51,9 @@ def build_parser() -> ArgumentParser:
     refresh.add_argument("--export-format", default="parquet")
     refresh.add_argument("--export-option", type=_assignment, **REPEATABLE)
     refresh.add_argument("--strict", action="store_true", help="fail on any malformed cell")
-    refresh.add_argument("--ignore-case", action="store_true", help="and trailing spaces, in facts")
+    refresh.add_argument(
+        "--ignore-case", action="store_true", help="let the facts ignore case and trailing spaces"
+    )
     refresh.add_argument("--database", action="store_true", help=f"also load into {URL_SETTING}")
 
     check = command(commands.run_check, _store, _export)

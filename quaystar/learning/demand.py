@@ -12,9 +12,10 @@ from quaystar.runtime import materialize
 
 RECENT_WEEKS = 8
 YEAR_WEEKS = 52
-# The number of orders at which an estimate is trusted by half.
+# The number of orders at which an estimate is trusted by half. A season is the ratio of two noisy
+# means, so it takes far more orders to tell than a level.
 ORDERS_FOR_LEVEL = 4
-ORDERS_FOR_SEASON = 400
+ORDERS_FOR_SEASON = 1500
 
 QUARTER_SHARES = ("share_q1", "share_q2", "share_q3", "share_q4")
 

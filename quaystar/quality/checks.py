@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from quaystar.functions.quoting import identifier
 from quaystar.model import EXTRACTS, LOAD_DATE
 from quaystar.operators.joins import union_all
 from quaystar.plans.refresh import EXPORTED_TABLES, STORED_TABLES
+from quaystar.runtime import side_by_side
 from quaystar.sinks.export import ExportTarget
+from quaystar.sinks.namespace import Namespace
 from quaystar.sinks.store import Store
 
 log = logging.getLogger(__name__)
@@ -28,13 +31,10 @@ def table_states(store: Store, export: ExportTarget) -> DataFrame:
     At most one row of each table is read.
     """
     targets = (("store", store, STORED_TABLES), ("export", export, EXPORTED_TABLES))
-    states = union_all(
-        _state(target, table).select(
-            F.lit(label).alias("target"), F.lit(table).alias("table_name"), "state"
-        )
-        for label, target, tables in targets
-        for table in tables
+    probes = (
+        partial(_state, label, target, table) for label, target, names in targets for table in names
     )
+    states = union_all(side_by_side(store.spark, probes))
     tolerated = (F.col("state") == "empty") & (F.col("target") == "store")
     outcome = F.when(F.col("state") == "filled", "ok").when(tolerated, "warn").otherwise("fail")
     return states.withColumn("outcome", outcome)
@@ -106,9 +106,10 @@ def preview(store: Store, tables: Iterable[str]) -> DataFrame:
     return union_all(map(first_row, tables))
 
 
-def _state(target: Store | ExportTarget, table: str) -> DataFrame:
+def _state(label: str, target: Namespace, table: str) -> DataFrame:
     if not target.exists(table):
         state = "absent"
     else:
         state = "empty" if target.read(table).isEmpty() else "filled"
-    return target.spark.sql("VALUES (:state) AS found(state)", {"state": state})
+    row = "VALUES (?, ?, ?) AS found(target, table_name, state)"
+    return target.spark.sql(row, [label, table, state])

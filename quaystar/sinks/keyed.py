@@ -1,5 +1,6 @@
 """Stored tables that take updates by key, and rewrite only the shards that a batch touches."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,12 @@ from quaystar.operators.joins import join_dimension
 from quaystar.runtime import materialized
 from quaystar.sinks.store import Store
 
+log = logging.getLogger(__name__)
+
 SHARD = "shard"
 IDS_PER_RANGE = 4_000_000
-# Each rewritten shard costs one call to the catalog.
-MAX_DEFAULT_SHARDS = 256
+# Spark adds this many partitions to the catalog in one step, so a new table never shows only some.
+MAX_DEFAULT_SHARDS = 100
 
 type Resolver = Callable[[DataFrame], DataFrame]
 
@@ -51,7 +54,9 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the initial rows. A table that has rows already is left as it is."""
-        if not self.exists() or not self.store.partitions(self.name):
+        if self.exists() and self.store.partitions(self.name):
+            log.warning("%s has rows already, and is left as it is", self.name)
+        else:
             self._write(rows, self._rule())
 
     def merge(self, updates: DataFrame, resolve: Resolver | None = None) -> None:

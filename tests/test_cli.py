@@ -33,6 +33,7 @@ def test_a_store_is_refreshed_checked_and_put_to_use(run, store, shop_folder):
     run(f"check {export} --loaded-on 2025-04-01")
     with pytest.raises(CheckFailed):
         run(f"check {export}_elsewhere")
+    assert run(f"totals {export}").count("1000.00") == 2
     assert "Valdorie" in run("preview dim_entrepot")
     assert "101.75" in run("sql 'SELECT CA FROM fact_commandes WHERE id_produit = :id' --set id=A1")
 

@@ -1,5 +1,7 @@
 """The streaming jobs, fed in waves with a restart between them.
 
+The rows are made up for the tests, and a few are corrupted on purpose.
+
 Before each restart, the record that the last batch was finished is taken away. That is the state
 which a crash just after the batch's write leaves, so the batch is run again.
 """
