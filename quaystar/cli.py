@@ -36,6 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand for each `run_` function of `quaystar.commands`."""
     root = ArgumentParser(prog="quaystar")
     choices = root.add_subparsers(dest="command", required=True)
 

@@ -10,10 +10,12 @@ MONTH_NAMES = (
 
 
 def month_name(day: str) -> Column:
+    """The full English month in capitals."""
     return F.element_at(F.split(F.lit(MONTH_NAMES), " "), F.month(day))
 
 
 def month_start(day: str) -> Column:
+    """The first day of the month of `day`."""
     return F.trunc(day, "month")
 
 

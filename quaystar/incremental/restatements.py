@@ -32,10 +32,12 @@ class CurrentProducts:
     shards: int | None = None
 
     def create(self, products: DataFrame) -> None:
+        """Store the clean first listings, one per id, unless the table has rows already."""
         listed = _first_listings(products.select(*PRODUCTS.columns))
         self._table.create(self._resolve(listed.withColumn("action", F.lit("kept"))))
 
     def merge(self, updates: DataFrame) -> None:
+        """Apply a batch of clean restatements; an older one never overwrites a newer one."""
         restated = self._resolve(updates.withColumn("action", F.lit("inserted")))
         self._table.merge(restated, self._resolve)
 
@@ -65,9 +67,11 @@ class CurrentDeliveries:
     shards: int | None = None
 
     def create(self, deliveries: DataFrame) -> None:
+        """Store the clean deliveries as first reported, unless the table has rows already."""
         self._table.create(_first_listings(deliveries.select(*DELIVERIES.columns)))
 
     def merge(self, updates: DataFrame) -> None:
+        """Apply a batch of clean restatements; an older one never overwrites a newer one."""
         self._table.merge(self._resolve(updates), self._resolve)
 
     def read(self) -> DataFrame:

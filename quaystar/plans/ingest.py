@@ -8,10 +8,12 @@ from quaystar.sources.drop_folder import accepted_lines, rejected_lines, split_i
 
 
 def ingested_table(extract: Extract) -> str:
+    """The table of the clean rows of an extract's dropped files."""
     return f"dropped_{extract.name}"
 
 
 def rejected_lines_table(extract: Extract) -> str:
+    """The table of the unreadable and malformed lines of an extract's dropped files."""
     return f"rejected_lines_{extract.name}"
 
 

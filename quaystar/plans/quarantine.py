@@ -9,6 +9,7 @@ from quaystar.sources.extracts import ExtractError
 
 
 def quarantine_table(extract: Extract) -> str:
+    """The table of an extract's rejected rows."""
     return f"rejected_{extract.name}"
 
 

@@ -26,6 +26,7 @@ LINES_ROOT = "depot"
 
 
 def read_lines_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a drop folder that lies among the extracts as a Parquet table."""
     return spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{LINES_TABLE}.parquet")
 
 

@@ -23,6 +23,7 @@ class ExtractError(Exception):
 
 
 def raw_schema(extract: Extract) -> StructType:
+    """Text for every column, and a timestamp for the moment at which a restatement came."""
     schema = StructType([StructField(name, StringType()) for name in extract.columns])
     return schema.add(RECEIVED_AT, TimestampNTZType()) if extract.restated else schema
 

@@ -34,16 +34,19 @@ SLIPPAGE_TABLE = "delivery_slippage"
 
 
 def stock_levels_table(runner: StreamRunner) -> KeyedTable:
+    """The table that `track_stock` keeps."""
     keys = ["id_produit", "id_entrepot"]
     return KeyedTable(runner.store, "stock_levels", keys, by_hash(keys))
 
 
 def weekly_revenue_table(runner: StreamRunner) -> KeyedTable:
+    """The table that `track_weekly_revenue` keeps; a batch rewrites only the years it touches."""
     keys = ["week_start", "id_entrepot"]
     return KeyedTable(runner.store, "weekly_revenue", keys, "year(week_start)")
 
 
 def delivery_status_table(runner: StreamRunner) -> KeyedTable:
+    """The table that `track_delivery_status` keeps."""
     return KeyedTable(runner.store, "delivery_status", ["id_commande"], by_range("id_commande"))
 
 

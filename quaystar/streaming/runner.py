@@ -40,6 +40,7 @@ class StreamRunner:
     state_partitions: int | None = None
 
     def read(self, extract: Extract) -> DataFrame:
+        """The raw cells of the files that arrive for `extract`, as a stream."""
         return self.landing.read_stream(self.store.spark, extract, self.files_per_batch)
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:

@@ -56,6 +56,15 @@ def test_quantiles_stay_accurate_far_beyond_the_size_of_the_sketch(spark):
         assert abs(row.prix_total - row.percentile * 10**4) <= 2000
 
 
+def test_hot_keys_are_found_among_far_more_values_than_counters(spark):
+    value = "CASE WHEN id < 500 THEN 'early' WHEN id % 199 = 0 THEN 'spread' ELSE string(id) END"
+    cells = spark.range(100_000, numPartitions=7).select(F.expr(value).alias("id_client"))
+    assert bag(sketches.hot_keys(cells, "id_client")) == {
+        ("early", 500, 100_000): 1,
+        ("spread", 500, 100_000): 1,
+    }
+
+
 def test_the_sample_is_of_the_right_size_and_without_bias(spark, extracts):
     strata = defaultdict(list)
     for row in fetch(extracts, "FROM clean_livrasion ORDER BY date_commande"):

@@ -6,6 +6,7 @@ Before each restart, the record that the last batch was finished is taken away.
 which a crash just after the batch's write leaves, so the batch is run again.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -32,7 +33,9 @@ def deliver(runner, extract, *rows):
     folder = Path(runner.landing.location(extract))
     folder.mkdir(parents=True, exist_ok=True)
     text = "\n".join(["|".join(raw_schema(extract).names), *rows]).replace("|", extract.separator)
-    (folder / f"{unique_name('part')}.csv").write_text(text, encoding="utf-8")
+    unfinished = folder / "_unfinished"
+    unfinished.write_text(text, encoding="utf-8")
+    unfinished.rename(folder / f"{unique_name('part')}.csv")
 
 
 def restart(runner, job):
@@ -122,6 +125,18 @@ def test_slippage_is_reported_once_whichever_side_comes_first(runner):
     ]
 
 
+def test_a_job_with_an_interval_keeps_running_and_picks_up_new_files(runner):
+    deliver(runner, MOVEMENTS, "A|W|réception|10|01/06/2024")
+    (query,) = jobs.track_stock(replace(runner, interval="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        deliver(runner, MOVEMENTS, *["A|W|expédition|4|02/06/2024"] * 30_000)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_text(jobs.stock_levels_table(runner).read(), "stock") == ["6"]
+
+
 def test_a_lost_table_stops_the_job_instead_of_being_refilled_in_part(spark, runner):
     deliver(runner, MOVEMENTS, "A|W|réception|10|01/06/2024")
     wait_for(jobs.track_stock(runner))
