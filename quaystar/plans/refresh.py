@@ -93,6 +93,8 @@ def refresh(
             settings.export_format,
             settings.export_options,
         )
+        if (target.project, target.dataset.lower()) == (SESSION_CATALOG, store.namespace.lower()):
+            raise ValueError("the export dataset must not be the store, which holds staging tables")
         raw = folder.read_all(spark, settings.extracts)
         target.create()
         store.create()

@@ -70,6 +70,12 @@ def test_a_missing_setting_fails_before_any_write(spark, settings, setting):
     assert Store(spark, settings.store).tables() == []
 
 
+def test_the_store_cannot_double_as_the_export(spark, settings):
+    with pytest.raises(ValueError, match="must not be the store"):
+        refresh(spark, replace(settings, export_dataset=settings.store.upper()))
+    assert Store(spark, settings.store).tables() == []
+
+
 def test_a_missing_file_fails_before_any_write(spark, settings, shop_folder):
     (shop_folder / "mouvements.csv").unlink()
     with pytest.raises(ExtractError, match="mouvements.csv"):
