@@ -62,6 +62,12 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(chosen).select("row.*")
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of `one_per_id` whose `doc_id` is not among the `unwanted`."""
+    kept = one_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "anti")
+    return kept.select(*map(identifier, docs.columns))
+
+
 def join_small(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` of short rows that is usually small, though a key may be hot.
 

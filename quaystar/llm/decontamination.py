@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.corpus import join_small, one_per_id, working_tables
+from quaystar.llm.corpus import join_small, without_ids, working_tables
 from quaystar.llm.positional_index import PositionalIndex, postings_of, words_of
 from quaystar.operators.columns import with_columns_once
 from quaystar.runtime import materialize
@@ -71,13 +71,13 @@ def contamination_in(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    tainted = contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return one_per_id(docs).join(tainted, docs["doc_id"] == tainted["doc_id"], "anti")
+    return without_ids(docs, contamination(docs, benchmark).where("contaminated"))
 
 
 def item_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Each `item_id` with every `phrase` of `width` words in its text; a shorter text is one."""
-    items = with_columns_once(benchmark.select("item_id", "text"), {"words": words_of(F.col("text"))})
+    items = benchmark.select("item_id", "text")
+    items = with_columns_once(items, {"words": words_of(F.col("text"))})
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     phrases = F.transform(starts, lambda start: F.slice("words", start, width))
     return items.where(F.size("words") > 0).select("item_id", F.explode(phrases).alias("phrase"))

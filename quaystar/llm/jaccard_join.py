@@ -22,11 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.corpus import Columns, Keep, map_partitions, one_per_id, working_tables
+from quaystar.llm.corpus import (
+    Columns,
+    Keep,
+    map_partitions,
+    one_per_id,
+    without_ids,
+    working_tables,
+)
 from quaystar.llm.set_probing import Pack, answers, spanning_links
 from quaystar.llm.shingle_sets import SHINGLE_WORDS, weighted_sets
 from quaystar.operators.components import connected_components
-from quaystar.operators.joins import KEY_ROWS, Lookup, key_rows, union_all
+from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows, union_all
 from quaystar.runtime import materialize
 
 # The sizes of the sets in a block of an index list differ by at most this factor.
@@ -59,9 +66,8 @@ class JaccardJoin:
             sets = keep(weighted_sets(one_per_id(docs), self.width))
             copies = keep(_copies(sets))
             distinct = self._with_families(self._linkable(sets, copies), keep)
-            links = map_partitions(self._tiles(distinct, keep), self._connect, "a long, b long")
-            edges = [links, copies, distinct.select("doc_id", "family").dropna()]
-            components = connected_components(union_all(rows.toDF("a", "b") for rows in edges))
+            kin = distinct.select("doc_id", "family").dropna()
+            components = self._components(distinct, [copies, kin], keep)
             return materialize(
                 sets.join(components, F.col("doc_id") == F.col("node"), "left").select(
                     "doc_id",
@@ -73,8 +79,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The document with the smallest id of each class, with all its columns."""
-        later = self.classes(docs).where("doc_id != component_id").select("doc_id")
-        return one_per_id(docs).join(later, docs["doc_id"] == later["doc_id"], "anti")
+        return without_ids(docs, self.classes(docs).where("doc_id != component_id"))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and the documents that repeat a set.
@@ -86,8 +91,13 @@ class JaccardJoin:
             sets = keep(weighted_sets(one_per_id(docs), self.width))
             copies = materialize(_copies(sets))
             tiles = self._tiles(self._linkable(sets, copies), keep)
-            links = map_partitions(tiles, self._list, "a long, b long, overlap long, jaccard double")
-            return materialize(links), copies
+            columns = "a long, b long, overlap long, jaccard double"
+            return materialize(map_partitions(tiles, self._list, columns)), copies
+
+    def _components(self, sets: DataFrame, known: list[DataFrame], keep: Keep) -> DataFrame:
+        """The classes that the links between `sets` make, together with `known` pairs of ids."""
+        links = map_partitions(self._tiles(sets, keep), self._connect, "a long, b long")
+        return connected_components(union_all(pairs.toDF("a", "b") for pairs in (links, *known)))
 
     def _linkable(self, sets: DataFrame, copies: DataFrame) -> DataFrame:
         """The distinct sets that share enough with the rest of the corpus to have a partner."""
@@ -113,39 +123,47 @@ class JaccardJoin:
         return map_partitions(members, post, f"{owner} long, size long, token long, reach long")
 
     def _with_families(self, sets: DataFrame, keep: Keep) -> DataFrame:
-        """Give each set of a crowded list the id of a head that it is similar to as its `family`."""
-        sets = keep(sets)
+        """Give the sets of crowded lists a `family`: an id that they are known to be connected to."""
+        gathered = sets = keep(sets)
         for _ in range(FAMILY_ROUNDS):
-            entries = self._entries(sets.where(F.isnull("family")), "doc_id")
+            entries = self._entries(gathered.where(F.isnull("family")), "doc_id")
             earliest = F.min(F.struct(-F.col("reach") / F.col("size"), "doc_id")).alias("head")
             lists = entries.groupBy("token").agg(earliest, key_rows())
             crowded = Lookup(lists.where(F.col(KEY_ROWS) > self.pack_sets), ["token"])
             if crowded.table.isEmpty():
                 break
-            tried = keep(
-                crowded.attach(entries)
-                .where(F.isnotnull("head"))
-                .groupBy("doc_id")
-                .agg(F.min("head")["doc_id"].alias("head"))
-            )
-            heads = sets.select(F.col("doc_id").alias("head"), _member().alias("other"))
-            heads = Lookup(tried.groupBy("head").agg(key_rows()).join(heads, "head"), ["head"])
-            sets = keep(
-                sets.join(heads.attach(tried), "doc_id", "left")
-                .withColumn("family", F.coalesce("family", F.when(self._is_like("other"), F.col("head"))))
-                .select(sets.columns)
-            )
-        return sets
-
-    def _is_like(self, other: str) -> Column:
-        """Whether a set is similar to another, judged by the few tokens that the other lacks."""
-        lacking = F.array_except("tokens", f"{other}.tokens")
+            offered = crowded.attach(entries).where(F.isnotnull("head"))
+            tried = keep(offered.groupBy("doc_id").agg(F.min("head")["doc_id"].alias("head")))
+            gathered = keep(self._follow_heads(gathered, tried))
+        return sets if gathered is sets else keep(self._merge_families(gathered, keep))
+
+    def _follow_heads(self, sets: DataFrame, tried: DataFrame) -> DataFrame:
+        """Make the `head` that a `doc_id` has `tried` its family, if the two are similar."""
+        heads = sets.select("doc_id", "size", "tokens").toDF("head", "head_size", "head_tokens")
+        heads = Lookup(tried.groupBy("head").agg(key_rows()).join(heads, "head"), ["head"])
         overlap = F.aggregate(
-            lacking,
+            F.array_except("tokens", "head_tokens"),
             F.col("shared"),
             lambda left, token: left - F.col("weights")[F.array_position("tokens", token) - 1],
         )
-        return (100 + self.percent) * overlap >= self.percent * (F.col("size") + F.col(f"{other}.size"))
+        similar = (100 + self.percent) * overlap >= self.percent * F.expr("size + head_size")
+        return (
+            sets.join(heads.attach(tried), "doc_id", "left")
+            .withColumn("family", F.coalesce("family", F.when(similar, F.col("head"))))
+            .select(sets.columns)
+        )
+
+    def _merge_families(self, sets: DataFrame, keep: Keep) -> DataFrame:
+        """Join the heads with each other, and hand each head's answer down to its family."""
+        named = sets.select(F.col("family").alias("doc_id")).distinct()
+        heads = keep(sets.join(named, "doc_id", "semi"))
+        if len(heads.select("doc_id").take(2)) < 2:
+            return sets
+        node = F.coalesce("family", "doc_id").alias("node")
+        strangers = heads.withColumn("family", F.lit(None).cast("long"))
+        merged = self._components(strangers, [heads.select("doc_id", node)], keep)
+        merged = keep(merged.select("node", F.col("component").alias("family")))
+        return join_dimension(sets.select("*", node).drop("family"), merged, ["node"]).drop("node")
 
     def _tiles(self, sets: DataFrame, keep: Keep) -> DataFrame:
         """The pairs of packs, `probes` and `indexed`, between which there may be a link.
@@ -200,7 +218,7 @@ class JaccardJoin:
             blocks.withColumn("size_class", F.explode(F.sequence(smallest, largest)))
             .join(indexed, ["token", "size_class"])
             .where("home != other AND other_size <= reach AND size <= other_reach")
-            .select(F.least("home", "other").alias("home"), F.greatest("home", "other").alias("other"))
+            .selectExpr("least(home, other) AS home", "greatest(home, other) AS other")
         )
 
     def _connect(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -211,11 +229,12 @@ class JaccardJoin:
     def _list(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for probes, indexed in (tile for batch in tiles for tile in _packs(batch)):
             for probe, partners, overlaps in answers(probes, indexed, self.percent):
+                unions = probes.sizes[probe] + indexed.sizes[partners] - overlaps
                 yield {
                     "a": np.minimum(probes.doc_ids[probe], indexed.doc_ids[partners]),
                     "b": np.maximum(probes.doc_ids[probe], indexed.doc_ids[partners]),
                     "overlap": overlaps,
-                    "jaccard": overlaps / (probes.sizes[probe] + indexed.sizes[partners] - overlaps),
+                    "jaccard": overlaps / unions,
                 }
 
 

@@ -161,7 +161,8 @@ class LanguageModel:
         entries, owners = spelling.entries[spoken], words.owners[spoken]
         scores, letters = self._word_scores(spelling)[entries], spelling.letters[entries]
         bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
-        path = best_paths(np.where(np.isinf(scores), scores, np.maximum(scores, -WORST_WORD)), bounds, switch_penalty)
+        softened = np.where(np.isinf(scores), scores, np.maximum(scores, -WORST_WORD))
+        path = best_paths(softened, bounds, switch_penalty)
 
         labelled = owners * len(self.languages) + path
         tallies = np.bincount(labelled, letters, len(batch) * len(self.languages))

@@ -65,8 +65,9 @@ def encode_in_shards(
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
     )
-    places = "doc_id long, shard int, shard_start long, n_tokens long"
-    return map_partitions(ordered, encode, f"{places}, ids {'binary' if as_bytes else 'array<int>'}")
+    id_type = "binary" if as_bytes else "array<int>"
+    columns = f"doc_id long, shard int, shard_start long, n_tokens long, ids {id_type}"
+    return map_partitions(ordered, encode, columns)
 
 
 def shard_offsets(encoded: DataFrame) -> DataFrame:
@@ -93,8 +94,8 @@ def with_stream_start(encoded: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def byte_strings(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     """The bytes of `values`, cut at `bounds` without being copied."""
-    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [*pa.array(bounds * values.itemsize, pa.int32()).buffers(), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 class Encoder:
@@ -130,7 +131,9 @@ class Encoder:
             data, text_bounds = utf8_bytes(texts)
             blanks = np.flatnonzero(is_white_space(data[:-1]))
             is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[blanks[~MAY_OPEN_SPACE[data[blanks + 1]]]] = is_cut[text_bounds] = True
+            is_cut[blanks[~MAY_OPEN_SPACE[data[blanks + 1]]]] = True
+            is_cut[text_bounds - 1] = False  # the word after it belongs to another text
+            is_cut[text_bounds] = True
             cuts = np.flatnonzero(is_cut)
             words = pc.dictionary_encode(byte_strings(cuts, data))
             by_word = self._recall(words.dictionary).take(words.indices)

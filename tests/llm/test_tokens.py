@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
@@ -48,6 +48,7 @@ def odd_rows() -> list[tuple]:
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@example(["\n\n", "word"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert encoder().by_word
     assert encoded(encoder(), texts) == list(map(token_ids, texts))
