@@ -26,6 +26,7 @@ from quaystar.llm.arrays import (
     run_bounds,
 )
 from quaystar.llm.corpus import Columns, bounded, from_text, map_partitions, texts
+from quaystar.llm.saving import Saveable
 
 UNDETERMINED = "und"
 
@@ -93,10 +94,10 @@ PREDICTION = "lang_pred string, score double, spans array<struct<lang string, st
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageModel(Saveable):
     """For each of the `languages`: the `log_chances` of the n-grams, and the `scripts` it may use."""
 
-    languages: list[str]
+    languages: np.ndarray
     log_chances: np.ndarray
     scripts: np.ndarray
 
@@ -133,7 +134,7 @@ class LanguageModel:
         grams, scripts = (part / part.sum(axis=1)[:, None] for part in np.hsplit(counts, [GRAMS]))
         smoothed = OWN_WEIGHT * grams + (1 - OWN_WEIGHT) * grams.mean(axis=0) + 1e-20
         used = scripts >= MIN_SCRIPT_SHARE
-        return cls(languages, np.log(smoothed), used | ~used.any(axis=0))
+        return cls(np.array(languages), np.log(smoothed), used | ~used.any(axis=0))
 
     def predict(self, docs: DataFrame, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
         """For each row: `doc_id`, the language `lang_pred` of most letters, `score` and `spans`.
@@ -156,7 +157,7 @@ class LanguageModel:
     def _label(self, batch: pa.StringArray, switch_penalty: float) -> pa.StructArray:
         words = Words.of(batch)
         spelling = _Spelling.of(words)
-        known = self.languages != [UNDETERMINED]
+        known = self.languages.tolist() != [UNDETERMINED]
         spoken = np.flatnonzero((spelling.letters[spelling.entries] > 0) & known)
         entries, owners = spelling.entries[spoken], words.owners[spoken]
         scores, letters = self._word_scores(spelling)[entries], spelling.letters[entries]
@@ -170,7 +171,7 @@ class LanguageModel:
         winners, totals = tallies.argmax(axis=1), tallies.sum(axis=1)
         chances = np.exp(scores[np.arange(len(scores)), winners[owners]])
 
-        runs, names = run_bounds(labelled), pa.array([*self.languages, UNDETERMINED])
+        runs, names = run_bounds(labelled), pa.array([*self.languages.tolist(), UNDETERMINED])
         first, last = runs[:-1], runs[1:] - 1
         spans = {
             "lang": names.take(path[first]),

@@ -20,6 +20,7 @@ from quaystar.llm.arrays import bounds_of
 from quaystar.llm.corpus import from_text, whole_row, whole_text
 from quaystar.llm.linear import Examples, adam, logit_of, sigmoid
 from quaystar.llm.pii_labelers import KINDS, LABELERS, TRIGGER, Candidate, candidates_in
+from quaystar.llm.saving import Saveable
 from quaystar.operators.columns import with_columns_once
 from quaystar.runtime import materialize
 
@@ -44,10 +45,10 @@ CANDIDATES = (
 
 
 @dataclass(frozen=True)
-class PiiModel:
-    """The estimated `reliabilities` of the labelers by name, and the classifier's `weights`."""
+class PiiModel(Saveable):
+    """The estimated `reliabilities` of the `LABELERS`, and the classifier's `weights`."""
 
-    reliabilities: dict[str, float]
+    reliabilities: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -67,8 +68,7 @@ class PiiModel:
             errors = counts * (sigmoid(inputs.logits(weights)) - labels)
             return inputs.by_feature(errors) + WEIGHT_DECAY * (weights - start)
 
-        names = [labeler.__name__ for labeler in LABELERS]
-        return cls(dict(zip(names, reliabilities.tolist())), adam(gradient, start))
+        return cls(reliabilities, adam(gradient, start))
 
     def spans(self, candidates: Column) -> Column:
         """The `kind`, `start`, `end` and `probability` of those candidates that it accepts."""

@@ -30,6 +30,7 @@ from quaystar.llm.corpus import (
     working_tables,
 )
 from quaystar.llm.linear import Examples, adam, logit_of, sigmoid
+from quaystar.llm.saving import Saveable
 
 # The fit uses at most so many confirmed documents, drawn by hash, and every unlabelled one.
 MAX_POSITIVES = 50_000
@@ -51,7 +52,7 @@ BIAS = 0
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(Saveable):
     """The hashes of the `cues`, and the `weights` of the bias and of each cue."""
 
     cues: np.ndarray

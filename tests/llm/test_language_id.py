@@ -28,7 +28,14 @@ def model(spark):
 
 
 def test_only_languages_with_letters_are_learned(model):
-    assert model.languages == sorted(SENTENCES)
+    assert model.languages.tolist() == sorted(SENTENCES)
+
+
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    docs = corpus(spark, list(SENTENCES.values()))
+    model.save(spark, f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert sorted(loaded.predict(docs).collect()) == sorted(model.predict(docs).collect())
 
 
 def test_a_mixed_text_is_cut_into_spans(spark, model):

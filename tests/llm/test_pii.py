@@ -8,7 +8,7 @@ import pytest
 
 from quaystar.llm import queries
 from quaystar.llm.pii import PRIOR, PiiModel, estimate_reliabilities, find_pii, propose_spans
-from quaystar.llm.pii_labelers import KINDS
+from quaystar.llm.pii_labelers import KINDS, LABELERS, by_form, by_gazetteer
 from tests.llm.brute_force import certain_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, sample
 
@@ -66,13 +66,15 @@ def test_reliabilities_are_recovered_from_agreement_alone():
 def test_a_labeler_that_the_others_contradict_loses_its_say(spark):
     false_cards = [f"4111 1111 1111 1112 no. {number}" for number in range(300)]
     model = PiiModel.fit(propose_spans(corpus(spark, false_cards)))
-    assert model.reliabilities["by_gazetteer"] < 0.2 < 0.9 < model.reliabilities["by_form"]
+    trust = dict(zip(LABELERS, model.reliabilities))
+    assert trust[by_gazetteer] < 0.2 < 0.9 < trust[by_form]
 
 
-def test_redaction_replaces_spans_and_nothing_else(spark):
+def test_redaction_replaces_spans_and_nothing_else(spark, tmp_path):
     texts = ["😀 10.0.0.1, ann@mail.example.", "root@10.0.0.1 is one span", "clean", "", None]
     docs = corpus(spark, texts)
-    redacted = by_id(PiiModel.fit(propose_spans(docs)).redact(docs), "text")
+    PiiModel.fit(propose_spans(docs)).save(spark, f"{tmp_path}/model")
+    redacted = by_id(PiiModel.load(spark, f"{tmp_path}/model").redact(docs), "text")
     assert redacted == dict(enumerate(["😀 [IP], [EMAIL].", "[EMAIL] is one span", *texts[2:]]))
 
 
