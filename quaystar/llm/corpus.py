@@ -20,10 +20,9 @@ from quaystar.runtime import materialized
 # Tasks work on about so much text at a time, which bounds their memory. No text is ever cut.
 BATCH_BYTES = 2 << 20
 
-# A table of short rows is broadcast up to this many rows; a longer one is joined under salts.
-BROADCAST_ROWS_SETTING = "spark.quaystar.llm.broadcastRows"
-BROADCAST_ROWS = 500_000
-SALTS = 32
+# `join_small` broadcasts a table whose rows, written as JSON, take at most so many bytes.
+BROADCAST_BYTES_SETTING = "spark.quaystar.llm.broadcastBytes"
+BROADCAST_BYTES = 64 << 20
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -68,18 +67,28 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.select(*map(identifier, docs.columns))
 
 
-def join_small(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a `table` of short rows that is usually small, though a key may be hot.
+def join_salted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """An inner join in which the `rows` of a hot key go to all tasks, and nothing is broadcast.
 
-    The table is counted before it is broadcast. Beyond the limit, the rows of each key are spread
-    over several tasks by their `doc_id`.
+    Each row draws a salt from `spread_by`, and the `table` is copied for just the salts in demand.
+    `rows` is read twice.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    if table.count() <= limit:
-        return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("doc_id"), SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def join_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join that broadcasts the `table` if it measures small, and else salts by `doc_id`."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    size = table.agg(F.sum(F.octet_length(F.to_json(whole_row(table))))).first()[0] or 0
+    if size <= limit:
+        return rows.join(F.broadcast(table), key)
+    return join_salted(rows, table, [key], "doc_id")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

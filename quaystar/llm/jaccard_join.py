@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quaystar.llm.corpus import (
     Columns,
     Keep,
+    join_salted,
     map_partitions,
     one_per_id,
     without_ids,
@@ -140,7 +141,6 @@ class JaccardJoin:
     def _follow_heads(self, sets: DataFrame, tried: DataFrame) -> DataFrame:
         """Make the `head` that a `doc_id` has `tried` its family, if the two are similar."""
         heads = sets.select("doc_id", "size", "tokens").toDF("head", "head_size", "head_tokens")
-        heads = Lookup(tried.groupBy("head").agg(key_rows()).join(heads, "head"), ["head"])
         overlap = F.aggregate(
             F.array_except("tokens", "head_tokens"),
             F.col("shared"),
@@ -148,7 +148,7 @@ class JaccardJoin:
         )
         similar = (100 + self.percent) * overlap >= self.percent * F.expr("size + head_size")
         return (
-            sets.join(heads.attach(tried), "doc_id", "left")
+            sets.join(join_salted(tried, heads, ["head"], "doc_id"), "doc_id", "left")
             .withColumn("family", F.coalesce("family", F.when(similar, F.col("head"))))
             .select(sets.columns)
         )
@@ -168,38 +168,42 @@ class JaccardJoin:
     def _tiles(self, sets: DataFrame, keep: Keep) -> DataFrame:
         """The pairs of packs, `probes` and `indexed`, between which there may be a link.
 
-        Related sets share a *home*, which is dealt into as many packs as its size calls for.
-        `indexed` is null where a pack meets itself.
+        `indexed` is null where a pack meets itself. The packs of one family do not meet.
         """
         sets = sets.withColumn("home", _home())
+        packs = keep(self._packs(sets))
+        loose = packs.where("NOT is_family")
+        homes = self._meeting_homes(sets, keep).union(loose.select("home", "home")).distinct()
+        names = packs.select("home", "pack")
+        meetings = keep(
+            join_salted(homes.join(names, "home"), names.toDF("other", "partner"), ["other"], "pack")
+            .where("home != other OR pack < partner")
+            .select("pack", "partner")
+        )
+
+        def members(side: str, other_side: str, name: str) -> DataFrame:
+            table = packs.select("pack", "members").toDF(side, name)
+            return join_salted(meetings, table, [side], other_side)
+
+        probes, indexed = members("pack", "partner", "probes"), members("partner", "pack", "indexed")
+        across = probes.join(indexed, ["pack", "partner"]).select("probes", "indexed")
+        return union_all([across, loose.select(F.col("members").alias("probes"))])
+
+    def _packs(self, sets: DataFrame) -> DataFrame:
+        """Deal the sets of each `home` into as many packs of `members` as its size calls for."""
         load = F.greatest(F.count("*") / self.pack_sets, F.sum(F.size("tokens")) / PACK_TOKENS)
         large = sets.groupBy("home").agg(F.ceil(load).alias("slots"), key_rows()).where("slots > 1")
         slot = F.pmod(F.xxhash64("doc_id"), F.coalesce("slots", F.lit(1))).alias("slot")
-        packs = keep(
+        return (
             Lookup(large, ["home"])
             .attach(sets)
             .groupBy("home", slot)
             .agg(
                 F.min("doc_id").alias("pack"),
-                F.every(F.isnotnull("family")).alias("connected"),
+                F.every(F.isnotnull("family")).alias("is_family"),
                 F.collect_list(_member()).alias("members"),
             )
         )
-        unconnected = packs.where(~F.col("connected")).select("home", F.col("home").alias("other"))
-        homes = self._meeting_homes(sets, keep).unionByName(unconnected).distinct()
-        meetings = (
-            homes.join(packs.select("home", "pack"), "home")
-            .repartition("pack")
-            .join(packs.select("home", "pack").toDF("other", "other_pack"), "other")
-            .where((F.col("home") != F.col("other")) | (F.col("pack") <= F.col("other_pack")))
-            .select("pack", F.nullif("other_pack", "pack").alias("other_pack"))
-        )
-        members = packs.select("pack", "members")
-        return (
-            meetings.join(members.toDF("other_pack", "indexed"), "other_pack", "left")
-            .join(members.toDF("pack", "probes"), "pack")
-            .select("probes", "indexed")
-        )
 
     def _meeting_homes(self, sets: DataFrame, keep: Keep) -> DataFrame:
         """The pairs `home` < `other` with blocks in one list that neither reach rules out."""
@@ -223,11 +227,11 @@ class JaccardJoin:
 
     def _connect(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in tiles:
-            links = [link for tile in _packs(batch) for link in spanning_links(*tile, self.percent)]
+            links = [link for tile in _unpack(batch) for link in spanning_links(*tile, self.percent)]
             yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
     def _list(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for probes, indexed in (tile for batch in tiles for tile in _packs(batch)):
+        for probes, indexed in (tile for batch in tiles for tile in _unpack(batch)):
             for probe, partners, overlaps in answers(probes, indexed, self.percent):
                 unions = probes.sizes[probe] + indexed.sizes[partners] - overlaps
                 yield {
@@ -273,7 +277,7 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.ln(size) / math.log(BLOCK_SIZE_RATIO))
 
 
-def _packs(tiles: pa.RecordBatch) -> Iterator[tuple[Pack, Pack]]:
+def _unpack(tiles: pa.RecordBatch) -> Iterator[tuple[Pack, Pack]]:
     """The two packs of each tile, the one with fewer sets first, since it does the probing."""
     for tile in zip(tiles["probes"], tiles["indexed"]):
         sides = sorted((side.values for side in tile if side.is_valid), key=len)

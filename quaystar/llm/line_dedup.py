@@ -25,6 +25,7 @@ from quaystar.llm.corpus import (
     Columns,
     Keep,
     bounded,
+    join_salted,
     map_partitions,
     one_per_id,
     texts,
@@ -181,9 +182,8 @@ def _near_repeats(suspects: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
         .distinct()
     )
     lines = suspects.select(*PLACE, "text")
-    demand = pairs.groupBy(EARLIER_PLACE).agg(key_rows())
-    earlier = demand.join(lines.toDF(*EARLIER_PLACE, "earlier_text"), EARLIER_PLACE)
-    compared = Lookup(earlier, EARLIER_PLACE).attach(pairs).join(lines, PLACE)
+    earlier = lines.toDF(*EARLIER_PLACE, "earlier_text")
+    compared = join_salted(pairs, earlier, EARLIER_PLACE, "doc_id").join(lines, PLACE)
     return map_partitions(compared, partial(_verify, edits=max_edits), "doc_id long, line_no int")
 
 

@@ -102,7 +102,7 @@ class PositionalIndex:
         )
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
-        return join_small(self.postings, terms.select("term").distinct(), "term", "semi")
+        return join_small(self.postings, terms.select("term").distinct(), "term")
 
     def _intersect(self, plans: DataFrame, slop: int, lists: int) -> DataFrame:
         """The `doc_id`, `start` and `phrase_id` on which the lists of the rarest terms agree."""

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quaystar.llm.arrays import Words, distinct_pairs, lists, mix, run_bounds
-from quaystar.llm.corpus import Columns, bounded, map_groups, map_partitions, texts
+from quaystar.llm.corpus import (
+    Columns,
+    bounded,
+    map_groups,
+    map_partitions,
+    shuffle_partitions,
+    texts,
+)
 
 SHINGLE_WORDS = 5
 
@@ -49,8 +56,7 @@ def weighted_sets(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """
     rows = texts(docs)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(size / BUCKET_BYTES), BUCKETS_PER_PARTITION * partitions)
+    buckets = max(math.ceil(size / BUCKET_BYTES), BUCKETS_PER_PARTITION * shuffle_partitions(docs))
     # Sorted, a partition falls into the same batches when its task is run again.
     ordered = rows.sortWithinPartitions("doc_id").withColumn("partition", F.spark_partition_id())
     postings = map_partitions(ordered, partial(_post, width=width, buckets=buckets), POSTINGS)

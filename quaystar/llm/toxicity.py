@@ -3,7 +3,7 @@
 Moderators confirm what is toxic, but rarely what is not. Unlabelled text is a mixture of both in a
 known proportion, the prior, so the risk on harmless text can be estimated as the risk on unlabelled
 text less the prior times the risk on toxic text. A model that overfits drives that estimate below
-zero; non-negative learning then steps back (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+zero, so non-negative learning gives it no credit beyond that (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
 The features are *cues*: words and word stems that are far more common in the toxic documents than
 in the corpus. Every shard of the unlabelled rows trains a classifier, and their weights are averaged.
@@ -26,6 +26,7 @@ from quaystar.llm.corpus import (
     from_text,
     map_groups,
     map_partitions,
+    one_per_id,
     texts,
     working_tables,
 )
@@ -69,12 +70,12 @@ class ToxicityModel(Saveable):
     ) -> "ToxicityModel":
         """Learn from `docs`, of which the share `prior` is toxic, and the `doc_id`s of some that are.
 
-        Ids that are null, repeated or unknown among the `confirmed` are ignored, and a null text is
-        empty. Without a confirmed document, or with a prior of 0 or 1, every score is the prior.
+        Rows count as in `one_per_id`, and a null text is empty. Null, repeated and unknown ids among
+        the `confirmed` are ignored. With none left, or a prior of 0 or 1, every score is the prior.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"the prior is a share between 0 and 1, not {prior}")
-        spark, rows = docs.sparkSession, texts(docs)
+        spark, rows = docs.sparkSession, texts(one_per_id(docs))
         drawn = confirmed.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
         with working_tables(spark) as keep:
             toxic = keep(rows.join(F.broadcast(drawn.limit(max_positives)), "doc_id", "semi"))
@@ -92,7 +93,6 @@ class ToxicityModel(Saveable):
             unlabelled = Examples.of(shard["features"], shared.value.width)
             yield {"weights": [fit_non_negative(shared.value, unlabelled, prior)]}
 
-        # Rows are dealt one by one, so neither a run of ids nor a group of copies fills a shard.
         deal = F.pmod(F.xxhash64("doc_id"), math.ceil(n_rows / shard_rows)).alias("shard")
         trained = map_groups(rows.select(deal, features), "shard", train, "weights array<double>")
         averaged = trained.select(F.posexplode("weights")).groupBy("pos").avg("col").toArrow()

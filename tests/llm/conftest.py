@@ -3,11 +3,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from quaystar.llm.corpus import BROADCAST_ROWS_SETTING
+from quaystar.llm.corpus import BROADCAST_BYTES_SETTING
 from tests.conftest import LARGE_SCALE
 from tests.plan_rules import FORBIDDEN, physical_plan
 
-SETTINGS = LARGE_SCALE | {BROADCAST_ROWS_SETTING: "0"}
+SETTINGS = LARGE_SCALE | {BROADCAST_BYTES_SETTING: "0"}
 FAULTS = "|".join(pattern for fault, pattern in FORBIDDEN.items() if "Python" not in fault)
 
 
