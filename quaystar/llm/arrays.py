@@ -91,7 +91,7 @@ class Words:
         return occurrences, entries
 
     def in_code_points(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """Bytes of `data`, each within one of `texts`, as code points from the start of that text."""
+        """Bytes of `data`, each within one of `texts`, as code points from that text's start."""
         origins = self.text_starts[texts]
         skipped = np.searchsorted(self._continuations, [places, origins])
         return places - origins - (skipped[0] - skipped[1])
@@ -166,3 +166,7 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """`values`, cut into lists at `bounds`."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def structs(fields: dict[str, np.ndarray | pa.Array | list]) -> pa.StructArray:
+    return pa.record_batch(fields).to_struct_array()

@@ -79,7 +79,7 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: s
 
 
 def join_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner join that broadcasts the `table` if it measures small, and else salts by `doc_id`."""
+    """An inner join that broadcasts a `table` that measures small, and else salts by `doc_id`."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     size = table.agg(F.sum(F.octet_length(F.to_json(whole_row(table))))).first()[0] or 0
     if size <= limit:
@@ -107,7 +107,7 @@ def working_tables(spark: SparkSession) -> Iterator[Keep]:
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose `column` holds at most `size` bytes beside its first value."""
+    """The same rows, in batches whose `column` holds `size` bytes beside its first value."""
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1)
         cuts = run_bounds(filled // size)

@@ -32,7 +32,7 @@ def contamination_in(
     percent: int = CONTAMINATED_PERCENT,
     slop: int = 0,
 ) -> DataFrame:
-    """For each `doc_id`: `n_words`, `n_hit`, the sorted `item_ids` it quotes, and if `contaminated`.
+    """For each `doc_id`: `n_words`, `n_hit`, the `item_ids` it quotes, and if `contaminated`.
 
     A word is hit if it lies in an occurrence of one of the `item_windows`; with `slop`, also in a
     loose one. A document is contaminated if it has hits, and they make `percent` of its words.

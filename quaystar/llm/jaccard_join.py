@@ -16,6 +16,7 @@ large group of near copies costs one comparison for each member, not one for eac
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ class JaccardJoin:
             raise ValueError(f"percent must lie in 1..100, and sizes be positive: {self}")
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """For each `doc_id`: `n_shingles`, and as `component_id` the smallest id that links reach."""
+        """For each `doc_id`: `n_shingles`, and the smallest id that links reach, `component_id`."""
         with working_tables(docs.sparkSession) as keep:
             sets = keep(weighted_sets(one_per_id(docs), self.width))
             copies = keep(_copies(sets))
@@ -124,7 +125,7 @@ class JaccardJoin:
         return map_partitions(members, post, f"{owner} long, size long, token long, reach long")
 
     def _with_families(self, sets: DataFrame, keep: Keep) -> DataFrame:
-        """Give the sets of crowded lists a `family`: an id that they are known to be connected to."""
+        """Give the sets of crowded lists a `family`: an id that links are known to reach."""
         gathered = sets = keep(sets)
         for _ in range(FAMILY_ROUNDS):
             entries = self._entries(gathered.where(F.isnull("family")), "doc_id")
@@ -175,8 +176,9 @@ class JaccardJoin:
         loose = packs.where("NOT is_family")
         homes = self._meeting_homes(sets, keep).union(loose.select("home", "home")).distinct()
         names = packs.select("home", "pack")
+        partners = names.toDF("other", "partner")
         meetings = keep(
-            join_salted(homes.join(names, "home"), names.toDF("other", "partner"), ["other"], "pack")
+            join_salted(homes.join(names, "home"), partners, ["other"], "pack")
             .where("home != other OR pack < partner")
             .select("pack", "partner")
         )
@@ -185,7 +187,8 @@ class JaccardJoin:
             table = packs.select("pack", "members").toDF(side, name)
             return join_salted(meetings, table, [side], other_side)
 
-        probes, indexed = members("pack", "partner", "probes"), members("partner", "pack", "indexed")
+        probes = members("pack", "partner", "probes")
+        indexed = members("partner", "pack", "indexed")
         across = probes.join(indexed, ["pack", "partner"]).select("probes", "indexed")
         return union_all([across, loose.select(F.col("members").alias("probes"))])
 
@@ -227,7 +230,8 @@ class JaccardJoin:
 
     def _connect(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in tiles:
-            links = [link for tile in _unpack(batch) for link in spanning_links(*tile, self.percent)]
+            by_tile = (spanning_links(*tile, self.percent) for tile in _unpack(batch))
+            links = list(chain.from_iterable(by_tile))
             yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
     def _list(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -243,7 +247,7 @@ class JaccardJoin:
 
 
 def _copies(sets: DataFrame) -> DataFrame:
-    """Each `doc_id` whose set equals that of a smaller id, and the smallest, its `representative`."""
+    """Each `doc_id` whose set a smaller id has too, and the smallest as its `representative`."""
     whole = sets.where("shared = size AND size > 0").select(
         "doc_id", F.get("tokens", 0).alias("rarest"), F.xxhash64("tokens").alias("digest")
     )

@@ -24,6 +24,7 @@ from quaystar.llm.arrays import (
     lists,
     ranges,
     run_bounds,
+    structs,
 )
 from quaystar.llm.corpus import Columns, bounded, from_text, map_partitions, texts
 from quaystar.llm.saving import Saveable
@@ -90,12 +91,13 @@ MAX_LANGUAGES = 256
 # A batch has scores for each word and language, so it holds this much text for one language.
 SCORED_BYTES = 16 << 20
 
-PREDICTION = "lang_pred string, score double, spans array<struct<lang string, start long, end long>>"
+SPAN = "struct<lang string, start long, end long>"
+PREDICTION = f"lang_pred string, score double, spans array<{SPAN}>"
 
 
 @dataclass(frozen=True)
 class LanguageModel(Saveable):
-    """For each of the `languages`: the `log_chances` of the n-grams, and the `scripts` it may use."""
+    """For each of the `languages`: the `log_chances` of the n-grams, and its `scripts`."""
 
     languages: np.ndarray
     log_chances: np.ndarray
@@ -120,8 +122,8 @@ class LanguageModel(Saveable):
                 seen = np.flatnonzero(counts)
                 yield {"cell": number * len(counts) + seen, "count": counts[seen]}
 
-        cells = map_partitions(labelled, count, "cell int, count double").groupBy("cell").sum("count")
-        cells, width = cells.toArrow(), GRAMS + len(SCRIPTS)
+        counted = map_partitions(labelled, count, "cell int, count double")
+        cells, width = counted.groupBy("cell").sum("count").toArrow(), GRAMS + len(SCRIPTS)
         counts = np.zeros((len(languages), width), np.float32)
         counts.flat[cells["cell"].to_numpy()] = cells["sum(count)"].to_numpy()
         seen = counts.any(axis=1)
@@ -141,9 +143,9 @@ class LanguageModel(Saveable):
 
         Spans are runs of words in one `lang`, in code points, the end exclusive. The score, from 0
         to 1, is the mean chance that a letter's word is in `lang_pred`; it is low for mixed and for
-        doubtful texts. A text that is null or has no letter is `und`, with score 0 and no spans, and
-        so is every text if nothing was learned. Only the text is an input; null and repeated ids
-        come out as they came in.
+        doubtful texts. A text that is null or has no letter is `und`, with score 0 and no spans,
+        and so is every text if nothing was learned. Only the text is an input; null and repeated
+        ids come out as they came in.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         prediction = from_text(
@@ -181,14 +183,14 @@ class LanguageModel(Saveable):
         predictions = {
             "lang_pred": names.take(np.where(totals > 0, winners, len(self.languages))),
             "score": np.bincount(owners, letters * chances, len(batch)) / np.maximum(totals, 1),
-            "spans": lists(np.searchsorted(first, bounds), pa.record_batch(spans).to_struct_array()),
+            "spans": lists(np.searchsorted(first, bounds), structs(spans)),
         }
-        return pa.record_batch(predictions).to_struct_array()
+        return structs(predictions)
 
     def _word_scores(self, spelling: "_Spelling") -> np.ndarray:
         """The log-probability of each language for each distinct word."""
-        count = len(spelling.letters)
-        sums = [np.bincount(spelling.owners, own[spelling.grams], count) for own in self.log_chances]
+        owners, count = spelling.owners, len(spelling.letters)
+        sums = [np.bincount(owners, own[spelling.grams], count) for own in self.log_chances]
         # N-grams of different lengths overlap, and so say the same thing several times.
         scores = np.where(self.scripts[:, spelling.scripts], np.array(sums) / LONGEST_GRAM, -np.inf)
         scores -= scores.max(axis=0)
@@ -198,7 +200,7 @@ class LanguageModel(Saveable):
 def best_paths(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:
     """The state of each row on the best path through the rows of its text, which `bounds` delimit.
 
-    All texts take each step together, the longest first, so that those still running lie side by side.
+    All texts take each step together, the longest first, so those still running are adjacent.
     """
     lengths = np.diff(bounds)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
@@ -223,7 +225,7 @@ def best_paths(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) ->
 
 @dataclass(frozen=True)
 class _Spelling:
-    """The distinct words of a batch: their `letters`, `scripts`, and the `grams` with their `owners`.
+    """The distinct words of a batch: their `letters`, `scripts`, and `grams` with `owners`.
 
     `entries` gives the distinct word for each word of the batch.
     """

@@ -2,7 +2,10 @@
 
 from dataclasses import dataclass
 
-PERMISSIVE, COPYLEFT, NON_COMMERCIAL, RESERVED = "permissive", "copyleft", "non-commercial", "reserved"
+PERMISSIVE = "permissive"
+COPYLEFT = "copyleft"
+NON_COMMERCIAL = "non-commercial"
+RESERVED = "reserved"
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,10 @@ def _creative_commons(code: str, title: str, terms: str) -> list[Template]:
 
 # The customary short notices, and the granting paragraphs of the public licence texts.
 BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: 1. Redistributions of source code must retain "
-    "the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. "
     "2. Redistributions in binary form must reproduce the above copyright notice, this list of "
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
@@ -63,8 +67,8 @@ TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions",
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions",
     ),
     *_wordings(
         "Apache-2.0",

@@ -48,8 +48,8 @@ def scan_licenses(
     """For each row: `doc_id`, its distinct `licenses` in order, and their `matches` by position.
 
     A match has the template's `license` and `terms`, the share of its words that were found as
-    `coverage`, and `start` and `end` in code points, the end exclusive. Case, punctuation and layout
-    do not count. Of matches that overlap, the best aligned one stands.
+    `coverage`, and `start` and `end` in code points, the end exclusive. Case, punctuation and
+    layout do not count. Of matches that overlap, the best aligned one stands.
 
     A null or empty text has no match. Null and repeated ids come out as they came in, and other
     columns are ignored. Nothing is shuffled.
@@ -131,7 +131,8 @@ def align_in_band(template: Sequence, text: Sequence, diagonal: int, band: int)
         for j in range(max(diagonal + i - band, 0), min(diagonal + i + band + 1, len(text))):
             # A trail is the last pair of equal words, and the trail before it.
             score, trail = above.get(j - 1, nothing)
-            cell = (score + MATCH, ((i, j), trail)) if word == text[j] else (score + MISMATCH, trail)
+            is_same = word == text[j]
+            cell = (score + MATCH, ((i, j), trail)) if is_same else (score + MISMATCH, trail)
             for score, trail in (above.get(j, nothing), row.get(j - 1, nothing)):
                 if score + GAP > cell[0]:
                     cell = score + GAP, trail

@@ -111,7 +111,8 @@ def _describe_lines(docs: pa.RecordBatch, max_edits: int, min_words: int) -> Col
     starts, counts = words.bounds[lines], words.counts[lines]
     owners = pc.list_parent_indices(by_doc).to_numpy()[lines]
     spans = zip(starts.tolist(), (starts + counts).tolist())
-    digests = np.frombuffer(b"".join(xxh3_128_digest(words.hashes[a:b]) for a, b in spans), np.int64)
+    digested = b"".join(xxh3_128_digest(words.hashes[start:end]) for start, end in spans)
+    digests = np.frombuffer(digested, np.int64)
     is_long = (counts >= min_words) & (max_edits > 0)
     return {
         "high": digests[::2],
@@ -203,7 +204,8 @@ def _neighbourhoods(lines: pa.RecordBatch, edits: int) -> Iterator[tuple[int, np
     """Each line's variants, but for those with a hole in the only segment that it shares."""
     words = Words.of(lines["text"])
     powers = np.cumprod(np.full(words.counts.max() + edits + 1, GOLDEN))
-    for line, (head, tail) in enumerate(zip(lines["only_head"].tolist(), lines["only_tail"].tolist())):
+    shared_ends = zip(lines["only_head"].tolist(), lines["only_tail"].tolist())
+    for line, (head, tail) in enumerate(shared_ends):
         own = words.hashes[words.bounds[line] : words.bounds[line + 1]]
         segment = (len(own) - edits) // (edits + 1)
         for keys in _with_holes(own, edits, head * segment, tail * segment, powers):

@@ -124,7 +124,9 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", _candidates(docs))
 
 
-def estimate_reliabilities(votes: np.ndarray, settled: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, settled: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """The chance that each labeler is right when it votes, by expectation-maximisation.
 
     Row i of `votes` was cast `counts[i]` times; `settled[i]` is the truth, or NaN if it is unknown.
@@ -146,7 +148,8 @@ def _posteriors(votes: np.ndarray, settled: np.ndarray, reliabilities: np.ndarra
 def _as_weights(reliabilities: np.ndarray) -> np.ndarray:
     """The classifier that decides just as the votes do, from which training starts."""
     by_vote = np.outer(_log_odds(reliabilities), [-1, 1]).ravel()
-    return np.concatenate([np.full(len(KINDS), _log_odds(PRIOR)), by_vote, np.zeros(HASHED_FEATURES)])
+    by_kind = np.full(len(KINDS), _log_odds(PRIOR))
+    return np.concatenate([by_kind, by_vote, np.zeros(HASHED_FEATURES)])
 
 
 def _log_odds(chance: float | np.ndarray) -> np.ndarray:

@@ -19,10 +19,10 @@ CONTEXT_WORDS = 3
 GIVEN_NAMES = frozenset(
     """alice ana andreas anna anne antonio barbara camille carlos carmen catherine charles claire
     daniel david elena elizabeth emily emma francisco françois george hans isabel jacques james jane
-    javier jean jennifer jessica john josé joseph juan julia karen klaus laura linda louis lucía luis
-    manuel maria marie maría martin mary michael michel monika nathalie nicolas olivia pablo patricia
-    paul peter petra philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula
-    william wolfgang""".split()
+    javier jean jennifer jessica john josé joseph juan julia karen klaus laura linda louis lucía
+    luis manuel maria marie maría martin mary michael michel monika nathalie nicolas olivia pablo
+    patricia paul peter petra philippe pierre richard robert sabine sarah sophie stefan susan thomas
+    ursula william wolfgang""".split()
 )
 # Capitalised words that make a name that of an organisation, a place or a document.
 IMPERSONAL_WORDS = frozenset(
@@ -78,8 +78,8 @@ def _matching(pattern: str) -> Callable[[str], bool]:
 class Kind:
     """A kind of personal data: what it looks like, and what speaks for a match being one.
 
-    `is_valid` checks the form beyond the pattern, `is_listed` asks a gazetteer, and `cues` are words
-    that tend to come before it. A valid match of a `certain` kind is always reported, and an
+    `is_valid` checks the form beyond the pattern, `is_listed` asks a gazetteer, and `cues` are
+    words that tend to come before it. A valid match of a `certain` kind is always reported, and an
     invalid one never.
     """
 
@@ -150,7 +150,8 @@ KINDS = {
         is_listed=_matching(r"^(AKIA|ghp_|sk_live_|xoxb-)"),
     ),
     "birth_date": _kind(
-        r"\b(?:[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2})\b",
+        r"\b[0-9]{1,2}[./][0-9]{1,2}[./](?:19|20)[0-9]{2}\b"
+        r"|\b(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}\b",
         "birth birthday born dob geboren nacida nacido naissance né née",
     ),
     "address": _kind(

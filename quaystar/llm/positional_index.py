@@ -71,7 +71,9 @@ class PositionalIndex:
         ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(END_OF_TEXT)))
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
-    def search(self, phrases: DataFrame, slop: int = 0, lists: int = INTERSECTED_LISTS) -> DataFrame:
+    def search(
+        self, phrases: DataFrame, slop: int = 0, lists: int = INTERSECTED_LISTS
+    ) -> DataFrame:
         """Every occurrence of each `phrase`, an array of words: `doc_id`, `start`, and if `exact`.
 
         A phrase occurs at the word number `start` if its first word stands there, and each other
@@ -88,7 +90,7 @@ class PositionalIndex:
             return materialize(self._check(candidates, numbered, slop))
 
     def _rarest_terms(self, phrases: DataFrame, lists: int) -> DataFrame:
-        """For each `phrase_id`, its rarest `terms` in order, each with its `offset` in the phrase."""
+        """For each `phrase_id`, its rarest `terms` in order, each with its `offset` there."""
         terms = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "word")).select(
             "phrase_id", "offset", F.xxhash64("word").alias("term")
         )

@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.arrays import Words, bounds_of, character_table, code_points, mix, utf8_bytes
+from quaystar.llm.arrays import (
+    Words,
+    bounds_of,
+    character_table,
+    code_points,
+    mix,
+    structs,
+    utf8_bytes,
+)
 from quaystar.llm.corpus import from_text, whole_row
 
 SYMBOLS = "[#*$%&|<>]"
@@ -100,7 +108,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def passing_documents(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The rows that `policy` keeps, unchanged. The bits travel with each row, so none is shuffled."""
+    """The rows that `policy` keeps, unchanged. The bits travel with them, so none is shuffled."""
     return _evaluate(docs, whole_row(docs).alias("row")).where(policy.keeps()).select("row.*")
 
 
@@ -124,7 +132,7 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
-    """The `docs` and `words` for each pair of verdicts, and the bits of all rules that they fail."""
+    """The `docs` and `words` for each pair of verdicts, and the bits of all rules they fail."""
     return ledger.groupBy(old.keeps().alias("kept_before"), new.keeps().alias("kept_after")).agg(
         F.count("*").alias("docs"),
         F.sum("n_words").alias("words"),
@@ -165,7 +173,7 @@ def _measure(texts: pa.StringArray) -> pa.StructArray:
         "n_capitals": count_characters(str.isupper),
         "n_sentence_ends": pc.count_substring_regex(texts, SENTENCE_ENDS),
     }
-    return pa.record_batch(figures).to_struct_array()
+    return structs(figures)
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:

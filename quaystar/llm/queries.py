@@ -65,7 +65,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans of personal data; those of the certain kinds are counted and digested."""
+    """Each document's spans of personal data; the certain kinds are also counted and digested."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -11,7 +11,7 @@ from quaystar.llm.arrays import bounds_of, run_bounds
 
 @dataclass(frozen=True)
 class Pack:
-    """Some weighted sets; set i has the `tokens` and `weights` from `bounds[i]` to `bounds[i + 1]`."""
+    """Weighted sets; set i has the `tokens` and `weights` from `bounds[i]` to `bounds[i + 1]`."""
 
     doc_ids: np.ndarray
     families: np.ndarray
@@ -57,7 +57,9 @@ class SkipIndex:
         return self.holding(token)[:end]
 
 
-def answers(probes: Pack, indexed: Pack, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def answers(
+    probes: Pack, indexed: Pack, percent: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For the probing sets: its number, those of its similar indexed sets, and their overlaps.
 
     A pack that probes itself gives each pair once. The overlaps of a set are not counted afresh:

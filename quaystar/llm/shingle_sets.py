@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quaystar.llm.arrays import Words, distinct_pairs, lists, mix, run_bounds
+from quaystar.llm.arrays import Words, distinct_pairs, lists, mix, run_bounds, structs
 from quaystar.llm.corpus import (
     Columns,
     bounded,
@@ -42,7 +42,9 @@ BUCKETS_PER_PARTITION = 4
 
 # A batch's documents, and which holders each belongs to. It passes through the buckets unread.
 ROSTER = "roster array<struct<doc_id long, size long, holders array<int>>>"
-POSTINGS = f"bucket int, batch long, shingle array<long>, holder array<int>, docs array<int>, {ROSTER}"
+POSTINGS = (
+    f"bucket int, batch long, shingle array<long>, holder array<int>, docs array<int>, {ROSTER}"
+)
 ANSWERS = f"batch long, holder array<int>, token array<long>, weight array<long>, {ROSTER}"
 SETS = "doc_id long, size long, shared long, tokens array<long>, weights array<long>"
 
@@ -100,7 +102,7 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterat
         yield {
             "bucket": mix(np.array([batch])) % buckets,
             "batch": [batch],
-            "roster": lists(np.array([0, len(docs)]), pa.record_batch(roster).to_struct_array()),
+            "roster": lists(np.array([0, len(docs)]), structs(roster)),
         }
 
 

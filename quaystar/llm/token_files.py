@@ -61,7 +61,7 @@ class TokenFiles:
         shard_offsets(self._shards()).coalesce(1).write.orc(f"{self.folder}/manifest")
 
     def manifest(self) -> DataFrame:
-        """For each `shard`: its range of ids, its `docs` and `tokens`, and the `tokens_before` it."""
+        """For each `shard`: its range of ids, `docs` and `tokens`, and the `tokens_before` it."""
         return self.spark.read.orc(f"{self.folder}/manifest")
 
     def read(self) -> DataFrame:
@@ -73,7 +73,7 @@ class TokenFiles:
         return self.read().where(F.col("doc_id").isin(list(doc_ids)))
 
     def checksums(self) -> DataFrame:
-        """`read`, with the `ids_crc32` of the ids as little-endian 32-bit integers in their place."""
+        """`read`, but with only the `ids_crc32` of the ids as little-endian 32-bit integers."""
         columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
         return map_partitions(self.read(), _checksums, columns)
 

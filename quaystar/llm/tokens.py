@@ -38,9 +38,9 @@ def encode_in_shards(
     """For each row: `doc_id`, its `shard`, its `shard_start` there, `n_tokens` and the `ids`.
 
     Shards are ranges of `doc_id`, one per partition, in ascending order; a null id comes first, and
-    rows that share an id are ordered by text. Every row ends with `end_id`, which is all that a null
-    or empty text has. The name of a special token in a text is ordinary text. `ids` is an array, or
-    `as_bytes` the narrowest little-endian integers that hold the vocabulary.
+    rows that share an id are ordered by text. Every row ends with `end_id`, which is all that a
+    null or empty text has. The name of a special token in a text is ordinary text. `ids` is an
+    array, or `as_bytes` the narrowest little-endian integers that hold the vocabulary.
 
     Shards are drawn anew by every action, so write the result down before using their numbers.
     """
@@ -126,7 +126,7 @@ class Encoder:
         self._forget()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by the end id, and the bounds of each text in them."""
+        """The ids of all texts, each followed by the end id, and the bounds of each text."""
         if self.by_word:
             data, text_bounds = utf8_bytes(texts)
             blanks = np.flatnonzero(is_white_space(data[:-1]))

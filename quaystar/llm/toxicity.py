@@ -3,10 +3,11 @@
 Moderators confirm what is toxic, but rarely what is not. Unlabelled text is a mixture of both in a
 known proportion, the prior, so the risk on harmless text can be estimated as the risk on unlabelled
 text less the prior times the risk on toxic text. A model that overfits drives that estimate below
-zero, so non-negative learning gives it no credit beyond that (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+zero, so non-negative learning gives it no credit beyond that (Kiryo, Niu, du Plessis and
+Sugiyama, 2017).
 
 The features are *cues*: words and word stems that are far more common in the toxic documents than
-in the corpus. Every shard of the unlabelled rows trains a classifier, and their weights are averaged.
+in the corpus. Each shard of the unlabelled rows trains a classifier, and these are averaged.
 """
 
 import math
@@ -68,10 +69,11 @@ class ToxicityModel(Saveable):
         max_positives: int = MAX_POSITIVES,
         shard_rows: int = SHARD_ROWS,
     ) -> "ToxicityModel":
-        """Learn from `docs`, of which the share `prior` is toxic, and the `doc_id`s of some that are.
+        """Learn from `docs`, of which the share `prior` is toxic, and the ids of some that are.
 
-        Rows count as in `one_per_id`, and a null text is empty. Null, repeated and unknown ids among
-        the `confirmed` are ignored. With none left, or a prior of 0 or 1, every score is the prior.
+        Rows count as in `one_per_id`, and a null text is empty. Null, repeated and unknown ids
+        among the `confirmed` are ignored. With none left, or with a prior of 0 or 1, every score is
+        the prior.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"the prior is a share between 0 and 1, not {prior}")
@@ -137,7 +139,9 @@ def fit_non_negative(positives: Examples, unlabelled: Examples, prior: float) ->
     return adam(gradient, start, lowest=np.where(is_cue, 0.0, -np.inf))
 
 
-def _choose_cues(toxic: DataFrame, rows: DataFrame, confirmed_share: float, prior: float) -> np.ndarray:
+def _choose_cues(
+    toxic: DataFrame, rows: DataFrame, confirmed_share: float, prior: float
+) -> np.ndarray:
     """The features whose occurrences fall into the confirmed documents as if all were toxic."""
     in_toxic = (
         map_partitions(toxic, _count_features, "feature long, count long")

@@ -59,7 +59,7 @@ def sample(folder: str, table: str, *columns: str) -> list[tuple]:
 
 
 def by_id(rows: DataFrame, *columns: str) -> dict:
-    """The value of one column, or the tuple of several, for each `doc_id`, which must not repeat."""
+    """The value of one column, or the tuple of several, for each `doc_id`; none may repeat."""
     found = rows.select("doc_id", *columns).collect()
     values = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
     assert len(values) == len(found)

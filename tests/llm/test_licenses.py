@@ -36,7 +36,8 @@ def test_lookalikes_and_odd_texts_have_no_licence(spark):
 
 def test_every_notice_of_a_very_long_text_is_found(spark):
     filler, notice = prose(random.Random(12), 200_000), "Released under the MIT License."
-    (row,) = scan_licenses(corpus(spark, [f"{notice} {filler} All rights reserved. {notice}"])).take(1)
+    text = f"{notice} {filler} All rights reserved. {notice}"
+    row = scan_licenses(corpus(spark, [text])).first()
     assert row.licenses == ["LicenseRef-All-Rights-Reserved", "MIT"]
     assert [match.terms for match in row.matches] == ["permissive", "reserved", "permissive"]
 

@@ -1,4 +1,4 @@
-"""Every operator on an empty table, and on odd rows beside columns whose names clash with its own."""
+"""Every operator on an empty table, and on odd rows beside columns with clashing names."""
 
 import pytest
 

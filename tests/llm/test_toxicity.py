@@ -51,7 +51,8 @@ def test_an_insult_counts_wherever_it_stands(spark, model):
 @pytest.mark.parametrize(("known", "prior"), [([], 0.2), ([0], 0.0), ([0], 1.0)])
 def test_without_anything_to_learn_every_score_is_the_prior(spark, forum, known, prior):
     scores = ToxicityModel.fit(forum, confirmed(spark, known), prior).score(forum)
-    assert scores.agg(F.min("score"), F.max("score")).first() == pytest.approx([prior] * 2, abs=1e-6)
+    extremes = scores.agg(F.min("score"), F.max("score")).first()
+    assert extremes == pytest.approx([prior] * 2, abs=1e-6)
 
 
 def test_one_confirmed_document_gives_no_cue(spark, forum):
