@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`; each is written as Parquet and read by the next."""
+    """Apply the stages to `documents`; each is written as Parquet and read by the next."""
     rows = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
