@@ -12,9 +12,6 @@ from quaystar.operators.cleaning import typed_rows
 from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows, overall
 from quaystar.runtime import materialize
 
-# A word votes only for categories that hold this share of its names, hence for ten at most.
-MIN_SHARE = 0.1
-
 
 def listings(raw_products: DataFrame) -> DataFrame:
     """The distinct products with a usable id, name and date, with or without a category."""
@@ -36,8 +33,7 @@ def word_votes(labelled: DataFrame) -> DataFrame:
     vote = share * F.col("names") / (F.col("total") + 1)
     return (
         join_dimension(counts, totals, ["word"])
-        .where(share >= MIN_SHARE)
-        .withColumn("vote", vote.cast("decimal(8,7)"))
+        .withColumn("vote", vote.cast("decimal(18,17)"))
         .groupBy("word")
         .agg(F.collect_list(F.struct("categorie", "vote")).alias("votes"))
     )

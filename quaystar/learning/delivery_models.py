@@ -2,7 +2,8 @@
 
 Both models are linear in a few hashed features. Deliveries that look alike are merged into one
 weighted row before fitting, so the optimiser's passes do not grow with the history, and ids that
-were never seen simply add nothing to a prediction.
+were never seen simply add nothing to a prediction. Spans of days enter as logarithms: a mistyped
+year then weighs little, while a longer span still always counts as longer.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,8 +20,6 @@ from quaystar.operators.joins import union_all
 from quaystar.runtime import materialize
 
 HASHED_FEATURES = 2**13
-# Longer spans are mostly typing errors; they count as this many days in training.
-LONGEST_DAYS = 30
 
 
 def arrived(deliveries: DataFrame) -> DataFrame:
@@ -49,13 +48,14 @@ def score_late_risk(model: PipelineModel, shipments: DataFrame) -> DataFrame:
 def fit_delay(history: DataFrame, path: str) -> PipelineModel:
     """Learn the days from order to arrival from what is known at order time; save at `path`."""
     regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="l-bfgs", tol=1e-4)
-    return _fit(history, _known_at_order(), _clamped(delay_days()), regression, path)
+    return _fit(history, _known_at_order(), _signed_log(delay_days()), regression, path)
 
 
 def estimate_delay(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add `predicted_days`, the whole days to promise. No later date or status is needed."""
     scored = model.transform(orders.withColumns(_known_at_order()))
-    return scored.select(*orders.columns, _clamped(F.rint("prediction")).alias("predicted_days"))
+    days = F.rint(F.expm1(F.greatest("prediction", F.lit(0.0))))
+    return scored.select(*orders.columns, days.alias("predicted_days"))
 
 
 def _known_at_order() -> dict[str, Column]:
@@ -69,11 +69,11 @@ def _known_at_order() -> dict[str, Column]:
 
 
 def _known_at_shipping() -> dict[str, Column]:
-    return _known_at_order() | {"preparation": _clamped(preparation_days())}
+    return _known_at_order() | {"preparation": _signed_log(preparation_days())}
 
 
-def _clamped(days: Column) -> Column:
-    return F.least(F.greatest(days, F.lit(0.0)), F.lit(LONGEST_DAYS))
+def _signed_log(days: Column) -> Column:
+    return F.signum(days) * F.log1p(F.abs(days))
 
 
 def _fit(

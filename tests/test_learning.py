@@ -1,7 +1,7 @@
 """The learning jobs: quality on held-out rows, no peeking at outcomes, and odd inputs."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -55,6 +55,28 @@ def test_delay_estimates_beat_the_usual_delay(spark, medium_extracts):
     assert error <= 0.88 * (scored.actual_days - usual).abs().mean()
 
 
+def test_long_delays_are_predicted_in_full_despite_mistyped_years(spark, tmp_path):
+    def delivery(id):
+        days, ordered = 40 + 10 * (id % 3), date(2023, 1, 1) + timedelta(id % 365)
+        arrived = ordered + timedelta(days + 365 * (id % 100 == 0))
+        dates = "|".join(f"{day:%d/%m/%Y}" for day in (ordered, ordered, arrived))
+        return f"{id}|K|A|{dates}|1|livré|{days}"
+
+    deliveries = clean(spark, DELIVERIES, *map(delivery, range(6000)))
+    model = delivery_models.fit_delay(deliveries, str(tmp_path / "model"))
+    scored = table(delivery_models.estimate_delay(model, deliveries))
+    assert (scored.predicted_days - scored.entrepot_source.astype(int)).abs().mean() < 1.5
+
+
+def test_a_longer_preparation_is_always_riskier(spark, small_extracts, tmp_path):
+    history = read_clean(spark, small_extracts, DELIVERIES)
+    model = delivery_models.fit_late_risk(history, str(tmp_path / "model"))
+    rows = (f"{n}|K|A|01/01/2024|31/{n:02}/2024|31/12/2024|1|x|W" for n in (1, 10))
+    scored = delivery_models.score_late_risk(model, clean(spark, DELIVERIES, *rows))
+    shorter, longer = scored.orderBy("id_commande").collect()
+    assert shorter.risk < longer.risk
+
+
 @pytest.mark.parametrize(
     "fit, score, unknown",
     [
@@ -119,6 +141,14 @@ def test_specific_words_decide_and_unknown_names_get_the_commonest_category(spar
     ]
 
 
+def test_a_word_that_is_spread_thin_still_votes_for_its_leader(spark):
+    known = [("Coffret", f"Rayon {n}") for n in range(13) for _ in range(10 + (n == 7))]
+    known += [("Savon", "Bain")] * 50
+    labelled = frame(spark, "nom_produit string, categorie string", known)
+    products = frame(spark, "nom_produit string", [("Coffret",)])
+    assert as_text(categories.predict_categories(labelled, products)) == ["Coffret|Rayon 7"]
+
+
 def test_what_is_usual_in_one_warehouse_is_an_anomaly_in_another(spark):
     def delivery(id, site, arrival, units=2):
         return f"{id}|K|A|01/03/2024|02/03/2024|{arrival}/03/2024|{units}|livré|{site}"
