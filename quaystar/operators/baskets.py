@@ -1,87 +1,123 @@
-"""Exact counts of the items that share baskets, whatever the size of a basket.
+"""Exact counts of the items that share baskets, whatever the size and number of large baskets.
 
-Pairing up every basket costs the square of its size, in one task. Three things prevent that:
+Pairing up every basket costs the square of its size, in one task. Four things prevent that:
 
 * Items that are in too few baskets to be part of a frequent pair are left out.
-* The largest baskets are not counted by pairing. Each gets one bit, each item carries the bits of
-  its baskets, and two items share as many of these baskets as they have bits in common. Such a
-  basket is needed only to introduce items that meet nowhere else, so an item sits out its
-  `at_least` - 1 largest ones (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). An outsize
-  basket thus yields no pair by itself.
+* An item that must share n baskets with a partner *rests* in n - 1 of its large baskets, the
+  largest first, since the two still meet in another (the prefix filter of Chaudhuri, Ganti and
+  Kaushik, 2006). Only pairs that met, and can still reach their threshold, are looked up in those.
+* A pair whose items differ too much in their numbers of baskets is dropped before the shuffle.
 * What remains of a large basket is split into tiles of bounded size, which go to different tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.operators.joins import KEY_ROWS, Lookup, key_rows
+from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows
+from quaystar.operators.ordering import top_per_group
+from quaystar.runtime import materialize
 
 BLOCK_ITEMS = 128
-# The bits of a positive bigint.
-MARKED_BASKETS = 63
+# An item rests in at most so many baskets and is paired up in the others; no count depends on it.
+MAX_RESTS = 1000
 
 
 def frequent_pairs(
-    memberships: DataFrame, at_least: int, block_items: int = BLOCK_ITEMS
+    memberships: DataFrame, at_least: int, min_percent: int = 0, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
-    """The items `a` < `b` that share `at_least` baskets.
+    """The items `a` < `b` that share `at_least` baskets, and `min_percent` of those with either.
 
     `memberships` holds distinct rows of `basket` and `item`, and is read several times. The result
     counts the baskets that hold both in `together`, and each one's in `baskets_a` and `baskets_b`.
     A basket is large if it has more than `block_items` items.
     """
-    placed = _with_blocks_and_bit(memberships, block_items)
-    items = placed.groupBy("item").agg(
-        key_rows(), F.count("*").alias("baskets"), F.bit_or("bit").alias("bits")
+
+    def is_enough(together: Column) -> Column:
+        either = F.col("baskets_a") + F.col("baskets_b") - together
+        return (together >= at_least) & (100 * together >= min_percent * either)
+
+    sizes = memberships.groupBy("basket").agg(key_rows(), F.count("*").alias("size"))
+    placed = Lookup(sizes.where(F.col("size") > block_items), ["basket"]).attach(memberships)
+    items = Lookup(_items(placed, at_least, min_percent), ["item"])
+    is_resting = F.coalesce(_place() >= F.col("last_rest"), F.lit(False))
+    taking_part = items.attach(placed).where((F.col("baskets") >= at_least) & ~is_resting)
+
+    # Where either item of a pair rests, so does the one whose rests reach down to smaller baskets.
+    resting = F.least(*(F.when(F.col(side).n_rests > 0, F.col(side)) for side in "ab"))
+    met = materialize(
+        _meetings(taking_part, block_items)
+        .select(
+            *(F.col(f"{side}.item").alias(side) for side in "ab"),
+            *(F.col(f"{side}.baskets").alias(f"baskets_{side}") for side in "ab"),
+            resting["item"].alias("item"),
+            F.zeroifnull(resting["n_rests"]).alias("n_rests"),
+        )
+        .where(is_enough(F.least("baskets_a", "baskets_b")))
+        .groupBy("a", "b", "baskets_a", "baskets_b", "item", "n_rests")
+        .agg(F.count("*").alias("together"))
+        .where(is_enough(F.col("together") + F.col("n_rests")))
     )
-    is_unmarked = F.col("bit") == 0
-    larger_baskets = F.bit_count(F.col("bits").bitwiseAND(F.col("bit") - 1))
-    taking_part = (
-        Lookup(items, ["item"])
-        .attach(placed)
-        .where((F.col("baskets") >= at_least) & (is_unmarked | (larger_baskets >= at_least - 1)))
+    partner = F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    missed = (
+        join_dimension(met.where("n_rests > 0"), items.table.select("item", "rests"), ["item"])
+        .select("a", "b", partner.alias("item"), F.explode("rests").alias("basket"))
+        .join(placed.where(F.isnotnull("size")), ["basket", "item"], "semi")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("missed"))
     )
-    shared_marks = F.bit_count(F.col("first.bits").bitwiseAND(F.col("second.bits")))
+    together = (F.col("together") + F.zeroifnull("missed")).alias("together")
     return (
-        _meetings(taking_part)
-        .groupBy(F.col("first.item").alias("a"), F.col("second.item").alias("b"))
-        .agg(
-            (F.count_if(is_unmarked) + F.max(shared_marks)).alias("together"),
-            F.max("first.baskets").alias("baskets_a"),
-            F.max("second.baskets").alias("baskets_b"),
-        )
-        .where(F.col("together") >= at_least)
+        met.join(missed, ["a", "b"], "left")
+        .select("a", "b", together, "baskets_a", "baskets_b")
+        .where(is_enough(F.col("together")))
     )
 
 
-def _with_blocks_and_bit(memberships: DataFrame, block_items: int) -> DataFrame:
-    """Add the number of `blocks` of each row's basket, and its `bit`, which is 0 if it has none."""
-    sizes = memberships.groupBy("basket").agg(key_rows()).where(F.col(KEY_ROWS) > block_items)
-    large = Lookup(sizes.withColumn("blocks", F.ceil(F.col(KEY_ROWS) / block_items)), ["basket"])
-    largest_first = F.sort_array(F.collect_list(F.struct(KEY_ROWS, "basket")), asc=False)
-    marks = (
-        large.table.orderBy(F.desc(KEY_ROWS), "basket")
-        .limit(MARKED_BASKETS)
-        .select(F.posexplode(largest_first).alias("place", "marked"))
-        .select("marked.basket", F.expr("shiftleft(1L, place)").alias("bit"))
+def _place() -> Column:
+    """Where a basket stands in the order by size; those that are not large come first."""
+    return F.struct("size", "basket")
+
+
+def _items(placed: DataFrame, at_least: int, min_percent: int) -> DataFrame:
+    """Each item's number of `baskets`, the `n_rests` in which it `rests`, and its `last_rest`."""
+    large = placed.where(F.isnotnull("size")).select("item", _place().alias("place"))
+    limit = MAX_RESTS if min_percent else min(at_least, MAX_RESTS)
+    largest = (
+        top_per_group(large, ["item"], [F.desc("place")], limit, "rank")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("place"), asc=False).alias("largest"))
+    )
+    needed = F.greatest(F.lit(max(at_least, 1)), F.ceil(F.col("baskets") * min_percent / 100))
+    rests = F.slice("largest", 1, F.least(needed - 1, F.lit(limit)).cast("int"))
+    return (
+        placed.groupBy("item")
+        .agg(key_rows(), F.count("*").alias("baskets"))
+        .join(largest, "item", "left")
+        .select(
+            "item",
+            KEY_ROWS,
+            "baskets",
+            rests["basket"].alias("rests"),
+            F.zeroifnull(F.array_size(rests)).alias("n_rests"),
+            F.array_min(rests).alias("last_rest"),
+        )
     )
-    placed = large.attach(memberships).join(F.broadcast(marks), "basket", "left")
-    return placed.fillna({"blocks": 1, "bit": 0})
 
 
-def _meetings(memberships: DataFrame) -> DataFrame:
+def _meetings(memberships: DataFrame, block_items: int) -> DataFrame:
     """Deal each basket's items into blocks, let every two blocks meet in a tile, and pair them."""
-    block, other = F.col("block"), F.col("other")
-    first, second = F.col("first"), F.col("second")
-    meet_here = (F.col("low") == F.col("high")) | (first["block"] != second["block"])
+    block, other, a, b = map(F.col, ("block", "other", "a", "b"))
+    blocks = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
+    member = F.struct("last_rest", "n_rests", "item", "block", "baskets")
+    meet_here = (F.col("low") == F.col("high")) | (a["block"] != b["block"])
     return (
-        memberships.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        memberships.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
-        .groupBy("basket", "bit", "low", "high")
-        .agg(F.collect_list(F.struct("item", "block", "baskets", "bits")).alias("members"))
+        .groupBy("basket", "low", "high")
+        .agg(F.collect_list(member).alias("members"))
         .where(F.array_size("members") > 1)
-        .withColumn("first", F.explode("members"))
-        .withColumn("second", F.explode("members"))
-        .where((first["item"] < second["item"]) & meet_here)
+        .withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode("members"))
+        .where((a["item"] < b["item"]) & meet_here)
     )

@@ -34,9 +34,7 @@ def storage_zones(deliveries: DataFrame, at_least: int = 2, min_percent: int = 2
     the baskets that hold either. A zone is named after its smallest product id.
     """
     memberships = _basket_memberships(deliveries)
-    either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-    is_linked = F.col("together") * 100 >= either * min_percent
-    links = materialize(frequent_pairs(memberships, at_least).where(is_linked).select("a", "b"))
+    links = materialize(frequent_pairs(memberships, at_least, min_percent).select("a", "b"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
     return (
         memberships.select(F.col("item").alias("node"))

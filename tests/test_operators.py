@@ -9,6 +9,7 @@ from itertools import accumulate, combinations, groupby, product, zip_longest
 import pytest
 from pyspark.sql import functions as F
 
+from quaystar.operators import baskets as basket_counting
 from quaystar.operators.baskets import frequent_pairs
 from quaystar.operators.components import connected_components
 from quaystar.operators.matching import pair_off
@@ -19,6 +20,8 @@ from tests.support import bag, frame
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
+MEMBERSHIP = "basket int, item int"
+
 
 @pytest.fixture
 def chance():
@@ -67,19 +70,38 @@ def test_copies_of_one_text_give_a_link_each_instead_of_all_pairs(spark):
     assert links_within_one_edit(copies).count() == 1999
 
 
-@pytest.mark.parametrize(
-    "count, at_least, block_items", [(40, 1, 3), (40, 2, 3), (40, 3, 4), (40, 3, 100), (150, 4, 1)]
-)
-def test_frequent_pairs_are_exact_for_any_basket_size(spark, chance, count, at_least, block_items):
-    baskets = [sorted(chance.sample(range(30), chance.choice([1, 2, 3, 9]))) for _ in range(count)]
-    baskets.append(list(range(30)))
-    together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+def assert_exact_pairs(spark, baskets, at_least, percent, block_items):
+    together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_pairs(frame(spark, "basket int, item int", rows), at_least, block_items)
-    holding = Counter(item for _, item in rows)
-    assert bag(found) == {
-        (a, b, n, holding[a], holding[b]): 1 for (a, b), n in together.items() if n >= at_least
+    holding, memberships = Counter(item for _, item in rows), frame(spark, MEMBERSHIP, rows)
+    expected = {
+        (a, b, n, holding[a], holding[b]): 1
+        for (a, b), n in together.items()
+        if n >= at_least and 100 * n >= percent * (holding[a] + holding[b] - n)
     }
+    assert expected and bag(frequent_pairs(memberships, at_least, percent, block_items)) == expected
+
+
+@pytest.mark.parametrize(
+    "count, at_least, percent, block_items",
+    [(40, 1, 0, 3), (40, 2, 0, 3), (40, 3, 0, 4), (40, 3, 0, 100), (150, 4, 0, 1), (400, 2, 14, 2)],
+)
+def test_frequent_pairs_are_exact_for_any_basket_size(
+    spark, chance, count, at_least, percent, block_items
+):
+    baskets = [chance.sample(range(30), chance.choice([1, 2, 3, 9])) for _ in range(count)]
+    assert_exact_pairs(spark, [*baskets, range(30)], at_least, percent, block_items)
+
+
+def test_hundreds_of_large_baskets_send_few_pairs_to_the_shuffle(spark, chance, monkeypatch):
+    baskets = [chance.sample(range(15_000), 50) for _ in range(300)]
+    baskets += [basket[:2] for basket in baskets for _ in range(2)]
+    made, meetings = [], basket_counting._meetings
+    monkeypatch.setattr(
+        basket_counting, "_meetings", lambda *inputs: made.append(meetings(*inputs)) or made[-1]
+    )
+    assert_exact_pairs(spark, baskets, at_least=3, percent=0, block_items=16)
+    assert made[0].count() < 0.05 * 300 * math.comb(50, 2)
 
 
 def test_an_outsize_basket_counts_without_being_paired_up(spark):
