@@ -49,7 +49,7 @@ def build_parser() -> ArgumentParser:
         return parser
 
     refresh = command(commands.run_refresh, _store, _extracts, _export, _load_date)
-    refresh.add_argument("--export-format", default="parquet")
+    refresh.add_argument("--export-format", default="parquet", help="'' for the catalog's own")
     refresh.add_argument("--export-option", type=_assignment, **REPEATABLE)
     refresh.add_argument("--strict", action="store_true", help="fail on any malformed cell")
     refresh.add_argument(
@@ -61,11 +61,15 @@ def build_parser() -> ArgumentParser:
     check.add_argument(
         "--loaded-on", type=date.fromisoformat, help="also require this load date, and no nulls"
     )
+    check.add_argument("--database", action="store_true", help=f"also reconcile {URL_SETTING}")
+
+    sql = command(commands.run_sql, _store, _parameters, _result)
+    sql.add_argument("text")
+    sql.add_argument("--database", action="store_true", help=f"run it in {URL_SETTING}")
 
     command(commands.run_totals, _store, _export, _result)
     command(commands.run_preview, _store, _result).add_argument("tables", nargs="*")
     command(commands.run_superseded, _store).add_argument("tables", nargs="*")
-    command(commands.run_sql, _store, _parameters, _result).add_argument("text")
     command(commands.run_report, _store, _parameters, _result).add_argument("name", choices=REPORTS)
 
     query = command(commands.run_query, _base_folder, _parameters, _result, _store_for_result)
@@ -79,6 +83,9 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("extract", choices=[extract.name for extract in EXTRACTS])
     ingest.add_argument("--drop-folder", required=True, help="holds <extract>/<name>.csv")
 
+    adopt = command(commands.run_adopt, _store, _load_date)
+    adopt.add_argument("--drop-folder", required=True, help="holds <any name>/<name>.csv")
+
     increment = command(commands.run_increment, _store, _extracts, _load_date)
     increment.add_argument("extract", choices=commands.INCREMENTS)
 

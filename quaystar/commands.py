@@ -28,9 +28,11 @@ from quaystar.plans import queries as plan_queries
 from quaystar.plans.ingest import ingest_files
 from quaystar.plans.quarantine import extend_quarantine
 from quaystar.plans.refresh import STORED_TABLES, RefreshSettings, refresh
+from quaystar.plans.undeclared import load_undeclared
 from quaystar.quality import queries as quality_queries
 from quaystar.quality.checks import preview, require_clean, require_published
 from quaystar.quality.profiles import infer_column_types
+from quaystar.quality.reconciliation import require_copied
 from quaystar.quality.summaries import control_totals
 from quaystar.reports import queries as report_queries
 from quaystar.reports.stored import report
@@ -60,9 +62,9 @@ QUERIES = {
 
 # What an incremental load does with the clean rows of each extract.
 INCREMENTS: dict[str, Callable[[Store, DataFrame, date], None]] = {
-    PRODUCTS.name: lambda store, rows, _: CurrentProducts(store).create(rows),
+    PRODUCTS.name: lambda store, rows, _: CurrentProducts(store).add_listings(rows),
     PRODUCT_UPDATES.name: lambda store, rows, _: CurrentProducts(store).merge(rows),
-    DELIVERIES.name: lambda store, rows, _: CurrentDeliveries(store).create(rows),
+    DELIVERIES.name: lambda store, rows, _: CurrentDeliveries(store).add_listings(rows),
     DELIVERY_UPDATES.name: lambda store, rows, _: CurrentDeliveries(store).merge(rows),
     ORDERS.name: lambda store, rows, load_date: OrderTotals(store).add(rows, load_date),
     MOVEMENTS.name: reload_months,
@@ -93,7 +95,7 @@ def run_refresh(spark: SparkSession, options: Namespace) -> None:
         load_date=options.load_date,
         extract_format=options.format,
         multiline=options.multiline,
-        export_format=options.export_format,
+        export_format=options.export_format or None,
         export_options=dict(options.export_option),
         strict=options.strict,
         ignore_case=options.ignore_case,
@@ -108,6 +110,8 @@ def run_check(spark: SparkSession, options: Namespace) -> None:
     require_published(store, _export(spark, options))
     if options.loaded_on:
         require_clean(store, options.loaded_on)
+    if options.database:
+        require_copied(store, Database.from_session(spark))
 
 
 def run_totals(spark: SparkSession, options: Namespace) -> None:
@@ -121,8 +125,13 @@ def run_preview(spark: SparkSession, options: Namespace) -> None:
 
 
 def run_sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL over the stored tables."""
-    _deliver(Store(spark, options.store).sql(options.text, dict(options.set)), options)
+    """Run SQL over the stored tables, or have the relational database run it."""
+    if not options.database:
+        _deliver(Store(spark, options.store).sql(options.text, dict(options.set)), options)
+    elif options.set:
+        raise ValueError("a query for the database takes no parameters")
+    else:
+        _deliver(Database.from_session(spark).query(spark, options.text), options)
 
 
 def run_report(spark: SparkSession, options: Namespace) -> None:
@@ -149,6 +158,13 @@ def run_ingest(spark: SparkSession, options: Namespace) -> None:
     ingest_files(store, lines, EXTRACTS_BY_NAME[options.extract], root)
 
 
+def run_adopt(spark: SparkSession, options: Namespace) -> None:
+    """Load a drop folder's CSV files with whatever columns they bring, into a table per layout."""
+    store, root = Store(spark, options.store).create(), options.drop_folder.rstrip("/")
+    for table in load_undeclared(store, read_lines(spark, root), root, options.load_date):
+        print(table.name, *(f"{name}:{kind}" for name, kind in table.sql_types.items()))
+
+
 def run_increment(spark: SparkSession, options: Namespace) -> None:
     """Apply one extract to an incrementally kept store, instead of refreshing everything."""
     store, extract = Store(spark, options.store).create(), EXTRACTS_BY_NAME[options.extract]
@@ -197,6 +213,6 @@ def _extracts(options: Namespace) -> ExtractFolder:
 
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.into:
-        Store(rows.sparkSession, options.store).create().replace(options.into, rows)
+        Store(SparkSession.active(), options.store).create().replace(options.into, rows)
     else:
         rows.show(options.show, truncate=False)

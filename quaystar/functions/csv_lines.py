@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# What stands between the quotes of a field.
+ENCLOSED = '(?:[^"]++|"")*+'
+
 
 def content(line: Column, is_first: Column) -> Column:
     """The line without one closing carriage return and, on a first line, the byte-order mark."""
@@ -23,13 +26,21 @@ def content(line: Column, is_first: Column) -> Column:
 def fields(line: Column, separator: str) -> Column:
     """The fields of a line without their enclosing quotes, or null if its quotes are broken."""
     mark = re.escape(separator)
-    enclosed, bare = '(?:[^"]++|"")*+', f'[^"{mark}]*+'
+    enclosed, bare = ENCLOSED, f'[^"{mark}]*+'
     closed = F.concat(line, F.lit(separator))
     is_sound = closed.rlike(rf'\A(?:(?:"{enclosed}"|{bare}){mark})++\z')
     insides = F.regexp_extract_all(closed, F.lit(f'"?+((?<="){enclosed}|{bare})"?+{mark}'), 1)
     return F.when(~line.contains('"'), F.split(line, mark)).when(is_sound, insides)
 
 
+def is_part_of_a_record(line: Column, separator: str) -> Column:
+    """Whether the line is sound, given that it may begin or end inside a quoted field."""
+    mark = re.escape(separator)
+    field = rf'(?:"{ENCLOSED}(?:"|\z)|[^"{mark}]*+)'
+    opening = rf'{BYTE_ORDER_MARK}?{field}|{ENCLOSED}(?:"|\z)'
+    return line.rlike(rf"\A(?:{opening})(?:{mark}{field})*+\z")
+
+
 def unescape(field: Column) -> Column:
     """The text that one of the `fields` stands for."""
     return F.replace(field, F.lit('""'), F.lit('"'))

@@ -1,5 +1,8 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone or locale."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +37,12 @@ def days_through(first: Column | str, last: Column | str) -> Column:
     return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
 
 
+def is_one_of(day: str, days: Collection[date]) -> Column:
+    """As one text, hundreds of days reach the JVM in a single call."""
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(days))
+    return F.expr(f"{day} IN ({listed})") if days else F.lit(False)
+
+
 def preparation_days() -> Column:
     """Days from a delivery's order to its shipping."""
     return F.datediff("date_expedition", "date_commande")

@@ -1,13 +1,15 @@
 """The totals of the orders fact, kept current as overlapping and late batches arrive."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaystar.functions.dates import is_one_of, month_start
 from quaystar.functions.measures import MONEY_SUM
-from quaystar.model import ORDERS
+from quaystar.model import LOAD_NUMBER, ORDERS
 from quaystar.operators.cleaning import stamp
 from quaystar.operators.joins import union_all
 from quaystar.plans.facts import product_sales, with_sales_totals
@@ -15,12 +17,11 @@ from quaystar.runtime import materialize
 from quaystar.sinks.store import Store
 
 SUMS_TABLE = "order_sums"
-LOAD_NUMBER = "load_number"
 
 
 @dataclass(frozen=True)
 class OrderTotals:
-    """`stg_commandes` with a partition per load, and its running sums by product and warehouse.
+    """`stg_commandes` by month and load, and its running sums by product and warehouse.
 
     The sums carry the number of the last load that they include, and are replaced in one step. A
     load that was staged just before a stop is thus added by the next call, and never twice.
@@ -34,17 +35,22 @@ class OrderTotals:
         self.update_sums()
 
     def stage_unseen(self, orders: DataFrame, load_date: date | None = None) -> None:
-        """Only stored orders within the batch's own span of days are searched for repeats."""
+        """Only the stored orders of the batch's own days are searched for repeats."""
         unseen, last_load = orders.select(*ORDERS.columns), self._last_staged()
         if last_load:
-            unseen, day = materialize(unseen), F.col("date_commande")
-            first, last = unseen.agg(F.min(day), F.max(day)).first()
-            if first is None:
-                return
-            stored = self.store.read(ORDERS.table).where(day.between(first, last))
-            unseen = unseen.join(stored, list(ORDERS.columns), "left_anti")
-        numbered = stamp(unseen, load_date).withColumn(LOAD_NUMBER, F.lit(last_load + 1))
-        self.store.replace_partitions(ORDERS.table, numbered, LOAD_NUMBER)
+            unseen = materialize(unseen)
+            days = unseen.agg(F.collect_set("date_commande")).first()[0]
+            unseen = unseen.join(self.staged_on(days), list(ORDERS.columns), "left_anti")
+        place = {"month": month_start("date_commande"), LOAD_NUMBER: F.lit(last_load + 1)}
+        placed = stamp(unseen, load_date).withColumns(place).hint("rebalance", "month")
+        by_day = placed.sortWithinPartitions(*place, "date_commande")
+        self.store.replace_partitions(ORDERS.table, by_day, *place)
+
+    def staged_on(self, days: Collection[date]) -> DataFrame:
+        """The stored orders of these days. No file of another month is opened."""
+        months = {day.replace(day=1) for day in days}
+        staged = self.store.read(ORDERS.table)
+        return staged.where(is_one_of("month", months) & is_one_of("date_commande", days))
 
     def update_sums(self) -> None:
         """Add the staged loads that the sums do not include yet; no other load is read."""
@@ -78,5 +84,4 @@ class OrderTotals:
         return with_sales_totals(own, sales)
 
     def _last_staged(self) -> int:
-        loads = self.store.partitions(ORDERS.table) if self.store.exists(ORDERS.table) else []
-        return max(map(int, loads), default=0)
+        return max(map(int, self.store.partition_values(ORDERS.table, LOAD_NUMBER)), default=0)

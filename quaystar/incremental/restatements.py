@@ -6,86 +6,97 @@ restatements are split into batches, ordered or replayed.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.model import DELIVERIES, PRODUCTS, RECEIVED_AT
+from quaystar.model import DELIVERIES, PRODUCTS, RECEIVED_AT, Extract
 from quaystar.operators.joins import union_all
 from quaystar.operators.versions import greatest_per_key, validity_periods
-from quaystar.sinks.keyed import KeyedTable, by_hash, by_range
+from quaystar.sinks.keyed import KeyedTable
 from quaystar.sinks.store import Store
 
 PRODUCT_KEY, *PRODUCT_ATTRIBUTES = PRODUCTS.columns
-DELIVERY_KEY, *DELIVERY_ATTRIBUTES = DELIVERIES.columns
 
+CURRENT_PRODUCTS = """
+SELECT id_produit, won.nom_produit, won.categorie, won.prix_unitaire, won.disponible,
+       won.created_date, won.recu_le,
+       CASE WHEN won.recu_le IS NULL THEN 'kept' WHEN was_listed THEN 'updated' ELSE 'inserted' END
+           AS action
+FROM (
+    SELECT id_produit, bool_or(action <> 'inserted') AS was_listed,
+           max(struct(recu_le, nom_produit, categorie, prix_unitaire, disponible, created_date))
+               AS won
+    FROM {rivals}
+    GROUP BY id_produit
+)
+"""
 
-@dataclass(frozen=True)
-class CurrentProducts:
-    """`dim_produit` with exactly one row per product.
+CURRENT_DELIVERIES = """
+SELECT id_commande, won.id_client, won.id_produit, won.date_commande, won.date_expedition,
+       won.date_livraison, won.quantite, won.statut_livraison, won.entrepot_source, won.recu_le
+FROM (
+    SELECT id_commande,
+           max(struct(recu_le, id_client, id_produit, date_commande, date_expedition,
+                      date_livraison, quantite, statut_livraison, entrepot_source)) AS won
+    FROM {rivals}
+    WHERE recu_le IS NOT NULL
+    GROUP BY id_commande
+)
+UNION ALL
+SELECT DISTINCT id_commande, id_client, id_produit, date_commande, date_expedition,
+       date_livraison, quantite, statut_livraison, entrepot_source, recu_le
+FROM (SELECT * FROM {rivals} WHERE recu_le IS NULL)
+ANTI JOIN (SELECT id_commande FROM {rivals} WHERE recu_le IS NOT NULL) USING (id_commande)
+"""
 
-    `action` is 'kept' for a product that was never restated, 'inserted' for one that is known only
-    from restatements, and 'updated' for the others. Nothing is ever deleted.
-    """
+
+@dataclass(frozen=True)
+class _Restated:
+    """The table of an extract whose first column is the id that restatements refer to."""
 
     store: Store
-    shards: int | None = None
+    extract: ClassVar[Extract]
+    resolver: ClassVar[str]
 
-    def create(self, products: DataFrame) -> None:
-        """Store the clean first listings, one per id, unless the table has rows already."""
-        listed = _first_listings(products.select(*PRODUCTS.columns))
-        self._table.create(self._resolve(listed.withColumn("action", F.lit("kept"))))
+    def add_listings(self, rows: DataFrame) -> None:
+        """Merge clean rows as first reported. They may come before or after their restatements."""
+        never = F.lit(None).cast("timestamp_ntz")
+        self._merge(rows.withColumn(RECEIVED_AT, never), action="kept")
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of clean restatements; an older one never overwrites a newer one."""
-        restated = self._resolve(updates.withColumn("action", F.lit("inserted")))
-        self._table.merge(restated, self._resolve)
+        self._merge(updates, action="inserted")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     @property
-    def _table(self) -> KeyedTable:
-        keys = [PRODUCT_KEY]
-        return KeyedTable(self.store, PRODUCTS.table, keys, by_hash(keys), self.shards)
+    def table(self) -> KeyedTable:
+        key, *_ = self.extract.columns
+        return KeyedTable(self.store, self.extract.table, [key], self.resolver)
 
-    @staticmethod
-    def _resolve(rivals: DataFrame) -> DataFrame:
-        was_listed = F.bool_or(F.col("action") != "inserted").alias("was_listed")
-        precedence = [RECEIVED_AT, *PRODUCT_ATTRIBUTES]
-        action = F.when(F.isnull(RECEIVED_AT), "kept").when(F.col("was_listed"), "updated")
-        return greatest_per_key(rivals, [PRODUCT_KEY], precedence, was_listed).select(
-            *PRODUCTS.columns, RECEIVED_AT, action.otherwise("inserted").alias("action")
-        )
+    def _merge(self, rows: DataFrame, action: str) -> None:
+        """`action` is what the rows would amount to if their ids had no others."""
+        columns = *self.extract.columns, RECEIVED_AT, F.lit(action).alias("action")
+        self.table.merge(rows.select(*columns))
 
 
-@dataclass(frozen=True)
-class CurrentDeliveries:
-    """`stg_livrasion` with one row for each restated delivery, and all rows of the others."""
-
-    store: Store
-    shards: int | None = None
+class CurrentProducts(_Restated):
+    """`dim_produit` with exactly one row per product.
 
-    def create(self, deliveries: DataFrame) -> None:
-        """Store the clean deliveries as first reported, unless the table has rows already."""
-        self._table.create(_first_listings(deliveries.select(*DELIVERIES.columns)))
+    `action` is 'kept' for a product that was never restated, 'inserted' for one that is known only
+    from restatements, and 'updated' for the others. Nothing is ever deleted.
+    """
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of clean restatements; an older one never overwrites a newer one."""
-        self._table.merge(self._resolve(updates), self._resolve)
+    extract, resolver = PRODUCTS, CURRENT_PRODUCTS
 
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-    @property
-    def _table(self) -> KeyedTable:
-        placement = by_range(DELIVERY_KEY)
-        return KeyedTable(self.store, DELIVERIES.table, [DELIVERY_KEY], placement, self.shards)
+class CurrentDeliveries(_Restated):
+    """`stg_livrasion` with one row for each restated delivery, and all rows of the others."""
 
-    @staticmethod
-    def _resolve(rivals: DataFrame) -> DataFrame:
-        winners = greatest_per_key(rivals, [DELIVERY_KEY], [RECEIVED_AT, *DELIVERY_ATTRIBUTES])
-        return winners.select(*DELIVERIES.columns, RECEIVED_AT)
+    extract, resolver = DELIVERIES, CURRENT_DELIVERIES
 
 
 def product_history(products: DataFrame, updates: DataFrame) -> DataFrame:
@@ -97,7 +108,3 @@ def product_history(products: DataFrame, updates: DataFrame) -> DataFrame:
     moment = [PRODUCT_KEY, RECEIVED_AT]
     states = greatest_per_key(union_all([products, updates]), moment, PRODUCT_ATTRIBUTES)
     return validity_periods(states, PRODUCT_KEY, RECEIVED_AT, PRODUCT_ATTRIBUTES)
-
-
-def _first_listings(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(RECEIVED_AT, F.lit(None).cast("timestamp_ntz"))

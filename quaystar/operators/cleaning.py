@@ -1,13 +1,14 @@
 """From raw cells to clean rows: type, drop the incomplete, drop repeats, stamp the load date.
 
-All operators but `clean_table` work on streams as well as on batches. Columns that the extract
-does not list, such as `recu_le`, pass through untouched.
+All operators but `judged_rows` and `clean_table` work on streams as well as on batches. There,
+columns that the extract does not list, such as `recu_le`, pass through untouched.
 """
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from quaystar.functions.cells import cells_of, typed_cells_of
 from quaystar.functions.measures import all_of, any_of, names_where
@@ -15,8 +16,9 @@ from quaystar.functions.quoting import identifier
 from quaystar.model import LOAD_DATE, TEXT, Extract
 from quaystar.operators.columns import with_columns_once
 
-# Where a CSV reader leaves the text of a line that has more or fewer fields than the header.
+# Where a CSV reader leaves a line with broken quotes, or with more or fewer fields than the header.
 UNREADABLE_LINE = "unreadable_line"
+REJECTED = "rejected"
 
 
 def typed_rows(raw: DataFrame, extract: Extract) -> DataFrame:
@@ -49,17 +51,65 @@ def rejected_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     return rejected.withColumn("malformed_columns", names_where(malformed))
 
 
+def judged_rows(raw: DataFrame, extract: Extract, unreadable: Column) -> DataFrame:
+    """The valid and the rejected rows together, for the price of parsing each cell once.
+
+    Valid rows have the extract's typed columns. A row that is `unreadable` or has a malformed cell
+    has instead the struct `rejected`, with all columns of `raw` and its `malformed_columns`.
+    """
+    cells = cells_of(extract)
+    parsed = with_columns_once(raw, {f"typed {cell.name}": cell.value for cell in cells})
+    values = {cell.name: F.col(identifier(f"typed {cell.name}")) for cell in cells}
+    malformed = {c.name: F.isnull(values[c.name]) & ~c.missing for c in typed_cells_of(extract)}
+    culprits = names_where(malformed).alias("malformed_columns")
+    whole = F.struct(*map(identifier, raw.columns), culprits)
+    is_rejected = any_of(malformed.values()) | unreadable
+    return parsed.where(all_of(map(F.isnotnull, values.values())) | is_rejected).select(
+        *(value.alias(name) for name, value in values.items()),
+        F.when(is_rejected, whole).alias(REJECTED),
+    )
+
+
 def stamp(rows: DataFrame, load_date: date | None = None) -> DataFrame:
     """Add `date_chargement`: the given day, or today."""
     return rows.withColumn(LOAD_DATE, F.lit(load_date) if load_date else F.current_date())
 
 
 def clean_table(rows: DataFrame, load_date: date | None = None) -> DataFrame:
-    """Clean an already typed table of any schema: no null or NaN, no repeats, and a load date."""
-    complete = rows.dropna(subset=[identifier(name) for name in rows.columns])
-    return stamp(complete.dropDuplicates(), load_date)
+    """Clean an already typed table of any schema: no null or NaN, no repeats, and a load date.
+
+    An earlier load date is replaced, and does not tell rows apart. Nor does the order of a map.
+    """
+    complete = stamp(rows.dropna(subset=[identifier(name) for name in rows.columns]), load_date)
+    columns = [(F.col(identifier(field.name)), field.dataType) for field in complete.schema]
+    if not _holds_map(complete.schema):
+        return complete.dropDuplicates()
+    row = F.any_value(F.struct(*(column for column, _ in columns))).alias("row")
+    alike = F.struct(*(_comparable(*column) for column in columns)).alias("alike")
+    return complete.groupBy(alike).agg(row).select("row.*")
 
 
 def is_unreadable(raw: DataFrame) -> Column:
-    """Whether a row came from a CSV line with the wrong number of fields."""
+    """Whether a row came from a CSV line with broken quotes or the wrong number of fields."""
     return F.col(UNREADABLE_LINE).isNotNull() if UNREADABLE_LINE in raw.columns else F.lit(False)
+
+
+def _holds_map(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_holds_map(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _holds_map(kind.elementType)
+    return isinstance(kind, MapType)
+
+
+def _comparable(value: Column, kind: DataType) -> Column:
+    """The value with each map in it, however deep, turned into its sorted entries."""
+    if not _holds_map(kind):
+        return value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _comparable(element, kind.elementType))
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return F.sort_array(_comparable(F.map_entries(value), ArrayType(entry)))
+    fields = (_comparable(value[field.name], field.dataType).alias(field.name) for field in kind)
+    return F.when(F.isnotnull(value), F.struct(*fields))

@@ -6,6 +6,7 @@ these relations:
 
 * `typed_<extract>`: every row, with null for missing and malformed cells;
 * `clean_<extract>`: the distinct typed rows without a null;
+* `missing_tokens`: the texts that stand for no value;
 * `extract_columns` and `cells`: each column and each raw cell of the five extracts;
 * `dropped_lines` and `dropped_<extract>`: the drop folder's lines, split, and its rows, typed;
 * `flows`: the clean movements with their units `received` and `shipped`;
@@ -83,6 +84,7 @@ def _shared_relations() -> dict[str, str]:
         relations[f"typed_{name}"] = _typed(extract, name)
         relations[f"clean_{name}"] = CLEAN_ROWS.format(name)
         relations[f"dropped_{name}"] = _typed(extract, f"({_dropped_cells(extract)})")
+    relations["missing_tokens"] = f"SELECT unnest({list(model.MISSING_TOKENS)})"
     headings = (f"('{e.name}', '{column}')" for e in EXTRACTS for column in e.columns)
     relations["extract_columns"] = EXTRACT_COLUMNS.format(", ".join(headings))
     relations["cells"] = "\nUNION ALL\n".join(map(_cells, EXTRACTS))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from quaystar.model import Extract
+from quaystar.operators.cleaning import REJECTED
 from quaystar.sinks.store import Store
-from quaystar.sources.drop_folder import accepted_lines, rejected_lines, split_into_cells
+from quaystar.sources.drop_folder import judged_lines, split_into_cells
 
 
 def ingested_table(extract: Extract) -> str:
@@ -19,9 +20,7 @@ def rejected_lines_table(extract: Extract) -> str:
 
 def ingest_files(store: Store, lines: DataFrame, extract: Extract, root: str) -> None:
     """Store the clean rows of the files under `root/<extract>/`, and quarantine their bad lines."""
-    cells = split_into_cells(lines, extract, root)
-    writes = [
-        lambda: store.stage(rejected_lines_table(extract), rejected_lines(cells, extract)),
-        lambda: store.stage(ingested_table(extract), accepted_lines(cells, extract)),
-    ]
-    store.publish_together(writes)
+    judged = judged_lines(split_into_cells(lines, extract, root), extract)
+    clean, rejected = store.stage_sorting_out(ingested_table(extract), judged, REJECTED)
+    store.replace(rejected_lines_table(extract), rejected)
+    store.publish(clean)

@@ -1,10 +1,11 @@
 """What becomes of rows that cannot be typed: they are set aside, or they fail the load."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quaystar.model import Extract
+from quaystar.model import LOAD_NUMBER, Extract
 from quaystar.operators.cleaning import rejected_rows
-from quaystar.sinks.store import Snapshot, Store, fit_to_table
+from quaystar.sinks.store import Store, fit_to_table
 from quaystar.sources.extracts import ExtractError
 
 
@@ -13,23 +14,20 @@ def quarantine_table(extract: Extract) -> str:
     return f"rejected_{extract.name}"
 
 
-def stage_quarantine(store: Store, extract: Extract, cells: DataFrame) -> Snapshot:
-    """For a full load: the rejected rows, ready to replace those of the load before."""
-    return store.stage(quarantine_table(extract), rejected_rows(cells, extract))
-
-
 def extend_quarantine(store: Store, extract: Extract, cells: DataFrame) -> None:
-    """For an incremental load: add the rejected rows that are not there yet, as after a replay."""
+    """For an incremental load: append the rejected rows that are not there already."""
     table, rejected = quarantine_table(extract), rejected_rows(cells, extract)
-    if store.exists(table):
-        earlier = store.read(table)
-        rejected = earlier.union(fit_to_table(rejected, table, earlier.schema).exceptAll(earlier))
-    store.replace(table, rejected)
+    loads = list(map(int, store.partition_values(table, LOAD_NUMBER)))
+    if loads:
+        earlier = store.read(table).drop(LOAD_NUMBER)
+        rejected = fit_to_table(rejected, table, earlier.schema).exceptAll(earlier)
+    numbered = rejected.withColumn(LOAD_NUMBER, F.lit(max(loads, default=0) + 1))
+    store.replace_partitions(table, numbered, LOAD_NUMBER)
 
 
-def refuse_malformed(extract: Extract, cells: DataFrame) -> None:
-    """For a strict load: raise if any row of the extract cannot be typed."""
-    example = rejected_rows(cells, extract).first()
+def refuse_malformed(extract: Extract, rejected: DataFrame) -> None:
+    """For a strict load: raise if the extract has any `rejected` row."""
+    example = rejected.first()
     if example:
-        culprits = ", ".join(example.malformed_columns) or "the number of fields"
+        culprits = ", ".join(example.malformed_columns) or "its quotes or number of fields"
         raise ExtractError(f"{extract.name} has rows that cannot be typed; one fails on {culprits}")

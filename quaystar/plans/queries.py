@@ -20,6 +20,7 @@ from quaystar.model import (
 from quaystar.operators.cleaning import clean_table
 from quaystar.plans.ingest import ingest_files, ingested_table
 from quaystar.plans.refresh import RefreshSettings, build_facts, load_extracts, refresh
+from quaystar.plans.undeclared import load_undeclared, summarize
 from quaystar.quality.checks import preview
 from quaystar.quality.summaries import export_profile
 from quaystar.sinks.store import Store
@@ -101,6 +102,12 @@ def ingest_movement_files(spark: SparkSession, folder: str) -> DataFrame:
     return _ingested(spark, folder, MOVEMENTS)
 
 
+def load_undeclared_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the drop folder without any declared column, and sum up each table that it gave."""
+    store, lines = Store.scratch(spark), read_lines_table(spark, folder)
+    return summarize(store, load_undeclared(store, lines, LINES_ROOT, PINNED_LOAD_DATE))
+
+
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The structure of each file in the drop folder, and which files were sent twice."""
     return audit_files(read_lines_table(spark, folder), LINES_ROOT)

@@ -12,13 +12,14 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaystar.model import DELIVERIES, EXTRACTS, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
-from quaystar.operators.cleaning import clean_rows, stamp
+from quaystar.operators.cleaning import REJECTED, is_unreadable, judged_rows, stamp
 from quaystar.plans.facts import deliveries_fact, movements_fact, orders_fact
-from quaystar.plans.quarantine import refuse_malformed, stage_quarantine
+from quaystar.plans.quarantine import quarantine_table, refuse_malformed
 from quaystar.plans.spelling import harmonize
-from quaystar.runtime import scratch_namespace, shared_folder, side_by_side
+from quaystar.runtime import scratch_namespace, shared_folder
 from quaystar.sinks.database import Database
 from quaystar.sinks.export import ExportTarget
 from quaystar.sinks.store import SESSION_CATALOG, Listener, Snapshot, Store
@@ -53,7 +54,7 @@ class RefreshSettings:
     load_date: date = field(default_factory=date.today)
     extract_format: str = "csv"
     multiline: bool = False
-    export_format: str = "parquet"
+    export_format: str | None = "parquet"
     export_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     strict: bool = False
     ignore_case: bool = False
@@ -118,15 +119,17 @@ def load_extracts(
     on_stored: Listener | None = None,
 ) -> None:
     """Fully refresh the table of each extract with its clean rows, and its quarantine table."""
-    if strict:
-        side_by_side(store.spark, (partial(refuse_malformed, *extract) for extract in raw))
 
-    def stage_clean(extract: Extract, cells: DataFrame) -> Snapshot:
-        return store.stage(extract.table, stamp(clean_rows(cells, extract), load_date))
+    def stage(extract: Extract, cells: DataFrame) -> list[Snapshot]:
+        # Each rejected row carries its number, so that its copies do not collapse as clean ones do.
+        numbered = cells.withColumn("serial", F.monotonically_increasing_id())
+        judged = judged_rows(numbered, extract, is_unreadable(cells)).dropDuplicates()
+        clean, rejected = store.stage_sorting_out(extract.table, stamp(judged, load_date), REJECTED)
+        if strict:
+            refuse_malformed(extract, rejected)
+        return [store.stage(quarantine_table(extract), rejected.drop("serial")), clean]
 
-    writes = [partial(stage_quarantine, store, *extract) for extract in raw]
-    writes += [partial(stage_clean, *extract) for extract in raw]
-    store.publish_together(writes, on_stored)
+    store.publish_together((partial(stage, *extract) for extract in raw), on_stored)
 
 
 def build_facts(
@@ -137,10 +140,10 @@ def build_facts(
 ) -> None:
     """Fully refresh fact tables from the stored dimensions and staging tables."""
 
-    def stage_fact(table: str) -> Snapshot:
+    def stage_fact(table: str) -> list[Snapshot]:
         build, staging = FACTS[table]
         inputs = map(store.read, (staging, PRODUCTS.table, WAREHOUSES.table))
-        return store.stage(table, build(*(harmonize(*inputs) if ignore_case else inputs)))
+        return [store.stage(table, build(*(harmonize(*inputs) if ignore_case else inputs)))]
 
     store.publish_together((partial(stage_fact, table) for table in tables), on_stored)
 

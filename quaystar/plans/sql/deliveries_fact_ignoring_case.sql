@@ -1,19 +1,11 @@
-WITH products AS (
-    SELECT lower(rtrim(id_produit, ' ')) AS loose_id,
-           min(rtrim(id_produit, ' ')) OVER (PARTITION BY loose_id) AS spelling
-    FROM clean_produit
-),
-sites AS (
-    SELECT lower(rtrim(id_entrepot, ' ')) AS loose_id,
-           min(rtrim(id_entrepot, ' ')) OVER (PARTITION BY loose_id) AS spelling
-    FROM clean_entrepots
-),
-joined AS (
-    SELECT sites.spelling AS id_entrepot, products.spelling AS id_produit,
-           lower(rtrim(statut_livraison, ' ')) AS status, delivery.* EXCLUDE (id_produit)
+WITH joined AS (
+    SELECT site.id_entrepot, product.id_produit, lower(rtrim(statut_livraison, ' ')) AS status,
+           delivery.* EXCLUDE (id_produit)
     FROM clean_livrasion AS delivery
-    LEFT JOIN products ON products.loose_id = lower(rtrim(left(delivery.id_produit, 30), ' '))
-    LEFT JOIN sites ON sites.loose_id = lower(rtrim(left(delivery.entrepot_source, 30), ' '))
+    LEFT JOIN clean_produit AS product
+        ON lower(rtrim(product.id_produit, ' ')) = lower(rtrim(left(delivery.id_produit, 30), ' '))
+    LEFT JOIN clean_entrepots AS site
+        ON lower(rtrim(site.id_entrepot, ' ')) = lower(rtrim(left(delivery.entrepot_source, 30), ' '))
 )
 SELECT id_entrepot, id_produit, id_client,
        (SELECT count(*) FROM joined WHERE status = 'livré') AS nbre_commandes_livré,

@@ -1,5 +1,7 @@
 """What the raw cells of an extract look like, and what cleaning makes of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,12 +108,27 @@ def infer_column_types(
         .groupBy("index", _cell_class(missing_tokens).alias("class"))
         .agg(*(F.count_if(flag).alias(name) for flag, name in zip(flags, scopes)))
     )
-    counts = (
-        name_columns(classes, raw.columns)
-        .unpivot(["column_name", "class"], list(scopes), "scope", "cells")
-        .groupBy("scope", "column_name")
-        .agg(*(sum_if(F.col("class") == n, "cells").alias(c) for n, c in enumerate(CELL_CLASSES)))
+    by_scope = name_columns(classes, raw.columns).unpivot(
+        ["column_name", "class"], list(scopes), "scope", "cells"
     )
+    return _with_sql_type(by_scope, ["scope", "column_name"])
+
+
+def infer_cell_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`infer_column_types` for one `cell` per row, whose column is named by `keys`."""
+    by_class = cells.groupBy(*keys, _cell_class(MISSING_TOKENS).alias("class"))
+    return _with_sql_type(by_class.agg(F.count("*").alias("cells")), keys)
+
+
+def column_types(raw: DataFrame, extract: Extract) -> DataFrame:
+    """`infer_column_types` for a known extract: over 'all' rows, and over the 'valid' ones."""
+    scopes = {"all": F.lit(True), "valid": all_of(cell.valid for cell in cells_of(extract))}
+    return infer_column_types(raw.select(*extract.columns), scopes, extract.missing_tokens)
+
+
+def _with_sql_type(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From the number of `cells` in each `class` to one row per column, with its `sql_type`."""
+    counts = (sum_if(F.col("class") == n, "cells").alias(c) for n, c in enumerate(CELL_CLASSES))
     cells = sum(map(F.col, CELL_CLASSES))
     sql_type = (
         F.when(cells == 0, SQL_TEXT)
@@ -120,13 +137,7 @@ def infer_column_types(
         .when(F.col("n_flag") + F.col("n_other") == 0, SQL_FLOAT)
         .otherwise(SQL_TEXT)
     )
-    return counts.withColumn("sql_type", sql_type)
-
-
-def column_types(raw: DataFrame, extract: Extract) -> DataFrame:
-    """`infer_column_types` for a known extract: over 'all' rows, and over the 'valid' ones."""
-    scopes = {"all": F.lit(True), "valid": all_of(cell.valid for cell in cells_of(extract))}
-    return infer_column_types(raw.select(*extract.columns), scopes, extract.missing_tokens)
+    return classes.groupBy(*keys).agg(*counts).withColumn("sql_type", sql_type)
 
 
 def _cell_class(missing_tokens: tuple[str, ...]) -> Column:

@@ -18,12 +18,12 @@ from quaystar.model import (
     WAREHOUSES,
     Extract,
 )
-from quaystar.operators.cleaning import clean_rows, stamp, typed_rows
+from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp, typed_rows
 from quaystar.operators.joins import overall, union_all
-from quaystar.plans.quarantine import quarantine_table, refuse_malformed, stage_quarantine
+from quaystar.plans.quarantine import quarantine_table, refuse_malformed
 from quaystar.quality import changes, checks, keys, profiles, rules
 from quaystar.runtime import materialize
-from quaystar.sinks.store import Store
+from quaystar.sinks.store import Snapshot, Store
 from quaystar.sources import drop_folder
 from quaystar.sources.extracts import RawExtracts, read_all_raw, read_clean, read_raw
 
@@ -45,12 +45,14 @@ def column_type_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_cell_quarantine(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Set aside the rows that cannot be typed and list their offending cells; fail if `strict`."""
-    raw = read_all_raw(spark, folder, EXTRACTS)
-    if strict:
-        for extract, cells in raw:
-            refuse_malformed(extract, cells)
-    store = Store.scratch(spark)
-    store.publish_together(partial(stage_quarantine, store, *extract) for extract in raw)
+    raw, store = read_all_raw(spark, folder, EXTRACTS), Store.scratch(spark)
+
+    def stage(extract: Extract, cells: DataFrame) -> list[Snapshot]:
+        if strict:
+            refuse_malformed(extract, rejected_rows(cells, extract))
+        return [store.stage(quarantine_table(extract), rejected_rows(cells, extract))]
+
+    store.publish_together(partial(stage, *extract) for extract in raw)
     rejected = [(extract, store.read(quarantine_table(extract))) for extract in EXTRACTS]
     return _per_extract(profiles.malformed_cells, rejected)
 
@@ -124,7 +126,7 @@ def catalogue_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The products that a refresh from the drop folder's files would add, remove or change."""
     lines = drop_folder.read_lines_table(spark, folder)
     cells = drop_folder.split_into_cells(lines, PRODUCTS, drop_folder.LINES_ROOT)
-    relisted = drop_folder.accepted_lines(cells, PRODUCTS)
+    relisted = clean_rows(cells.where(F.isnull("problem")).select(*PRODUCTS.columns), PRODUCTS)
     return changes.table_changes(read_clean(spark, folder, PRODUCTS), relisted, ["id_produit"])
 
 

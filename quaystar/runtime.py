@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
@@ -18,6 +18,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # namespaces. No other run knows it.
 RUN_NAME = f"quaystar_{uuid.uuid4().hex}"
 
+MAX_SIDE_BY_SIDE = 16
+
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -58,6 +62,24 @@ def discard_scratch(spark: SparkSession) -> None:
     _remove_own(spark, f"{shared_folder(spark)}/{RUN_NAME}")
 
 
+def own_folder(parent: str, label: str) -> str:
+    """A new path in `parent`, which is remembered as this run's own."""
+    _own_folders.add(folder := f"{parent}/{unique_name(label)}")
+    return folder
+
+
+def discard_own(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove those of `folders` that `own_folder` made in this run, and leave any other alone."""
+    for folder in _own_folders.intersection(folders):
+        _remove_own(spark, folder)
+        _own_folders.remove(folder)
+
+
+def ensure_folder(spark: SparkSession, folder: str) -> None:
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     files, path = _locate(spark, location)
     return files.exists(path)
@@ -70,14 +92,15 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, lets several branches of
-    a plan share one computation, and gives the planner the true size of the rows.
+    a plan share one computation, and gives the planner the true size of the rows. A filter on the
+    columns `partition_by` then opens only the files that it needs.
     """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_folder(spark, "rows"))
+    return _write_and_read(spark, rows, scratch_folder(spark, "rows"), partition_by)
 
 
 @contextmanager
@@ -93,13 +116,17 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         _remove_own(spark, folder)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of `rows`, as the planner infers it from the files behind them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, judged by the size of the files behind them, are small enough to broadcast.
 
     The limit is `spark.sql.autoBroadcastJoinThreshold`. Rows of unknown size exceed it.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -113,7 +140,7 @@ def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         context.addJobTag(tag)
         return action()
 
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_SIDE_BY_SIDE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(run_tagged), a) for a in actions]
         ended, unfinished = wait(running, return_when=FIRST_EXCEPTION)
         while unfinished:
@@ -125,8 +152,10 @@ def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     return [action.result() for action in running]
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,11 +1,14 @@
 """Full refresh of tables in a relational database, over JDBC."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -25,6 +28,9 @@ BATCH_ROWS = 1000
 LOAD_ATTEMPTS = 3
 CONNECTIONS = 8
 
+# The SQL states for an unknown table: of ODBC and MySQL, SQL Server, PostgreSQL, DB2 and Derby.
+NO_SUCH_TABLE = frozenset({"42S02", "S0002", "42P01", "42704", "42X05"})
+
 
 class DatabaseLoadError(Exception):
     """A table does not hold the rows that were sent to it."""
@@ -76,18 +82,29 @@ class Database:
         offending = names_where(too_long).cast("array<string>")
         return rows.where(unfit).withColumn("too_long_columns", offending)
 
-    def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """The table, fetched in parallel by ranges of the numeric or date column `split_on`."""
-        bounds = f'SELECT MIN("{split_on}") AS lowest, MAX("{split_on}") AS highest FROM {table}'
-        lowest, highest = self.query(spark, bounds).first()
+    def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether the database has the table. Any other failure to read it is raised."""
+        try:
+            self._reader(spark).load(dbtable=table).schema
+        except (CapturedException, Py4JJavaError) as error:
+            if NO_SUCH_TABLE.isdisjoint(_sql_states(spark, error)):
+                raise
+            return False
+        return True
+
+    def read(self, spark: SparkSession, table: str, *split_on: str) -> DataFrame:
+        """The table, fetched in parallel by ranges of an integer or date column.
+
+        That is the first of `split_on` that is not constant.
+        """
         reader = self._reader(spark)
-        if lowest is not None:
-            reader = reader.options(
-                partitionColumn=split_on,
-                lowerBound=str(lowest),
-                upperBound=str(highest),
-                numPartitions=self.connections,
-            )
+        for column in split_on:
+            bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}'
+            lowest, highest = self.query(spark, bounds).first()
+            if lowest != highest:
+                ranges = {"lowerBound": str(lowest), "upperBound": str(highest)}
+                reader.options(partitionColumn=column, numPartitions=self.connections, **ranges)
+                break
         return reader.load(dbtable=table)
 
     def query(self, spark: SparkSession, text: str) -> DataFrame:
@@ -138,14 +155,21 @@ def _text_columns(rows: DataFrame) -> list[str]:
 def _without_null_texts(rows: DataFrame) -> list[DataFrame]:
     """The rows in parts that leave out their null text columns, whose type Derby would refuse."""
     is_null = {name: F.isnull(identifier(name)) for name in _text_columns(rows)}
-    with_nulls = names_where({name: F.bool_or(null) for name, null in is_null.items()})
-    parts = [rows]
-    for name in rows.agg(with_nulls).first()[0]:
-        parts = [
-            *(part.where(~is_null[name]) for part in parts),
-            *(part.where(is_null[name]).drop(name) for part in parts),
-        ]
-    return parts
+    null_columns = names_where(is_null).cast("array<string>")
+    patterns = rows.select(null_columns).distinct().collect()
+    return [
+        rows.where(null_columns == F.lit(names).cast("array<string>")).drop(*names)
+        for (names,) in patterns
+    ] or [rows]
+
+
+def _sql_states(spark: SparkSession, error: CapturedException | Py4JJavaError) -> Iterator[str]:
+    """The states that the database gave for an error and its causes."""
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
+    while cause is not None:
+        if is_instance_of(spark.sparkContext._gateway, cause, "java.sql.SQLException"):
+            yield cause.getSQLState()
+        cause = cause.getCause()
 
 
 def _utf16_length(name: str) -> Column:

@@ -18,13 +18,13 @@ class ExportTarget(Namespace):
     """Tables named `project.dataset.table`, where the project is a Spark catalog.
 
     Any warehouse with a catalog plug-in can be the target; `format` and `options` go to its
-    connector.
+    connector. Catalogs that have a format of their own, such as JDBC ones, need `format` None.
     """
 
     spark: SparkSession
     project: str
     dataset: str
-    format: str = "parquet"
+    format: str | None = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
@@ -44,8 +44,11 @@ class ExportTarget(Namespace):
 
     def _replace(self, table: str, rows: DataFrame) -> None:
         """Spark's own catalog drops a table before overwriting it, so there the rows go first."""
-        if (self.project, self.format) == (SESSION_CATALOG, "parquet") and not self.options:
+        name = self.qualified(table)
+        if self.project != SESSION_CATALOG:
+            writer = rows.writeTo(name).options(**self.options)
+            (writer.using(self.format) if self.format else writer).createOrReplace()
+        elif self.format == "parquet" and not self.options:
             Store(self.spark, self.dataset).redefine(table, rows)
         else:
-            name = self.qualified(table)
             rows.write.saveAsTable(name, format=self.format, mode="overwrite", **self.options)

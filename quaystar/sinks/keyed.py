@@ -1,96 +1,110 @@
-"""Stored tables that take updates by key, and rewrite only the shards that a batch touches."""
+"""Stored tables that take updates by key, at the cost of the batch and not of the table.
 
-import logging
-from collections.abc import Callable, Sequence
+A merge reads nothing that is stored. It appends its batch as a numbered part of `<name>_parts`, and
+the view `<name>` resolves the keys of the later parts when it is read; the other rows of part 0,
+which is most of the table, pass through untouched. When there are too many parts, the newest are
+folded into one. An older part joins in only once it is no larger than they are together, so a row
+is rewritten a logarithmic number of times.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.quoting import identifier
-from quaystar.operators.joins import join_dimension
-from quaystar.runtime import materialized
+from quaystar.runtime import stored_bytes
 from quaystar.sinks.store import Store
 
-log = logging.getLogger(__name__)
-
-SHARD = "shard"
-IDS_PER_RANGE = 4_000_000
-# Spark adds this many partitions to the catalog in one step, so a new table never shows only some.
-MAX_DEFAULT_SHARDS = 100
-
-type Resolver = Callable[[DataFrame], DataFrame]
-
-
-def by_hash(keys: Sequence[str]) -> str:
-    """A placement that spreads keys evenly."""
-    return f"xxhash64({', '.join(map(identifier, keys))})"
-
+PART = "part"
 
-def by_range(key: str, width: int = IDS_PER_RANGE) -> str:
-    """A placement for ids that grow with time: recent rows, which get the updates, lie together."""
-    return f"{identifier(key)} div {width}"
+MAX_PARTS_SETTING = "spark.quaystar.merge.maxParts"
+MAX_PARTS = 16
+# With this, each fold removes the folders that this run wrote and that earlier folds have replaced.
+DISCARD_SETTING = "spark.quaystar.merge.discardFolded"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of the store, cut into `shards` by `placement`, an SQL expression of its `keys`.
+    """A table of the store in which a later batch replaces the rows of its `keys`.
 
-    By default there is a shard per core of the cluster, up to `MAX_DEFAULT_SHARDS`. The rule is
-    recorded with the table when it is created, and holds from then on.
+    With a `resolver`, rows compete instead. It is an SQL query that reads all stored and new rows
+    of some keys from `{rivals}`, and returns the rows to keep. It must not matter to it how often,
+    or in how many steps, it sees a row; any batch may then be replayed.
     """
 
     store: Store
     name: str
     keys: Sequence[str]
-    placement: str
-    shards: int | None = None
+    resolver: str | None = None
+
+    @property
+    def parts_table(self) -> str:
+        return f"{self.name}_parts"
 
     def exists(self) -> bool:
-        return self.store.exists(self.name)
+        return self.store.exists(self.parts_table)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name).drop(SHARD)
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the initial rows. A table that has rows already is left as it is."""
-        if self.exists() and self.store.partitions(self.name):
-            log.warning("%s has rows already, and is left as it is", self.name)
-        else:
-            self._write(rows, self._rule())
+        return self.store.read(self.name)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply `updates` in one catalog change. Without a resolver, they have one row per key."""
+        is_visible = self.store.exists(self.name)
+        if is_visible and not self.exists():
+            raise ValueError(f"{self.name} was not created for merges; use another store")
+        if self.resolver:
+            updates = updates.sparkSession.sql(self.resolver, rivals=updates)
+        parts = self._parts()
+        self._write(updates, max(parts, default=-1) + 1)
+        if not is_visible:
+            view = self.store.qualified(self.name)
+            self.store.spark.sql(f"CREATE VIEW {view} AS {self._resolved(first=0)}")
+        if len(parts) >= int(self.store.spark.conf.get(MAX_PARTS_SETTING, str(MAX_PARTS))):
+            self.fold(self._first_to_fold())
+
+    def fold(self, first: int = 0) -> None:
+        """Resolve the parts from `first` on into that one; by default, all of them.
+
+        The later parts are dropped afterwards, the oldest first. Those that a stop leaves behind
+        say nothing new, so the view is right at every moment.
+        """
+        if self.store.spark.conf.get(DISCARD_SETTING, "false") == "true":
+            self.store.discard_superseded(self.parts_table)
+        self._write(self.store.spark.sql(self._resolved(first)), first)
+        for part in self._parts():
+            if part > first:
+                self.store.drop_partition(self.parts_table, PART, part)
+
+    def _first_to_fold(self) -> int:
+        stored = self.store.read(self.parts_table)
+        sizes = {part: stored_bytes(stored.where(F.col(PART) == part)) for part in self._parts()}
+        *older, first, _ = sizes
+        while older and sizes[older[-1]] <= sum(sizes[part] for part in sizes if part >= first):
+            first = older.pop()
+        return first
+
+    def _resolved(self, first: int) -> str:
+        """The query for the rows that the parts from `first` on amount to."""
+        stored, keys = self.store.qualified(self.parts_table), ", ".join(map(identifier, self.keys))
+        columns = ", ".join(map(identifier, self.store.read(self.parts_table).drop(PART).columns))
+        newest = f"SELECT max_by(struct({columns}), {PART}) AS won FROM {{rivals}} GROUP BY {keys}"
+        resolver = self.resolver or f"SELECT won.* FROM ({newest})"
+        return f"""
+            WITH oldest AS (SELECT * FROM {stored} WHERE {PART} = {first}),
+            later AS (SELECT {columns}, {PART} FROM {stored} WHERE {PART} > {first}),
+            rivals AS (
+                SELECT {columns}, {PART} FROM oldest SEMI JOIN later USING ({keys})
+                UNION ALL SELECT * FROM later
+            )
+            SELECT {columns} FROM oldest ANTI JOIN later USING ({keys})
+            UNION ALL
+            SELECT {columns} FROM ({resolver.format(rivals="rivals" if self.resolver else "later")})
+        """
 
-    def merge(self, updates: DataFrame, resolve: Resolver | None = None) -> None:
-        """Apply `updates`, which has one row per key.
+    def _parts(self) -> list[int]:
+        return sorted(map(int, self.store.partition_values(self.parts_table, PART)))
 
-        An update replaces the stored rows of its key. With `resolve`, it competes with them
-        instead: the function gets both, and returns the rows to keep. If it does not matter to
-        `resolve` how often it sees a row, a batch may be replayed, in part or in full.
-        """
-        rule = self._rule()
-        with materialized(updates, self.store.spark) as batch:
-            if not self.exists():
-                self._write(batch, rule)
-            elif touched := batch.agg(F.collect_set(F.expr(rule))).first()[0]:
-                stored = self.store.read(self.name).where(F.col(SHARD).isin(touched)).drop(SHARD)
-                self._write(self._merged(stored, batch, resolve), rule)
-
-    def _merged(self, stored: DataFrame, batch: DataFrame, resolve: Resolver | None) -> DataFrame:
-        changed = batch.select(*self.keys, F.lit(True).alias("is_updated"))
-        marked = join_dimension(stored, changed, self.keys)
-        if resolve:
-            rivals = marked.where("is_updated").drop("is_updated")
-            batch = resolve(rivals.unionByName(batch))
-        return marked.where(F.isnull("is_updated")).drop("is_updated").unionByName(batch)
-
-    def _rule(self) -> str:
-        if not self.exists():
-            cores = self.store.spark.sparkContext.defaultParallelism
-            return f"pmod({self.placement}, {self.shards or min(cores, MAX_DEFAULT_SHARDS)})"
-        if rule := self.store.partition_rule(self.name):
-            return rule
-        raise ValueError(f"{self.name} was not created for merges; use another store")
-
-    def _write(self, rows: DataFrame, rule: str) -> None:
-        """Rebalancing gives a shard few files, yet splits a large one over many tasks."""
-        sharded = rows.withColumn(SHARD, F.expr(rule)).hint("rebalance", SHARD)
-        self.store.replace_partitions(self.name, sharded, SHARD, rule)
+    def _write(self, rows: DataFrame, part: int) -> None:
+        self.store.replace_partitions(self.parts_table, rows.withColumn(PART, F.lit(part)), PART)

@@ -9,6 +9,7 @@ import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any, Self
 from urllib.parse import unquote
 
@@ -17,14 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaystar.functions.quoting import identifier, literal
-from quaystar.runtime import scratch_namespace, side_by_side, subfolders, unique_name
+from quaystar.runtime import (
+    discard_own,
+    ensure_folder,
+    own_folder,
+    scratch_namespace,
+    side_by_side,
+    subfolders,
+)
 from quaystar.sinks.namespace import Namespace
 
 log = logging.getLogger(__name__)
 
 SESSION_CATALOG = "spark_catalog"
 SNAPSHOT = "snapshot"
-RULE_PROPERTY = "partition_rule"
+SET_ASIDE = "set_aside"
 
 type Listener = Callable[[str], None]
 
@@ -73,32 +81,50 @@ class Store(Namespace):
         return f"{SESSION_CATALOG}.{identifier(self.namespace)}"
 
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run a caller's SQL, in which bare table names mean this store's tables."""
-        before = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(identifier(self.namespace))
-        try:
-            return self.spark.sql(text, args=dict(args or {}))
-        finally:
-            self.spark.catalog.setCurrentDatabase(before)
+        """Run a caller's SQL, in which bare table names mean this store's tables.
+
+        It runs in a copy of the session, so no other thread sees the current namespace change.
+        """
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.sql(f"USE {self.sql_name}")
+        return session.sql(text, args=dict(args or {}))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create the table from the rows' types if it is absent, then replace all its rows."""
         self.publish(self.stage(table, rows))
 
     def redefine(self, table: str, rows: DataFrame) -> None:
-        """Replace the table's definition as well as its rows, once those are written in full."""
+        """Replace the table's definition as well as its rows, once those are written in full.
+
+        That is one catalog change, unless the columns differ; then the table is briefly absent.
+        """
         snapshot = self._write(table, rows)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        if self.exists(table) and not self._can_switch(snapshot):
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self.publish(snapshot)
 
     def stage(self, table: str, rows: DataFrame) -> Snapshot:
         """The slow half of `replace`: write the rows, and leave the table as it is."""
         if self.exists(table):
-            if self._details(table).get("partition_columns"):
-                raise ValueError(f"{table} is kept by incremental loads; refresh another store")
-            rows = fit_to_table(rows, table, self.read(table).schema)
+            rows = fit_to_table(rows, table, self._definition(table, rows))
         return self._write(table, rows)
 
+    def stage_sorting_out(
+        self, table: str, rows: DataFrame, column: str
+    ) -> tuple[Snapshot, DataFrame]:
+        """`stage` the rows whose struct `column` is null, and return its fields for the others.
+
+        One write serves both, so `rows` is computed only once.
+        """
+        schema, folder = self._definition(table, rows.drop(column)), self._new_folder(table)
+        fitted = fit_to_table(rows, table, StructType([*schema, rows.schema[column]]))
+        marked = fitted.withColumn(SET_ASIDE, F.isnotnull(column))
+        marked.write.partitionBy(SET_ASIDE).parquet(folder)
+        snapshot = Snapshot(table, f"{folder}/{SET_ASIDE}=false", schema)
+        ensure_folder(self.spark, snapshot.folder)
+        others = self.spark.read.schema(marked.schema).parquet(folder).where(SET_ASIDE)
+        return snapshot, others.select(f"{column}.*")
+
     def publish(self, snapshot: Snapshot) -> None:
         """The quick half of `replace`: one catalog change makes the staged rows the table's."""
         name, folder = self.qualified(snapshot.table), literal(snapshot.folder)
@@ -109,43 +135,44 @@ class Store(Namespace):
         log.info("stored %s", name)
 
     def publish_together(
-        self, writes: Iterable[Callable[[], Snapshot]], on_stored: Listener | None = None
+        self,
+        writes: Iterable[Callable[[], Iterable[Snapshot]]],
+        on_stored: Listener | None = None,
     ) -> None:
         """Stage several tables side by side, and let them go live only if every write succeeded.
 
         `on_stored` hears the name of each table as it goes live.
         """
-        for snapshot in side_by_side(self.spark, writes):
+        for snapshot in chain.from_iterable(side_by_side(self.spark, writes)):
             self.publish(snapshot)
             if on_stored:
                 on_stored(snapshot.table)
 
-    def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, rule: str | None = None
-    ) -> None:
-        """Replace each partition that `rows` has a value of `column` for, and touch no other.
+    def replace_partitions(self, table: str, rows: DataFrame, *columns: str) -> None:
+        """Replace each partition that `rows` has values of `columns` for, and touch no other.
 
         Each partition is switched on its own, so a stopped call is finished by repeating it. An
-        absent table is created, and remembers the `rule` by which `column` is computed.
+        absent table is created.
         """
         name, folder, exists = self.qualified(table), self._new_folder(table), self.exists(table)
         if exists:
-            if self._details(table).get("partition_columns") != [column]:
-                raise ValueError(f"{table} is not partitioned by {column}")
+            if self._details(table).get("partition_columns") != list(columns):
+                raise ValueError(f"{table} is not partitioned by {', '.join(columns)}")
             rows = fit_to_table(rows, table, self.read(table).schema)
-        rows.write.partitionBy(column).parquet(folder)
+        rows.write.partitionBy(*columns).parquet(folder)
         if not exists:
             self.spark.sql(
-                f"{_create_table(name, rows.schema)} PARTITIONED BY ({identifier(column)}) "
-                f"LOCATION {literal(self._table_folder(table))} "
-                + (f"TBLPROPERTIES ({RULE_PROPERTY} = {literal(rule)})" if rule else "")
+                f"{_create_table(name, rows.schema)} "
+                f"PARTITIONED BY ({', '.join(map(identifier, columns))}) "
+                f"LOCATION {literal(self._table_folder(table))}"
             )
-        known, added = set(self.partitions(table)), []
-        for subfolder in subfolders(self.spark, folder):
-            value = _partition_value(subfolder)
-            partition = f"PARTITION ({identifier(column)} = {literal(value)})"
-            location = f"LOCATION {literal(f'{folder}/{subfolder}')}"
-            if value in known:
+        written, known, added = [folder], self._partitions(table), []
+        for _ in columns:
+            written = [f"{path}/{sub}" for path in written for sub in subfolders(self.spark, path)]
+        for path in written:
+            values = _partition_of(path.removeprefix(f"{folder}/"))
+            partition, location = _partition_clause(values), f"LOCATION {literal(path)}"
+            if values in known:
                 self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
             else:
                 added.append(f"{partition} {location}")
@@ -153,19 +180,20 @@ class Store(Namespace):
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
         log.info("stored partitions of %s", name)
 
-    def partitions(self, table: str) -> list[str]:
-        """The values, as text, that a partitioned table has partitions for."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return [_partition_value(row.partition) for row in listed]
+    def drop_partition(self, table: str, column: str, value: object) -> None:
+        """Take a partition out of the catalog. Its files stay, as superseded."""
+        partition = _partition_clause({column: str(value)})
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP {partition}")
 
-    def partition_rule(self, table: str) -> str | None:
-        """The `rule` with which `replace_partitions` created the table, if any."""
-        return self._details(table).get("table_properties", {}).get(RULE_PROPERTY)
+    def partition_values(self, table: str, column: str) -> set[str]:
+        """The values of `column`, as text, that the table has partitions for, if it exists."""
+        partitions = self._partitions(table) if self.exists(table) else []
+        return {values[column] for values in partitions}
 
     def superseded_folders(self, table: str) -> list[str]:
         """Folders of earlier or abandoned writes, which the table no longer reads.
 
-        The store deletes nothing. Retention may remove these once no reader or load is running.
+        Retention may remove these once no reader or load is running.
         """
         root = self._table_folder(table)
         in_use = {part for file in self.read(table).inputFiles() for part in file.split("/")[:-1]}
@@ -175,6 +203,31 @@ class Store(Namespace):
             if folder.startswith(SNAPSHOT) and folder not in in_use
         ]
 
+    def discard_superseded(self, table: str) -> None:
+        """Remove those of the `superseded_folders` that this very run has written."""
+        discard_own(self.spark, self.superseded_folders(table))
+
+    def _definition(self, table: str, rows: DataFrame) -> StructType:
+        """The columns that a refresh of the table has to fill: its own, or else those of `rows`."""
+        if not self.exists(table):
+            return rows.schema
+        details = self._details(table)
+        if details.get("partition_columns") or details["type"] == "VIEW":
+            raise ValueError(f"{table} is kept by incremental loads; refresh another store")
+        return self.read(table).schema
+
+    def _can_switch(self, snapshot: Snapshot) -> bool:
+        """Whether the table needs nothing but a new location to show the snapshot."""
+        details = self._details(snapshot.table)
+        is_plain = not {"partition_columns", "num_buckets"} & details.keys()
+        is_ours = (details["type"], details.get("provider")) == ("EXTERNAL", "parquet")
+        columns = self.read(snapshot.table).schema.simpleString()
+        return is_plain and is_ours and columns == snapshot.schema.simpleString()
+
+    def _partitions(self, table: str) -> list[dict[str, str]]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return [_partition_of(row.partition) for row in listed]
+
     def _write(self, table: str, rows: DataFrame) -> Snapshot:
         snapshot = Snapshot(table, self._new_folder(table), rows.schema)
         rows.write.parquet(snapshot.folder)
@@ -190,12 +243,19 @@ class Store(Namespace):
         return f"{root.rstrip('/')}/{table.lower()}.snapshots"
 
     def _new_folder(self, table: str) -> str:
-        return f"{self._table_folder(table)}/{unique_name(SNAPSHOT)}"
+        return own_folder(self._table_folder(table), SNAPSHOT)
 
 
 def _create_table(name: str, schema: StructType) -> str:
     return f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
 
 
-def _partition_value(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2])
+def _partition_of(path: str) -> dict[str, str]:
+    """The value of each column in a path such as `month=2024-01-01/load_number=3`."""
+    levels = (level.partition("=") for level in path.split("/"))
+    return {unquote(column): unquote(value) for column, _, value in levels}
+
+
+def _partition_clause(values: Mapping[str, str]) -> str:
+    terms = (f"{identifier(column)} = {literal(value)}" for column, value in values.items())
+    return f"PARTITION ({', '.join(terms)})"

@@ -10,11 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaystar.functions.cells import typed_cells_of
 from quaystar.functions.csv_lines import content, fields, unescape
-from quaystar.functions.measures import any_of, names_where, sum_if
+from quaystar.functions.measures import any_of, sum_if
 from quaystar.model import EXTRACTS, Extract
-from quaystar.operators.cleaning import valid_rows
+from quaystar.operators.cleaning import REJECTED, judged_rows
 from quaystar.operators.columns import with_columns_once
 from quaystar.operators.joins import KEY_ROWS, Lookup, join_dimension, key_rows
 from quaystar.runtime import materialize
@@ -68,33 +67,66 @@ def split_into_cells(lines: DataFrame, extract: Extract, root: str) -> DataFrame
     places = {name: f"place_of_{name}" for name in extract.columns}
     body = _layouts(lines, places, extract.separator).attach(lines.where(~_is_header()))
     body = with_columns_once(body, {"content": _content()}).where(F.col("content") != "")
-    problem = (
-        F.when(F.isnull("header_fields"), "unreadable_header")
-        .when(F.isnull("fields"), "broken_quotes")
-        .when(F.array_size("fields") > F.col("header_fields"), "too_many_fields")
-    )
     cells = {name: unescape(F.get("fields", F.col(place) - 1)) for name, place in places.items()}
     split = with_columns_once(body, {"fields": fields(F.col("content"), extract.separator)})
-    judged = with_columns_once(split, {"problem": problem, **cells})
+    judged = with_columns_once(split, {"problem": _problem(F.col("header_fields")), **cells})
     return judged.select("fichier", "num_ligne", "ligne", "problem", *cells)
 
 
-def accepted_lines(cells: DataFrame, extract: Extract) -> DataFrame:
-    """The clean rows of `split_into_cells`, with `copies`, the number of lines that gave each."""
-    readable = cells.where(F.isnull("problem"))
-    return valid_rows(readable, extract).groupBy(*extract.columns).agg(F.count("*").alias("copies"))
+def judged_lines(cells: DataFrame, extract: Extract) -> DataFrame:
+    """The clean rows of `split_into_cells`, with `copies`, the number of lines that gave each.
+
+    Each unreadable or malformed line gives a row too, which has the struct `rejected`: its file,
+    number and text, its `problem`, and if it could be read its `malformed_columns`.
+    """
+    line = F.col(REJECTED)
+    reported = F.struct(
+        *(line[name].alias(name) for name in ("fichier", "num_ligne", "ligne")),
+        F.coalesce(line.problem, F.lit("malformed_cell")).alias("problem"),
+        F.when(F.isnull(line.problem), line.malformed_columns).alias("malformed_columns"),
+    )
+    return (
+        judged_rows(cells, extract, F.isnotnull("problem"))
+        .groupBy(*extract.columns, REJECTED)
+        .agg(F.count("*").alias("copies"))
+        .withColumn(REJECTED, F.when(F.isnotnull(line), reported))
+    )
+
+
+def split_by_own_header(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """The layouts of files whose columns are not known beforehand, and their data lines.
 
+    A layout is a `folder` and the sorted `names` of a header, under a `layout_id`. A line has the
+    `cells` of its layout in that order, which are null past its end. If it cannot be read, or its
+    file's header is absent, broken, or has empty or repeated names, it has a `problem` and its text
+    instead. Empty lines, and lines that repeat their header, are skipped.
+    """
+    split = with_columns_once(lines, {"content": _content()})
+    split = with_columns_once(split, {"fields": F.transform(_fields_by_folder(root), unescape)})
+    header, names, folder = F.col("header"), F.col("names"), F.col("folder")
+    distinct_names = F.array_distinct(F.array_remove(F.transform(header, F.lower), ""))
+    headers = (
+        split.where(_is_header())
+        .select("fichier", F.col("fields").alias("header"), F.sort_array("fields").alias("names"))
+        .where(F.array_size(distinct_names) == F.array_size(header))
+        .withColumn("folder", F.regexp_replace("fichier", r"/?[^/]*\z", ""))
+        .withColumn("layout_id", F.left(F.md5(F.to_json(F.struct(folder, names))), F.lit(16)))
+        .withColumn("places", F.transform(names, lambda name: F.array_position(header, name) - 1))
+    )
+    sizes = lines.groupBy("fichier").agg(key_rows())
+    files = Lookup(sizes.join(headers, "fichier", "left"), ["fichier"])
 
-def rejected_lines(cells: DataFrame, extract: Extract) -> DataFrame:
-    """The unreadable and malformed lines of `split_into_cells`, with file and line number."""
-    readable = F.isnull("problem")
-    malformed = {cell.name: cell.malformed for cell in typed_cells_of(extract)}
-    return cells.where(~readable | any_of(malformed.values())).select(
+    is_data = (F.col("content") != "") & ~F.col("fields").eqNullSafe(header)
+    problem = _problem(F.array_size(header))
+    cells = F.transform("places", lambda place: F.get("fields", place))
+    body = files.attach(split).where(is_data | F.isnull(header))
+    return files.table.select(folder, "layout_id", names).dropna().distinct(), body.select(
         "fichier",
         "num_ligne",
-        "ligne",
-        F.coalesce("problem", F.lit("malformed_cell")).alias("problem"),
-        F.when(readable, names_where(malformed)).alias("malformed_columns"),
+        F.when(F.isnotnull(problem), F.col("ligne")).alias("ligne"),
+        problem.alias("problem"),
+        F.when(F.isnull(problem), cells).alias("cells"),
+        "layout_id",
     )
 
 
@@ -104,12 +136,7 @@ def audit_files(lines: DataFrame, root: str) -> DataFrame:
     `first_copy` is the smallest path among the files with the very same lines. Files are compared
     by line count and by a 128-bit digest that is folded line by line, in any order.
     """
-    width = F.when(F.col("content") == "", 0)
-    for separator in sorted({extract.separator for extract in EXTRACTS} - {","}):
-        uses_it = any_of(_lies_under(root, e) for e in EXTRACTS if e.separator == separator)
-        width = width.when(uses_it, F.array_size(fields(F.col("content"), separator)))
-    width = width.otherwise(F.array_size(fields(F.col("content"), ",")))
-
+    width = F.when(F.col("content") == "", 0).otherwise(F.array_size(_fields_by_folder(root)))
     halves = {f"hash_{seed}": F.xxhash64(F.lit(seed), "num_ligne", "ligne") for seed in (1, 2)}
     shapes = (
         with_columns_once(lines, {"content": _content()})
@@ -164,6 +191,24 @@ def _count_shapes(shapes: DataFrame, digest: Column) -> DataFrame:
     )
 
 
+def _fields_by_folder(root: str) -> Column:
+    """The fields of `content`, split as the extract of its folder is, and elsewhere at commas."""
+    split = fields(F.col("content"), ",")
+    for separator in sorted({extract.separator for extract in EXTRACTS} - {","}):
+        uses_it = any_of(_lies_under(root, e) for e in EXTRACTS if e.separator == separator)
+        split = F.when(uses_it, fields(F.col("content"), separator)).otherwise(split)
+    return split
+
+
+def _problem(header_fields: Column) -> Column:
+    """Why a line with these `fields` cannot be read; null if it can."""
+    return (
+        F.when(F.isnull(header_fields), "unreadable_header")
+        .when(F.isnull("fields"), "broken_quotes")
+        .when(F.array_size("fields") > header_fields, "too_many_fields")
+    )
+
+
 def _lies_under(root: str, extract: Extract) -> Column:
     return F.col("fichier").startswith(f"{root}/{extract.name}/")
 

@@ -6,11 +6,16 @@ from functools import partial
 from typing import Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from quaystar.functions.csv_lines import fields, is_part_of_a_record, unescape
+from quaystar.functions.measures import any_of
 from quaystar.model import RECEIVED_AT, Extract
 from quaystar.operators.cleaning import UNREADABLE_LINE, clean_rows
+from quaystar.operators.columns import with_columns_once
 from quaystar.runtime import path_exists, side_by_side
 
 FORMATS = ("csv", "parquet")
@@ -50,8 +55,9 @@ def csv_options(separator: str) -> dict[str, str | bool]:
 class ExtractFolder:
     """A folder that holds each extract as `<name>.<format>`: one file, or a folder of parts.
 
-    Set `multiline` if quoted CSV cells may hold line breaks. Spark cannot split such files, so a
-    large extract should then come in many parts.
+    A CSV line with broken quotes is unreadable, and costs no other line. Set `multiline` if quoted
+    cells may hold line breaks. A broken quote then leaves open where the records end, so it fails
+    the load; and Spark cannot split such files, so a large extract should come in many parts.
     """
 
     path: str
@@ -94,21 +100,54 @@ class ExtractFolder:
         CSV parts must have their columns in the extract's order; any other header stops the stream.
         """
         reader, schema = spark.readStream.format(self.format), raw_schema(extract)
-        if self.format == "csv":
-            reader = reader.options(**csv_options(extract.separator), multiLine=self.multiline)
-            schema = schema.add(UNREADABLE_LINE, StringType())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.format == "csv":
+            return self._csv_cells(reader, extract, schema.names, schema.names)
         return reader.schema(schema).load(self.location(extract))
 
     def _read_csv(self, spark: SparkSession, extract: Extract) -> DataFrame:
-        location, schema = self.location(extract), raw_schema(extract)
-        reader = spark.read.options(**csv_options(extract.separator), multiLine=self.multiline)
-        header = reader.csv(location).columns
-        if sorted(header) != sorted(schema.names):
-            raise ExtractError(f"{location} has the columns {header}, not {schema.names}")
-        as_filed = StructType([schema[name] for name in header]).add(UNREADABLE_LINE, StringType())
-        return reader.schema(as_filed).csv(location).select(*schema.names, UNREADABLE_LINE)
+        location, expected = self.location(extract), raw_schema(extract).names
+        headings = spark.read.options(**self._csv_options(extract)).csv(location).columns
+        names = [heading.strip('"') for heading in headings]
+        if sorted(names) != sorted(expected):
+            raise ExtractError(f"{location} has the columns {names}, not {expected}")
+        if self.multiline:
+            _refuse_broken_quotes(spark, location, extract.separator)
+        return self._csv_cells(spark.read, extract, headings, names)
+
+    def _csv_options(self, extract: Extract) -> dict[str, str | bool]:
+        """Spark guesses its way through broken quotes, so it must stop there or leave them be."""
+        if self.multiline:
+            quoting = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+        else:
+            quoting = {"quote": "", "escape": ""}
+        return csv_options(extract.separator) | quoting
+
+    def _csv_cells(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        extract: Extract,
+        headings: Sequence[str],
+        names: Sequence[str],
+    ) -> DataFrame:
+        """The raw cells of files that have the columns `names`, spelt as in `headings`."""
+        texts = StructType([StructField(name, StringType()) for name in headings])
+        schema = texts.add(UNREADABLE_LINE, StringType())
+        reader = reader.options(**self._csv_options(extract)).schema(schema)
+        rows = reader.csv(self.location(extract)).toDF(*names, UNREADABLE_LINE)
+        if self.multiline:
+            runs_on = F.col(UNREADABLE_LINE).rlike(r"[^\r\n][\r\n]++[^\r\n]")
+            refusal = F.raise_error(f"{self.location(extract)} has an unclosed quote")
+            rows = rows.where(F.when(runs_on, refusal).otherwise(True))
+        else:
+            rows = _unquote(rows, names, extract.separator)
+        columns = (F.col(field.name).try_cast(field.dataType) for field in raw_schema(extract))
+        if extract.restated:
+            undated = F.isnull(F.col(RECEIVED_AT).try_cast(TimestampNTZType()))
+            line = F.when(undated, _line(names, extract.separator))
+            rows = rows.withColumn(UNREADABLE_LINE, F.coalesce(UNREADABLE_LINE, line))
+        return rows.select(*columns, UNREADABLE_LINE)
 
     def _read_parquet(self, spark: SparkSession, extract: Extract) -> DataFrame:
         """Under a given schema, an absent column would read as null and cost every row."""
@@ -132,3 +171,33 @@ def read_all_raw(spark: SparkSession, folder: str, extracts: Sequence[Extract])
 def read_clean(spark: SparkSession, folder: str, extract: Extract) -> DataFrame:
     """The clean rows of an extract in `folder`."""
     return clean_rows(read_raw(spark, folder, extract), extract)
+
+
+def _line(names: Sequence[str], separator: str) -> Column:
+    """The line that was cut at every separator into the columns `names`."""
+    return F.coalesce(UNREADABLE_LINE, F.array_join(F.array(*names), separator, ""))
+
+
+def _unquote(rows: DataFrame, names: Sequence[str], separator: str) -> DataFrame:
+    """Split the lines that hold a quote once more, strictly."""
+    line, split = _line(names, separator), F.col("fields")
+    has_quote = any_of(F.col(name).contains('"') for name in (*names, UNREADABLE_LINE))
+    rows = with_columns_once(rows, {"quoted": F.when(has_quote, line)})
+    rows = with_columns_once(rows, {"fields": fields(F.col("quoted"), separator)})
+    cells = {
+        name: F.when(F.isnull(split), F.col(name)).otherwise(unescape(F.get(split, place)))
+        for place, name in enumerate(names)
+    }
+    is_whole = F.array_size(split).eqNullSafe(len(names))
+    unreadable = F.when(~is_whole, F.coalesce("quoted", UNREADABLE_LINE))
+    return with_columns_once(rows, {**cells, UNREADABLE_LINE: unreadable})
+
+
+def _refuse_broken_quotes(spark: SparkSession, location: str, separator: str) -> None:
+    """Raise if a file has an odd number of quotes, or a line that fits into no sound record."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_sound = (F.sum(quotes) % 2 == 0) & F.every(is_part_of_a_record(line, separator))
+    by_file = spark.read.text(location).where(line.contains('"')).groupBy("_metadata.file_path")
+    if broken := by_file.agg(is_sound.alias("is_sound")).where("NOT is_sound").first():
+        raise ExtractError(f"{broken.file_path} has an unclosed or stray quote")

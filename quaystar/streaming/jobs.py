@@ -26,7 +26,7 @@ from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp, valid_
 from quaystar.plans.quarantine import quarantine_table
 from quaystar.reports.sales import warehouse_countries
 from quaystar.runtime import materialize
-from quaystar.sinks.keyed import KeyedTable, by_hash, by_range
+from quaystar.sinks.keyed import KeyedTable
 from quaystar.streaming.repeats import drop_repeats
 from quaystar.streaming.runner import StreamRunner
 
@@ -35,19 +35,17 @@ SLIPPAGE_TABLE = "delivery_slippage"
 
 def stock_levels_table(runner: StreamRunner) -> KeyedTable:
     """The table that `track_stock` keeps."""
-    keys = ["id_produit", "id_entrepot"]
-    return KeyedTable(runner.store, "stock_levels", keys, by_hash(keys))
+    return KeyedTable(runner.store, "stock_levels", ["id_produit", "id_entrepot"])
 
 
 def weekly_revenue_table(runner: StreamRunner) -> KeyedTable:
-    """The table that `track_weekly_revenue` keeps; a batch rewrites only the years it touches."""
-    keys = ["week_start", "id_entrepot"]
-    return KeyedTable(runner.store, "weekly_revenue", keys, "year(week_start)")
+    """The table that `track_weekly_revenue` keeps."""
+    return KeyedTable(runner.store, "weekly_revenue", ["week_start", "id_entrepot"])
 
 
 def delivery_status_table(runner: StreamRunner) -> KeyedTable:
     """The table that `track_delivery_status` keeps."""
-    return KeyedTable(runner.store, "delivery_status", ["id_commande"], by_range("id_commande"))
+    return KeyedTable(runner.store, "delivery_status", ["id_commande"])
 
 
 def stage_orders(runner: StreamRunner, load_date: date | None = None) -> list[StreamingQuery]:

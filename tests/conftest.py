@@ -94,13 +94,20 @@ def shop_folder(tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_extracts():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_folder():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_extracts():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_extracts(sample_folder):
+    return str(sample_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_extracts(sample_folder):
+    return str(sample_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

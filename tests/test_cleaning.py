@@ -77,6 +77,20 @@ def test_a_typed_table_of_any_schema_is_cleaned(spark):
     assert bag(clean_table(cleaned, day)) == bag(cleaned)
 
 
+def test_rows_that_differ_only_in_an_earlier_load_date_are_repeats(spark):
+    day, earlier = date(2025, 4, 1), [(date(2024, 1, 1), 7), (date(2024, 2, 1), 7)]
+    cleaned = clean_table(frame(spark, f"{LOAD_DATE} date, id int", earlier), day)
+    assert bag(cleaned) == bag(clean_table(cleaned, day)) == {(day, 7): 1}
+
+
+def test_maps_are_equal_whatever_the_order_of_their_entries(spark):
+    maps = ["map('a', 1, 'b', 2)", "map('b', 2, 'a', 1)", "map('a', 1, 'b', 3)"]
+    rows = ", ".join(f"({each}, array(named_struct('inner', map(0, {each}))))" for each in maps)
+    cleaned = clean_table(spark.sql(f"VALUES {rows} AS t(`flat.map`, nested)"))
+    assert cleaned.columns == ["flat.map", "nested", LOAD_DATE]
+    assert sorted(row[0]["b"] for row in cleaned.collect()) == [2, 3]
+
+
 def test_the_load_date_is_today_by_default(spark):
     assert clean_table(spark.range(3)).where(F.col(LOAD_DATE) == F.current_date()).count() == 3
 

@@ -5,8 +5,10 @@ import shlex
 import pytest
 
 from quaystar.cli import main
+from quaystar.plans.refresh import copy_to_database
 from quaystar.quality.checks import CheckFailed
 from quaystar.runtime import unique_name
+from quaystar.sinks.database import URL_SETTING
 from quaystar.sinks.store import Store
 from tests.shop import SHOP
 from tests.support import as_text
@@ -48,6 +50,28 @@ def test_a_store_is_refreshed_checked_and_put_to_use(run, store, shop_folder):
     assert as_text(store.read("risks").where("risk BETWEEN 0 AND 1"), "id_commande") == ["3"]
 
 
+def test_the_database_copy_is_checked_and_queried(spark, run, store, shop_folder, database, caplog):
+    export = f"--export-project spark_catalog --export-dataset {store.namespace}_analytics"
+    run(f"refresh --base-folder {shop_folder} {export}")
+    spark.conf.set(URL_SETTING, database.url)
+    try:
+        with pytest.raises(CheckFailed, match="the database lacks dim_produit"):
+            run(f"check {export} --database")
+        copy_to_database(store, database)
+        orders, sites = store.read("stg_commandes"), store.read("dim_entrepot")
+        database.refresh("STG_Commandes", orders.limit(0))
+        database.refresh("dim_entrepot", sites.union(sites).where("id_entrepot = 'W1'"))
+        caplog.clear()
+        run(f"check {export} --database")
+        assert [r.message for r in caplog.records if r.levelname == "WARNING"] == [
+            "dim_entrepot is different in the database: 1 rows are missing, 1 are extra",
+            "stg_commandes is empty in the database: 5 rows are missing, 0 are extra",
+        ]
+        assert "101.75" in run("""sql 'SELECT "CA" FROM fact_commandes' --database""")
+    finally:
+        spark.conf.unset(URL_SETTING)
+
+
 def test_extracts_are_examined_without_a_refresh(run, store, shop_folder):
     run(f"query cleaning_audit --base-folder {shop_folder} --into audit")
     assert "commandes|8|1|1|1|5" in as_text(store.read("audit"))
@@ -65,3 +89,5 @@ def test_files_are_ingested_streamed_and_loaded_by_month(run, store, tmp_path):
     run(f"stream stock --base-folder {tmp_path} --checkpoints {tmp_path}/state")
     tables = ("file_audit", "dropped_mouvements", "stg_mouvements", "stock_levels")
     assert [store.read(table).count() for table in tables] == [1, 5, 5, 4]
+    adopted, *columns = run(f"adopt --drop-folder {tmp_path}/drop").split()
+    assert "quantite:INT" in columns and store.read(adopted).count() == 5

@@ -1,7 +1,10 @@
 """Drop folders. The files here are made up, and many lines are corrupted on purpose."""
 
+from datetime import date
+
 from quaystar.model import MOVEMENTS
 from quaystar.plans.ingest import ingest_files, ingested_table, rejected_lines_table
+from quaystar.plans.undeclared import REJECTED_TABLE, load_undeclared, summarize
 from quaystar.sources.drop_folder import LINE_SCHEMA, audit_files, read_lines
 from tests.support import as_text, bag, frame
 
@@ -45,6 +48,34 @@ def test_good_lines_are_stored_and_bad_ones_quarantined_with_their_place(spark,
     ]
 
 
+def test_undeclared_files_form_a_typed_table_for_each_layout(spark, store):
+    backwards = "unit.note;sold;price;id"
+    files = {
+        "a": ["id;price;sold;unit.note", "1;2.5;true;x", "01;2.50;TRUE;x", "2;;false;y", '3;"1'],
+        "b": [backwards, "é;false;-0;4", "", backwards, "1;2;3;4;5"],
+        "c": ["id;ID", "1;2"],
+        "d": ["only"],
+    }
+    for _ in range(2):
+        tables = load_undeclared(store, lines_of(spark, files), "in", date(2025, 4, 1))
+    assert len(store.tables()) == 3
+    assert as_text(summarize(store, tables).drop("folder", "layout")) == [
+        "id|INT|2|2|5.0",
+        "only|NVARCHAR(255)|0|0|0.0",
+        "price|FLOAT|2|2|2.5",
+        "sold|BIT|2|2|1.0",
+        "unit.note|NVARCHAR(255)|2|2|2.0",
+    ]
+    (wide,) = (store.read(table.name) for table in tables if "id" in table.sql_types)
+    assert as_text(wide) == ["1|2.5|True|x|2025-04-01", "4|0.0|False|é|2025-04-01"]
+    assert as_text(store.read(REJECTED_TABLE).drop("ligne")) == [
+        "in/mouvements/a.csv|5|broken_quotes",
+        "in/mouvements/b.csv|5|too_many_fields",
+        "in/mouvements/c.csv|1|unreadable_header",
+        "in/mouvements/c.csv|2|unreadable_header",
+    ]
+
+
 def test_the_audit_counts_shapes_and_finds_copies(spark):
     assert as_text(audit_files(lines_of(spark, FILES | {"d": FILES["a"]}), "in")) == [
         "in/mouvements/a.csv|5|1|1|1|1|2|in/mouvements/a.csv",

@@ -4,11 +4,20 @@ import pytest
 
 from quaystar.model import MOVEMENTS, ORDERS
 from quaystar.operators.cleaning import clean_rows, rejected_rows
+from quaystar.plans.quarantine import quarantine_table
+from quaystar.plans.refresh import load_extracts
 from quaystar.quality.profiles import cleaning_audit
 from quaystar.sources.extracts import ExtractError, ExtractFolder, read_clean
 from tests.support import as_text
 
 HEADER = ";".join(MOVEMENTS.columns)
+GOOD_LINES = [f"A;W;stockage;{units};03/02/2024" for units in range(100)]
+BROKEN_LINES = [
+    'A;W;"stockage;5;03/02/2024',
+    'A;W;stockage;5;"03/02/2024',
+    'A;W;sto"ck"age;5;03/02/2024',
+    'A;"W"x;stockage;5;03/02/2024',
+]
 
 
 @pytest.fixture
@@ -45,6 +54,34 @@ def test_lines_of_the_wrong_width_are_set_aside_and_accounted_for(read):
     assert as_text(cleaning_audit(cells, MOVEMENTS)) == ["3|1|1|0|1"]
 
 
+@pytest.mark.parametrize("broken", BROKEN_LINES)
+def test_a_line_with_broken_quotes_is_set_aside_and_costs_no_other(read, broken):
+    cells = read("\n".join([HEADER, broken, *GOOD_LINES]))
+    assert clean_rows(cells, MOVEMENTS).count() == len(GOOD_LINES)
+    assert as_text(rejected_rows(cells, MOVEMENTS), "unreadable_line") == [broken]
+
+
+@pytest.mark.parametrize("broken", [*BROKEN_LINES, "\n".join(BROKEN_LINES[:2])])
+def test_broken_quotes_fail_a_load_whose_cells_may_span_lines(read, store, broken):
+    with pytest.raises(Exception, match="(?i)quote"):
+        cells = read("\n".join([HEADER, broken, *GOOD_LINES]), multiline=True)
+        load_extracts(store, [(MOVEMENTS, cells)])
+    assert store.tables() == []
+
+
+def test_the_header_may_be_quoted(read):
+    header = ";".join(f'"{name}"' for name in MOVEMENTS.columns)
+    assert clean_rows(read(f"{header}\n{GOOD_LINES[0]}"), MOVEMENTS).count() == 1
+
+
+def test_a_load_keeps_every_copy_of_a_rejected_row(read, store):
+    bad = "A;W;stockage;five;03/02/2024"
+    load_extracts(store, [(MOVEMENTS, read("\n".join([HEADER, bad, bad, *GOOD_LINES * 2])))])
+    assert store.read(MOVEMENTS.table).count() == len(GOOD_LINES)
+    rejected = store.read(quarantine_table(MOVEMENTS))
+    assert as_text(rejected) == ["A|W|stockage|five|03/02/2024|None|['quantite']"] * 2
+
+
 def test_a_header_alone_is_an_empty_extract(read):
     assert clean_rows(read(HEADER + "\n"), MOVEMENTS).isEmpty()
 

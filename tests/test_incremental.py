@@ -1,9 +1,13 @@
 """Loads that change part of a table: their results, and what a replay or a stop does to them."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 from quaystar.incremental.month_reload import loaded_months, reload_months
-from quaystar.incremental.order_totals import OrderTotals
+from quaystar.incremental.order_totals import SUMS_TABLE, OrderTotals
 from quaystar.incremental.restatements import CurrentDeliveries, CurrentProducts, product_history
 from quaystar.model import (
     DELIVERIES,
@@ -27,15 +31,26 @@ def delivery(id, status, received=""):
     return f"{id}|K|A|01/01/2024|02/01/2024|03/01/2024|1|{status}|W|{received}".rstrip("|")
 
 
-def test_the_latest_product_wins_however_batches_are_ordered_or_replayed(spark, store):
+def apply_in_order(current, order, listed, newer, older):
+    """Each letter is a step: Listings, the Newer, Older or an Empty batch, or a Fold."""
+    steps = {
+        "L": lambda: current.add_listings(listed),
+        "N": lambda: current.merge(newer),
+        "O": lambda: current.merge(older),
+        "E": lambda: current.merge(older.limit(0)),
+        "F": current.table.fold,
+    }
+    for letter in order:
+        steps[letter]()
+    return current
+
+
+@pytest.mark.parametrize("order", ["LNOENL", "NL", "ONFL", "LOFNF"])
+def test_the_latest_product_wins_however_batches_are_ordered_or_replayed(spark, store, order):
     listed = clean(spark, PRODUCTS, product("A", "a"), product("A", "b"), product("B", "z"))
     newer = clean(spark, PRODUCT_UPDATES, *(product(id, "new", "2024-02-01") for id in "BC"))
     older = clean(spark, PRODUCT_UPDATES, *(product(id, "old", "2024-01-01") for id in "BC"))
-    current = CurrentProducts(store, shards=2)
-    current.create(listed)
-    for batch in (newer, older, older.limit(0), newer):
-        current.merge(batch)
-    current.create(listed)
+    current = apply_in_order(CurrentProducts(store), order, listed, newer, older)
     assert as_text(current.read(), "id_produit", "nom_produit", "action") == [
         "A|b|kept",
         "B|new|updated",
@@ -43,12 +58,13 @@ def test_the_latest_product_wins_however_batches_are_ordered_or_replayed(spark,
     ]
 
 
-def test_a_restated_delivery_ends_with_one_row_and_others_keep_theirs(spark, store):
-    current = CurrentDeliveries(store)
-    current.create(clean(spark, DELIVERIES, *(delivery(id, s) for id in (1, 2) for s in "xy")))
-    newer = [delivery("02", "livré", "2024-02-01"), delivery(-(10**12), "livré", "2024-02-01")]
-    for batch in (newer, [delivery(2, "périmé", "2024-01-01")], newer):
-        current.merge(clean(spark, DELIVERY_UPDATES, *batch))
+@pytest.mark.parametrize("order", ["LNON", "NFOLL"])
+def test_a_restated_delivery_ends_with_one_row_and_others_keep_theirs(spark, store, order):
+    listed = clean(spark, DELIVERIES, *(delivery(id, s) for id in (1, 2) for s in "xy"))
+    restated = (delivery(id, "livré", "2024-02-01") for id in ("02", -(10**12)))
+    newer = clean(spark, DELIVERY_UPDATES, *restated)
+    older = clean(spark, DELIVERY_UPDATES, delivery(2, "périmé", "2024-01-01"))
+    current = apply_in_order(CurrentDeliveries(store), order, listed, newer, older)
     assert as_text(current.read(), "id_commande", "statut_livraison") == [
         "-1000000000000|livré",
         "1|x",
@@ -86,6 +102,17 @@ def test_order_totals_survive_overlaps_replays_and_a_stop(spark, store, shop_fol
     ]
 
 
+def test_a_batch_with_a_late_order_opens_only_the_months_that_it_touches(spark, store):
+    year = [f"O{month}|A|W|1|1|2024-{month:02}-15" for month in range(1, 13)]
+    totals = OrderTotals(store)
+    totals.add(clean(spark, ORDERS, *year))
+    for file in store.read(ORDERS.table).inputFiles():
+        if "month=2024-01" not in file and "month=2024-12" not in file:
+            Path(urlparse(file).path).write_text("corrupted on purpose, so that reading it fails")
+    totals.add(clean(spark, ORDERS, year[0], year[-1], "late|A|W|1|1|2024-01-15"))
+    assert as_text(store.read(SUMS_TABLE), "orders") == ["13"]
+
+
 def test_a_reload_replaces_its_months_whole_and_rewrites_no_other(spark, store):
     first = ["A|W|x|1|31/01/2024", "A|W|x|2|01/02/2024", "B|W|x|4|29/02/2024"]
     reload_months(store, clean(spark, MOVEMENTS, *first), date(2025, 3, 31))

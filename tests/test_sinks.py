@@ -10,8 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from quaystar.sinks.database import SETTINGS_PREFIX, Database, DatabaseLoadError
 from quaystar.sinks.export import ExportTarget
-from quaystar.sinks.keyed import KeyedTable, by_range
-from quaystar.sinks.store import UnknownColumnError
+from quaystar.sinks.store import Store, UnknownColumnError
 from tests.support import as_text, bag, failing, frame
 
 COLUMNS = "id int, `Quantité` bigint, note string"
@@ -54,25 +53,6 @@ def test_sql_on_an_unknown_table_fails_and_leaves_the_session_as_it_was(spark, s
     assert spark.catalog.currentDatabase() == before
 
 
-def test_a_merge_rewrites_only_the_shards_that_it_touches(spark, store, rows):
-    table = KeyedTable(store, "sales", ["id"], by_range("id", width=1), shards=4)
-    table.create(rows)
-    before = set(table.read().inputFiles())
-    replace(table, shards=7).merge(frame(spark, COLUMNS, [(2, 21, "c"), (6, 60, "d")]))
-    assert as_text(table.read()) == ["1|10|a", "2|21|c", "6|60|d"]
-    assert store.partitions("sales") == ["1", "2"]
-    assert len(before & set(table.read().inputFiles())) == 1
-
-
-def test_refreshed_and_merged_tables_are_not_mistaken_for_each_other(store, rows):
-    store.replace("refreshed", rows)
-    KeyedTable(store, "merged", ["id"], by_range("id")).create(rows)
-    with pytest.raises(ValueError, match="not created for merges"):
-        KeyedTable(store, "refreshed", ["id"], by_range("id")).merge(rows)
-    with pytest.raises(ValueError, match="incremental loads"):
-        store.replace("merged", rows)
-
-
 @pytest.mark.parametrize("format", ["parquet", "orc"])
 def test_an_export_replaces_rows_and_columns(spark, dataset, rows, format):
     spark.range(5).write.saveAsTable(dataset.qualified("sales"))
@@ -89,6 +69,28 @@ def test_an_export_stops_at_the_first_failure_and_leaves_that_table_whole(datase
     assert bag(dataset.read("second")) == bag(rows)
 
 
+def test_an_export_stopped_at_its_last_step_leaves_the_old_table(dataset, rows, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    dataset.replace_all({"sales": rows})
+    monkeypatch.setattr(Store, "publish", stop)
+    with pytest.raises(InterruptedError):
+        dataset.replace_all({"sales": rows.limit(1)})
+    assert bag(dataset.read("sales")) == bag(rows)
+
+
+def test_an_export_reaches_another_catalog(spark, database):
+    plugin = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+    session = spark.newSession()
+    session.conf.set("spark.sql.catalog.warehouse", plugin)
+    session.conf.set("spark.sql.catalog.warehouse.url", database.url)
+    target = ExportTarget(session, "warehouse", "APP", format=None)
+    for size in (5, 2):
+        target.replace_all({"sales": session.range(size)})
+    assert as_text(target.read("sales")) == ["0", "1"]
+
+
 @pytest.mark.parametrize("project, name", [("", "sales"), ("warehouse", None)])
 def test_an_export_needs_a_project_and_a_dataset(spark, project, name):
     with pytest.raises(ValueError, match="is not set"):
@@ -117,6 +119,19 @@ def test_the_database_keeps_a_table_and_takes_columns_by_name(spark, database, r
     assert as_text(database.query(spark, "SELECT * FROM sales")) == ["3|None|c"]
 
 
+def test_null_texts_reach_the_database(spark, database):
+    cells = [("x", None, 1), (None, None, 2), ("y", "z", 3)]
+    rows = frame(spark, "a string, b string, n int", cells)
+    database.refresh("sparse", rows)
+    assert bag(database.read(spark, "sparse", "n")) == bag(rows)
+
+
+def test_an_unreachable_database_is_not_taken_for_one_without_tables(spark, database):
+    assert not database.exists(spark, "sales")
+    with pytest.raises(Exception, match="not found"):
+        Database("jdbc:derby:memory:never_created").exists(spark, "sales")
+
+
 @pytest.mark.parametrize("faulty_loads", [1, 3])
 def test_rows_that_a_retried_task_inserts_twice_are_noticed(
     spark, database, rows, monkeypatch, faulty_loads

@@ -140,7 +140,7 @@ def test_a_job_with_an_interval_keeps_running_and_picks_up_new_files(runner):
 def test_a_lost_table_stops_the_job_instead_of_being_refilled_in_part(spark, runner):
     deliver(runner, MOVEMENTS, "A|W|réception|10|01/06/2024")
     wait_for(jobs.track_stock(runner))
-    spark.sql(f"DROP TABLE {runner.store.qualified('stock_levels')}")
+    spark.sql(f"DROP TABLE {runner.store.qualified('stock_levels_parts')}")
     deliver(runner, MOVEMENTS, "B|W|réception|10|01/06/2024")
     with pytest.raises(StreamingQueryException, match="stock_levels is gone"):
         wait_for(jobs.track_stock(runner))
