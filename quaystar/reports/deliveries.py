@@ -3,9 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaystar.functions.dates import days_through, delay_days, month_start, preparation_days
+from quaystar.functions.dates import (
+    days_through,
+    delay_days,
+    month_number,
+    month_start,
+    preparation_days,
+)
 from quaystar.functions.measures import ratio, value_at_percentile
 from quaystar.model import IN_TRANSIT, LATE, ON_TIME
+from quaystar.operators.joins import overall
+from quaystar.runtime import materialize
 
 
 def service_levels(deliveries: DataFrame) -> DataFrame:
@@ -98,6 +106,38 @@ def client_profiles(deliveries: DataFrame) -> DataFrame:
     return volumes.join(_lateness(deliveries), "id_client").join(main_senders, "id_client")
 
 
+def cohort_retention(deliveries: DataFrame) -> DataFrame:
+    """How many of each month's new `clients` ordered again, in every month through the latest.
+
+    A `cohort` is the month of a client's first order, and is split by `first_late`: whether a
+    delivery of that first day came late. Clients are first reduced to one row for each month.
+    """
+    day, group = F.col("date_commande"), ["cohort", "first_late"]
+    opening = F.struct(day, (F.col("statut_livraison") != LATE).alias("punctual"))
+    active = materialize(
+        deliveries.groupBy("id_client", month_number(day).alias("month"))
+        .agg(F.min(opening).alias("opening"))
+        .withColumn("first", F.min("opening").over(Window.partitionBy("id_client")))
+        .groupBy(
+            month_start("first.date_commande").alias("cohort"),
+            (~F.col("first.punctual")).alias("first_late"),
+            "month",
+        )
+        .agg(F.count("*").alias("clients"))
+    )
+    counts, first_month = F.col("counts"), month_number("cohort")
+    returning = F.zeroifnull(counts[first_month + F.col("months_since")])
+    return (
+        active.groupBy(group)
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "clients"))).alias("counts"))
+        .withColumn("span", overall(active, F.max("month")) - first_month)
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), "span")))
+        .withColumns({"clients": counts[first_month], "active_clients": returning})
+        .withColumn("retention", F.col("active_clients") / F.col("clients"))
+        .drop("counts", "span")
+    )
+
+
 def _lateness(deliveries: DataFrame) -> DataFrame:
     """A late run is as long as the order days since the client's last one without a delay."""
     by_day = Window.partitionBy("id_client").orderBy("date_commande")

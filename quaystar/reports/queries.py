@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaystar.model import DELIVERIES, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
 from quaystar.operators.joins import union_all
-from quaystar.reports import catalogue, deliveries, replenishment, sales, sketches, stock
+from quaystar.reports import backtest, catalogue, deliveries, replenishment, sales, sketches, stock
 from quaystar.sinks.store import Store
 from quaystar.sources.extracts import read_clean, read_raw
 
@@ -20,6 +20,13 @@ def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_revenue_growth(read_clean(spark, folder, ORDERS))
 
 
+def revenue_price_volume_bridge(
+    spark: SparkSession, folder: str, before: int = 2023, after: int = 2024
+) -> DataFrame:
+    """Each product's change in revenue between two years, by volume, price and range."""
+    return sales.price_volume_bridge(read_clean(spark, folder, ORDERS), before, after)
+
+
 def top_products_per_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with most revenue in each warehouse and year."""
     return sales.top_products(read_clean(spark, folder, ORDERS))
@@ -55,6 +62,11 @@ def client_service_profile(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.client_profiles(read_clean(spark, folder, DELIVERIES))
 
 
+def client_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new clients order again, after a late first delivery or not."""
+    return deliveries.cohort_retention(read_clean(spark, folder, DELIVERIES))
+
+
 def daily_stock_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The running stock of each product in each warehouse, after every day with movements."""
     return stock.daily_balance(read_clean(spark, folder, MOVEMENTS))
@@ -107,6 +119,13 @@ def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
     return replenishment.reorder_points(*_clean(spark, folder, ORDERS, MOVEMENTS))
 
 
+def replenishment_backtest(
+    spark: SparkSession, folder: str, year: int = 2024, target_factor: float = 2
+) -> DataFrame:
+    """The demand served and the stock held, had the reorder points been followed for a year."""
+    return backtest.replenishment_backtest(read_clean(spark, folder, ORDERS), year, target_factor)
+
+
 def order_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each warehouse's monthly demand its stock at hand could cover."""
     return replenishment.fill_rates(*_clean(spark, folder, ORDERS, MOVEMENTS))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaystar.functions.dates import month_start
@@ -13,6 +13,10 @@ from quaystar.operators.matching import pair_off
 from quaystar.reports.stock import DAY, PAIR, current_stock
 from quaystar.runtime import materialize
 
+LEAD_DAYS = 16
+SAFETY_FACTOR = 1.65
+HISTORY_DAYS = 182
+
 
 def fifo_allocation(movements: DataFrame) -> DataFrame:
     """Trace shipped units back to the day of their receipt, first in, first out.
@@ -78,39 +82,46 @@ def dormant_stock(movements: DataFrame, orders: DataFrame, days: int = 90) -> Da
 def reorder_points(
     orders: DataFrame,
     movements: DataFrame,
-    lead_days: int = 16,
-    safety_factor: float = 1.65,
-    history_days: int = 182,
+    lead_days: int = LEAD_DAYS,
+    safety_factor: float = SAFETY_FACTOR,
+    history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """The stock below which each warehouse should reorder a product, and whether it must now.
 
     The reorder point is the demand expected during the lead time, plus `safety_factor` standard
     deviations of it. Demand is measured over the `history_days` up to the latest order, days
-    without orders counting 0. Its variance comes from exact sums, so steady demand gives exactly 0.
+    without orders counting 0.
     """
-    age = F.datediff(overall(orders, F.max("date_commande")), "date_commande")
-    units = F.col("units").cast("decimal(18,0)")
-    total = F.sum(units).cast("decimal(18,0)")
-    spread = history_days * F.sum(units * units) - total * total
-    demand = (
-        orders.groupBy(*PAIR, "date_commande")
-        .agg(F.sum("quantite").alias("units"))
-        .where(age < history_days)
-        .groupBy(*PAIR)
-        .agg(
-            (total.cast("double") / history_days).alias("mean_demand"),
-            F.sqrt(spread.cast("double") / (history_days * (history_days - 1))).alias("sd_demand"),
-        )
-    )
-    safety_stock = safety_factor * F.col("sd_demand") * math.sqrt(lead_days)
+    units = F.sum("quantite").alias("units")
+    daily = materialize(orders.groupBy(*PAIR, "date_commande").agg(units))
+    age = F.datediff(overall(daily, F.max("date_commande")), "date_commande")
+    figures = reorder_figures(F.col("units"), lead_days, safety_factor, history_days)
     return (
-        demand.withColumn("reorder_point", lead_days * F.col("mean_demand") + safety_stock)
+        daily.where(age < history_days)
+        .groupBy(*PAIR)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
         .join(current_stock(movements), PAIR, "left")
         .withColumn("stock", F.zeroifnull("stock"))
         .withColumn("must_reorder", F.col("stock") < F.col("reorder_point"))
     )
 
 
+def reorder_figures(
+    daily_units: Column, lead_days: int, safety_factor: float, history_days: int
+) -> dict[str, Column]:
+    """Aggregates over days with orders: `mean_demand`, `sd_demand` and the `reorder_point`.
+
+    The variance comes from exact sums, so steady demand gives exactly 0.
+    """
+    units = daily_units.cast("decimal(18,0)")
+    total = F.sum(units).cast("decimal(18,0)")
+    spread = history_days * F.sum(units * units) - total * total
+    mean = total.cast("double") / history_days
+    deviation = F.sqrt(spread.cast("double") / (history_days * (history_days - 1)))
+    point = lead_days * mean + safety_factor * deviation * math.sqrt(lead_days)
+    return {"mean_demand": mean, "sd_demand": deviation, "reorder_point": point}
+
+
 def fill_rates(orders: DataFrame, movements: DataFrame) -> DataFrame:
     """Per warehouse and month, the share of the units ordered that the stock at hand could cover.
 

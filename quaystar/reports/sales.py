@@ -66,6 +66,42 @@ def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_bridge(orders: DataFrame, before: int = 2023, after: int = 2024) -> DataFrame:
+    """Each product's change in revenue between two years, as three effects that add up to it.
+
+    A product that sold positive units in both years has a `volume_effect`, which is the change at
+    its old average price, and a `price_effect` for the rest. Any other has only a `range_effect`.
+    """
+    year, years = F.year("date_commande"), {"before": before, "after": after}
+    sums = [
+        sum_if(year == number, source).alias(f"{name}_{period}")
+        for name, source in (("quantite", "quantite"), ("ca", "prix_total"))
+        for period, number in years.items()
+    ]
+    old_units, new_units, old_ca, new_ca = (
+        F.col(f"{name}_{period}") for name in ("quantite", "ca") for period in years
+    )
+    # A decimal quotient is itself rounded, so halves are told by the remainder of whole cents.
+    cents = F.abs(old_ca * 100).cast("decimal(30,0)") * new_units
+    left_over = cents % old_units
+    rounded = (cents - left_over) / old_units + (2 * left_over >= old_units).cast("int")
+    at_old_price = F.when(
+        (old_units > 0) & (new_units > 0),
+        (F.when(old_ca < 0, -rounded).otherwise(rounded) / 100).cast("decimal(37,2)"),
+    )
+    effects = {
+        "volume_effect": at_old_price - old_ca,
+        "price_effect": new_ca - at_old_price,
+        "range_effect": F.when(F.isnull(at_old_price), new_ca - old_ca),
+    }
+    return (
+        orders.where(year.isin(before, after))
+        .groupBy("id_produit")
+        .agg(*sums)
+        .withColumns({name: F.zeroifnull(part).cast(WIDE_MONEY) for name, part in effects.items()})
+    )
+
+
 def top_products(orders: DataFrame, n: int = 10) -> DataFrame:
     """The `n` products with most revenue per warehouse and year, and their `share` of it."""
     site_year = ["id_entrepot", "year"]

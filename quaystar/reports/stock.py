@@ -73,11 +73,11 @@ def stockout_episodes(movements: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy(*PAIR).orderBy(DAY)
     moves_stock = F.col("type_mouvement").isin(RECEIPT, SHIPMENT)
-    after_last = F.date_add(overall(movements, F.max(DAY)), 1)
+    change = F.sum(F.when(moves_stock, stock_change())).alias("change")
+    daily = materialize(movements.groupBy(*PAIR, DAY).agg(change))
+    after_last = F.date_add(overall(daily, F.max(DAY)), 1)
     return (
-        movements.groupBy(*PAIR, DAY)
-        .agg(F.sum(F.when(moves_stock, stock_change())).alias("change"))
-        .where(F.isnotnull("change"))
+        daily.where(F.isnotnull("change"))
         .withColumns({"stock": F.sum("change").over(by_day), "next_day": F.lead(DAY).over(by_day)})
         .withColumn("episode", F.count_if(F.col("stock") > 0).over(by_day))
         .where(F.col("stock") <= 0)

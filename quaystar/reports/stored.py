@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from quaystar.learning import anomalies, demand
 from quaystar.model import DELIVERIES, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
 from quaystar.quality import keys, rules
-from quaystar.reports import catalogue, deliveries, replenishment, sales, sketches, stock
+from quaystar.reports import backtest, catalogue, deliveries, replenishment, sales, sketches, stock
 from quaystar.sinks.store import Store
 
 REPORTS: dict[str, tuple[Callable[..., DataFrame], list[Extract]]] = {
     "revenue_rollup": (sales.revenue_rollup, [ORDERS, PRODUCTS, WAREHOUSES]),
     "monthly_revenue_growth": (sales.monthly_revenue_growth, [ORDERS]),
+    "revenue_price_volume_bridge": (sales.price_volume_bridge, [ORDERS]),
     "top_products_per_warehouse": (sales.top_products, [ORDERS]),
     "product_abc_classes": (sales.abc_classes, [ORDERS]),
     "rolling_product_demand": (sales.rolling_demand, [ORDERS]),
@@ -20,6 +21,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[Extract]]] = {
     "warehouse_service_levels": (deliveries.service_levels, [DELIVERIES]),
     "daily_delivery_backlog": (deliveries.daily_backlog, [DELIVERIES]),
     "client_service_profile": (deliveries.client_profiles, [DELIVERIES]),
+    "client_cohort_retention": (deliveries.cohort_retention, [DELIVERIES]),
     "daily_stock_balance": (stock.daily_balance, [MOVEMENTS]),
     "month_end_stock_snapshot": (stock.month_end_snapshot, [MOVEMENTS]),
     "stockout_episodes": (stock.stockout_episodes, [MOVEMENTS]),
@@ -30,6 +32,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[Extract]]] = {
     "putaway_lag": (replenishment.putaway_lag, [MOVEMENTS]),
     "dormant_stock": (replenishment.dormant_stock, [MOVEMENTS, ORDERS]),
     "reorder_points": (replenishment.reorder_points, [ORDERS, MOVEMENTS]),
+    "replenishment_backtest": (backtest.replenishment_backtest, [ORDERS]),
     "order_fill_rate": (replenishment.fill_rates, [ORDERS, MOVEMENTS]),
     "stock_transfer_plan": (replenishment.transfer_plan, [MOVEMENTS, WAREHOUSES]),
     "products_picked_together": (catalogue.picked_together, [DELIVERIES]),

@@ -21,6 +21,7 @@ STATEMENTS = {
     plans.ingest_order_files: "ingested_orders",
     plans.ingest_delivery_files: "ingested_deliveries",
     plans.csv_file_audit: "file_audit",
+    plans.load_undeclared_extracts: "undeclared_tables",
     plans.clean_any_table: "cleaned_line_items",
     plans.stored_table_sql: "sales_by_town",
     quality.malformed_cell_quarantine: "malformed_cells",
@@ -39,6 +40,7 @@ STATEMENTS = {
     incremental.dim_produit_history: "product_history",
     reports.revenue_rollup: "revenue_rollup",
     reports.monthly_revenue_growth: "monthly_revenue_growth",
+    reports.revenue_price_volume_bridge: "price_volume_bridge",
     reports.top_products_per_warehouse: "top_products",
     reports.product_abc_classes: "abc_classes",
     reports.rolling_product_demand: "rolling_demand",
@@ -46,6 +48,7 @@ STATEMENTS = {
     reports.warehouse_service_levels: "service_levels",
     reports.daily_delivery_backlog: "daily_backlog",
     reports.client_service_profile: "client_profiles",
+    reports.client_cohort_retention: "cohort_retention",
     reports.products_picked_together: "picked_together",
     reports.daily_stock_balance: "daily_stock_balance",
     reports.month_end_stock_snapshot: "month_end_snapshot",
@@ -56,6 +59,7 @@ STATEMENTS = {
     reports.inventory_turnover: "inventory_turnover",
     reports.dormant_stock: "dormant_stock",
     reports.reorder_points: "reorder_points",
+    reports.replenishment_backtest: "replenishment_backtest",
     reports.order_fill_rate: "fill_rates",
     reports.putaway_lag: "putaway_lag",
     reports.stock_transfer_plan: "transfer_plan",
