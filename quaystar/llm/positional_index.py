@@ -16,8 +16,9 @@ from quaystar.llm.corpus import join_small, one_per_id, texts, working_tables
 from quaystar.operators.columns import with_columns_once
 from quaystar.runtime import materialize
 
-# Letters and digits of ASCII, and every character beyond it.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Letters and digits of ASCII, and every character beyond it. Written as a negated class of the
+# separators, the same pattern is much slower, the more so the more cores an executor has.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # Each document is indexed with this as its last word, whose position is thus its length.
 END_OF_TEXT = ""
