@@ -20,9 +20,9 @@ from quaystar.runtime import materialized
 # Tasks work on about so much text at a time, which bounds their memory. No text is ever cut.
 BATCH_BYTES = 2 << 20
 
-# `join_small` broadcasts a table whose rows, written as JSON, take at most so many bytes.
+# A table is broadcast only if its rows, written as JSON, take at most so many bytes.
 BROADCAST_BYTES_SETTING = "spark.quaystar.llm.broadcastBytes"
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -78,13 +78,17 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: s
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def join_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner join that broadcasts a `table` that measures small, and else salts by `doc_id`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(whole_row(table))))).first()[0] or 0
-    if size <= limit:
+def join_small(rows: DataFrame, table: DataFrame, key: str, spread_by: str = "doc_id") -> DataFrame:
+    """An inner join that broadcasts a `table` that measures small, and is salted otherwise."""
+    if _measures_small(table):
         return rows.join(F.broadcast(table), key)
-    return join_salted(rows, table, [key], "doc_id")
+    return join_salted(rows, table, [key], spread_by)
+
+
+def ids_of(rows: DataFrame) -> DataFrame:
+    """Each `doc_id` once, to filter documents by. If they measure small, no text is shuffled."""
+    ids = rows.select("doc_id").distinct()
+    return F.broadcast(ids) if _measures_small(ids) else ids
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -157,6 +161,11 @@ def from_text(
     return F.arrow_udf(run, result_type)(whole_text())
 
 
+def _measures_small(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return (table.agg(F.sum(F.octet_length(F.to_json(whole_row(table))))).first()[0] or 0) <= limit
+
+
 def _prepare_tasks(spark: SparkSession, columns: str) -> pa.Schema:
     _expose_library(spark)
     return to_arrow_schema(StructType.fromDDL(columns))

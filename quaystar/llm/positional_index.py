@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.corpus import join_small, one_per_id, texts, working_tables
+from quaystar.llm.corpus import Keep, ids_of, join_small, one_per_id, texts, working_tables
 from quaystar.operators.columns import with_columns_once
 from quaystar.runtime import materialize
 
@@ -86,22 +86,25 @@ class PositionalIndex:
         with working_tables(phrases.sparkSession) as keep:
             distinct = phrases.select("phrase").where(F.size("phrase") > 0).distinct()
             numbered = keep(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
-            plans = keep(self._rarest_terms(numbered, lists))
+            plans = keep(self._rarest_terms(numbered, lists, keep))
             candidates = keep(self._intersect(plans, slop, lists))
             return materialize(self._check(candidates, numbered, slop))
 
-    def _rarest_terms(self, phrases: DataFrame, lists: int) -> DataFrame:
-        """For each `phrase_id`, its rarest `terms` in order, each with its `offset` there."""
-        terms = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "word")).select(
-            "phrase_id", "offset", F.xxhash64("word").alias("term")
-        )
+    def _rarest_terms(self, phrases: DataFrame, lists: int, keep: Keep) -> DataFrame:
+        """For each `phrase_id`, its rarest `terms` in order, each with its `offset` there.
+
+        A phrase with a word that the corpus lacks is left out.
+        """
+        words = phrases.select("*", F.posexplode("phrase").alias("offset", "word"))
+        terms = words.withColumns({"term": F.xxhash64("word"), "length": F.size("phrase")})
         frequencies = self._lists_of(terms).groupBy("term").agg(F.count("*").alias("frequency"))
-        # A term that the corpus lacks has a null frequency and comes first; its list is empty.
         by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
         return (
-            terms.join(frequencies, "term", "left")
-            .groupBy("phrase_id")
-            .agg(F.slice(by_rarity, 1, lists).alias("terms"))
+            join_small(terms, keep(frequencies), "term", spread_by="phrase_id")
+            .groupBy("phrase_id", "length")
+            .agg(by_rarity.alias("terms"))
+            .where(F.size("terms") == F.col("length"))
+            .select("phrase_id", F.slice("terms", 1, lists).alias("terms"))
         )
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
@@ -134,7 +137,7 @@ class PositionalIndex:
             first = F.greatest(place - slop, F.lit(0))
             return F.array_contains(F.slice("words", first + 1, place + slop - first + 1), word)
 
-        concerned = texts(one_per_id(self.docs)).join(candidates, "doc_id", "semi")
+        concerned = texts(one_per_id(self.docs)).join(ids_of(candidates), "doc_id", "semi")
         read = with_columns_once(concerned, {"words": words_of(F.col("text"))}).drop("text")
         opens = F.get("words", F.col("start")) == F.get("phrase", 0)
         exact = F.slice("words", F.col("start") + 1, F.size("phrase")) == F.col("phrase")
