@@ -1,6 +1,6 @@
 """Finding the training documents that quote a benchmark, by phrase search in a positional index."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.llm.corpus import join_small, without_ids, working_tables
@@ -78,6 +78,10 @@ def item_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Each `item_id` with every `phrase` of `width` words in its text; a shorter text is one."""
     items = benchmark.select("item_id", "text")
     items = with_columns_once(items, {"words": words_of(F.col("text"))})
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    phrases = F.transform(starts, lambda start: F.slice("words", start, width))
+    length = F.least(F.size("words"), F.lit(width))
+
+    def window(start: Column) -> Column:
+        return F.transform(F.sequence(start, start + length - 1), lambda at: F.get("words", at))
+
+    phrases = F.transform(F.sequence(F.lit(0), F.size("words") - length), window)
     return items.where(F.size("words") > 0).select("item_id", F.explode(phrases).alias("phrase"))

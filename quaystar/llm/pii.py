@@ -8,6 +8,7 @@ logistic span classifier is trained; it also sees the kind, the shape and the pr
 
 import zlib
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import bounds_of
-from quaystar.llm.corpus import from_text, whole_row, whole_text
+from quaystar.llm.corpus import from_text
 from quaystar.llm.linear import Examples, adam, logit_of, sigmoid
 from quaystar.llm.pii_labelers import KINDS, LABELERS, TRIGGER, Candidate, candidates_in
 from quaystar.llm.saving import Saveable
-from quaystar.operators.columns import with_columns_once
 from quaystar.runtime import materialize
 
 # The chance that a span on which all labelers abstain is personal data.
@@ -87,25 +87,19 @@ class PiiModel(Saveable):
         Overlapping spans are replaced together, and a null text stays null.
         """
 
-        def replace(done: Column, span: Column) -> Column:
-            between = F.substring("source", done.end + 1, span.start - done.end)
-            mark = F.concat(between, F.lit("["), F.upper(span.kind), F.lit("]"))
-            text = F.when(span.start < done.end, done.text).otherwise(F.concat(done.text, mark))
-            return F.struct(text.alias("text"), F.greatest(done.end, span.end).alias("end"))
-
-        def finish(done: Column) -> Column:
-            return F.concat(done.text, F.substring("source", done.end + 1, F.length("source")))
-
-        found = docs.select(
-            whole_row(docs).alias("row"), whole_text().alias("source"), _candidates(docs)
-        )
-        by_start = F.array_sort(
-            self.spans(F.col("candidates")), lambda a, b: F.sign(a.start - b.start).cast("int")
-        )
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-        text = F.when(F.isnotnull("row.text"), F.aggregate(by_start, nothing, replace, finish))
-        redacted = with_columns_once(found, {"redacted": F.col("row").withField("text", text)})
-        return redacted.select("redacted.*")
+        def blot_out(texts: pa.StringArray) -> list[str]:
+            return list(map(self._redacted, texts.to_pylist(), _propose(texts)))
+
+        redacted = from_text(docs.sparkSession, blot_out, "string")
+        return docs.withColumn("text", F.when(F.isnotnull("text"), redacted))
+
+    def _redacted(self, text: str, candidates: list[tuple]) -> str:
+        parts, done = [], 0
+        for kind, start, end, settled, _, features in sorted(candidates, key=itemgetter(1)):
+            if self.weights[features].sum() >= 0 if settled is None else settled:
+                parts += [text[done:start], f"[{kind.upper()}]"] if start >= done else []
+                done = max(done, end)
+        return "".join(parts) + text[done:]
 
 
 def find_pii(docs: DataFrame) -> DataFrame:

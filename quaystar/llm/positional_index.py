@@ -129,20 +129,39 @@ class PositionalIndex:
             expected = {"term": term, "position": F.col("start") + step(rank)["offset"]}
             postings = places(self._lists_of(plans.select(term.alias("term"))))
             found = found.withColumns(expected).join(postings, ["doc_id", *expected], "semi")
-        return found.select("doc_id", "start", "phrase_id").distinct()
+        return found.select("doc_id", "start", "phrase_id")
 
     def _check(self, candidates: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-        def is_near(word: Column, offset: Column) -> Column:
-            place = F.col("start") + offset
-            first = F.greatest(place - slop, F.lit(0))
-            return F.array_contains(F.slice("words", first + 1, place + slop - first + 1), word)
+        """All candidates of a document share one row with its words, which are never copied."""
 
+        def confirmed(asked: Column) -> Column:
+            def judged(start: Column) -> Column:
+                exact = _occurs(asked.phrase, start, slop=0)
+                return F.struct(start.alias("start"), exact.alias("exact"))
+
+            found = F.filter(asked.starts, lambda start: _occurs(asked.phrase, start, slop))
+            return asked.withField("starts", F.transform(found, judged))
+
+        starts = F.collect_set("start").alias("starts")
+        asked = (
+            join_small(candidates.groupBy("doc_id", "phrase_id").agg(starts), phrases, "phrase_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("phrase", "starts")).alias("asked"))
+        )
         concerned = texts(one_per_id(self.docs)).join(ids_of(candidates), "doc_id", "semi")
-        read = with_columns_once(concerned, {"words": words_of(F.col("text"))}).drop("text")
-        opens = F.get("words", F.col("start")) == F.get("phrase", 0)
-        exact = F.slice("words", F.col("start") + 1, F.size("phrase")) == F.col("phrase")
         return (
-            read.join(join_small(candidates, phrases, "phrase_id"), "doc_id")
-            .where(opens & F.array_min(F.transform("phrase", is_near)))
-            .select("doc_id", "start", "phrase", exact.alias("exact"))
+            with_columns_once(concerned.join(asked, "doc_id"), {"words": words_of(F.col("text"))})
+            .select("doc_id", F.inline(F.transform("asked", confirmed)))
+            .select("doc_id", "phrase", F.inline("starts"))
+            .select("doc_id", "start", "phrase", "exact")
         )
+
+
+def _occurs(phrase: Column, start: Column, slop: int) -> Column:
+    """Whether `phrase` occurs at `start` in the column `words`."""
+
+    def is_near(word: Column, offset: Column) -> Column:
+        drifts = F.sequence(F.lit(-slop), F.lit(slop))
+        return F.exists(drifts, lambda by: word.eqNullSafe(F.get("words", start + offset + by)))
+
+    return (F.get("words", start) == F.get(phrase, 0)) & F.array_min(F.transform(phrase, is_near))

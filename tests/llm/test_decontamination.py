@@ -38,6 +38,12 @@ def test_a_twentieth_of_the_words_contaminates(spark):
     assert bag(kept, "doc_id") == {(2,): 1, (3,): 1}
 
 
+def test_a_very_long_text_that_is_one_quotation_after_another(spark):
+    items = [(1, "la " * 13), (2, prose(random.Random(1), 50_000))]
+    found = contamination(corpus(spark, ["la " * 200_000]), benchmark(spark, items))
+    assert by_id(found, *RESULT) == {0: (200_000, 200_000, [1], True)}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = contamination(corpus(spark, ["two words"]), benchmark(spark, []))
     assert by_id(found, *RESULT) == {0: (2, 0, [], False)}

@@ -72,9 +72,10 @@ def test_a_labeler_that_the_others_contradict_loses_its_say(spark):
 
 def test_redaction_replaces_spans_and_nothing_else(spark, tmp_path):
     texts = ["😀 10.0.0.1, ann@mail.example.", "root@10.0.0.1 is one span", "clean", "", None]
-    docs = corpus(spark, texts)
+    docs = corpus(spark, [*texts, "Dear Maria Okonkwo, " * 20_000])
     PiiModel.fit(propose_spans(docs)).save(spark, f"{tmp_path}/model")
     redacted = by_id(PiiModel.load(spark, f"{tmp_path}/model").redact(docs), "text")
+    assert redacted.pop(5) == "Dear [NAME], " * 20_000
     assert redacted == dict(enumerate(["😀 [IP], [EMAIL].", "[EMAIL] is one span", *texts[2:]]))
 
 
