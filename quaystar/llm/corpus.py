@@ -63,7 +63,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `one_per_id` whose `doc_id` is not among the `unwanted`."""
-    kept = one_per_id(docs).join(unwanted.select("doc_id"), "doc_id", "anti")
+    kept = one_per_id(docs).join(ids_of(unwanted), "doc_id", "anti")
     return kept.select(*map(identifier, docs.columns))
 
 

@@ -42,7 +42,7 @@ from quaystar.runtime import materialize
 BLOCK_SIZE_RATIO = 1.06
 PACK_TOKENS = 200_000
 # Sets that are still in a crowded list after so many heads were tried are compared pack by pack.
-FAMILY_ROUNDS = 3
+HEADS_TRIED = 3
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ class JaccardJoin:
     def _with_families(self, sets: DataFrame, keep: Keep) -> DataFrame:
         """Give the sets of crowded lists a `family`: an id that links are known to reach."""
         gathered = sets = keep(sets)
-        for _ in range(FAMILY_ROUNDS):
+        for _ in range(HEADS_TRIED):
             entries = self._entries(gathered.where(F.isnull("family")), "doc_id")
             earliest = F.min(F.struct(-F.col("reach") / F.col("size"), "doc_id")).alias("head")
             lists = entries.groupBy("token").agg(earliest, key_rows())
