@@ -128,6 +128,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for made in work(batches):
             yield from _as_table(made, schema).to_batches()
+        _return_free_memory()
 
     return rows.mapInArrow(run, columns)
 
@@ -156,7 +157,9 @@ def from_text(
 
     def run(column: pa.Array) -> pa.Array:
         parts = bounded([pa.record_batch({"text": column})], size=batch_bytes)
-        return pa.concat_arrays([_as_array(work(part["text"]), arrow_type) for part in parts])
+        results = [_as_array(work(part["text"]), arrow_type) for part in parts]
+        _return_free_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(run, result_type)(whole_text())
 
@@ -178,6 +181,12 @@ def _expose_library(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and would otherwise sit on its peak while the JVM needs room."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _as_table(columns: Columns, schema: pa.Schema) -> pa.Table:
     absent = pa.nulls(len(next(iter(columns.values()))))
     arrays = [_as_array(columns.get(field.name, absent), field.type) for field in schema]

@@ -19,9 +19,9 @@ from quaystar.llm.corpus import Columns, bounded, map_partitions, texts
 END_ID = 0
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker forgets the words that it has encoded once they and their ids take more than this.
-MEMO_BYTES = 64 << 20
-ENCODE_BYTES = 6 << 20
+# A worker remembers the words that it has encoded until they and their ids take more than this.
+MEMO_BYTES = 24 << 20
+ENCODE_BYTES = 4 << 20
 WORDS_PER_CALL = 256
 
 # Bytes with which a white-space or control character can begin in UTF-8.
@@ -123,7 +123,8 @@ class Encoder:
         self.dtype = np.dtype("<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4")
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self.words = pa.array([], pa.binary())
+        self.ids = lists(np.zeros(1, np.int64), np.empty(0, self.dtype))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text."""
@@ -146,8 +147,9 @@ class Encoder:
 
     def _recall(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of each of these distinct words."""
-        if self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
-            self._forget()
+        while self.words.nbytes + self.ids.nbytes > MEMO_BYTES:
+            # Common words are met early, so the older half is the one worth keeping.
+            self.words, self.ids = (memo[: len(memo) // 2] for memo in (self.words, self.ids))
         asked_as = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
         places = np.full(len(words), -1)
@@ -171,10 +173,6 @@ class Encoder:
         )
         return np.array(encoding.ids, self.dtype)
 
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.binary())
-        self.ids = lists(np.zeros(1, np.int64), np.empty(0, self.dtype))
-
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, end_id: int) -> Encoder:

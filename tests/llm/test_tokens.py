@@ -54,7 +54,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert encoded(encoder(), texts) == list(map(token_ids, texts))
 
 
-def test_a_full_memo_is_emptied_without_changing_any_id(monkeypatch):
+def test_a_full_memo_is_cut_back_without_changing_any_id(monkeypatch):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 20_000)
     for seed in range(5):
         texts = [prose(random.Random(seed), 1000)]
