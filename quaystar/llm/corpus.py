@@ -152,7 +152,7 @@ def from_text(
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """A column that `work` computes from the `whole_text` of many rows at a time."""
-    _expose_library(spark)
+    _set_up_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(column: pa.Array) -> pa.Array:
@@ -170,15 +170,16 @@ def _measures_small(table: DataFrame) -> bool:
 
 
 def _prepare_tasks(spark: SparkSession, columns: str) -> pa.Schema:
-    _expose_library(spark)
+    _set_up_workers(spark)
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def _expose_library(spark: SparkSession) -> None:
-    """Let Python workers import the library when it is run from a checkout, not installed."""
+def _set_up_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from a checkout, and have Arrow share NumPy's heap."""
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
 
 
 def _return_free_memory() -> None:

@@ -20,8 +20,7 @@ END_ID = 0
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker remembers the words that it has encoded until they and their ids take more than this.
-MEMO_BYTES = 24 << 20
-ENCODE_BYTES = 4 << 20
+MEMO_BYTES = 16 << 20
 WORDS_PER_CALL = 256
 
 # Bytes with which a white-space or control character can begin in UTF-8.
@@ -48,7 +47,7 @@ def encode_in_shards(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder, done = _encoder(definition.value, end_id), 0
-        for batch in bounded(batches, size=ENCODE_BYTES):
+        for batch in bounded(batches):
             ids, bounds = encoder.encode(batch["text"])
             yield {
                 "doc_id": batch["doc_id"],
