@@ -37,8 +37,9 @@ def contamination_in(
     A word is hit if it lies in an occurrence of one of the `item_windows`; with `slop`, also in a
     loose one. A document is contaminated if it has hits, and they make `percent` of its words.
 
-    A null text has no words, whether of a document or of an item. An item without an id hits words
-    but is not listed. Repeated items count once, and other columns are ignored.
+    Documents count as in `one_per_id`, and an empty table gives no rows. A null text has no words,
+    whether of a document or of an item, and one of any length is read whole. An item without an id
+    hits words but is not listed. Repeated items count once, and other columns are ignored.
     """
     windows = item_windows(benchmark, width)
     matches = index.search(windows, slop)

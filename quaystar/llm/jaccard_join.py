@@ -49,9 +49,9 @@ HEADS_TRIED = 3
 class JaccardJoin:
     """Links documents whose sets of `width`-word shingles have `percent` of their union in common.
 
-    A null or empty text is linked with nothing. Rows count as in `one_per_id`, and columns other
-    than `doc_id` and `text` play no part. `pack_sets`, about the most sets that a task compares at
-    a time, changes only the plan.
+    A null or empty text is linked with nothing, and one of any length is read whole. Rows count as
+    in `one_per_id`, an empty table gives none, and other columns play no part. `pack_sets`, about
+    the most sets that a task compares at a time, changes only the plan.
     """
 
     percent: int = 80
@@ -176,9 +176,9 @@ class JaccardJoin:
         loose = packs.where("NOT is_family")
         homes = self._meeting_homes(sets, keep).union(loose.select("home", "home")).distinct()
         names = packs.select("home", "pack")
-        partners = names.toDF("other", "partner")
+        visits = join_salted(names, homes, ["home"], "pack")
         meetings = keep(
-            join_salted(homes.join(names, "home"), partners, ["other"], "pack")
+            join_salted(visits, names.toDF("other", "partner"), ["other"], "pack")
             .where("home != other OR pack < partner")
             .select("pack", "partner")
         )
@@ -221,9 +221,9 @@ class JaccardJoin:
         )
         smallest = _size_class(F.ceil(F.col("size") * self.percent / 100))
         largest = F.least("size_class", _size_class(F.col("reach")))
+        probes = blocks.withColumn("size_class", F.explode(F.sequence(smallest, largest)))
         return (
-            blocks.withColumn("size_class", F.explode(F.sequence(smallest, largest)))
-            .join(indexed, ["token", "size_class"])
+            join_salted(probes, indexed, ["token", "size_class"], "home")
             .where("home != other AND other_size <= reach AND size <= other_reach")
             .selectExpr("least(home, other) AS home", "greatest(home, other) AS other")
         )

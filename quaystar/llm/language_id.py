@@ -144,8 +144,10 @@ class LanguageModel(Saveable):
         Spans are runs of words in one `lang`, in code points, the end exclusive. The score, from 0
         to 1, is the mean chance that a letter's word is in `lang_pred`; it is low for mixed and for
         doubtful texts. A text that is null or has no letter is `und`, with score 0 and no spans,
-        and so is every text if nothing was learned. Only the text is an input; null and repeated
-        ids come out as they came in.
+        and so is every text if nothing was learned. A tie goes to the language that sorts first.
+
+        The whole text, of any length, is the only input. Null and repeated ids come out as they
+        came in, and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         prediction = from_text(

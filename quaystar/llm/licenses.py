@@ -51,8 +51,8 @@ def scan_licenses(
     `coverage`, and `start` and `end` in code points, the end exclusive. Case, punctuation and
     layout do not count. Of matches that overlap, the best aligned one stands.
 
-    A null or empty text has no match. Null and repeated ids come out as they came in, and other
-    columns are ignored. Nothing is shuffled.
+    A null or empty text has no match, and one of any length is searched whole. Null and repeated
+    ids come out as they came in, an empty table gives no rows, and other columns are ignored.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_coverage))
     matches = from_text(docs.sparkSession, lambda batch: index.value.scan(batch), MATCHES)

@@ -57,8 +57,9 @@ def dedup_lines(
     went for the first reason and `n_near_repeats` for the second. A line of n words has about
     (2n)^max_edits variants, so bounds above 1 suit short lines only.
 
-    Lines without a word stay, and so do null and empty texts. Rows count as in `one_per_id`. Other
-    columns are carried in `row`, whatever their names.
+    Lines without a word stay, and so do null and empty texts; lines of any length are compared in
+    full. Rows count as in `one_per_id`, and an empty table gives none. Other columns are carried in
+    `row`, whatever their names.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError(f"max_edits must lie between 0 and {min_words - 1}, not at {max_edits}")

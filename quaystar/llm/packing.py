@@ -41,7 +41,8 @@ def pack(
 
     Documents follow each other by id, then by text, so the result does not depend on how the input
     is partitioned. Every row is packed, also one with a null or repeated id. A null or empty text
-    is the `end_id` alone. Other columns are ignored.
+    is the `end_id` alone, and a long one runs through as many sequences as it needs. An empty table
+    gives no piece. Other columns are ignored.
     """
     if length < 1:
         raise ValueError(f"a sequence needs room for at least one token, not {length}")

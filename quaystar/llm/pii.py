@@ -106,7 +106,8 @@ def find_pii(docs: DataFrame) -> DataFrame:
     """For each row: `doc_id` and its `spans`, judged by a model that is fitted on these documents.
 
     Spans are in code points, the end exclusive, ordered as `KINDS` is and then by start. A null or
-    empty text has none. Null and repeated ids come out as they came in; other columns are ignored.
+    empty text has none, and one of any length is searched whole. Null and repeated ids come out as
+    they came in, an empty table gives no rows, and other columns are ignored.
     """
     proposed = materialize(propose_spans(docs))
     spans = PiiModel.fit(proposed).spans(F.col("candidates"))

@@ -96,8 +96,9 @@ STRICT = Policy(3, (*STANDARD.rules, "short", "no_sentences"))
 def build_ledger(docs: DataFrame) -> DataFrame:
     """For each row: `doc_id`, the `MEASUREMENTS`, and the bits of its `failed_rules`.
 
-    A null text is empty, and has too few words. Rows are measured one by one, so null and repeated
-    ids come out as they came in. Other columns are ignored.
+    A null text is empty, and has too few words; one of any length is read whole. Rows are measured
+    one by one, so null and repeated ids come out as they came in, and an empty table gives no rows.
+    Other columns are ignored.
     """
     return _evaluate(docs, F.col("doc_id"))
 

@@ -47,6 +47,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quality rule, the documents and words whose fate it alone decides."""
+    ledger = quality_ledger.build_ledger(read_table(spark, folder, "documents"))
+    return quality_ledger.ablations(ledger)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = pack(read_table(spark, folder, "documents"), default_tokenizer())

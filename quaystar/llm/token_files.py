@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.llm.corpus import Columns, map_partitions
-from quaystar.llm.tokens import END_ID, encode_in_shards, shard_offsets, with_stream_start
+from quaystar.llm.tokens import END_ID, PLACES, encode_in_shards, shard_offsets, with_stream_start
 
 STRIPE_BYTES = 16 << 20
 ROWS_PER_INDEX_ENTRY = 1000
@@ -43,7 +43,8 @@ class TokenFiles:
 
         Every row ends with `end_id`, which is all that a null or empty text has. Rows with a null
         id come first, and rows that share an id follow each other by text. Other columns are
-        ignored. The manifest is written last, so an unfinished folder cannot be read.
+        ignored, no text is cut, and an empty table gives files without a row. The manifest is
+        written last, so an unfinished folder cannot be read.
         """
         options = {
             "compression": "zstd",
@@ -58,10 +59,11 @@ class TokenFiles:
         }
         encoded = encode_in_shards(docs, tokenizer_file, end_id)
         encoded.write.options(**options).orc(f"{self.folder}/shards")
-        shard_offsets(self._shards()).coalesce(1).write.orc(f"{self.folder}/manifest")
+        files = F.collect_set("_metadata.file_name").alias("files")
+        shard_offsets(self._shards(), files).coalesce(1).write.orc(f"{self.folder}/manifest")
 
     def manifest(self) -> DataFrame:
-        """For each `shard`: its range of ids, `docs` and `tokens`, and the `tokens_before` it."""
+        """For each `shard`: its `files`, range of ids, `docs`, `tokens`, and `tokens_before`."""
         return self.spark.read.orc(f"{self.folder}/manifest")
 
     def read(self) -> DataFrame:
@@ -70,7 +72,11 @@ class TokenFiles:
 
     def look_up(self, doc_ids: Sequence[int]) -> DataFrame:
         """`read` for these documents, skipping the files, stripes and row groups that lack them."""
-        return self.read().where(F.col("doc_id").isin(list(doc_ids)))
+        first, last, wanted = F.col("first_doc_id"), F.col("last_doc_id"), list(doc_ids)
+        shards = self.manifest().where(F.exists(F.lit(wanted), lambda id: id.between(first, last)))
+        names = [name for (name,) in shards.select(F.explode("files")).collect()]
+        found = F.col("_metadata.file_name").isin(names) & F.col("doc_id").isin(wanted)
+        return with_stream_start(self._shards().where(found), shards)
 
     def checksums(self) -> DataFrame:
         """`read`, but with only the `ids_crc32` of the ids as little-endian 32-bit integers."""
@@ -78,7 +84,7 @@ class TokenFiles:
         return map_partitions(self.read(), _checksums, columns)
 
     def _shards(self) -> DataFrame:
-        return self.spark.read.orc(f"{self.folder}/shards")
+        return self.spark.read.schema(f"{PLACES}, ids array<int>").orc(f"{self.folder}/shards")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -18,6 +18,7 @@ from quaystar.llm.corpus import Columns, bounded, map_partitions, texts
 
 END_ID = 0
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+PLACES = "doc_id long, shard int, shard_start long, n_tokens long"
 
 # A worker remembers the words that it has encoded until they and their ids take more than this.
 MEMO_BYTES = 16 << 20
@@ -65,20 +66,21 @@ def encode_in_shards(
         .withColumn("shard", F.spark_partition_id())
     )
     id_type = "binary" if as_bytes else "array<int>"
-    columns = f"doc_id long, shard int, shard_start long, n_tokens long, ids {id_type}"
-    return map_partitions(ordered, encode, columns)
+    return map_partitions(ordered, encode, f"{PLACES}, ids {id_type}")
 
 
-def shard_offsets(encoded: DataFrame) -> DataFrame:
+def shard_offsets(encoded: DataFrame, *others: Column) -> DataFrame:
     """For each `shard`: its range of ids, its `docs` and `tokens`, and the `tokens_before` it.
 
-    Only these totals, one row per partition, leave the executors, so the result may be broadcast.
+    `others` are further aggregates. Only these totals, one row per partition, leave the executors,
+    so the result may be broadcast.
     """
     totals = encoded.groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("docs"),
         F.sum("n_tokens").alias("tokens"),
+        *others,
     )
     shards = totals.toArrow().sort_by("shard")
     before = pa.array(bounds_of(shards["tokens"].to_numpy())[:-1])

@@ -103,8 +103,8 @@ class ToxicityModel(Saveable):
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, a `score` from 0 to 1, and `predicted`, which is 1 from 0.5 on.
 
-        Only the text is an input. A null or empty one scores like any other without a cue. Null and
-        repeated ids come out as they came in.
+        The whole text, of any length, is the only input; a null or empty one has no cue. Null and
+        repeated ids come out as they came in, and an empty table gives no rows.
         """
         logit = logit_of(F.col("features"), self.weights)
         return (

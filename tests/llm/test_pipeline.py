@@ -1,10 +1,12 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quaystar.runtime import materialize
 from tests.llm.brute_force import checksum, token_ids
 from tests.llm.corpora import by_id, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import as_text, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
 
@@ -45,6 +47,14 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert all(p.ids_crc32 == checksum(ids[p.doc_id][p.start :][: p.length]) for p in pieces)
 
 
+def test_each_stage_by_itself_has_a_result_for_odd_rows(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, [None, "", prose(random.Random(14), 20)], ["unseen"])
+    docs = docs.union(docs.where("doc_id = 2").withColumn("doc_id", F.lit(None)))
+    expected = [[2, None], [0, 1, 2], [0, 1, 2], [0, 1, 2], [0, 0, 1, 2, None]]
+    for (_, stage), ids in zip(corpus_pipeline.STAGES, expected, strict=True):
+        assert as_text(stage(spark, docs, str(tmp_path)), "doc_id") == list(map(str, ids))
+
+
 def test_empty_tables_give_no_piece(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -115,6 +115,11 @@ def test_token_files_give_back_what_was_written(spark, spread_out, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         files.write(corpus(spark, rows), default_tokenizer())
 
+    for path in shards[:-1]:
+        path.write_text("corrupted on purpose, so that opening it fails")
+    assert by_id(files.look_up([rows[-1][0]]), "ids") == {rows[-1][0]: ids[-1]}
+    assert files.look_up([]).isEmpty()
+
 
 def test_stripes_are_read_side_by_side_and_skipped_by_their_metadata(spark, tmp_path):
     rng, files = random.Random(3), TokenFiles(spark, str(tmp_path))
