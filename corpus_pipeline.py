@@ -1,8 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
-of the tables. All but the last return the columns of the documents. What becomes of null, empty and
-repeated rows is stated with each stage's operator in `quaystar.llm`.
+of the tables. All but the last return the columns of the documents, whatever their names or nulls.
+
+Every stage reads texts of any length whole, and gives no rows for an empty table. Null and empty
+texts fail the first stage; given to another, they pass, and are packed as the end id alone. The
+three middle stages leave out rows without an id, keep one row of those that share an id, and among
+equal documents prefer the smallest id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
