@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from quaystar.operators.joins import Lookup, join_dimension, key_rows
 from quaystar.operators.ordering import top_per_group
+from quaystar.sinks.keyed import KeyedTable
+from quaystar.sinks.store import Store
 from tests.plan_rules import physical_plan
 
 ROWS = 120_000
@@ -42,6 +44,14 @@ def test_lookups_and_dimension_joins_spread_what_a_plain_join_does_not(session):
     assert largest_share(join_dimension(rows, totals, ["key"])) < 0.05
 
 
+def test_a_merged_table_with_a_hot_id_is_read_by_many_tasks(session):
+    rows = skewed_rows(session).selectExpr("key", "md5(string(id)) AS total")
+    table = KeyedTable(Store.scratch(session), "sales", ["key"], "SELECT key, total FROM {rivals}")
+    table.merge(rows.where("key != 7"))
+    table.merge(rows.where("key = 7"))
+    assert largest_share(table.read()) < 0.1
+
+
 @pytest.mark.parametrize("threshold, is_shuffled", [("10m", False), ("1k", True)])
 def test_a_lookup_is_broadcast_only_if_it_proves_small(session, threshold, is_shuffled):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
