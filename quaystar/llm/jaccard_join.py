@@ -96,6 +96,24 @@ class JaccardJoin:
             columns = "a long, b long, overlap long, jaccard double"
             return materialize(map_partitions(tiles, self._list, columns)), copies
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """For each `doc_id`, as `n_links`, the number of other sets that are similar to its own.
+
+        Links are counted within each task and never listed. Unlike `classes`, this has to compare
+        all near copies of a group with each other.
+        """
+        with working_tables(docs.sparkSession) as keep:
+            sets = keep(weighted_sets(one_per_id(docs), self.width))
+            copies = keep(_copies(sets))
+            tiles = self._tiles(self._linkable(sets, copies), keep)
+            counted = map_partitions(tiles, self._count, "representative long, links long")
+            totals = keep(counted.groupBy("representative").agg(F.sum("links").alias("n_links")))
+            named = sets.join(copies, "doc_id", "left").select(
+                "doc_id", F.coalesce("representative", "doc_id").alias("representative")
+            )
+            linked = join_dimension(named, totals, ["representative"])
+            return materialize(linked.select("doc_id", "n_links").fillna(0))
+
     def _components(self, sets: DataFrame, known: list[DataFrame], keep: Keep) -> DataFrame:
         """The classes that the links between `sets` make, together with `known` pairs of ids."""
         links = map_partitions(self._tiles(sets, keep), self._connect, "a long, b long")
@@ -234,8 +252,17 @@ class JaccardJoin:
             links = list(chain.from_iterable(by_tile))
             yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
+    def _count(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for probes, indexed in chain.from_iterable(map(_unpack, tiles)):
+            asking, asked = np.zeros_like(probes.sizes), np.zeros_like(indexed.sizes)
+            for probe, partners, _ in answers(probes, indexed, self.percent):
+                asking[probe] = len(partners)
+                asked[partners] += 1
+            ends = np.append(probes.doc_ids, indexed.doc_ids)
+            yield {"representative": ends, "links": np.append(asking, asked)}
+
     def _list(self, tiles: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for probes, indexed in (tile for batch in tiles for tile in _unpack(batch)):
+        for probes, indexed in chain.from_iterable(map(_unpack, tiles)):
             for probe, partners, overlaps in answers(probes, indexed, self.percent):
                 unions = probes.sizes[probe] + indexed.sizes[partners] - overlaps
                 yield {

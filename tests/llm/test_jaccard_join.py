@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,6 +70,15 @@ def test_pairs_are_all_links_between_different_sets_once(spark, percent):
     assert by_id(copies, "representative") == later
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = tangled_texts(5)
+    sets = sets_of(texts)
+    distinct = dict(enumerate(set(sets.values())))
+    degrees = Counter(distinct[end] for pair in brute_force.links(distinct) for end in pair)
+    found = JaccardJoin(pack_sets=7).link_counts(corpus(spark, texts))
+    assert by_id(found, "n_links") == {doc_id: degrees[own] for doc_id, own in sets.items()}
+
+
 def test_the_threshold_itself_links(spark):
     texts = ["a b c d", "a b c d e", "p q r", "p q r s"]
     found = by_id(JaccardJoin(width=1).classes(corpus(spark, texts)), "component_id")
