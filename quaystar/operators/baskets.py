@@ -19,7 +19,7 @@ from quaystar.runtime import materialize
 
 BLOCK_ITEMS = 128
 # An item rests in at most so many baskets and is paired up in the others; no count depends on it.
-MAX_RESTS = 1000
+MAX_RESTS = 100
 
 
 def frequent_pairs(
@@ -38,9 +38,10 @@ def frequent_pairs(
 
     sizes = memberships.groupBy("basket").agg(key_rows(), F.count("*").alias("size"))
     placed = Lookup(sizes.where(F.col("size") > block_items), ["basket"]).attach(memberships)
-    items = Lookup(_items(placed, at_least, min_percent), ["item"])
+    items = materialize(_items(placed, at_least, min_percent))
+    described = Lookup(items.drop("rests"), ["item"]).attach(placed)
     is_resting = F.coalesce(_place() >= F.col("last_rest"), F.lit(False))
-    taking_part = items.attach(placed).where((F.col("baskets") >= at_least) & ~is_resting)
+    taking_part = described.where((F.col("baskets") >= at_least) & ~is_resting)
 
     # Where either item of a pair rests, so does the one whose rests reach down to smaller baskets.
     resting = F.least(*(F.when(F.col(side).n_rests > 0, F.col(side)) for side in "ab"))
@@ -59,7 +60,7 @@ def frequent_pairs(
     )
     partner = F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     missed = (
-        join_dimension(met.where("n_rests > 0"), items.table.select("item", "rests"), ["item"])
+        join_dimension(met.where("n_rests > 0"), items.select("item", "rests"), ["item"])
         .select("a", "b", partner.alias("item"), F.explode("rests").alias("basket"))
         .join(placed.where(F.isnotnull("size")), ["basket", "item"], "semi")
         .groupBy("a", "b")

@@ -93,6 +93,12 @@ def test_frequent_pairs_are_exact_for_any_basket_size(
     assert_exact_pairs(spark, [*baskets, range(30)], at_least, percent, block_items)
 
 
+def test_counts_do_not_depend_on_how_often_an_item_may_rest(spark, chance, monkeypatch):
+    monkeypatch.setattr(basket_counting, "MAX_RESTS", 2)
+    baskets = [chance.sample(range(20), 6) for _ in range(100)]
+    assert_exact_pairs(spark, baskets, at_least=6, percent=15, block_items=3)
+
+
 def test_hundreds_of_large_baskets_send_few_pairs_to_the_shuffle(spark, chance, monkeypatch):
     baskets = [chance.sample(range(15_000), 50) for _ in range(300)]
     baskets += [basket[:2] for basket in baskets for _ in range(2)]
