@@ -31,6 +31,8 @@ from quaystar.streaming.repeats import drop_repeats
 from quaystar.streaming.runner import StreamRunner
 
 SLIPPAGE_TABLE = "delivery_slippage"
+# The updates that one delivery gets on one day are spread over at most so many tasks.
+SALTS = 64
 
 
 def stock_levels_table(runner: StreamRunner) -> KeyedTable:
@@ -127,27 +129,47 @@ def alert_on_slippage(runner: StreamRunner, within_days: int = 30) -> list[Strea
 def slippages(deliveries: DataFrame, updates: DataFrame, within_days: int = 30) -> DataFrame:
     """Updates that postpone a delivery and come 0 to `within_days` days after its shipping.
 
-    Both sides are reduced to the values that matter before they enter the join's state. The join is
-    keyed by id and period, so an id with very many updates is spread over time. An update looks
-    back into two periods at most.
+    Updates are dealt into slots by id, day and a salt, so an id with very many of them is spread
+    over tasks. A delivery's dates are copied to just the slots in use, each date once, so other ids
+    pay nothing for the salt and no alert is found twice.
+    """
+    slot = ["id_commande", "heard_on", "salt"]
+    dealt = updates.select(
+        "id_commande",
+        RECEIVED_AT,
+        F.col("date_livraison").alias("new_date"),
+        F.to_date(RECEIVED_AT).alias("heard_on"),
+        F.pmod(F.xxhash64(RECEIVED_AT), SALTS).alias("salt"),
+    )
+    return (
+        _dates_promised(deliveries, drop_repeats(dealt.select(slot)), within_days)
+        .join(drop_repeats(dealt), slot)
+        .where(F.col("new_date") > F.col("first_date"))
+        .select("id_commande", RECEIVED_AT, "first_date", "new_date")
+        .withColumn("slip_days", F.datediff("new_date", "first_date"))
+    )
+
+
+def _dates_promised(deliveries: DataFrame, slots: DataFrame, within_days: int) -> DataFrame:
+    """Each of the `slots` with every `first_date` of its id's shipments of the last `within_days`.
+
+    Only days and salts tell an id's rows apart here, so the calendar bounds each key of the join.
+    That key holds a period as well, and a slot looks back into two periods at most.
     """
 
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (within_days + 1))
 
-    shipped_on, heard_on = F.col("date_expedition"), F.to_date(RECEIVED_AT)
+    shipped_on, heard_on = F.col("date_expedition"), F.col("heard_on")
     periods = F.sequence(period(F.date_sub(heard_on, within_days)), period(heard_on))
-    due = F.col("date_livraison")
-    promised = drop_repeats(deliveries.select("id_commande", shipped_on, due.alias("first_date")))
-    announced = drop_repeats(updates.select("id_commande", RECEIVED_AT, due.alias("new_date")))
+    first_date = F.col("date_livraison").alias("first_date")
     return (
-        promised.withColumn("period", period(shipped_on))
-        .join(announced.withColumn("period", F.explode(periods)), ["id_commande", "period"])
+        drop_repeats(deliveries.select("id_commande", shipped_on, first_date))
+        .withColumn("period", period(shipped_on))
+        .join(slots.withColumn("period", F.explode(periods)), ["id_commande", "period"])
         .where(F.datediff(heard_on, shipped_on).between(0, within_days))
-        .where(F.col("new_date") > F.col("first_date"))
-        .select("id_commande", RECEIVED_AT, "first_date", "new_date")
+        .select(*slots.columns, "first_date")
         .dropDuplicates()
-        .withColumn("slip_days", F.datediff("new_date", "first_date"))
     )
 
 

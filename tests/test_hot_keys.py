@@ -7,6 +7,7 @@ from quaystar.operators.joins import Lookup, join_dimension, key_rows
 from quaystar.operators.ordering import top_per_group
 from quaystar.sinks.keyed import KeyedTable
 from quaystar.sinks.store import Store
+from quaystar.streaming.jobs import slippages
 from tests.plan_rules import physical_plan
 
 ROWS = 120_000
@@ -52,6 +53,22 @@ def test_a_merged_table_with_a_hot_id_is_read_by_many_tasks(session):
     assert largest_share(table.read()) < 0.1
 
 
+def test_the_updates_of_one_delivery_on_one_day_raise_their_alerts_in_many_tasks(session):
+    rows = skewed_rows(session)
+    deliveries = rows.selectExpr(
+        "key AS id_commande",
+        "DATE '2024-01-02' + int(id % 4) AS date_expedition",
+        "DATE '2024-01-08' AS date_livraison",
+    )
+    updates = rows.selectExpr(
+        "key AS id_commande",
+        "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2024-01-07') AS recu_le",
+        "DATE '2024-01-09' AS date_livraison",
+    )
+    alerts = slippages(deliveries, updates)
+    assert largest_share(alerts.withColumnRenamed("slip_days", "total")) < 0.1
+
+
 @pytest.mark.parametrize("threshold, is_shuffled", [("10m", False), ("1k", True)])
 def test_a_lookup_is_broadcast_only_if_it_proves_small(session, threshold, is_shuffled):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
