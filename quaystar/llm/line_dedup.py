@@ -4,7 +4,7 @@ Lines are compared as sequences of words, by a join of their deletion neighbourh
 line is what is left when up to `max_edits` words are deleted, together with the places of exactly
 that many holes; a hole from which no word was deleted stands for a word that only the other line
 has. Two lines lie within the edit bound just when they share a variant. All lines of a variant are
-thus close to each other, and each needs comparing only with the earliest, however many there are.
+thus close to each other, and each needs comparing only with the one before, however many there are.
 
 Variants are made only where they can match. Lines within the bound have one of `max_edits + 1`
 segments in common, so a line that shares no segment with another is known to be new.
@@ -32,8 +32,8 @@ from quaystar.llm.corpus import (
     whole_row,
     working_tables,
 )
+from quaystar.llm.predecessors import earlier, predecessors
 from quaystar.operators.columns import with_columns_once
-from quaystar.operators.joins import KEY_ROWS, Lookup, key_rows
 from quaystar.runtime import materialize
 
 MAX_EDITS = 1
@@ -43,7 +43,7 @@ MIN_WORDS = 8
 VARIANTS_PER_BATCH = 200_000
 
 PLACE = ["doc_id", "line_no"]
-EARLIER_PLACE = ["earlier_doc_id", "earlier_line_no"]
+EARLIER_PLACE = earlier(PLACE)
 
 
 def dedup_lines(
@@ -66,7 +66,7 @@ def dedup_lines(
     docs = one_per_id(docs)
     with working_tables(docs.sparkSession) as keep:
         firsts = keep(_first_occurrences(docs, max_edits, min_words))
-        suspects = keep(_lines_sharing_a_segment(docs, firsts, max_edits))
+        suspects = keep(_lines_sharing_a_segment(docs, firsts, max_edits, keep))
         near = _near_repeats(suspects, max_edits, keep)
         verdicts = materialize(
             _line_numbers(firsts, "firsts").join(_line_numbers(near, "near"), "doc_id", "left")
@@ -150,14 +150,15 @@ def _segment_keys(
     return lists(bounds_of(wanted.sum(axis=1)), keys[wanted])
 
 
-def _lines_sharing_a_segment(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
+def _lines_sharing_a_segment(
+    docs: DataFrame, firsts: DataFrame, max_edits: int, keep: Keep
+) -> DataFrame:
     """The place and `text` of each such line, and whether it shares only its head or its tail."""
     segments = firsts.select(*PLACE, F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").agg(key_rows()).where(F.col(KEY_ROWS) > 1)
-    numbered = Lookup(shared.withColumn("part", F.col("segment") % (max_edits + 1)), ["segment"])
+    both_lines = F.stack(F.lit(2), *PLACE, *EARLIER_PLACE).alias(*PLACE)
     wanted = (
-        numbered.attach(segments)
-        .where(F.isnotnull("part"))
+        predecessors(segments, "segment", PLACE, keep)
+        .select(both_lines, (F.col("segment") % (max_edits + 1)).alias("part"))
         .groupBy(PLACE)
         .agg(
             (F.max("part") == 0).alias("only_head"), (F.min("part") == max_edits).alias("only_tail")
@@ -174,18 +175,10 @@ def _near_repeats(suspects: DataFrame, max_edits: int, keep: Keep) -> DataFrame:
     """The places of the lines that lie within the edit bound of an earlier one."""
     make = partial(_variants, edits=max_edits)
     variants = map_partitions(suspects, make, "variant long, doc_id long, line_no int")
-    groups = variants.groupBy("variant").agg(F.min(F.struct(*PLACE)).alias("first"), key_rows())
-    pairs = keep(
-        Lookup(groups.where(F.col(KEY_ROWS) > 1), ["variant"])
-        .attach(variants)
-        .where(F.col("first") < F.struct(*PLACE))
-        .select(*PLACE, "first.*")
-        .toDF(*PLACE, *EARLIER_PLACE)
-        .distinct()
-    )
+    pairs = keep(predecessors(variants, "variant", PLACE, keep).drop("variant").distinct())
     lines = suspects.select(*PLACE, "text")
-    earlier = lines.toDF(*EARLIER_PLACE, "earlier_text")
-    compared = join_salted(pairs, earlier, EARLIER_PLACE, "doc_id").join(lines, PLACE)
+    partners = lines.toDF(*EARLIER_PLACE, "earlier_text")
+    compared = join_salted(pairs, partners, EARLIER_PLACE, "doc_id").join(lines, PLACE)
     return map_partitions(compared, partial(_verify, edits=max_edits), "doc_id long, line_no int")
 
 
