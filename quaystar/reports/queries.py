@@ -166,16 +166,15 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The products and clients that hold 0.5% or more of a raw extract's rows."""
     watched = (
-        (ORDERS, "id_produit"),
-        (DELIVERIES, "id_produit"),
-        (DELIVERIES, "id_client"),
-        (MOVEMENTS, "id_produit"),
+        (ORDERS, ["id_produit"]),
+        (DELIVERIES, ["id_produit", "id_client"]),
+        (MOVEMENTS, ["id_produit"]),
     )
     return union_all(
-        sketches.hot_keys(read_raw(spark, folder, extract), column).select(
-            F.lit(extract.name).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        sketches.estimated_hot_keys(read_raw(spark, folder, extract), columns).select(
+            F.lit(extract.name).alias("table_name"), "*"
         )
-        for extract, column in watched
+        for extract, columns in watched
     )
 
 

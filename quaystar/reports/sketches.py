@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.cells import Cell
 from quaystar.functions.dates import month_start
+from quaystar.functions.quoting import identifier
 from quaystar.model import MISSING_TOKENS, MONEY, TEXT
 
 # 2^14 registers: at most 16 KB per summary, for a standard error of 0.8%.
 CLIENT_SKETCH_BITS = 14
 # Keeps the error in rank near 0.03%.
 QUANTILE_SKETCH_SIZE = 8192
+# Counters for each value that can be hot. No count is then over by a tenth of the least hot one.
+COUNTERS_PER_HOT_KEY = 30
 
 
 def client_sketches(deliveries: DataFrame) -> DataFrame:
@@ -68,18 +71,47 @@ def order_value_quantiles(
     )
 
 
+def estimated_hot_keys(
+    raw: DataFrame,
+    columns: Sequence[str],
+    one_in: int = 200,
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS,
+) -> DataFrame:
+    """Per `column_name`, the values that fill one in `one_in` of its `total_rows`, in one scan.
+
+    Missing cells do not count. Each task hands on a fixed number of counters, which no such value
+    can escape. `estimated_rows` is never too low, and too high by less than a tenth of that share,
+    so a value just short of it may be listed as well.
+    """
+
+    def summary(name: str) -> Column:
+        value = F.when(~Cell(name, TEXT, missing_tokens).missing, F.col(identifier(name)))
+        listed, counters = F.lit(2 * one_in), F.lit(COUNTERS_PER_HOT_KEY * one_in)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.call_function("approx_top_k", value, listed, counters).alias("commonest"),
+            F.count(value).alias("total_rows"),
+        )
+
+    commonest = F.inline("commonest").alias("id_value", "estimated_rows")
+    return (
+        raw.agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select(F.inline("summaries"))
+        .select("column_name", commonest, "total_rows")
+        .where(_is_hot(one_in))
+    )
+
+
 def hot_keys(
     raw: DataFrame, column: str, one_in: int = 200, missing_tokens: tuple[str, ...] = MISSING_TOKENS
 ) -> DataFrame:
-    """The values that fill at least one in `one_in` of the cells of `column` that are not missing.
+    """`estimated_hot_keys` of one column, made exact by a second scan.
 
-    A first pass keeps a fixed number of counters, which no such value can escape. A second counts
-    only those candidates, and lumps all other values together. Neither shuffles the long tail.
+    That counts the candidates and lumps all other values together, so no long tail is shuffled.
     """
     present = raw.where(~Cell(column, TEXT, missing_tokens).missing)
-    values = present.select(F.col(column).alias("value"))
-    counters = values.freqItems(["value"], support=1 / (2 * one_in))
-    candidates = counters.select(F.explode(counters.columns[0]).alias("id_value"))
+    values = present.select(F.col(identifier(column)).alias("value"))
+    candidates = estimated_hot_keys(raw, [column], one_in, missing_tokens).select("id_value")
     counts = (
         values.join(F.broadcast(candidates), F.col("value") == F.col("id_value"), "left")
         .groupBy("id_value")
@@ -89,6 +121,8 @@ def hot_keys(
         F.collect_list(F.struct(*counts.columns)).alias("counts"),
         F.sum("estimated_rows").alias("total_rows"),
     )
-    return listed.select(F.inline("counts"), "total_rows").where(
-        F.isnotnull("id_value") & (F.col("estimated_rows") * one_in >= F.col("total_rows"))
-    )
+    return listed.select(F.inline("counts"), "total_rows").where(_is_hot(one_in))
+
+
+def _is_hot(one_in: int) -> Column:
+    return F.isnotnull("id_value") & (F.col("estimated_rows") * one_in >= F.col("total_rows"))

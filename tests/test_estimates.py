@@ -13,6 +13,7 @@ from quaystar.quality.queries import stratified_audit_sample
 from quaystar.quality.rules import audit_sample
 from quaystar.reports import queries, sketches
 from quaystar.sources.extracts import read_clean
+from tests.plan_rules import physical_plan
 from tests.support import bag, fetch, stated
 
 PACKAGE = "quaystar.reports"
@@ -65,6 +66,27 @@ def test_hot_keys_are_found_among_far_more_values_than_counters(spark):
     }
 
 
+def test_one_scan_overrates_hot_keys_by_less_than_a_tenth_and_misses_none(spark):
+    client = """CASE WHEN id < 1000 THEN 'early' WHEN id > 199100 THEN 'short'
+        WHEN id % 198 = 0 THEN 'spread' ELSE string(id) END"""
+    product = "CASE id % 4 WHEN 0 THEN 'NA' WHEN 1 THEN 'bulk' WHEN 2 THEN string(id) END"
+    cells = spark.range(200_000, numPartitions=7).selectExpr(
+        f"{client} AS client", f"{product} AS `product.id`", "string(NULL) AS unused"
+    )
+    found = sorted(sketches.estimated_hot_keys(cells, cells.columns).collect())
+    assert [(row.column_name, row.id_value, row.total_rows) for row in found] == [
+        ("client", "early", 200_000),
+        ("client", "spread", 200_000),
+        ("product.id", "bulk", 100_000),
+    ]
+    for row, exact in zip(found, (1000, 1000, 50_000)):
+        assert 0 <= row.estimated_rows - exact < row.total_rows / 2000
+
+
+def test_the_hot_keys_of_all_columns_take_one_scan_of_each_extract(spark, small_extracts):
+    assert physical_plan(queries.approx_hot_keys(spark, small_extracts)).count("FileScan") == 3
+
+
 def test_the_sample_is_of_the_right_size_and_without_bias(spark, extracts):
     strata = defaultdict(list)
     for row in fetch(extracts, "FROM clean_livrasion ORDER BY date_commande"):
