@@ -1,15 +1,17 @@
 """Checks on tables once they are written."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaystar.functions.measures import all_of
 from quaystar.functions.quoting import identifier
-from quaystar.model import EXTRACTS, LOAD_DATE
+from quaystar.model import EXTRACTS, LOAD_DATE, Extract
+from quaystar.operators.cleaning import is_unreadable, stamp, typed_rows
 from quaystar.operators.joins import union_all
 from quaystar.plans.refresh import EXPORTED_TABLES, STORED_TABLES
 from quaystar.runtime import side_by_side
@@ -61,21 +63,28 @@ def cleaning_checks(
     'load_date_column' is 1 if there is no such column, 'load_date' counts the rows not stamped with
     `run_date`, and 'no_nulls' counts null cells. Given `expected_rows`, 'row_count' is the excess.
     """
-    is_stamped = LOAD_DATE in rows.columns
-    current = F.col(LOAD_DATE).eqNullSafe(F.lit(run_date)) if is_stamped else F.lit(False)
-    null_cells = sum(F.isnull(identifier(name)).cast("int") for name in rows.columns)
-    counts = rows.agg(
-        F.lit(int(not is_stamped)).cast("bigint").alias("load_date_column"),
-        F.count_if(~current).alias("load_date"),
-        F.zeroifnull(F.sum(null_cells)).alias("no_nulls"),
-        F.count("*").alias("row_count"),
+    findings = _findings(rows.columns, F.lit(1), run_date, expected_rows)
+    return _verdicts(rows.agg(findings.alias("findings")))
+
+
+def checks_by_stage(raw: DataFrame, extract: Extract, run_date: date) -> DataFrame:
+    """`cleaning_checks` on an extract at each `stage`, 'typed' and 'clean', from a single scan.
+
+    Each distinct typed row counts with all its copies at first, and after cleaning once if it is
+    valid. Both stages are expected to have as many rows as there are clean ones.
+    """
+    names = list(extract.columns)
+    typed = typed_rows(raw.select(*names, is_unreadable(raw).alias("is_unreadable")), extract)
+    distinct = stamp(typed.groupBy(typed.columns).agg(F.count("*").alias("copies")), run_date)
+    valid = all_of(map(F.isnotnull, names)) & ~F.col("is_unreadable")
+    stages = F.create_map(
+        F.lit("typed"),
+        _findings(names, F.col("copies"), run_date, F.count_if(valid)),
+        F.lit("clean"),
+        _findings([*names, LOAD_DATE], valid.cast("int"), run_date, F.count_if(valid)),
     )
-    if expected_rows is None:
-        counts = counts.drop("row_count")
-    else:
-        counts = counts.withColumn("row_count", F.col("row_count") - expected_rows)
-    observed = counts.unpivot([], counts.columns, "check_name", "observed")
-    return observed.withColumn("passed", F.col("observed") == 0)
+    by_stage = F.explode("stages").alias("stage", "findings")
+    return _verdicts(distinct.agg(stages.alias("stages")).select(by_stage))
 
 
 def require_clean(store: Store, run_date: date) -> None:
@@ -106,6 +115,31 @@ def preview(store: Store, tables: Iterable[str]) -> DataFrame:
     return union_all(map(first_row, tables))
 
 
+def _findings(
+    columns: Sequence[str], copies: Column, run_date: date, expected_rows: Column | int | None
+) -> Column:
+    """An aggregate that maps each check to what it observes, each row counting `copies` times."""
+
+    def total(per_row: Column) -> Column:
+        return F.zeroifnull(F.sum(per_row.cast("bigint") * copies))
+
+    is_stamped = LOAD_DATE in columns
+    current = F.col(LOAD_DATE).eqNullSafe(F.lit(run_date)) if is_stamped else F.lit(False)
+    observed = {
+        "load_date_column": F.lit(int(not is_stamped)),
+        "load_date": total(~current),
+        "no_nulls": total(sum(F.isnull(identifier(name)).cast("int") for name in columns)),
+    }
+    if expected_rows is not None:
+        observed["row_count"] = total(F.lit(1)) - expected_rows
+    return F.map_from_arrays(F.lit(list(observed)), F.array(*observed.values()))
+
+
+def _verdicts(rows: DataFrame) -> DataFrame:
+    checks = rows.select("*", F.explode("findings").alias("check_name", "observed"))
+    return checks.drop("findings").withColumn("passed", F.col("observed") == 0)
+
+
 def _state(label: str, target: Namespace, table: str) -> DataFrame:
     if not target.exists(table):
         state = "absent"

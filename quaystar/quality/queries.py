@@ -18,8 +18,8 @@ from quaystar.model import (
     WAREHOUSES,
     Extract,
 )
-from quaystar.operators.cleaning import clean_rows, rejected_rows, stamp, typed_rows
-from quaystar.operators.joins import overall, union_all
+from quaystar.operators.cleaning import clean_rows, rejected_rows
+from quaystar.operators.joins import union_all
 from quaystar.plans.quarantine import quarantine_table, refuse_malformed
 from quaystar.quality import changes, checks, keys, profiles, rules
 from quaystar.runtime import materialize
@@ -61,17 +61,7 @@ def cleaning_checks(
     spark: SparkSession, folder: str, run_date: date = PINNED_LOAD_DATE
 ) -> DataFrame:
     """The post-cleaning assertions on each extract, when merely 'typed' and when 'clean'."""
-
-    def both_stages(raw: DataFrame, extract: Extract) -> DataFrame:
-        clean = clean_rows(raw, extract)
-        stages = {"typed": typed_rows(raw, extract), "clean": stamp(clean, run_date)}
-        return union_all(
-            checks.cleaning_checks(rows, run_date, overall(clean, F.count("*"))).select(
-                F.lit(stage).alias("stage"), "*"
-            )
-            for stage, rows in stages.items()
-        )
-
+    both_stages = partial(checks.checks_by_stage, run_date=run_date)
     return _per_extract(both_stages, read_all_raw(spark, folder, EXTRACTS))
 
 

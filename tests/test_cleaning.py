@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from quaystar import model
 from quaystar.functions.cells import Cell
 from quaystar.model import LOAD_DATE, MISSING_TOKENS, MOVEMENTS, ORDERS, WAREHOUSES
-from quaystar.operators.cleaning import clean_rows, clean_table, rejected_rows, typed_rows
-from quaystar.sources.extracts import read_clean
+from quaystar.operators.cleaning import clean_rows, clean_table, rejected_rows, stamp, typed_rows
+from quaystar.quality.checks import checks_by_stage, cleaning_checks
+from quaystar.sources.extracts import read_clean, read_raw
 from tests.awkward import MALFORMED
 from tests.plan_rules import physical_plan
 from tests.support import as_text, bag, clean, frame, raw
@@ -101,3 +102,13 @@ def test_cells_are_parsed_once_and_filters_on_text_reach_the_scan(spark, small_e
     above_typing, below_typing = plan.split("Generate")
     assert plan.count("try_cast(quantite") == 1
     assert "W1" in below_typing and "W1" not in above_typing
+
+
+def test_one_scan_checks_both_stages_as_if_each_were_a_table(spark, awkward_extracts):
+    cells, day = read_raw(spark, awkward_extracts, ORDERS), date(2025, 4, 1)
+    tables = {"typed": typed_rows(cells, ORDERS), "clean": stamp(clean_rows(cells, ORDERS), day)}
+    together = checks_by_stage(cells, ORDERS, day)
+    assert physical_plan(together).count("FileScan") == 1
+    for stage, rows in tables.items():
+        alone = cleaning_checks(rows, day, tables["clean"].count())
+        assert bag(together.where(F.col("stage") == stage).drop("stage")) == bag(alone)
