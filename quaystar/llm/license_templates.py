@@ -56,7 +56,7 @@ BSD_CONDITIONS = (
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
-TEMPLATES = (
+NOTICES = (
     *_wordings(
         "MIT", PERMISSIVE, "MIT", "released under the MIT License", "licensed under the MIT License"
     ),
@@ -121,3 +121,10 @@ TEMPLATES = (
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", RESERVED),
     Template("LicenseRef-All-Rights-Reserved", RESERVED, "reserved", "All rights reserved"),
 )
+
+# The one-line tag by which source files name each of these licences.
+TAGS = tuple(
+    Template(license, terms, license, f"SPDX-License-Identifier: {license}")
+    for license, terms in dict.fromkeys((notice.license, notice.terms) for notice in NOTICES)
+)
+TEMPLATES = NOTICES + TAGS

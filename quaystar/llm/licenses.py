@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Words, find
 from quaystar.llm.corpus import from_text
-from quaystar.llm.license_templates import TEMPLATES, Template
+from quaystar.llm.license_templates import PERMISSIVE, TEMPLATES, Template
 
 # Any run of GRAM_WORDS + WINNOW_WINDOW - 1 words of a template holds one of its fingerprints.
 GRAM_WORDS = 3
@@ -49,15 +49,35 @@ def scan_licenses(
 
     A match has the template's `license` and `terms`, the share of its words that were found as
     `coverage`, and `start` and `end` in code points, the end exclusive. Case, punctuation and
-    layout do not count. Of matches that overlap, the best aligned one stands.
+    layout do not count. Of matches that overlap, the best aligned one stands, so of a tag that
+    joins several licences with AND or OR, only one is found.
 
     A null or empty text has no match, and one of any length is searched whole. Null and repeated
     ids come out as they came in, an empty table gives no rows, and other columns are ignored.
     """
-    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_coverage))
-    matches = from_text(docs.sparkSession, lambda batch: index.value.scan(batch), MATCHES)
+    matches = _matches(docs, templates, min_coverage).alias("matches")
     licenses = F.sort_array(F.array_distinct("matches.license")).alias("licenses")
-    return docs.select("doc_id", matches.alias("matches")).select("doc_id", licenses, "matches")
+    return docs.select("doc_id", matches).select("doc_id", licenses, "matches")
+
+
+def with_allowed_terms(
+    docs: DataFrame,
+    allowed: Sequence[str] = (PERMISSIVE,),
+    templates: Sequence[Template] = TEMPLATES,
+    min_coverage: float = MIN_COVERAGE,
+) -> DataFrame:
+    """The rows in which `scan_licenses` finds no notice with other terms than the `allowed` ones.
+
+    Texts without a notice stay, also null and empty ones. Rows keep all their columns, and none is
+    shuffled.
+    """
+    matches = _matches(docs, templates, min_coverage)
+    return docs.where(F.forall(matches, lambda match: match.terms.isin(*allowed)))
+
+
+def _matches(docs: DataFrame, templates: Sequence[Template], min_coverage: float) -> Column:
+    index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_coverage))
+    return from_text(docs.sparkSession, lambda batch: index.value.scan(batch), MATCHES)
 
 
 class TemplateIndex:

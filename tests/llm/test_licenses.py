@@ -6,8 +6,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaystar.llm import queries
-from quaystar.llm.license_templates import TEMPLATES, Template
-from quaystar.llm.licenses import GAP, MATCH, MISMATCH, align_in_band, scan_licenses, winnow
+from quaystar.llm.license_templates import COPYLEFT, PERMISSIVE, TEMPLATES, Template
+from quaystar.llm.licenses import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    align_in_band,
+    scan_licenses,
+    winnow,
+    with_allowed_terms,
+)
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose, sample
 
 
@@ -34,6 +42,30 @@ def test_lookalikes_and_odd_texts_have_no_licence(spark):
     assert not any(by_id(scan_licenses(corpus(spark, lookalikes + ODD_TEXTS)), "licenses").values())
 
 
+def test_a_tag_in_a_source_file_names_just_its_own_licence(spark):
+    tags = {
+        "MIT": ["MIT"],
+        "GPL-2.0-only": ["GPL-2.0"],
+        "LGPL-3.0-or-later": ["LGPL-3.0"],
+        "CC-BY-NC-SA-4.0": ["CC-BY-NC-SA-4.0"],
+        "BSD-4-Clause": [],
+        "Apache-1.1": [],
+        "Zlib": [],
+    }
+    texts = [f"/* SPDX-License-Identifier: {tag} */\nint main(void);" for tag in tags]
+    assert by_id(scan_licenses(corpus(spark, texts)), "licenses") == dict(enumerate(tags.values()))
+
+
+@pytest.mark.parametrize(
+    ("allowed", "staying"),
+    [((), {2, 3}), ((PERMISSIVE,), {0, 2, 3}), ((PERMISSIVE, COPYLEFT), {0, 1, 2, 3})],
+)
+def test_a_document_stays_only_if_all_its_notices_are_allowed(spark, allowed, staying):
+    mit, gpl = "Released under the MIT License.", "SPDX-License-Identifier: GPL-3.0"
+    docs = corpus(spark, [mit, f"{mit}\n{gpl}", "no notice", None, "All rights reserved."])
+    assert set(by_id(with_allowed_terms(docs, allowed), "text")) == staying
+
+
 def test_every_notice_of_a_very_long_text_is_found(spark):
     filler, notice = prose(random.Random(12), 200_000), "Released under the MIT License."
     text = f"{notice} {filler} All rights reserved. {notice}"

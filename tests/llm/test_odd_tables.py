@@ -5,7 +5,7 @@ import pytest
 from quaystar.llm.decontamination import contamination, decontaminate
 from quaystar.llm.jaccard_join import JaccardJoin
 from quaystar.llm.language_id import LanguageModel
-from quaystar.llm.licenses import scan_licenses
+from quaystar.llm.licenses import scan_licenses, with_allowed_terms
 from quaystar.llm.line_dedup import without_repeated_lines
 from quaystar.llm.packing import pack
 from quaystar.llm.pii import PiiModel, find_pii, propose_spans
@@ -49,6 +49,7 @@ FILTERS = {
     "lines": (without_repeated_lines, 3),
     "near_duplicates": (JaccardJoin().deduplicate, 3),
     "redaction": (lambda docs: PiiModel.fit(propose_spans(docs)).redact(docs), 7),
+    "allowed_terms": (with_allowed_terms, 7),
     "decontamination": (lambda docs: decontaminate(docs, benchmark(docs)), 4),
 }
 
