@@ -1,4 +1,4 @@
-"""Run one corpus operator on a folder of tables, and write its result as Parquet."""
+"""Run one corpus operator on a folder of tables, and write its result to a new folder."""
 
 import inspect
 from argparse import ArgumentParser
@@ -7,23 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quaystar.llm import queries
+from quaystar.llm.exports import EXPORTS
 from quaystar.runtime import discard_scratch
 
+REPORTS = tuple(
+    query
+    for _, query in inspect.getmembers(queries, inspect.isfunction)
+    if list(inspect.signature(query).parameters) == ["spark", "folder"]
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="python -m quaystar.llm", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
-    for name, query in inspect.getmembers(queries, inspect.isfunction):
-        if list(inspect.signature(query).parameters) == ["spark", "folder"]:
-            command = commands.add_parser(name, help=query.__doc__)
-            command.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
-            command.add_argument("output", help="a folder that does not exist yet")
-            command.set_defaults(query=query)
+    for job in (*REPORTS, *EXPORTS):
+        command = commands.add_parser(job.__name__, help=job.__doc__)
+        command.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
+        command.add_argument("output", help="a folder that does not exist yet")
+        command.set_defaults(job=job)
     options = parser.parse_args(arguments)
 
     spark = SparkSession.builder.appName(f"quaystar {options.name}").getOrCreate()
     try:
-        options.query(spark, options.folder).write.parquet(options.output)
+        if options.job in EXPORTS:
+            options.job(spark, options.folder, options.output)
+        else:
+            options.job(spark, options.folder).write.parquet(options.output)
     finally:
         discard_scratch(spark)
 

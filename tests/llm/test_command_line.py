@@ -1,9 +1,28 @@
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
 from quaystar.llm.__main__ import main
+from quaystar.llm.packing import ID_TYPE, SEQUENCE_LENGTH
+from quaystar.llm.token_files import TokenFiles
+from tests.llm.brute_force import token_ids
 from tests.llm.corpora import by_id, corpus
 
+# The address is made up for the test.
+TEXTS = ["Write to ann@example.org today.", "All rights reserved.", None, "tide " * 1500]
+
+
+@pytest.fixture
+def exported(spark, tmp_path):
+    """Runs a command on `TEXTS`, and gives the folder that it wrote."""
+    corpus(spark, TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def run(command):
+        main([command, str(tmp_path), output := f"{tmp_path}/{command}"])
+        return output
+
+    return run
+
 
 def test_a_result_is_written_and_never_overwritten(spark, tmp_path):
     corpus(spark, ["All rights reserved."]).write.parquet(f"{tmp_path}/documents.parquet")
@@ -13,3 +32,27 @@ def test_a_result_is_written_and_never_overwritten(spark, tmp_path):
         main(arguments)
     found = by_id(spark.read.parquet(f"{tmp_path}/found"), "licenses")
     assert found == {0: ["LicenseRef-All-Rights-Reserved"]}
+
+
+def test_redacted_documents_keep_all_but_their_personal_data(spark, exported):
+    found = by_id(spark.read.parquet(exported("redacted_documents")), "text")
+    assert found == dict(enumerate(["Write to [EMAIL] today.", *TEXTS[1:]]))
+
+
+def test_permissive_documents_leave_out_the_reserved_one(spark, exported):
+    found = by_id(spark.read.parquet(exported("permissive_documents")), "text")
+    assert found == {number: TEXTS[number] for number in (0, 2, 3)}
+
+
+def test_training_sequences_hold_every_id_in_order(spark, exported):
+    rows = spark.read.parquet(exported("training_sequences")).orderBy("sequence_id").collect()
+    stream = [token for text in TEXTS for token in token_ids(text)]
+    found = np.frombuffer(b"".join(row.ids for row in rows), ID_TYPE).tolist()
+    assert len(rows) == 2 and found == stream + [0] * (2 * SEQUENCE_LENGTH - len(stream))
+
+
+def test_token_files_outlive_the_job_and_are_never_overwritten(spark, exported):
+    files = TokenFiles(spark, exported("token_files"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        exported("token_files")
+    assert by_id(files.read(), "ids") == dict(enumerate(map(token_ids, TEXTS)))
