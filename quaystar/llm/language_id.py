@@ -260,12 +260,19 @@ class _Spelling:
             owners.append(word_at[whole])
 
         letters = np.bincount(owners[0], minlength=len(occurrences))
-        initials = np.append(characters[is_letter], 0)[bounds_of(letters)[:-1]]
-        scripts = RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, initials, "right") - 1]
+        scripts = _main_scripts(characters[is_letter], owners[0], len(occurrences))
         numbers = (np.concatenate(grams) >> 64 - GRAM_BITS).view(np.int64)
         return cls(entries, letters, scripts, numbers, np.concatenate(owners))
 
 
+def _main_scripts(letters: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """The script of most `letters` of each of `count` words; an unspaced sentence is one word."""
+    scripts = RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, letters, "right") - 1]
+    present = np.union1d([0], np.flatnonzero(np.bincount(scripts)))
+    tallies = [np.bincount(owners[scripts == script], minlength=count) for script in present]
+    return present[np.argmax(tallies, axis=0)]
+
+
 def _count_features(batch: pa.StringArray) -> np.ndarray:
     """How often each n-gram occurs, and then how many words are in each script."""
     spelling = _Spelling.of(Words.of(batch))

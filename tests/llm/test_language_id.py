@@ -93,3 +93,11 @@ def test_held_out_documents_of_the_sample_are_recognised(spark, medium_extracts)
     rows = queries.document_languages(spark, medium_extracts).collect()
     assert len(rows) == len(truth) and all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98
+
+
+def test_an_unspaced_sentence_has_the_script_of_most_of_its_letters(spark):
+    chinese, english = "这是一部很好的手机我们都很喜欢它", "this is a good phone and we all like it"
+    labelled = [(0, chinese, "zh"), (1, english, "en")]
+    model = LanguageModel.fit(frame(spark, "doc_id long, text string, lang string", labelled))
+    found = by_id(model.predict(corpus(spark, [f"USB{chinese}", "手phone"])), "lang_pred")
+    assert found == {0: "zh", 1: "en"}
