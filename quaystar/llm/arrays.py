@@ -16,6 +16,9 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 LONG_WORD_BYTES = 48
 
+# Punctuation and spaces beyond ASCII, such as curly quotes, dashes and the no-break space.
+TYPOGRAPHIC = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -101,6 +104,11 @@ class Words:
         return np.flatnonzero((self.data & 0xC0) == 0x80)
 
 
+def without_typography(texts: pa.StringArray) -> pa.StringArray:
+    """The texts with a space for each `TYPOGRAPHIC` code point, so that no word changes place."""
+    return pc.replace_substring_regex(texts, TYPOGRAPHIC, " ")
+
+
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all `texts`, which hold no null, and the bounds of each text in them."""
     _, offsets, data = texts.buffers()

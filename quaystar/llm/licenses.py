@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.arrays import Words, find
+from quaystar.llm.arrays import Words, find, without_typography
 from quaystar.llm.corpus import from_text
 from quaystar.llm.license_templates import PERMISSIVE, TEMPLATES, Template
 
@@ -168,4 +168,4 @@ def align_in_band(template: Sequence, text: Sequence, diagonal: int, band: int)
 
 
 def _words(batch: pa.StringArray) -> Words:
-    return Words.of(pc.ascii_lower(batch), split_at_punctuation=True)
+    return Words.of(pc.ascii_lower(without_typography(batch)), split_at_punctuation=True)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.llm.arrays import Words, distinct_pairs, find, lists, ranges
+from quaystar.llm.arrays import Words, distinct_pairs, find, lists, ranges, without_typography
 from quaystar.llm.corpus import (
     Columns,
     bounded,
@@ -202,7 +202,7 @@ def _features(spark: SparkSession, cues: np.ndarray) -> Column:
 
 def _vocabulary(batch: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a word and its text; then each feature of each word, and that word."""
-    words = Words.of(pc.utf8_lower(batch), split_at_punctuation=True)
+    words = Words.of(pc.utf8_lower(without_typography(batch)), split_at_punctuation=True)
     occurrences, entries = words.vocabulary()
     starts, lengths = words.starts[occurrences], (words.ends - words.starts)[occurrences]
     features, spelt_by = [words.hashes[occurrences]], [np.arange(len(occurrences))]

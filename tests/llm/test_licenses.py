@@ -109,3 +109,10 @@ def test_the_notices_of_the_sample_are_found(spark, medium_extracts):
         assert {name for name, words in names.items() if words in text} <= set(found[doc_id])
         assert not found[doc_id] or "licens" in text.lower() or "rights" in text.lower()
     assert {name for own in found.values() for name in own} == set(names)
+
+
+def test_typographic_punctuation_neither_hides_a_notice_nor_shifts_its_span(spark):
+    notice = "All\xa0rights reserved"
+    text = f"« Préface » — 😀 “{notice}”…"
+    (match,) = scan_licenses(corpus(spark, [text])).first().matches
+    assert text[match.start : match.end] == notice

@@ -82,3 +82,11 @@ def test_held_out_labels_are_not_learned_from(spark, small_extracts, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     before, after = (queries.toxicity_scores(spark, str(f)) for f in (small_extracts, tmp_path))
     assert by_id(before, "score") == pytest.approx(by_id(after, "score"))
+
+
+def test_typographic_punctuation_does_not_hide_a_cue(spark):
+    # The insult is made up for the test.
+    docs = corpus(spark, [f"you {'grobnik' if n < 20 else 'friend'} {n}" for n in range(200)])
+    model = ToxicityModel.fit(docs, docs.where("doc_id < 10"), prior=0.1)
+    texts = ["you “grobnik”", "¡grobnik!", "«\xa0grobnik\xa0»", "you—grobnik…", "you “friend”"]
+    assert by_id(model.score(corpus(spark, texts)), "predicted") == dict(enumerate([1, 1, 1, 1, 0]))
