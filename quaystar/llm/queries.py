@@ -14,12 +14,13 @@ from quaystar.llm.jaccard_join import JaccardJoin
 from quaystar.llm.language_id import LanguageModel
 from quaystar.llm.licenses import scan_licenses
 from quaystar.llm.line_dedup import dedup_lines
+from quaystar.llm.near_copies import near_copies
 from quaystar.llm.packing import pack, with_checksums
 from quaystar.llm.pii import find_pii
 from quaystar.llm.pii_labelers import KINDS
 from quaystar.llm.token_files import TokenFiles
 from quaystar.llm.tokens import default_tokenizer
-from quaystar.llm.toxicity import ToxicityModel
+from quaystar.llm.toxicity import ToxicityModel, toxic_share
 from quaystar.runtime import materialize, scratch_folder
 
 FOLDS = 5
@@ -100,8 +101,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. The labels give the confirmed documents, and the prior."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~held_out())
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    model = ToxicityModel.fit(docs.where(~held_out()), labels.where("toxic = 1"), prior)
+    training = docs.where(~held_out())
+    copies = near_copies(training)
+    prior = toxic_share(labels, copies)
+    model = ToxicityModel.fit(training, labels.where("toxic = 1"), prior, copies=copies)
     return model.score(docs).select("doc_id", held_out(), "score", "predicted")
 
 

@@ -8,16 +8,20 @@ Sugiyama, 2017).
 
 The features are *cues*: words and word stems that are far more common in the toxic documents than
 in the corpus. Each shard of the unlabelled rows trains a classifier, and these are averaged.
+
+Copies of a text are no further evidence, and would turn its ordinary words into cues. So each class
+of exact and near copies counts once: for the cues, in the prior and in the fit.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.llm.arrays import Words, distinct_pairs, find, lists, ranges, without_typography
@@ -25,29 +29,32 @@ from quaystar.llm.corpus import (
     Columns,
     bounded,
     from_text,
+    ids_of,
     map_groups,
     map_partitions,
     one_per_id,
     texts,
     working_tables,
 )
-from quaystar.llm.linear import Examples, adam, logit_of, sigmoid
+from quaystar.llm.linear import Examples, adam, sigmoid
+from quaystar.llm.near_copies import near_copies
 from quaystar.llm.saving import Saveable
 
-# The fit uses at most so many confirmed documents, drawn by hash, and every unlabelled one.
+# The fit uses at most so many confirmed classes of copies, drawn by hash, and every unlabelled one.
 MAX_POSITIVES = 50_000
 
 # A stem is the first so many bytes of a longer word.
 STEM_BYTES = (4, 5, 6, 7, 8)
-# The size of the model: features that are counted in the corpus, and those that become cues.
+# The features that are counted in the corpus.
 MAX_FEATURES = 500_000
-MAX_CUES = 5_000
 # The log-likelihood ratio, of "only in toxic text" to "anywhere alike", that makes a cue.
 MIN_EVIDENCE = 7.0
 
 SHARD_ROWS = 100_000
 # The L1 penalty, in misjudged confirmed documents for each unit of weight.
 SPARSITY = 0.03
+# Cues that only occur in larger crowds than this share the step of so many among them.
+FULL_STEP_CUES = 24
 
 # Every document has this feature; cue i is feature i + 1.
 BIAS = 0
@@ -68,18 +75,24 @@ class ToxicityModel(Saveable):
         prior: float,
         max_positives: int = MAX_POSITIVES,
         shard_rows: int = SHARD_ROWS,
+        copies: DataFrame | None = None,
     ) -> "ToxicityModel":
         """Learn from `docs`, of which the share `prior` is toxic, and the ids of some that are.
 
+        A class of copies is one document, in the `prior` too (see `toxic_share`), and is confirmed
+        if any member is. Pass the `near_copies` of `docs` as `copies` if they are already known.
+
         Rows count as in `one_per_id`, and a null text is empty. Null, repeated and unknown ids
         among the `confirmed` are ignored. With none left, or with a prior of 0 or 1, every score is
         the prior.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"the prior is a share between 0 and 1, not {prior}")
-        spark, rows = docs.sparkSession, texts(one_per_id(docs))
-        drawn = confirmed.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+        spark, known = docs.sparkSession, confirmed.select("doc_id").distinct()
         with working_tables(spark) as keep:
+            repeats = keep(_repeats(near_copies(docs) if copies is None else copies, known))
+            rows = texts(one_per_id(docs)).join(ids_of(repeats), "doc_id", "anti")
+            drawn = known.join(repeats, "doc_id", "anti").orderBy(F.xxhash64("doc_id"), "doc_id")
             toxic = keep(rows.join(F.broadcast(drawn.limit(max_positives)), "doc_id", "semi"))
             n_toxic, n_rows = toxic.count(), rows.count()
             if not n_toxic or prior in (0, 1):
@@ -87,17 +100,18 @@ class ToxicityModel(Saveable):
                 return cls(np.empty(0, np.int64), np.array([math.log(odds)]))
 
             cues = _choose_cues(toxic, rows, n_toxic / n_rows, prior)
-            features = _features(spark, cues).alias("features")
+            features = from_text(spark, partial(_features, cues), "array<int>").alias("features")
             positives = Examples.of(toxic.select(features).toArrow()["features"], len(cues) + 1)
             shared = spark.sparkContext.broadcast(positives)
 
-        def train(shard: pa.Table) -> Iterator[Columns]:
-            unlabelled = Examples.of(shard["features"], shared.value.width)
-            yield {"weights": [fit_non_negative(shared.value, unlabelled, prior)]}
+            def train(shard: pa.Table) -> Iterator[Columns]:
+                unlabelled = Examples.of(shard["features"], shared.value.width)
+                yield {"weights": [fit_non_negative(shared.value, unlabelled, prior)]}
 
-        deal = F.pmod(F.xxhash64("doc_id"), math.ceil(n_rows / shard_rows)).alias("shard")
-        trained = map_groups(rows.select(deal, features), "shard", train, "weights array<double>")
-        averaged = trained.select(F.posexplode("weights")).groupBy("pos").avg("col").toArrow()
+            deal = F.pmod(F.xxhash64("doc_id"), math.ceil(n_rows / shard_rows)).alias("shard")
+            shards = rows.select(deal, features)
+            trained = map_groups(shards, "shard", train, "weights array<double>")
+            averaged = trained.select(F.posexplode("weights")).groupBy("pos").avg("col").toArrow()
         return cls(cues, averaged.sort_by("pos")["avg(col)"].to_numpy())
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -106,18 +120,37 @@ class ToxicityModel(Saveable):
         The whole text, of any length, is the only input; a null or empty one has no cue. Null and
         repeated ids come out as they came in, and an empty table gives no rows.
         """
-        logit = logit_of(F.col("features"), self.weights)
+
+        # The weights can be too many for a constant of the query plan, so the tasks add them up.
+        def judge(batch: pa.StringArray) -> np.ndarray:
+            features = pa.chunked_array([_features(self.cues, batch)])
+            return Examples.of(features, len(self.weights)).logits(self.weights)
+
         return (
-            docs.select("doc_id", _features(docs.sparkSession, self.cues).alias("features"))
-            .select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+            docs.select("doc_id", from_text(docs.sparkSession, judge, "double").alias("logit"))
+            .select("doc_id", (1 / (1 + F.exp(-F.col("logit")))).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
         )
 
 
+def toxic_share(labels: DataFrame, copies: DataFrame) -> float:
+    """The share of `labels` whose `toxic` is 1, or 0 without any.
+
+    Each class of the `near_copies` counts once, and is toxic if any of its members is.
+    """
+    classes = labels.select("doc_id", "toxic").join(copies, "doc_id", "left")
+    is_toxic = F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    verdicts = classes.groupBy(F.coalesce("component_id", "doc_id")).agg(is_toxic)
+    return verdicts.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def fit_non_negative(positives: Examples, unlabelled: Examples, prior: float) -> np.ndarray:
     """The weights that minimise the non-negative risk under the sigmoid loss.
 
     No cue may have a negative weight, so that harmless text around an insult cannot hide it.
+
+    Cues that occur together move together. Full steps of thousands of them would add up to a leap
+    over the slope of the loss, from where no gradient leads back, so they take smaller ones.
     """
     is_cue = np.arange(positives.width) != BIAS
     penalty = SPARSITY * prior / positives.count * is_cue
@@ -135,8 +168,23 @@ def fit_non_negative(positives: Examples, unlabelled: Examples, prior: float) ->
             return penalty - prior * toxic_slope
         return penalty - prior * toxic_slope + harmless_slope
 
+    cues_held = np.maximum(positives.logits(is_cue), FULL_STEP_CUES)
+    pace = np.where(is_cue, 0.0, 1.0)
+    np.maximum.at(pace, positives.features, FULL_STEP_CUES / cues_held[positives.rows])
     start = np.where(is_cue, 0.0, math.log(prior / (1 - prior)))
-    return adam(gradient, start, lowest=np.where(is_cue, 0.0, -np.inf))
+    lowest = np.where(is_cue, 0.0, -np.inf)
+    return pace * adam(lambda steps: gradient(pace * steps), start, lowest)
+
+
+def _repeats(copies: DataFrame, known: DataFrame) -> DataFrame:
+    """The ids of all `copies` but one of each class.
+
+    One of the `known` ids stays if there is any, since its near copies may lack the insult.
+    """
+    members = copies.join(known.withColumn("known", F.lit(True)), "doc_id", "left")
+    first = F.min(F.struct(F.isnull("known"), "doc_id"))["doc_id"].alias("doc_id")
+    chosen = members.groupBy("component_id").agg(first)
+    return copies.select("doc_id").join(chosen, "doc_id", "anti")
 
 
 def _choose_cues(
@@ -172,8 +220,7 @@ def _choose_cues(
     if_toxic = if_harmless / prior
     elsewhere = math.log((1 - if_toxic) / (1 - if_harmless))
     evidence = -confirmed * math.log(prior) + (everywhere - confirmed) * elsewhere
-    best = np.argsort(-evidence, kind="stable")[:MAX_CUES]
-    return features[best[evidence[best] >= MIN_EVIDENCE]]
+    return np.sort(features[evidence >= MIN_EVIDENCE])
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -185,19 +232,15 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"feature": distinct, "count": counts.astype(np.int64)}
 
 
-def _features(spark: SparkSession, cues: np.ndarray) -> Column:
-    """The numbers of the features of a text: the bias, and each cue that it has."""
-
-    def extract(batch: pa.StringArray) -> pa.ListArray:
-        entries, owners, features, spelt_by = _vocabulary(batch)
-        found, numbers = find(cues, features)
-        starts, ends = np.searchsorted(entries, [spelt_by[found], spelt_by[found] + 1])
-        holders = np.append(owners[ranges(starts, ends - starts)], np.arange(len(batch)))
-        held = np.append(np.repeat(numbers + 1, ends - starts), np.full(len(batch), BIAS))
-        holders, held = distinct_pairs(holders, held)
-        return lists(np.searchsorted(holders, np.arange(len(batch) + 1)), held)
-
-    return from_text(spark, extract, "array<int>")
+def _features(cues: np.ndarray, batch: pa.StringArray) -> pa.ListArray:
+    """The numbers of the features of each text: the bias, and each cue that it has."""
+    entries, owners, features, spelt_by = _vocabulary(batch)
+    found, numbers = find(cues, features)
+    starts, ends = np.searchsorted(entries, [spelt_by[found], spelt_by[found] + 1])
+    holders = np.append(owners[ranges(starts, ends - starts)], np.arange(len(batch)))
+    held = np.append(np.repeat(numbers + 1, ends - starts), np.full(len(batch), BIAS))
+    holders, held = distinct_pairs(holders, held)
+    return lists(np.searchsorted(holders, np.arange(len(batch) + 1)), held)
 
 
 def _vocabulary(batch: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

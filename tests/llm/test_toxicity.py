@@ -1,6 +1,7 @@
 """The insults here are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from quaystar.llm import queries
 from quaystar.llm.corpus import read_table
 from quaystar.llm.linear import Examples, sigmoid
-from quaystar.llm.toxicity import ToxicityModel, fit_non_negative
-from tests.llm.corpora import by_id, corpus, prose, sample
+from quaystar.llm.toxicity import STEM_BYTES, ToxicityModel, fit_non_negative
+from tests.llm.corpora import by_id, corpus, edited, prose, sample
 from tests.support import frame
 
 INSULTS = ["grobnik", "snarfle", "dunderwit", "muckwump"]
@@ -21,6 +22,15 @@ def confirmed(spark, doc_ids):
     return frame(spark, "doc_id long", [(doc_id,) for doc_id in doc_ids])
 
 
+def rare_words(rng, count):
+    """Words that are long enough to have every stem."""
+    return ["".join(rng.choices(ascii_lowercase, k=10)) for _ in range(count)]
+
+
+def shuffled(rng, words):
+    return " ".join(rng.sample(words, len(words)))
+
+
 @pytest.fixture(scope="module")
 def forum(spark):
     """Every fifth post is toxic."""
@@ -90,3 +100,46 @@ def test_typographic_punctuation_does_not_hide_a_cue(spark):
     model = ToxicityModel.fit(docs, docs.where("doc_id < 10"), prior=0.1)
     texts = ["you “grobnik”", "¡grobnik!", "«\xa0grobnik\xa0»", "you—grobnik…", "you “friend”"]
     assert by_id(model.score(corpus(spark, texts)), "predicted") == dict(enumerate([1, 1, 1, 1, 0]))
+
+
+def test_copies_of_long_toxic_documents_change_no_score(spark, forum, tmp_path):
+    """The made-up rants have exact and near copies, and some harmless posts use their words."""
+    rng = random.Random(12)
+    rants = [" ".join([*rare_words(rng, 600), *INSULTS[:2]]) for _ in range(3)]
+    posts = by_id(forum, "text")
+    unseen = by_id(forum.where(queries.held_out()), "text")
+    for doc_id in sorted(unseen)[::2]:
+        posts[doc_id] += " " + " ".join(rng.sample(rants[0].split()[:-2], 200))
+
+    def scores(members):
+        copies = [edited(rng, rant, n % 3) for n in range(members) for rant in rants]
+        ids = spark.range(2000, 4000).toDF("doc_id").where(~queries.held_out()).collect()
+        rows = [*posts.items(), *((row.doc_id, text) for row, text in zip(ids, copies))]
+        docs, folder = corpus(spark, rows), f"{tmp_path}/{members}"
+        docs.write.parquet(f"{folder}/documents.parquet")
+        labelled = docs.where("doc_id % 3 = 0 OR doc_id >= 2000")
+        labels = labelled.selectExpr("doc_id", "int(doc_id % 5 = 0 OR doc_id >= 2000) AS toxic")
+        labels.write.parquet(f"{folder}/labels.parquet")
+        return by_id(queries.toxicity_scores(spark, folder).where("held_out"), "score")
+
+    crowded = scores(members=200)
+    flagged = {doc_id for doc_id, score in crowded.items() if score >= 0.5}
+    assert flagged == {doc_id for doc_id in unseen if doc_id % 5 == 0}
+    assert crowded == pytest.approx(scores(members=1))
+
+
+def test_every_feature_with_enough_evidence_is_a_cue(spark):
+    rng = random.Random(13)
+    words = rare_words(rng, 2000)
+    docs = corpus(spark, [shuffled(rng, words) if n < 5 else prose(rng, 20) for n in range(50)])
+    model = ToxicityModel.fit(docs, confirmed(spark, range(5)), prior=0.1)
+    assert len(model.cues) == len({word[:size] for word in words for size in (*STEM_BYTES, None)})
+    assert by_id(model.score(docs), "predicted") == {n: int(n < 5) for n in range(50)}
+
+
+def test_a_confirmed_text_stands_for_its_harmless_near_copy(spark):
+    rng = random.Random(14)
+    calm = [prose(rng, 100, 400) for _ in range(100)]
+    docs = corpus(spark, [*calm, *(f"{text} grobnik" for text in calm[:10])])
+    model = ToxicityModel.fit(docs, confirmed(spark, range(100, 110)), prior=0.1)
+    assert by_id(model.score(docs), "predicted") == {n: int(n >= 100) for n in range(110)}
