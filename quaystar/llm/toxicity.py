@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quaystar.llm.arrays import Words, distinct_pairs, find, lists, ranges, without_typography
 from quaystar.llm.corpus import (
     Columns,
+    Keep,
     bounded,
     from_text,
     ids_of,
@@ -39,14 +40,13 @@ from quaystar.llm.corpus import (
 from quaystar.llm.linear import Examples, adam, sigmoid
 from quaystar.llm.near_copies import near_copies
 from quaystar.llm.saving import Saveable
+from quaystar.runtime import fits_broadcast
 
 # The fit uses at most so many confirmed classes of copies, drawn by hash, and every unlabelled one.
 MAX_POSITIVES = 50_000
 
 # A stem is the first so many bytes of a longer word.
 STEM_BYTES = (4, 5, 6, 7, 8)
-# The features that are counted in the corpus.
-MAX_FEATURES = 500_000
 # The log-likelihood ratio, of "only in toxic text" to "anywhere alike", that makes a cue.
 MIN_EVIDENCE = 7.0
 
@@ -99,7 +99,7 @@ class ToxicityModel(Saveable):
                 odds = max(prior, 1e-9) / max(1 - prior, 1e-9)
                 return cls(np.empty(0, np.int64), np.array([math.log(odds)]))
 
-            cues = _choose_cues(toxic, rows, n_toxic / n_rows, prior)
+            cues = _choose_cues(toxic, rows, n_toxic / n_rows, prior, keep)
             features = from_text(spark, partial(_features, cues), "array<int>").alias("features")
             positives = Examples.of(toxic.select(features).toArrow()["features"], len(cues) + 1)
             shared = spark.sparkContext.broadcast(positives)
@@ -188,39 +188,25 @@ def _repeats(copies: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _choose_cues(
-    toxic: DataFrame, rows: DataFrame, confirmed_share: float, prior: float
+    toxic: DataFrame, rows: DataFrame, confirmed_share: float, prior: float, keep: Keep
 ) -> np.ndarray:
     """The features whose occurrences fall into the confirmed documents as if all were toxic."""
-    in_toxic = (
-        map_partitions(toxic, _count_features, "feature long, count long")
-        .groupBy("feature")
-        .agg(F.sum("count").alias("count"))
-        .where("count > 1")
-        .orderBy(F.desc("count"), "feature")
-        .limit(MAX_FEATURES)
-        .toArrow()
-    )
-    features, confirmed = in_toxic["feature"].to_numpy(), in_toxic["count"].to_numpy()
-    wanted = rows.sparkSession.sparkContext.broadcast(features)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        order = np.argsort(wanted.value)
-        table, totals = wanted.value[order], np.zeros(len(order), np.int64)
-        for counted in _count_features(batches) if len(table) else ():
-            places = np.minimum(np.searchsorted(table, counted["feature"]), len(table) - 1)
-            known = table[places] == counted["feature"]
-            totals[order[places[known]]] += counted["count"][known]
-        yield {"number": np.flatnonzero(totals), "count": totals[totals > 0]}
-
-    counted = map_partitions(rows, count, "number int, count long").groupBy("number").sum("count")
-    counted = counted.toArrow()
-    everywhere = np.bincount(counted["number"], counted["sum(count)"], len(features))
+    in_toxic = map_partitions(toxic, _count_features, "feature long, count long")
+    totals = in_toxic.groupBy("feature").agg(F.sum("count").alias("confirmed"))
+    candidates = keep(totals.where("confirmed > 1"))
+    in_corpus = map_partitions(rows, _count_features, "feature long, count long")
+    if fits_broadcast(candidates):
+        # This only spares the shuffle those features that the join below has no partner for.
+        in_corpus = in_corpus.join(F.broadcast(candidates), "feature", "semi")
+    counted = in_corpus.groupBy("feature").agg(F.sum("count").alias("everywhere"))
+    confirmed, everywhere = F.col("confirmed"), F.col("everywhere")
 
     if_harmless = min(confirmed_share, 0.9 * prior)
     if_toxic = if_harmless / prior
     elsewhere = math.log((1 - if_toxic) / (1 - if_harmless))
     evidence = -confirmed * math.log(prior) + (everywhere - confirmed) * elsewhere
-    return np.sort(features[evidence >= MIN_EVIDENCE])
+    cues = counted.join(candidates, "feature").where(evidence >= MIN_EVIDENCE).select("feature")
+    return np.sort(cues.toArrow()["feature"].to_numpy())
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

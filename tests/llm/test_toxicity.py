@@ -143,3 +143,13 @@ def test_a_confirmed_text_stands_for_its_harmless_near_copy(spark):
     docs = corpus(spark, [*calm, *(f"{text} grobnik" for text in calm[:10])])
     model = ToxicityModel.fit(docs, confirmed(spark, range(100, 110)), prior=0.1)
     assert by_id(model.score(docs), "predicted") == {n: int(n >= 100) for n in range(110)}
+
+
+def test_a_rare_cue_is_found_behind_half_a_million_commoner_features(spark, spread_out):
+    rng = random.Random(16)
+    words = rare_words(rng, 100_000)
+    insults = [f"grobnik {n}" for n in range(4)]
+    wordy = [shuffled(rng, words) for _ in range(11)]
+    docs = corpus(spark, [*insults, *wordy, *(prose(rng, 20) for _ in range(75))])
+    model = ToxicityModel.fit(docs, confirmed(spark, range(9)), prior=0.1)
+    assert by_id(model.score(corpus(spark, ["grobnik", words[0]])), "predicted") == {0: 1, 1: 0}
