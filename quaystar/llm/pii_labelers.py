@@ -36,8 +36,8 @@ IMPERSONAL_CUES = frozenset(
     section serial sha sha1 sha256 sku total tracking version""".split()
 )
 
-# Only a line with a digit, one of @ = : or a run of capitalised words can hold a candidate.
-TRIGGER = r"[0-9@=:]|\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}"
+# A line with a candidate has a digit, one of @ = :, a run of capitalised words or a key's prefix.
+TRIGGER = r"[0-9@=:]|\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}|AKIA|ghp_|sk_live_|xoxb-"
 
 
 def _digits(text: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 
 from quaystar.llm import queries
 from quaystar.llm.pii import PRIOR, PiiModel, estimate_reliabilities, find_pii, propose_spans
-from quaystar.llm.pii_labelers import KINDS, LABELERS, by_form, by_gazetteer
+from quaystar.llm.pii_labelers import KINDS, LABELERS, by_form, by_gazetteer, candidates_in
 from tests.llm.brute_force import certain_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, sample
 
@@ -53,6 +53,17 @@ def test_votes_add_personal_spans_and_leave_lookalikes(spark):
     assert not any(found.values())
 
 
+def test_no_line_with_a_candidate_is_skipped(spark):
+    # The keys are made up for the test.
+    keys = [f"{prefix}madeupforthetest" for prefix in ("AKIA", "ghp_", "sk_live_", "xoxb-")]
+    lines = [*keys, "ann@mail.example", "clean", *HARMLESS, *(value for *_, value in PERSONAL)]
+    found = by_id(propose_spans(corpus(spark, [f"é\n{line}" for line in lines])), "candidates")
+    for doc_id, line in enumerate(lines):
+        expected = [(span.kind, span.start + 2, span.end + 2) for span in candidates_in(line)]
+        assert [span[:3] for span in found[doc_id]] == expected
+    assert all(found[doc_id][0].kind == "secret" for doc_id in range(len(keys)))
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     rng, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     personal = np.where(rng.random((40_000, 1)) < PRIOR, 1, -1)
