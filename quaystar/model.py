@@ -63,7 +63,8 @@ DMY_DATE = Kind(
 class Extract:
     """A file that a source system delivers, and the table that its clean rows go to.
 
-    A `restated` extract also carries `recu_le`, the moment at which each row was received.
+    A `restated` extract also carries `recu_le`, the moment at which each row was received. Rows
+    that agree in the columns of a `grain` are cleaned by one task, which can go on to sum them.
     """
 
     name: str
@@ -72,6 +73,7 @@ class Extract:
     columns: Mapping[str, Kind]
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     restated: bool = False
+    grain: tuple[str, ...] = ()
 
 
 PRODUCTS = Extract(
@@ -140,6 +142,7 @@ MOVEMENTS = Extract(
         "quantite": INT,
         "date_mouvement": DMY_DATE,
     },
+    grain=("id_produit", "id_entrepot", "date_mouvement"),
 )
 PRODUCT_UPDATES = replace(PRODUCTS, name="produit_maj", restated=True)
 DELIVERY_UPDATES = replace(DELIVERIES, name="livrasion_maj", restated=True)

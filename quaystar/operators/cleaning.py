@@ -15,6 +15,7 @@ from quaystar.functions.measures import all_of, any_of, names_where
 from quaystar.functions.quoting import identifier
 from quaystar.model import LOAD_DATE, TEXT, Extract
 from quaystar.operators.columns import with_columns_once
+from quaystar.operators.spreading import spread
 
 # Where a CSV reader leaves a line with broken quotes, or with more or fewer fields than the header.
 UNREADABLE_LINE = "unreadable_line"
@@ -39,9 +40,13 @@ def valid_rows(raw: DataFrame, extract: Extract) -> DataFrame:
 def clean_rows(raw: DataFrame, extract: Extract) -> DataFrame:
     """The valid rows, each once. Rows are compared after typing, so '007' repeats '7'.
 
-    Copies collapse before the shuffle, which is keyed on whole rows, so no id can unbalance it.
+    The shuffle is keyed on whole rows or on the extract's grain, so no single id can unbalance it.
+    Copies collapse after it: to find them earlier, a task would have to hold its whole input split.
     """
-    return valid_rows(raw, extract).dropDuplicates()
+    valid = valid_rows(raw, extract)
+    if not valid.isStreaming:
+        valid = spread(valid, extract.grain or valid.columns)
+    return valid.dropDuplicates()
 
 
 def rejected_rows(raw: DataFrame, extract: Extract) -> DataFrame:

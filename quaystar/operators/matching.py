@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaystar.operators.spreading import spread
+
 
 def pair_off(
     lots: DataFrame, keys: Sequence[str], label: str, order: Sequence[Column | str]
@@ -30,7 +32,8 @@ def pair_off(
         return F.last(F.when(side, F.col(label)), ignorenulls=True).over(backwards)
 
     return (
-        lots.withColumn("end", F.when(supply, queued(supply)).otherwise(queued(demand)))
+        spread(lots, keys)
+        .withColumn("end", F.when(supply, queued(supply)).otherwise(queued(demand)))
         .select(
             *keys,
             next_to_end(supply).alias("supply"),

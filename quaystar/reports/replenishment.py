@@ -10,6 +10,7 @@ from quaystar.functions.measures import ratio, stock_change
 from quaystar.model import PUTAWAY, RECEIPT, SHIPMENT
 from quaystar.operators.joins import join_dimension, overall, union_all
 from quaystar.operators.matching import pair_off
+from quaystar.operators.spreading import spread
 from quaystar.reports.stock import DAY, PAIR, current_stock
 from quaystar.runtime import materialize
 
@@ -26,7 +27,8 @@ def fifo_allocation(movements: DataFrame) -> DataFrame:
     """
     kind = F.col("type_mouvement")
     lots = (
-        movements.where(kind.isin(RECEIPT, SHIPMENT) & (F.col("quantite") > 0))
+        spread(movements, [*PAIR, DAY])
+        .where(kind.isin(RECEIPT, SHIPMENT) & (F.col("quantite") > 0))
         .groupBy(*PAIR, DAY, (kind == RECEIPT).alias("is_supply"))
         .agg(F.sum("quantite").alias("units"))
     )

@@ -121,6 +121,13 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of all that `rows` are computed from; None if that of any source is unknown."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size())]
+    return sum(sizes) if max(sizes) < rows.sparkSession._jconf.defaultSizeInBytes() else None
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, judged by the size of the files behind them, are small enough to broadcast.
 
