@@ -9,6 +9,7 @@ from quaystar.functions.dates import days_through, month_number, month_start
 from quaystar.functions.measures import WIDE_MONEY, ratio, stock_change, stock_flows, sum_if
 from quaystar.model import RECEIPT, SHIPMENT
 from quaystar.operators.joins import overall
+from quaystar.operators.spreading import spread
 from quaystar.runtime import materialize
 
 PAIR = ["id_produit", "id_entrepot"]
@@ -31,12 +32,9 @@ def daily_balance(movements: DataFrame) -> DataFrame:
     def so_far(*keys: str) -> Column:
         return F.sum(change).over(Window.partitionBy(*keys).orderBy(DAY))
 
-    return (
-        movements.groupBy(*PAIR, DAY)
-        .agg(*stock_flows())
-        .repartition("id_produit")
-        .withColumns({"stock": so_far(*PAIR), "product_stock": so_far("id_produit")})
-    )
+    daily = spread(movements, [*PAIR, DAY]).groupBy(*PAIR, DAY).agg(*stock_flows())
+    balances = {"stock": so_far(*PAIR), "product_stock": so_far("id_produit")}
+    return spread(daily, ["id_produit"]).withColumns(balances)
 
 
 def month_end_snapshot(movements: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaystar.model import MOVEMENTS, RECEIPT, SHIPMENT
 from quaystar.operators.spreading import TASK_BYTES_SETTING, spread
-from quaystar.reports import replenishment
+from quaystar.reports import replenishment, stock
 from quaystar.runtime import source_bytes
 from quaystar.sources.extracts import read_clean, read_raw
 from tests.plan_rules import physical_plan
@@ -71,3 +71,7 @@ def test_a_join_is_sized_by_its_sources_and_rows_of_unknown_size_by_the_session(
 
 def test_fifo_tasks_keep_their_size(session, folders):
     assert_tasks_keep_their_size(session, folders, replenishment.fifo_allocation, shuffles=2)
+
+
+def test_daily_balance_tasks_keep_their_size(session, folders):
+    assert_tasks_keep_their_size(session, folders, stock.daily_balance, shuffles=2)
