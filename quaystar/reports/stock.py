@@ -72,10 +72,10 @@ def stockout_episodes(movements: DataFrame) -> DataFrame:
     by_day = Window.partitionBy(*PAIR).orderBy(DAY)
     moves_stock = F.col("type_mouvement").isin(RECEIPT, SHIPMENT)
     change = F.sum(F.when(moves_stock, stock_change())).alias("change")
-    daily = materialize(movements.groupBy(*PAIR, DAY).agg(change))
+    daily = materialize(spread(movements, [*PAIR, DAY]).groupBy(*PAIR, DAY).agg(change))
     after_last = F.date_add(overall(daily, F.max(DAY)), 1)
     return (
-        daily.where(F.isnotnull("change"))
+        spread(daily.where(F.isnotnull("change")), PAIR)
         .withColumns({"stock": F.sum("change").over(by_day), "next_day": F.lead(DAY).over(by_day)})
         .withColumn("episode", F.count_if(F.col("stock") > 0).over(by_day))
         .where(F.col("stock") <= 0)

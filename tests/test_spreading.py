@@ -75,3 +75,7 @@ def test_fifo_tasks_keep_their_size(session, folders):
 
 def test_daily_balance_tasks_keep_their_size(session, folders):
     assert_tasks_keep_their_size(session, folders, stock.daily_balance, shuffles=2)
+
+
+def test_stockout_tasks_keep_their_size(session, folders):
+    assert_tasks_keep_their_size(session, folders, stock.stockout_episodes, shuffles=1)
