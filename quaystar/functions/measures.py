@@ -22,8 +22,13 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def names_where(conditions: dict[str, Column]) -> Column:
-    """An array of the names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """An array of the names whose condition holds, in the order given.
+
+    `array_compact` would take the whole projection around it out of Spark's generated code.
+    """
+    none = F.array()
+    named = (F.when(holds, F.lit([name])).otherwise(none) for name, holds in conditions.items())
+    return F.concat(none, *named)
 
 
 def differing_columns(names: Iterable[str]) -> Column:

@@ -8,8 +8,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaystar.functions.quoting import identifier
+from quaystar.operators.joins import KEY_ROWS, key_rows, overall
 from quaystar.runtime import source_bytes
 
 TASK_BYTES_SETTING = "spark.quaystar.shuffle.taskBytes"
@@ -18,6 +20,9 @@ TASK_BYTES = 2 * 1024 * 1024
 CSV_BULK = 8
 # Beyond this, tracking the blocks of a shuffle costs more than letting its tasks spill.
 MAX_TASKS = 50_000
+# A key is crowded if, judged by this sample of the rows, it would fill that much of a task.
+SAMPLE_SHARE = 0.001
+CROWDED_SHARE = 0.25
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,6 +35,26 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *columns) if tasks else rows.repartition(*columns)
 
 
+def distinct_by_key(rows: DataFrame, key: str, source: DataFrame) -> DataFrame:
+    """All `rows` without repeats, those of one `key` in one task and so, once written, in one file.
+
+    Such files have small dictionaries, and later sums and lookups by key work on few keys at a
+    time. Null and crowded keys are dealt out over all tasks. The latter are found in the `source`
+    of the rows, which only decides where a row goes. CSV has no cheap way to read one column, so
+    there all keys are dealt out.
+    """
+    tasks = _tasks(rows)
+    if not tasks or tasks <= rows.sparkSession.sparkContext.defaultParallelism or _is_csv(rows):
+        return spread(rows, rows.columns).dropDuplicates()
+    code = F.hash(identifier(key))
+    counts = source.sample(SAMPLE_SHARE, seed=0).groupBy(code.alias("code")).agg(key_rows())
+    most = overall(counts, F.sum(KEY_ROWS)) * CROWDED_SHARE / tasks
+    crowded = [row.code for row in counts.where(F.col(KEY_ROWS) > most).collect()]
+    is_dealt_out = F.isnull(identifier(key)) | code.isin(crowded)
+    salt = F.when(is_dealt_out, F.hash(*map(identifier, rows.columns))).otherwise(0)
+    return spread(rows.withColumn("_salt", salt), [key, "_salt"]).dropDuplicates().drop("_salt")
+
+
 def _tasks(rows: DataFrame) -> int | None:
     spark, size = rows.sparkSession, source_bytes(rows)
     share = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))

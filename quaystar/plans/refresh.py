@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quaystar.model import DELIVERIES, EXTRACTS, MOVEMENTS, ORDERS, PRODUCTS, WAREHOUSES, Extract
 from quaystar.operators.cleaning import REJECTED, is_unreadable, judged_rows, stamp
+from quaystar.operators.spreading import distinct_by_key
 from quaystar.plans.facts import deliveries_fact, movements_fact, orders_fact
 from quaystar.plans.quarantine import quarantine_table, refuse_malformed
 from quaystar.plans.spelling import harmonize
@@ -123,7 +124,9 @@ def load_extracts(
     def stage(extract: Extract, cells: DataFrame) -> list[Snapshot]:
         # Each rejected row carries its number, so that its copies do not collapse as clean ones do.
         numbered = cells.withColumn("serial", F.monotonically_increasing_id())
-        judged = judged_rows(numbered, extract, is_unreadable(cells)).dropDuplicates()
+        judged = judged_rows(numbered, extract, is_unreadable(cells))
+        key = "id_produit" if "id_produit" in extract.columns else judged.columns[0]
+        judged = distinct_by_key(judged, key, cells)
         clean, rejected = store.stage_sorting_out(extract.table, stamp(judged, load_date), REJECTED)
         if strict:
             refuse_malformed(extract, rejected)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from quaystar.model import MOVEMENTS, RECEIPT, SHIPMENT
 from quaystar.operators.spreading import TASK_BYTES_SETTING, spread
+from quaystar.plans.quarantine import quarantine_table
+from quaystar.plans.refresh import load_extracts
 from quaystar.reports import replenishment, stock
-from quaystar.runtime import source_bytes
+from quaystar.runtime import materialize, source_bytes
+from quaystar.sinks.store import Store
 from quaystar.sources.extracts import read_clean, read_raw
 from tests.plan_rules import physical_plan
 
@@ -79,3 +82,19 @@ def test_daily_balance_tasks_keep_their_size(session, folders):
 
 def test_stockout_tasks_keep_their_size(session, folders):
     assert_tasks_keep_their_size(session, folders, stock.stockout_episodes, shuffles=1)
+
+
+def test_a_load_keeps_a_product_in_one_file_unless_it_is_crowded(session, folders):
+    plain = read_raw(session, folders[0], MOVEMENTS)
+    number = F.monotonically_increasing_id().cast("string")
+    crowded = plain.coalesce(1).withColumns({"id_produit": F.lit("crowded"), "quantite": number})
+    # Corrupted on purpose.
+    broken = plain.withColumns({"id_produit": F.lit("NA"), "quantite": F.lit("2 kg")})
+    once, store = plain.union(crowded).union(broken), Store.scratch(session)
+    load_extracts(store, [(MOVEMENTS, materialize(once.union(once)))])
+
+    stored = store.read(MOVEMENTS.table).select("id_produit", "_metadata.file_name")
+    files = dict(stored.groupBy("id_produit").agg(F.count_distinct("file_name")).collect())
+    assert files.pop("crowded") > session.sparkContext.defaultParallelism
+    assert set(files.values()) == {1}
+    assert stored.count() == store.read(quarantine_table(MOVEMENTS)).count() == 2 * ROWS
