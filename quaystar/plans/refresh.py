@@ -45,7 +45,8 @@ class RefreshSettings:
     With `strict`, a malformed cell fails the job instead of being quarantined. With `ignore_case`,
     the facts match ids, statuses and types whatever their case and trailing spaces. With a
     `database`, the stored tables are also copied there. `extracts` may carry other missing tokens
-    or separators than the usual ones.
+    or separators than the usual ones. `elsewhere` maps the name of an extract that lies outside
+    `base_folder` to its own folder.
     """
 
     base_folder: str
@@ -61,6 +62,7 @@ class RefreshSettings:
     ignore_case: bool = False
     database: Database | None = None
     extracts: Sequence[Extract] = EXTRACTS
+    elsewhere: Mapping[str, str] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: ExtractFolder, load_date: date) -> Self:
@@ -73,6 +75,7 @@ class RefreshSettings:
             load_date=load_date,
             extract_format=source.format,
             multiline=source.multiline,
+            elsewhere=source.elsewhere,
         )
 
 
@@ -86,7 +89,9 @@ def refresh(
     """
     try:
         log.info("refreshing %s, with scratch files in %s", settings.store, shared_folder(spark))
-        folder = ExtractFolder(settings.base_folder, settings.extract_format, settings.multiline)
+        folder = ExtractFolder(
+            settings.base_folder, settings.extract_format, settings.multiline, settings.elsewhere
+        )
         store = Store(spark, settings.store)
         target = ExportTarget(
             spark,

@@ -1,6 +1,6 @@
 """Reading extracts as raw cells. Every cell is read as text; no type is ever guessed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -58,11 +58,14 @@ class ExtractFolder:
     A CSV line with broken quotes is unreadable, and costs no other line. Set `multiline` if quoted
     cells may hold line breaks. A broken quote then leaves open where the records end, so it fails
     the load; and Spark cannot split such files, so a large extract should come in many parts.
+
+    `elsewhere` maps the name of an extract to another folder, from which it is read instead.
     """
 
     path: str
     format: str = "csv"
     multiline: bool = False
+    elsewhere: Mapping[str, str] | None = None
 
     def __post_init__(self):
         if not self.path:
@@ -77,7 +80,8 @@ class ExtractFolder:
         return as_parquet if path_exists(spark, as_parquet.location(extract)) else cls(path)
 
     def location(self, extract: Extract) -> str:
-        return f"{self.path.rstrip('/')}/{extract.name}.{self.format}"
+        folder = (self.elsewhere or {}).get(extract.name, self.path)
+        return f"{folder.rstrip('/')}/{extract.name}.{self.format}"
 
     def read(self, spark: SparkSession, extract: Extract) -> DataFrame:
         """The raw cells of `extract`. Fails at once if it is absent or has other columns."""

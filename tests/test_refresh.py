@@ -83,6 +83,16 @@ def test_a_missing_file_fails_before_any_write(spark, settings, shop_folder):
     assert Store(spark, settings.store).tables() == []
 
 
+def test_one_extract_may_lie_in_another_folder(spark, shop_folder, tmp_path_factory):
+    other = tmp_path_factory.mktemp("other")
+    (other / "commandes.csv").write_text(",".join(ORDERS.columns) + "\nO9,A,W,1,2,2024-01-05\n")
+    files = ExtractFolder(str(shop_folder), elsewhere={ORDERS.name: str(other)})
+    store, dataset = refresh(spark, RefreshSettings.scratch(spark, files, LOAD_DATE))
+    assert as_text(store.read(ORDERS.table), "id_commande") == ["O9"]
+    others = control_totals(store, dataset).where("table_name NOT LIKE '%commandes'")
+    assert as_text(others) == [line for line in FIGURES if "commandes" not in line]
+
+
 def test_a_strict_refresh_fails_on_a_malformed_cell_before_any_write(spark, settings):
     with pytest.raises(ExtractError, match="cannot be typed"):
         refresh(spark, replace(settings, strict=True))
