@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StructField
 
 from quaystar.functions.measures import WIDE_MONEY, sum_if
+from quaystar.functions.quoting import identifier
 from quaystar.model import LOAD_DATE
-from quaystar.operators.columns import as_cells, name_columns
 from quaystar.operators.joins import union_all
 from quaystar.plans.refresh import EXPORTED_TABLES, STORED_TABLES
 from quaystar.sinks.export import ExportTarget
@@ -22,6 +23,8 @@ CONTROL_COLUMNS = {
     "fact_livraison": "délai_livraison",
     "fact_mouvement": "Stock_théorique_par_produit",
 }
+# Values of these types are equal exactly if their texts are, so they are counted as they are.
+EXACT_TYPES = (BooleanType, DateType, DecimalType, IntegralType)
 
 
 def control_totals(store: Store, export: ExportTarget) -> DataFrame:
@@ -52,15 +55,22 @@ def export_profile(export: ExportTarget) -> DataFrame:
 
 
 def table_profile(rows: DataFrame) -> DataFrame:
-    """Per column of any table, from one scan: its position, rows, nulls and distinct values."""
-    values = as_cells(rows).groupBy("index", "cell").agg(F.count("*").alias("copies"))
-    return (
-        name_columns(values, rows.columns)
-        .fillna({"copies": 0})
-        .groupBy("column_name", (F.col("index") + 1).alias("column_position"))
-        .agg(
-            F.sum("copies").alias("row_count"),
-            sum_if(F.isnull("cell"), "copies").alias("null_count"),
+    """Per column of a stored table: its position, rows, nulls and distinct values.
+
+    Each column is read and counted by itself, which in a columnar table adds up to one scan.
+    """
+
+    def figures(position: int, field: StructField) -> DataFrame:
+        cell = F.col(identifier(field.name))
+        if not isinstance(field.dataType, EXACT_TYPES):
+            cell = cell.cast("string")
+        values = rows.groupBy(cell.alias("cell")).agg(F.count("*").alias("copies"))
+        return values.agg(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("column_position"),
+            F.zeroifnull(F.sum("copies")).alias("row_count"),
+            F.zeroifnull(sum_if(F.isnull("cell"), "copies")).alias("null_count"),
             F.count("cell").alias("distinct_count"),
         )
-    )
+
+    return union_all(figures(position, field) for position, field in enumerate(rows.schema, 1))
