@@ -52,6 +52,9 @@ def build_parser() -> ArgumentParser:
     refresh.add_argument("--export-format", default="parquet", help="'' for the catalog's own")
     refresh.add_argument("--export-option", type=_assignment, **REPEATABLE)
     refresh.add_argument("--strict", action="store_true", help="fail on any malformed cell")
+    refresh.add_argument(
+        "--stepwise", action="store_true", help="store each extract before cleaning the next"
+    )
     refresh.add_argument(
         "--ignore-case", action="store_true", help="let the facts ignore case and trailing spaces"
     )

@@ -98,6 +98,7 @@ def run_refresh(spark: SparkSession, options: Namespace) -> None:
         export_format=options.export_format or None,
         export_options=dict(options.export_option),
         strict=options.strict,
+        stepwise=options.stepwise,
         ignore_case=options.ignore_case,
         database=Database.from_session(spark) if options.database else None,
     )

refresh_restart: let a refresh store each extract before cleaning the next

Symptom: A refresh that stopped after stg_commandes had already read, shuffled and written the deliveries and movements, only to throw them away.
Evidence: On the small input, the stopped run spent 4 scans, 594,471 rows read and 14 MB of shuffle on tables that never went live.
Fix: The new setting stepwise (--stepwise) loads the extracts in turn, and refresh_restart uses it. Default and strict refreshes still write all five before any goes live.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2462 -> 1944 s, shuffle 4.95 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.36 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 11452 -> 8890 s, shuffle 41.87 -> 28.08 GB, spill 1.98 -> 1.98 GB, read 29.06 -> 24.96 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 2260 -> 1752 s, shuffle 5.21 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 4.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -47,6 +47,10 @@ class RefreshSettings:
     `database`, the stored tables are also copied there. `extracts` may carry other missing tokens
     or separators than the usual ones. `elsewhere` maps the name of an extract that lies outside
     `base_folder` to its own folder.
+
+    As a rule, all extracts are written before the first goes live, so a stop throws away the work
+    on all that follow. With `stepwise`, each goes live before the next is cleaned; a failure then
+    leaves the earlier ones refreshed. A `strict` refresh always judges all extracts first.
     """
 
     base_folder: str
@@ -63,6 +67,7 @@ class RefreshSettings:
     database: Database | None = None
     extracts: Sequence[Extract] = EXTRACTS
     elsewhere: Mapping[str, str] | None = None
+    stepwise: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: ExtractFolder, load_date: date) -> Self:
@@ -105,7 +110,9 @@ def refresh(
         raw = folder.read_all(spark, settings.extracts)
         target.create()
         store.create()
-        load_extracts(store, raw, settings.load_date, settings.strict, on_stored)
+        steps = [[one] for one in raw] if settings.stepwise and not settings.strict else [raw]
+        for step in steps:
+            load_extracts(store, step, settings.load_date, settings.strict, on_stored)
         build_facts(store, ignore_case=settings.ignore_case, on_stored=on_stored)
         if settings.database:
             copy_to_database(store, settings.database)

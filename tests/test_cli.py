@@ -9,7 +9,7 @@ from quaystar.plans.refresh import copy_to_database
 from quaystar.quality.checks import CheckFailed
 from quaystar.runtime import unique_name
 from quaystar.sinks.database import URL_SETTING
-from quaystar.sinks.store import Store
+from quaystar.sinks.store import Store, UnknownColumnError
 from tests.shop import SHOP
 from tests.support import as_text
 
@@ -50,6 +50,14 @@ def test_a_store_is_refreshed_checked_and_put_to_use(run, store, shop_folder):
     assert as_text(store.read("risks").where("risk BETWEEN 0 AND 1"), "id_commande") == ["3"]
 
 
+def test_a_stepwise_refresh_stores_the_extracts_ahead_of_a_failing_one(run, store, shop_folder):
+    store.create().replace("stg_commandes", store.spark.range(1))
+    export = f"--export-project spark_catalog --export-dataset {store.namespace}_analytics"
+    with pytest.raises(UnknownColumnError):
+        run(f"refresh --base-folder {shop_folder} {export} --stepwise")
+    assert store.exists("dim_produit") and not store.exists("stg_livrasion")
+
+
 def test_the_database_copy_is_checked_and_queried(spark, run, store, shop_folder, database, caplog):
     export = f"--export-project spark_catalog --export-dataset {store.namespace}_analytics"
     run(f"refresh --base-folder {shop_folder} {export}")

@@ -8,9 +8,10 @@ import pytest
 from quaystar.model import EXTRACTS, ORDERS, PRODUCTS, WAREHOUSES
 from quaystar.plans.quarantine import quarantine_table
 from quaystar.plans.queries import table_preview
-from quaystar.plans.refresh import EXPORTED_TABLES, RefreshSettings, refresh
+from quaystar.plans.refresh import EXPORTED_TABLES, STORED_TABLES, RefreshSettings, refresh
 from quaystar.quality.checks import CheckFailed, require_clean, require_published, table_states
 from quaystar.quality.summaries import control_totals
+from quaystar.runtime import subfolders
 from quaystar.sinks.store import Store
 from quaystar.sources.extracts import ExtractError, ExtractFolder
 from tests.support import as_text, bag, fetch
@@ -35,6 +36,11 @@ def settings(spark, shop_folder):
     return RefreshSettings.scratch(spark, ExtractFolder(str(shop_folder)), LOAD_DATE)
 
 
+def contents(store, dataset):
+    stored = [*STORED_TABLES, *map(quarantine_table, EXTRACTS)]
+    return list(map(as_text, [*map(store.read, stored), *map(dataset.read, EXPORTED_TABLES)]))
+
+
 def test_a_refresh_stores_copies_and_exports_the_star_schema(spark, settings, database):
     store, dataset = refresh(spark, replace(settings, database=database))
     assert as_text(control_totals(store, dataset)) == FIGURES
@@ -63,6 +69,35 @@ def test_a_stopped_refresh_exports_nothing_and_a_restart_finishes_it(spark, sett
     assert as_text(control_totals(*refresh(spark, settings))) == FIGURES
 
 
+def test_a_stopped_stepwise_refresh_has_written_only_what_went_live(spark, settings):
+    def stop_after_orders(table):
+        if table == ORDERS.table:
+            raise InterruptedError
+
+    settings, store = replace(settings, stepwise=True), Store(spark, settings.store)
+    with pytest.raises(InterruptedError):
+        refresh(spark, settings, on_stored=stop_after_orders)
+    written = subfolders(spark, spark.catalog.getDatabase(store.sql_name).locationUri)
+    assert ORDERS.table in store.tables()
+    assert written == [f"{table}.snapshots" for table in store.tables()]
+    assert as_text(control_totals(*refresh(spark, settings))) == FIGURES
+
+
+@pytest.mark.parametrize("kind", ["awkward", "empty"])
+def test_a_stepwise_refresh_treats_null_repeated_and_absent_rows_alike(spark, request, kind):
+    files = ExtractFolder(request.getfixturevalue(f"{kind}_extracts"), "parquet")
+    usual, other = (RefreshSettings.scratch(spark, files, LOAD_DATE) for _ in range(2))
+    stepwise = refresh(spark, replace(other, stepwise=True))
+    assert contents(*stepwise) == contents(*refresh(spark, usual))
+
+
+def test_a_strict_refresh_judges_all_extracts_first_even_if_stepwise(spark, settings):
+    sound_first = replace(settings, extracts=(WAREHOUSES, ORDERS), strict=True, stepwise=True)
+    with pytest.raises(ExtractError, match="cannot be typed"):
+        refresh(spark, sound_first)
+    assert Store(spark, settings.store).tables() == []
+
+
 @pytest.mark.parametrize("setting", ["base_folder", "store", "export_project", "export_dataset"])
 def test_a_missing_setting_fails_before_any_write(spark, settings, setting):
     with pytest.raises(ValueError, match="is not set"):
