published_table_checks: compute the tables that two loads share only once

Symptom: The load without orders cleaned four extracts and built two facts again, although the normal load gave them the very same rows.
Evidence: On the large input, the movements were parsed and shuffled twice (4,518,260 rows and 99 MB each time), and the plans held 63 exchanges.
Fix: refresh takes variant_of, the settings of a refresh that has just finished, and copies the tables that come from the same files by the same rules. It computes the rest, and still writes and exports every table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3165 -> 2976 s, shuffle 3.60 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 3.87 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 16366 -> 10229 s, shuffle 36.43 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 23.37 -> 19.29 GB, longest task 46 -> 53 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3726 -> 2316 s, shuffle 3.80 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.75 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -85,12 +85,19 @@ class RefreshSettings:
 
 
 def refresh(
-    spark: SparkSession, settings: RefreshSettings, on_stored: Listener | None = None
+    spark: SparkSession,
+    settings: RefreshSettings,
+    on_stored: Listener | None = None,
+    variant_of: RefreshSettings | None = None,
 ) -> tuple[Store, ExportTarget]:
     """Run the whole job, and return where its tables are.
 
     Settings and input files are checked before anything is written. `on_stored` hears the name of
     each table as it goes live. The first failure is logged and raised, and ends the job.
+
+    To load a variant of a refresh that has just finished, pass the settings of that one as
+    `variant_of`. Tables that come from the same files by the same rules are then copied from its
+    store, not computed again. Neither its files nor its store may have changed in between.
     """
     try:
         log.info("refreshing %s, with scratch files in %s", settings.store, shared_folder(spark))
@@ -110,10 +117,15 @@ def refresh(
         raw = folder.read_all(spark, settings.extracts)
         target.create()
         store.create()
-        steps = [[one] for one in raw] if settings.stepwise and not settings.strict else [raw]
+        common = _common_tables(settings, variant_of) if variant_of else []
+        own = [(extract, cells) for extract, cells in raw if extract.table not in common]
+        steps = [[one] for one in own] if settings.stepwise and not settings.strict else [own]
         for step in steps:
             load_extracts(store, step, settings.load_date, settings.strict, on_stored)
-        build_facts(store, ignore_case=settings.ignore_case, on_stored=on_stored)
+        if variant_of:
+            _copy_tables(Store(spark, variant_of.store), store, common, on_stored)
+        facts = [table for table in FACTS if table not in common]
+        build_facts(store, facts, settings.ignore_case, on_stored)
         if settings.database:
             copy_to_database(store, settings.database)
         export(store, target)
@@ -172,3 +184,33 @@ def copy_to_database(store: Store, database: Database) -> None:
 def export(store: Store, target: ExportTarget) -> None:
     """Hand the facts and dimensions to analytics. Staging tables stay behind."""
     target.replace_all({table: store.read(table) for table in EXPORTED_TABLES})
+
+
+def _common_tables(first: RefreshSettings, second: RefreshSettings) -> list[str]:
+    """The stored and quarantine tables to which two refreshes give the same rows."""
+
+    def recipe(of: RefreshSettings, extract: Extract) -> tuple:
+        folder = ExtractFolder(of.base_folder, of.extract_format, elsewhere=of.elsewhere)
+        return folder.location(extract), of.multiline, of.load_date, of.strict
+
+    tables = [
+        table
+        for extract in first.extracts
+        if extract in second.extracts and recipe(first, extract) == recipe(second, extract)
+        for table in (quarantine_table(extract), extract.table)
+    ]
+    same_dimensions = PRODUCTS.table in tables and WAREHOUSES.table in tables
+    if same_dimensions and first.ignore_case == second.ignore_case:
+        tables += [fact for fact, (_, staging) in FACTS.items() if staging in tables]
+    return tables
+
+
+def _copy_tables(
+    source: Store, store: Store, tables: Iterable[str], on_stored: Listener | None
+) -> None:
+    """Each store gets files of its own, so that retention in one cannot harm the other."""
+
+    def stage_copy(table: str) -> list[Snapshot]:
+        return [store.stage(table, source.read(table))]
+
+    store.publish_together((partial(stage_copy, table) for table in tables), on_stored)

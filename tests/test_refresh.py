@@ -1,19 +1,22 @@
 """The batch job from CSV files to exported tables, and the checks on what it leaves."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quaystar.model import EXTRACTS, ORDERS, PRODUCTS, WAREHOUSES
 from quaystar.plans.quarantine import quarantine_table
 from quaystar.plans.queries import table_preview
-from quaystar.plans.refresh import EXPORTED_TABLES, STORED_TABLES, RefreshSettings, refresh
+from quaystar.plans.refresh import EXPORTED_TABLES, FACTS, STORED_TABLES, RefreshSettings, refresh
 from quaystar.quality.checks import CheckFailed, require_clean, require_published, table_states
 from quaystar.quality.summaries import control_totals
 from quaystar.runtime import subfolders
 from quaystar.sinks.store import Store
 from quaystar.sources.extracts import ExtractError, ExtractFolder
+from tests.plan_rules import physical_plan
 from tests.support import as_text, bag, fetch
 
 LOAD_DATE = date(2025, 4, 1)
@@ -36,6 +39,20 @@ def settings(spark, shop_folder):
     return RefreshSettings.scratch(spark, ExtractFolder(str(shop_folder)), LOAD_DATE)
 
 
+@pytest.fixture
+def computed(monkeypatch):
+    """Gathers the tables whose rows take a shuffle or a join to write, unlike plain copies."""
+    write, tables = DataFrameWriter.parquet, set()
+
+    def inspect_and_write(writer, path, **options):
+        if "Exchange" in physical_plan(writer._df):
+            tables.update(re.findall(r"(\w+)\.snapshots", path))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+    return tables
+
+
 def contents(store, dataset):
     stored = [*STORED_TABLES, *map(quarantine_table, EXTRACTS)]
     return list(map(as_text, [*map(store.read, stored), *map(dataset.read, EXPORTED_TABLES)]))
@@ -128,6 +145,36 @@ def test_one_extract_may_lie_in_another_folder(spark, shop_folder, tmp_path_fact
     assert as_text(others) == [line for line in FIGURES if "commandes" not in line]
 
 
+def test_a_variant_of_awkward_extracts_computes_only_what_differs_and_equals_a_plain_refresh(
+    spark, awkward_extracts, empty_extracts, computed
+):
+    files = ExtractFolder(awkward_extracts, "parquet")
+    first = RefreshSettings.scratch(spark, files, LOAD_DATE)
+    refresh(spark, first)
+    computed.clear()
+    files = replace(files, elsewhere={ORDERS.name: empty_extracts})
+    variant = refresh(spark, RefreshSettings.scratch(spark, files, LOAD_DATE), variant_of=first)
+    assert computed == {ORDERS.table, "fact_commandes"}
+    plain = refresh(spark, RefreshSettings.scratch(spark, files, LOAD_DATE))
+    assert contents(*variant) == contents(*plain)
+
+
+def test_a_variant_copies_nothing_that_its_other_rules_would_change(spark, settings, computed):
+    def computed_with(**changes):
+        computed.clear()
+        other = RefreshSettings.scratch(spark, ExtractFolder(settings.base_folder), LOAD_DATE)
+        refresh(spark, replace(other, **changes), variant_of=settings)
+        return computed
+
+    refresh(spark, settings)
+    products = replace(PRODUCTS, missing_tokens=("Bol",))
+    assert computed_with(extracts=(products, *EXTRACTS[1:])) == {PRODUCTS.table, *FACTS}
+    assert computed_with(ignore_case=True) == set(FACTS)
+    assert computed_with(load_date=date(2025, 4, 2)) == set(STORED_TABLES)
+    with pytest.raises(ExtractError, match="cannot be typed"):
+        computed_with(strict=True)
+
+
 def test_a_strict_refresh_fails_on_a_malformed_cell_before_any_write(spark, settings):
     with pytest.raises(ExtractError, match="cannot be typed"):
         refresh(spark, replace(settings, strict=True))
